@@ -22,7 +22,10 @@ def segment_users(logs: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED)
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
+        # The default solver fails where there are fewer distinct profiles than segments.
+        clustering = KMeans(
+            k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment"
+        )
         assigned = clustering.fit(profiles).transform(profiles)
 
     # The centres are one step behind the final assignment, so the means are taken afresh.

@@ -73,7 +73,7 @@ def _with_topic_keywords(texts: DataFrame, topics: int, seed: int) -> DataFrame:
         term_vectorizer(vocabulary, "marks"),
         IDF(inputCol="marks", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=15, tol=0.01),
+        KMeans(k=topics, seed=seed, maxIter=15, tol=0.01, solver="row"),
     ]
     fitted = Pipeline(stages=stages).fit(texts)
     keywords = [

@@ -96,6 +96,11 @@ def model_efficiency(logs: DataFrame) -> DataFrame:
     return with_value_scores(model_profiles(logs))
 
 
+def efficiency_ranking(logs: DataFrame) -> DataFrame:
+    """The short form of :func:`model_efficiency` for reading, the best value first."""
+    return model_efficiency(logs).orderBy("position").select("position", *RANKING_COLUMNS)
+
+
 def category_efficiency(logs: DataFrame) -> DataFrame:
     """Value scores and positions of the models within each category."""
     within = ["query_category"]

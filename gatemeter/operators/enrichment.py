@@ -43,7 +43,7 @@ def attach_prompts(entries: DataFrame, pool: DataFrame, seed: int = DEFAULT_SEED
     A draw follows from the seed and the entry's values. Copies of an entry draw independently.
     """
     size = pool.count()
-    if size == 0:
+    if size == 0 and not entries.isEmpty():
         raise ValueError("the prompt pool is empty, so there is nothing to draw from")
     copies = number_copies(entries.drop("query_text", "query_category"), "_copy")
     drawn = copies.withColumn("_prompt", random_index(size, seed, "prompt", *copies.columns))

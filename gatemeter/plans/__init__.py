@@ -4,3 +4,22 @@ They bind the operators and jobs to the standard input tables. Those that save s
 a new folder under ``spark.checkpoint.dir``. The ``sql`` folder states the same results in plain
 DuckDB SQL, against which the tests check them.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gatemeter.plans import estimates, ingestion, models, prompts, quality, spend, streams, traffic
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query under the name of its function."""
+    return {
+        name: function
+        for module in (ingestion, quality, spend, prompts, models, traffic, streams, estimates)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+    }

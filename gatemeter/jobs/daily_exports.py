@@ -10,11 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatemeter.functions.measures import spend, token_total
+from gatemeter.functions.measures import spend, token_total, total
 from gatemeter.functions.times import on_utc_date, utc_date
 from gatemeter.operators.ranking import latest
 from gatemeter.scaling.concurrency import run_together
-from gatemeter.scaling.reuse import materialize
+from gatemeter.scaling.joins import broadcast_if_small, row_bytes
+from gatemeter.scaling.reuse import materialize_measuring
 from gatemeter.sources.dated_table import DatedTable, distinct_dates
 from gatemeter.sources.raw_export import screen_entries
 from gatemeter.sources.request_log import as_log
@@ -109,7 +110,7 @@ class DailyCosts:
             spend().alias("total_cost"),
             F.sum(token_total()).alias("total_tokens"),
         )
-        self.costs.replace(totals, days)
+        self.costs.replace(totals.repartition(len(days), "usage_date"), days)
 
 
 def _export_of(raw: DataFrame, day: date) -> Screened:
@@ -121,25 +122,40 @@ def _upsert_entries(table: DatedTable, entries: DataFrame) -> None:
 
     The entry supplies the columns it shares with the table, and the others keep their values.
     A correction can move a request to another day, so the day it leaves is rewritten as well.
+    Only ids and versions are shuffled to find the corrections. While those are few, they are then
+    broadcast, and the table's full rows stay where they are.
     """
     table.recover()
     saved = table.read()
     dated = entries.withColumn("usage_date", utc_date("timestamp"))
     supplied = [name for name in saved.columns if name in dated.columns]
-    changes = materialize(latest(dated.select(*supplied), "request_id", ENTRY_ORDER))
-
-    standing = saved.join(changes, "request_id", "semi").select("usage_date")
-    days = distinct_dates(standing.union(changes.select("usage_date")), "usage_date")
+    standing = saved.select(
+        "request_id",
+        F.struct(*ENTRY_ORDER).alias("saved_version"),
+        F.col("usage_date").alias("saved_date"),
+    )
+    is_new = F.isnull("saved_date")
+    changes, (entered, left, correction_bytes) = materialize_measuring(
+        latest(dated.select(*supplied), "request_id", ENTRY_ORDER)
+        .join(standing, "request_id", "left")
+        .where(is_new | (F.struct(*ENTRY_ORDER) > F.col("saved_version"))),
+        F.collect_set("usage_date"),
+        F.collect_set("saved_date"),
+        total(F.when(~is_new, row_bytes())),
+    )
+    days = sorted({*entered, *left})
     if not days:
         return
 
     entry = F.col("entry")
-    is_newer = F.struct(*(entry[name].alias(name) for name in ENTRY_ORDER)) > F.struct(*ENTRY_ORDER)
+    corrections = changes.where(~is_new).select("request_id", F.struct(*supplied).alias("entry"))
+    corrected = {
+        name: F.when(entry.isNotNull(), entry[name]).otherwise(F.col(name)) for name in supplied
+    }
     merged = (
-        table.read(days)
-        .join(changes.select("request_id", F.struct("*").alias("entry")), "request_id", "full")
-        .withColumns(
-            {name: F.when(is_newer, entry[name]).otherwise(F.col(name)) for name in supplied}
-        )
+        saved.where(F.col("usage_date").isin(days))
+        .join(broadcast_if_small(corrections, correction_bytes), "request_id", "left")
+        .withColumns(corrected)
+        .unionByName(table.by_date(changes.where(is_new)), allowMissingColumns=True)
     )
     table.rewrite(merged.select(*saved.columns), days)

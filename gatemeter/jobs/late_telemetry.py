@@ -10,7 +10,7 @@ from gatemeter.functions.times import on_utc_date, utc_date
 from gatemeter.operators.enrichment import REPORT_ORDER
 from gatemeter.scaling.concurrency import run_together
 from gatemeter.scaling.joins import join_salted
-from gatemeter.scaling.reuse import materialize
+from gatemeter.scaling.reuse import materialize_measuring
 from gatemeter.sources.dated_table import DatedTable, distinct_dates
 from gatemeter.sources.schemas import OUTCOME_FIELDS
 
@@ -54,11 +54,13 @@ class OutcomeTable:
         self.table.recover()
         reports = telemetry.where(on_utc_date(F.col("reported_at"), day))
         homes = self.table.read().select("request_id", "logged_date")
-        placed = materialize(join_salted(reports, homes, ["request_id"], "left"))
+        placed, (logged_dates,) = materialize_measuring(
+            join_salted(reports, homes, ["request_id"], "left"), F.collect_set("logged_date")
+        )
         unknown = placed.where(F.isnull("logged_date")).select(*reports.columns)
         run_together(
             telemetry.sparkSession,
-            lambda: self._merge(placed.dropna(subset="logged_date"), day),
+            lambda: self._merge(placed.dropna(subset="logged_date"), day, logged_dates),
             lambda: unknown.write.parquet(f"{self.unknown_path}/report_date={day}", "overwrite"),
         )
 
@@ -73,8 +75,7 @@ class OutcomeTable:
             .drop("report_id")
         )
 
-    def _merge(self, reports: DataFrame, day: date) -> None:
-        logged_dates = distinct_dates(reports, "logged_date")
+    def _merge(self, reports: DataFrame, day: date, logged_dates: list[date]) -> None:
         if not logged_dates:
             return
         news = (
@@ -96,4 +97,4 @@ class OutcomeTable:
                 "logged_date",
             )
         )
-        self.table.rewrite(merged, logged_dates)
+        self.table.rewrite(self.table.by_date(merged), logged_dates)

@@ -97,20 +97,29 @@ def with_token_costs(logs: DataFrame) -> DataFrame:
 def cost_cube(logs: DataFrame) -> DataFrame:
     """Rows, users, spend and tokens for every subset of model, category and status.
 
-    A cube copies its input eight times, so it runs on per-user totals and not on requests.
+    ``rolled_up`` adds 4, 2 and 1 for those columns when they are summed over. Each user's totals
+    are brought together first, so that distinct users are counted without a shuffle per subset.
     """
-    dimensions = ["model", "query_category", "status"]
-    per_user = logs.groupBy(*dimensions, "user_id").agg(
-        F.count("*").alias("rows"), spend().alias("cost"), total(token_total()).alias("tokens")
+    bits = {"model": 4, "query_category": 2, "status": 1}
+    sums = [F.sum(name).alias(name) for name in ("row_count", "total_cost", "total_tokens")]
+    cells = logs.groupBy(*bits, "user_id").agg(
+        F.count("*").alias("row_count"),
+        spend().alias("total_cost"),
+        total(token_total()).alias("total_tokens"),
     )
-    cube = per_user.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.sum("cost").alias("total_cost"),
-        F.sum("tokens").alias("total_tokens"),
+    in_subset = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
+    }
+    return (
+        cells.repartition("user_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(in_subset)
+        .groupBy("user_id", "rolled_up", *bits)
+        .agg(*sums)
+        .groupBy("rolled_up", *bits)
+        .agg(sums[0], F.count("user_id").alias("user_count"), *sums[1:])
     )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
 def costliest_requests(logs: DataFrame, count: int = 10) -> DataFrame:

@@ -40,14 +40,15 @@ def enrich_logs(
 def attach_prompts(entries: DataFrame, pool: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each entry the text and category of a pool row, drawn uniformly with replacement.
 
-    A draw follows from the seed and the entry's values. Copies of an entry draw independently.
+    A draw follows from the seed and the entry's values. Copies of an entry draw independently, so
+    the join's keys are spread evenly, and the pool may be as large as the log.
     """
-    size = pool.count()
+    prompts, size = _numbered(pool)
     if size == 0 and not entries.isEmpty():
         raise ValueError("the prompt pool is empty, so there is nothing to draw from")
     copies = number_copies(entries.drop("query_text", "query_category"), "_copy")
     drawn = copies.withColumn("_prompt", random_index(size, seed, "prompt", *copies.columns))
-    return join_lookup(drawn, _numbered(pool), ["_prompt"]).drop("_prompt", "_copy")
+    return drawn.join(prompts, "_prompt").drop("_prompt", "_copy")
 
 
 def attach_telemetry(entries: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -68,14 +69,18 @@ def response_placeholder(prompt: Column | str) -> Column:
     return F.concat(F.lit(RESPONSE_OPENING), quote, F.lit(RESPONSE_CLOSING))
 
 
-def _numbered(pool: DataFrame) -> DataFrame:
-    """The pool's texts and categories, numbered from 0 without gaps in ``_prompt``."""
+def _numbered(pool: DataFrame) -> tuple[DataFrame, int]:
+    """The pool's texts and categories, numbered from 0 without gaps in ``_prompt``, and its size."""
+    content = ["query_text", "query_category"]
     label = F.col("query_category") if "query_category" in pool.columns else F.lit(None)
     pool = pool.withColumn("query_category", F.coalesce(label, F.lit(UNKNOWN_CATEGORY)))
-    content = ["query_text", "query_category"]
     if "query_id" in pool.columns:
+        size, *id_range = pool.agg(F.count("*"), F.min("query_id"), F.max("query_id")).first()
         prompts, order = pool.select("query_id", *content), ["query_id"]
+        if id_range == [0, size - 1]:
+            return prompts.withColumnRenamed("query_id", "_prompt"), size
     else:
+        size = pool.count()
         prompts, order = number_copies(pool.select(*content), "_copy"), [*content, "_copy"]
     counted = SlicedGroups.of(prompts, [], order).with_running_sums(_seen=F.lit(1))
-    return counted.rows.select((F.col("_seen") - 1).alias("_prompt"), *content)
+    return counted.rows.select((F.col("_seen") - 1).alias("_prompt"), *content), size

@@ -1,8 +1,9 @@
 """Labelling prompts, and measuring how well the labelling rules work."""
 
+import json
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import present, spend, succeeded, token_level, token_total, total
@@ -62,34 +63,32 @@ def keyword_rule_audit(logs: DataFrame, rules: KeywordRules = KEYWORD_RULES) ->
     One pass counts the prompts by which keywords they hold and how. All figures follow from that.
     """
     lowered = F.col("lowered")
-    keywords = dict.fromkeys(word for words in rules.values() for word in words)
-    column_of = {word: f"keyword_{number}" for number, word in enumerate(keywords)}
+    keywords = list(dict.fromkeys(word for words in rules.values() for word in words))
     # Null for a prompt without the keyword, and otherwise whether it ever stands on its own.
-    stands_alone = [
-        F.when(lowered.contains(word), lowered.rlike(_whole_word(word))).alias(name)
-        for word, name in column_of.items()
-    ]
+    marks = [F.when(lowered.contains(word), lowered.rlike(_whole_word(word))) for word in keywords]
     patterns = (
         logs.where(F.col("query_text").isNotNull())
         .select(F.lower("query_text").alias("lowered"))
-        .groupBy(*stands_alone)
+        .groupBy(F.array(*marks).alias("marks"))
         .count()
     )
-
-    report, won_earlier, prompts = [], F.lit(False), F.col("count")
-    for category, words in rules.items():
-        for word in words:
-            alone = F.col(column_of[word])
-            figures = F.struct(
-                F.lit(category).alias("category"),
-                F.lit(word).alias("keyword"),
-                total(F.when(alone.isNotNull(), prompts)).alias("match_count"),
-                total(F.when(alone.isNotNull() & won_earlier, prompts)).alias("overruled_count"),
-                total(F.when(~alone, prompts)).alias("inside_word_count"),
-            )
-            report.append(figures)
-        won_earlier |= F.coalesce(*(column_of[word] for word in words)).isNotNull()
-    return patterns.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    # A pattern without prompts gives every keyword its row even if the log is empty.
+    no_prompts = logs.sparkSession.range(1).select(F.lit(None), F.lit(0))
+
+    mark = F.map_from_arrays(F.lit(keywords), "marks")
+    alone = F.try_element_at(mark, "keyword")
+    won_earlier = F.exists("earlier", lambda word: F.try_element_at(mark, word).isNotNull())
+    counted = {
+        "match_count": alone.isNotNull(),
+        "overruled_count": alone.isNotNull() & won_earlier,
+        "inside_word_count": ~alone,
+    }
+    return (
+        patterns.union(no_prompts)
+        .select("*", F.inline(_rule_listing(rules)))
+        .groupBy("category", "keyword")
+        .agg(*(total(F.when(test, F.col("count"))).alias(name) for name, test in counted.items()))
+    )
 
 
 def complexity_agreement(logs: DataFrame) -> DataFrame:
@@ -119,6 +118,16 @@ def feature_cost_profile(logs: DataFrame) -> DataFrame:
     )
 
 
+def _rule_listing(rules: KeywordRules) -> Column:
+    """A constant array with each rule's category and keyword, and the keywords tried earlier."""
+    listing, earlier = [], []
+    for category, words in rules.items():
+        listing += [{"category": category, "keyword": word, "earlier": earlier} for word in words]
+        earlier = [*earlier, *words]
+    layout = "array<struct<category string, keyword string, earlier array<string>>>"
+    return F.from_json(F.lit(json.dumps(listing)), layout)
+
+
 def _whole_word(word: str) -> str:
     """A pattern for the word without a letter next to it. A leading literal is searched fastest."""
     literal = re.escape(word)

@@ -11,6 +11,7 @@ from gatemeter.functions.prompts import text_digest
 from gatemeter.functions.times import HOUR, MINUTE, SECOND, period_number
 from gatemeter.operators.ranking import share_of
 from gatemeter.scaling.ordering import SlicedGroups
+from gatemeter.scaling.reuse import materialize
 
 REQUEST_ORDER = ("timestamp", "request_id")
 
@@ -67,7 +68,12 @@ def model_switches(logs: DataFrame) -> DataFrame:
 
 
 def retry_chains(logs: DataFrame, patience_seconds: int = 300) -> DataFrame:
-    """Runs of one user's attempts at one prompt, each made soon after the one before it failed."""
+    """Runs of one user's attempts at one prompt, each made soon after the one before it failed.
+
+    One ordered pass over the log finds the retries. Only they and the failures take part in the
+    second, which hands each chain's first request down the chain.
+    """
+    same_prompt = ["user_id", "prompt"]
     attempts = logs.where(F.col("query_text").isNotNull()).select(
         "user_id",
         text_digest("query_text").alias("prompt"),
@@ -78,15 +84,16 @@ def retry_chains(logs: DataFrame, patience_seconds: int = 300) -> DataFrame:
     )
     waited = F.unix_micros("timestamp") - F.unix_micros("failed_at")
     is_retry = F.coalesce(waited <= patience_seconds * SECOND, F.lit(False))
-    chained = (
-        SlicedGroups.of(attempts, ["user_id", "prompt"], REQUEST_ORDER)
-        .with_previous(failed_at=F.when(failed(), F.col("timestamp")))
-        .with_running_maxima(first=F.when(~is_retry, F.struct(*REQUEST_ORDER)))
+    links = SlicedGroups.of(attempts, same_prompt, REQUEST_ORDER).with_previous(
+        failed_at=F.when(failed(), F.col("timestamp"))
+    )
+    members = materialize(links.rows.where(is_retry | failed()))
+    chained = SlicedGroups.of(members, same_prompt, REQUEST_ORDER).with_running_maxima(
+        first=F.when(~is_retry, F.struct(*REQUEST_ORDER))
     )
     last = F.max(F.struct(*REQUEST_ORDER, "status"))
     return (
-        chained.rows.where(is_retry | failed())
-        .groupBy(F.col("first.request_id").alias("first_request_id"), "user_id")
+        chained.rows.groupBy(F.col("first.request_id").alias("first_request_id"), "user_id")
         .agg(
             last.request_id.alias("last_request_id"),
             F.count("*").alias("attempts"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import cost_per_1k, present, token_level, token_total
 from gatemeter.functions.times import utc_month
-from gatemeter.operators.efficiency import model_stats, scored_successes
+from gatemeter.operators.efficiency import scored_successes
 from gatemeter.operators.prompts import with_category
 from gatemeter.operators.swaps import (
     DEFAULT_RULE,
@@ -30,8 +30,8 @@ def routing_table(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
 
 def classified_swaps(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
     """Swaps within the categories that the keyword rules find, whatever the callers' tags say."""
-    stats = model_stats(with_category(logs), ["category"])
-    return find_swaps(stats, rule).select(*SWAP_KEY, *SWAP_EFFECTS)
+    retagged = with_category(logs).withColumn("query_category", F.col("category"))
+    return find_swaps(category_stats(retagged), rule).select(*SWAP_KEY, *SWAP_EFFECTS)
 
 
 def complexity_swaps(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:

@@ -51,9 +51,9 @@ DEFAULT_RULE = SwapRule()
 
 
 def category_stats(logs: DataFrame, *also_by: str, **extra: Column) -> DataFrame:
-    """Model statistics per ``category``, which is the caller's tag, and any further columns."""
+    """Each model's cost and quality per ``category``, the caller's tag, and any further columns."""
     tagged = logs.withColumn("category", F.col("query_category"))
-    return model_stats(tagged, ["category", *also_by], **extra)
+    return model_stats(tagged, ["category", *also_by], **extra).drop("latency_ms_mean")
 
 
 def find_swaps(

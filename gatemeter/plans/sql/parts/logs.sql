@@ -2,8 +2,8 @@
 SELECT
     * REPLACE (
         timezone('UTC', timestamp) AS timestamp,
-        nullif(cost, 'NaN'::DOUBLE) AS cost,
-        nullif(quality_score, 'NaN'::DOUBLE) AS quality_score
+        if(isnan(cost), NULL, cost) AS cost,
+        if(isnan(quality_score), NULL, quality_score) AS quality_score
     ),
     input_tokens::BIGINT + output_tokens AS tokens,
     CASE WHEN tokens < 200 THEN 'low' WHEN tokens < 800 THEN 'medium' ELSE 'high' END AS complexity,

@@ -2,16 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.scaling.reuse import materialize
+from gatemeter.functions.measures import total
+from gatemeter.scaling.reuse import materialize, materialize_measuring
 from gatemeter.scaling.sizing import planning_sample, task_count
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+HASH_ENTRY_BYTES = 32
 SAMPLED_ROWS_PER_TASK = 100
 
 
+def row_bytes() -> Column:
+    """A generous measure of a row's size: its length as JSON, and its place in a hash table."""
+    return F.octet_length(F.to_json(F.struct("*"))) + HASH_ENTRY_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark the rows for broadcast if their measured size allows it."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -24,8 +36,7 @@ def join_lookup(
     The lookup is computed and measured first. Within the limit it is broadcast, so ``rows`` are
     never shuffled. Beyond it both sides are shuffled, with hot keys salted.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    lookup, (size,) = materialize_measuring(lookup, total(row_bytes()))
     if size <= broadcast_limit:
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)

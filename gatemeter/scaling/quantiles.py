@@ -1,4 +1,4 @@
-"""Exact quantiles without gathering a group's values in one task, as ``percentile`` does."""
+"""Exact quantiles of groups whose values would not fit in one task."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatemeter.scaling.ordering import SLICE, SlicedGroups
-from gatemeter.scaling.reuse import materialize
+from gatemeter.scaling.reuse import materialize_measuring
+from gatemeter.scaling.sizing import single_task_rows
 
 
 def exact_quantiles(
@@ -17,15 +18,29 @@ def exact_quantiles(
     """One row per group with a non-null value: ``by``, ``value_count`` and the named quantiles.
 
     With the values sorted and numbered from 0, quantile p stands at ``p * (n - 1)`` and is
-    interpolated between neighbours. Equal values are counted first. The sizes of the slices of
-    their order then tell which few slices hold the wanted positions, and only those are sorted.
+    interpolated between neighbours. Equal values are counted first, which may leave so few that
+    Spark's ``percentile`` can take them.
     """
-    counts = materialize(
-        rows.select(F.struct(*by).alias("group"), value.cast("double").alias("value"))
+    counts, (distinct_values,) = materialize_measuring(
+        rows.select(*by, value.cast("double").alias("value"))
         .dropna(subset="value")
-        .groupBy("group", "value")
+        .groupBy(*by, "value")
         .agg(F.count("*").alias("size"))
+        .select(F.struct(*by).alias("group"), "value", "size"),
+        F.count("*"),
     )
+    if distinct_values > single_task_rows(rows.sparkSession):
+        quantiles = _from_slices(counts, fractions)
+    else:
+        quantiles = counts.groupBy("group").agg(
+            F.sum("size").alias("value_count"),
+            *(F.percentile("value", p, counts["size"]).alias(name) for name, p in fractions.items()),
+        )
+    return quantiles.select("group.*", "value_count", *fractions)
+
+
+def _from_slices(counts: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    """The slices' sizes tell which few hold the wanted positions, and only those are sorted."""
     groups = SlicedGroups.of(counts, ["group"], ["value"])
     positions = {name: (F.col("value_count") - 1) * p for name, p in fractions.items()}
     neighbours = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
@@ -44,7 +59,6 @@ def exact_quantiles(
         .withColumn("first", F.col("first") + F.sum("size").over(groups.window) - F.col("size"))
         .groupBy("group", "value_count")
         .agg(*(_value_at(position).alias(name) for name, position in positions.items()))
-        .select("group.*", "value_count", *fractions)
     )
 
 

@@ -3,9 +3,10 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,6 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """Materialize the rows and compute some small aggregates of them in the same pass."""
+    observation, names = Observation(), [f"_{number}" for number in range(len(aggregates))]
+    figures = [aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True)]
+    kept = materialize(rows.observe(observation, *figures))
+    observed = observation.get
+    return kept, [observed[name] for name in names]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for a while. Parts that get lost are computed again."""
@@ -49,7 +59,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read their values instead of recomputing them.
 
     Spark pushes a filter through a projection by copying the projection's expressions into it,
-    but leaves it above the generator that yields the column.
+    but leaves it above a generator, so the values are passed through one.
     """
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+    others = rows.drop(*columns).columns
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))

@@ -30,13 +30,17 @@ class DatedTable:
     date_column: str
     after_rewrite: Callable[[DataFrame, Sequence[date]], None] | None = None
 
+    def by_date(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for few files per date. Unlike a repartition, this splits a large date."""
+        return rows.hint("rebalance", self.date_column)
+
     def is_filled(self) -> bool:
         """Whether :meth:`fill` has run to its end."""
         return any_match(self.spark, f"{self.path}/_filled")
 
     def fill(self, rows: DataFrame) -> None:
         """Give the table its starting rows."""
-        self._clustered(rows).write.parquet(self.path, "overwrite", self.date_column)
+        self.by_date(rows).write.parquet(self.path, "overwrite", self.date_column)
         write_note(self.spark, f"{self.path}/_filled", "")
 
     def has_any(self, dates: Collection[date] | None = None) -> bool:
@@ -52,14 +56,15 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the partitions of their dates."""
-        self._clustered(rows).write.parquet(self.path, "append", self.date_column)
+        self.by_date(rows).write.parquet(self.path, "append", self.date_column)
 
     def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make ``rows`` the content of these dates, emptying those for which it has none."""
+        """Make ``rows`` the content of these dates, emptying those for which it has none.
+
+        Rows are written as they lie. Pass those that a shuffle has mixed through :meth:`by_date`.
+        """
         written = Observation()
-        observed = self._clustered(rows).observe(
-            written, F.collect_set(self.date_column).alias("dates")
-        )
+        observed = rows.observe(written, F.collect_set(self.date_column).alias("dates"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.date_column)
         nothing = rows.drop(self.date_column).limit(0)
@@ -105,7 +110,3 @@ class DatedTable:
     def _partitions(self, dates: Collection[date] | None) -> str:
         values = "*" if dates is None else "{" + ",".join(map(str, dates)) + "}"
         return f"{self.path}/{self.date_column}={values}"
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per date. Unlike a repartition, a rebalance splits a date that is large."""
-        return rows.hint("rebalance", self.date_column)

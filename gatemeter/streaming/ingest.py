@@ -34,7 +34,7 @@ def ingest_entries(raw: DataFrame, folder: str) -> StreamJob:
             lambda: append_unseen(quarantine, rejected, ["entry_id"]),
         )
 
-    return StreamJob(raw, "append", folder, save, log.read)
+    return StreamJob(raw, "append", folder, save, log.read, drop_copies=True)
 
 
 def match_telemetry(raw: DataFrame, telemetry: DataFrame, folder: str) -> StreamJob:
@@ -85,7 +85,10 @@ def match_telemetry(raw: DataFrame, telemetry: DataFrame, folder: str) -> Stream
             lambda: append_unseen(reports, new_reports, ["report_id"]),
         )
 
-    return StreamJob(arrivals, "append", folder, save, lambda: matches.read().select(*MATCH_COLUMNS))
+    def read() -> DataFrame:
+        return matches.read().select(*MATCH_COLUMNS)
+
+    return StreamJob(arrivals, "append", folder, save, read, drop_copies=True)
 
 
 def _dated_entries(raw: DataFrame) -> Screened:
@@ -101,10 +104,9 @@ def _matches(entries: DataFrame, reports: DataFrame) -> DataFrame:
     """Joins on the clock period too, so a busy request's far-apart rows are never compared."""
     period = REPORT_LEAD + REPORT_LAG
     reachable = _periods_around("logged_at", REPORT_LEAD, REPORT_LAG, period)
-    by_period = reports.distinct().withColumn("period", period_number(F.col("reported_at"), period))
+    by_period = reports.withColumn("period", period_number(F.col("reported_at"), period))
     return (
-        entries.distinct()
-        .withColumn("period", F.explode(reachable))
+        entries.withColumn("period", F.explode(reachable))
         .join(by_period, ["request_id", "period"])
         .where((F.col("reported_at") - F.col("logged_at")).between(-REPORT_LEAD, REPORT_LAG))
         .select(*MATCH_COLUMNS, "logged_date")

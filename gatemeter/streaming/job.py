@@ -15,6 +15,7 @@ class StreamJob:
 
     Progress and state are kept under ``folder``. After a stop Spark hands over the unfinished
     batch again, so ``save`` must leave the same table when it is given a batch twice.
+    With ``drop_copies``, identical rows of a batch reach it as one.
     """
 
     rows: DataFrame
@@ -22,6 +23,7 @@ class StreamJob:
     folder: str
     save: Callable[[DataFrame], None]
     read: Callable[[], DataFrame]
+    drop_copies: bool = False
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, with a batch every ``interval``."""
@@ -34,8 +36,8 @@ class StreamJob:
 
     def _writer(self) -> DataStreamWriter:
         def save_batch(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch):
-                self.save(batch)
+            with cached(batch.distinct() if self.drop_copies else batch) as rows:
+                self.save(rows)
 
         return (
             self.rows.writeStream.outputMode(self.output_mode)

@@ -11,14 +11,14 @@ from gatemeter.streaming.job import StreamJob
 
 
 def append_unseen(table: DatedTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append one copy of each row that the table lacks. Rows with equal keys must be copies.
+    """Append the rows whose key the table lacks. A key must be unique among ``rows``.
 
-    Copies share their date, so only those dates' keys are read. The table itself is the memory:
+    A key keeps its date, so only the rows' own dates are read. The table itself is the memory:
     a copy is recognised however late it comes, and no executor holds state that grows with it.
     """
     dates = distinct_dates(rows, table.date_column)
     if dates:
-        table.append(rows.distinct().join(table.read(dates), list(key), "anti"))
+        table.append(rows.join(table.read(dates), list(key), "anti"))
 
 
 def monthly_upserts(
@@ -36,7 +36,7 @@ def monthly_upserts(
         if months:
             unchanged = table.read(months).join(changes, list(key), "anti")
             kept = changes.where(F.lit(True) if keep is None else keep)
-            table.rewrite(unchanged.unionByName(kept), months)
+            table.rewrite(table.by_date(unchanged.unionByName(kept)), months)
 
     return StreamJob(totals, "update", folder, save, lambda: table.read().select(*totals.columns))
 

@@ -122,10 +122,11 @@ def is_plausible(observed, expected):
 
 def run_sql(folder, sql):
     """Run DuckDB SQL, which may name shared parts, over a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for table in TABLE_SCHEMAS:
             path = Path(table_path(folder, table))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(table)
         return connection.sql(expand(sql)).to_arrow_table()
 
 

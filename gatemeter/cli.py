@@ -95,9 +95,10 @@ def _merge_costs(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge_telemetry(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge one day's reports into the saved outcome table."""
-    outcomes = OutcomeTable(spark, options.folder)
-    outcomes.start(read_table(spark, options.data, "raw_logs"))
+    """Merge one day's new requests and reports into the saved outcome table."""
+    raw, outcomes = read_table(spark, options.data, "raw_logs"), OutcomeTable(spark, options.folder)
+    outcomes.start(raw)
+    outcomes.add_requests(raw, options.day)
     outcomes.merge_reports(read_table(spark, options.data, "request_telemetry"), options.day)
 
 
@@ -136,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     analyse = command("analyse", _analyse)
-    analyse.add_argument("--raw-table", help="catalog table to read in place of the folder's export")
+    analyse.add_argument("--raw-table", help="catalog table to read in place of raw_logs")
     analyse.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for publisher in (analyse, command("publish", _publish)):
         publisher.add_argument("--environment", choices=ENVIRONMENTS, default=Settings.environment)

@@ -16,7 +16,7 @@ from gatemeter.operators.ranking import latest
 from gatemeter.scaling.concurrency import run_together
 from gatemeter.scaling.joins import broadcast_if_small, row_bytes
 from gatemeter.scaling.reuse import materialize_measuring
-from gatemeter.sources.dated_table import DatedTable, distinct_dates
+from gatemeter.sources.dated_table import DatedTable, dates_in, distinct_dates
 from gatemeter.sources.raw_export import screen_entries
 from gatemeter.sources.request_log import as_log
 from gatemeter.sources.schemas import TABLE_SCHEMAS
@@ -26,13 +26,13 @@ ENTRY_ORDER = ("logged_at", "entry_id")
 _BOOKKEEPING = "logged_at timestamp, entry_id bigint, usage_date date"
 
 
-def export_days(raw: DataFrame) -> list[date]:
-    """The days for which the raw table holds an export."""
-    return distinct_dates(raw, utc_date("logged_at"))
+def delivery_days(rows: DataFrame, delivered_at: str) -> list[date]:
+    """The UTC days on which the rows were delivered, in order: one merge is due for each."""
+    return [date.fromisoformat(day) for day in distinct_dates(rows, utc_date(delivered_at))]
 
 
 class RequestTable:
-    """The saved request log under ``folder``, with new requests and billing corrections merged in."""
+    """The saved request log under ``folder``, with new requests and corrections merged in."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{TABLE_SCHEMAS['request_logs']}, was_stored boolean, {_BOOKKEEPING}"
@@ -53,11 +53,12 @@ class RequestTable:
 
     def merge_export(self, raw: DataFrame, day: date) -> None:
         """Upsert the valid entries logged on ``day`` and quarantine the others."""
-        export = _export_of(raw, day)
+        accepted, rejected = _export_of(raw, day)
+        days_quarantine = f"{self.quarantine_path}/export_date={day}"
         run_together(
             raw.sparkSession,
-            lambda: _upsert_entries(self.table, export.accepted),
-            lambda: export.quarantine(f"{self.quarantine_path}/export_date={day}"),
+            lambda: _upsert_entries(self.table, accepted),
+            lambda: rejected.write.parquet(days_quarantine, "overwrite"),
         )
 
     def read(self) -> DataFrame:
@@ -139,8 +140,8 @@ def _upsert_entries(table: DatedTable, entries: DataFrame) -> None:
         latest(dated.select(*supplied), "request_id", ENTRY_ORDER)
         .join(standing, "request_id", "left")
         .where(is_new | (F.struct(*ENTRY_ORDER) > F.col("saved_version"))),
-        F.collect_set("usage_date"),
-        F.collect_set("saved_date"),
+        dates_in("usage_date"),
+        dates_in("saved_date"),
         total(F.when(~is_new, row_bytes())),
     )
     days = sorted({*entered, *left})
@@ -153,7 +154,7 @@ def _upsert_entries(table: DatedTable, entries: DataFrame) -> None:
         name: F.when(entry.isNotNull(), entry[name]).otherwise(F.col(name)) for name in supplied
     }
     merged = (
-        saved.where(F.col("usage_date").isin(days))
+        saved.where(F.col("usage_date").cast("string").isin(days))
         .join(broadcast_if_small(corrections, correction_bytes), "request_id", "left")
         .withColumns(corrected)
         .unionByName(table.by_date(changes.where(is_new)), allowMissingColumns=True)

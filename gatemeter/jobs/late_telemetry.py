@@ -11,7 +11,7 @@ from gatemeter.operators.enrichment import REPORT_ORDER
 from gatemeter.scaling.concurrency import run_together
 from gatemeter.scaling.joins import join_salted
 from gatemeter.scaling.reuse import materialize_measuring
-from gatemeter.sources.dated_table import DatedTable, distinct_dates
+from gatemeter.sources.dated_table import DatedTable, dates_in
 from gatemeter.sources.schemas import OUTCOME_FIELDS
 
 _REPORT = (
@@ -21,11 +21,6 @@ _REPORT = (
 _DAY_COUNTS = "map<date, bigint>"
 
 
-def report_days(telemetry: DataFrame) -> list[date]:
-    """The days on which reports were made."""
-    return distinct_dates(telemetry, utc_date("reported_at"))
-
-
 class OutcomeTable:
     """The saved outcomes under ``folder``, partitioned by the day a request was first logged.
 
@@ -39,15 +34,18 @@ class OutcomeTable:
         self.unknown_path = f"{folder}/unknown_reports"
 
     def start(self, raw: DataFrame) -> None:
-        """Begin with an empty outcome for each logged request, unless an earlier run already has."""
+        """Begin with an empty outcome for each logged request, unless an earlier run has."""
         if not self.table.is_filled():
-            self.table.fill(
-                raw.groupBy("request_id").agg(
-                    F.lit(None).cast(_REPORT).alias("report"),
-                    F.create_map().cast(_DAY_COUNTS).alias("day_counts"),
-                    utc_date(F.min("logged_at")).alias("logged_date"),
-                )
-            )
+            self.table.fill(_empty_outcomes(raw))
+
+    def add_requests(self, raw: DataFrame, day: date) -> None:
+        """Add the requests logged on ``day`` that the table lacks.
+
+        Reports that were set aside for them are picked up when their day is merged again.
+        """
+        self.table.recover()
+        logged = _empty_outcomes(raw.where(on_utc_date(F.col("logged_at"), day)))
+        self.table.append(logged.join(self.table.read(), "request_id", "anti"))
 
     def merge_reports(self, telemetry: DataFrame, day: date) -> None:
         """Merge the reports made on ``day`` and set those for unknown requests aside."""
@@ -55,7 +53,7 @@ class OutcomeTable:
         reports = telemetry.where(on_utc_date(F.col("reported_at"), day))
         homes = self.table.read().select("request_id", "logged_date")
         placed, (logged_dates,) = materialize_measuring(
-            join_salted(reports, homes, ["request_id"], "left"), F.collect_set("logged_date")
+            join_salted(reports, homes, ["request_id"], "left"), dates_in("logged_date")
         )
         unknown = placed.where(F.isnull("logged_date")).select(*reports.columns)
         run_together(
@@ -67,7 +65,7 @@ class OutcomeTable:
     def read(self) -> DataFrame:
         """Each request's latest outcome and its number of reports."""
         report_count = F.aggregate(
-            F.map_values("day_counts"), F.lit(0).cast("bigint"), lambda so_far, count: so_far + count
+            F.map_values("day_counts"), F.lit(0).cast("bigint"), lambda a, b: a + b
         )
         return (
             self.table.read()
@@ -75,7 +73,7 @@ class OutcomeTable:
             .drop("report_id")
         )
 
-    def _merge(self, reports: DataFrame, day: date, logged_dates: list[date]) -> None:
+    def _merge(self, reports: DataFrame, day: date, logged_dates: list[str]) -> None:
         if not logged_dates:
             return
         news = (
@@ -98,3 +96,11 @@ class OutcomeTable:
             )
         )
         self.table.rewrite(self.table.by_date(merged), logged_dates)
+
+
+def _empty_outcomes(raw: DataFrame) -> DataFrame:
+    return raw.groupBy("request_id").agg(
+        F.lit(None).cast(_REPORT).alias("report"),
+        F.create_map().cast(_DAY_COUNTS).alias("day_counts"),
+        utc_date(F.min("logged_at")).alias("logged_date"),
+    )

@@ -6,7 +6,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gatemeter.functions.draws import DEFAULT_SEED
 from gatemeter.jobs.publishing import publish_insights

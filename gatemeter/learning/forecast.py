@@ -8,6 +8,8 @@ from gatemeter.learning.holdout import TEST_DAYS
 from gatemeter.operators.trends import daily_spend
 from gatemeter.scaling.reuse import materialize
 
+# How much history the weekday pattern and a model's level are taken from.
+PATTERN_DAYS = 84
 LEVEL_DAYS = 21
 
 
@@ -19,18 +21,18 @@ def forecast_daily_spend(logs: DataFrame, days: int = TEST_DAYS) -> DataFrame:
     later days more, so it follows launches and price cuts and is 0 for a retired model.
     """
     daily = materialize(daily_spend(logs, "model"))
-    last_day = daily.agg(F.max("usage_date")).scalar()
-    age = F.col("age")
+    age, actual = F.col("age"), F.col("actual_cost")
+    history_start = F.greatest("first_day", F.date_sub("last_day", days + PATTERN_DAYS - 1))
     calendar = (
         daily.groupBy("model")
         .agg(F.min("usage_date").alias("first_day"))
-        .withColumn("last_day", last_day)
+        .withColumn("last_day", daily.agg(F.max("usage_date")).scalar())
         .where(F.datediff("last_day", "first_day") >= days)
-        .withColumn("usage_date", F.explode(F.sequence("first_day", "last_day")))
+        .withColumn("usage_date", F.explode(F.sequence(history_start, "last_day")))
         .withColumn("age", F.datediff("last_day", "usage_date") - days)
         .join(daily, ["model", "usage_date"], "left")
         .withColumn("actual_cost", F.zeroifnull("total_cost"))
-        .withColumn("known_cost", F.when((age >= 0) & is_finite("actual_cost"), F.col("actual_cost")))
+        .withColumn("known_cost", F.when((age >= 0) & is_finite(actual), actual))
         .withColumn("weekday", F.weekday("usage_date"))
     )
     weekdays = calendar.groupBy("weekday").agg(F.avg(F.abs("known_cost")).alias("usual"))

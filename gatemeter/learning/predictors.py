@@ -38,7 +38,7 @@ def predict_output_tokens(training: DataFrame, requests: DataFrame) -> DataFrame
 
 
 def predict_quality(training: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rating to expect for each success: that of its model on such work, plus its user's bias."""
+    """The rating to expect for each success: its model's on such work, plus its user's bias."""
     terms = traits(
         model="model",
         tag="query_category",

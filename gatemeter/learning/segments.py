@@ -24,7 +24,7 @@ def segment_users(logs: DataFrame, segments: int = 5, seed: int = DEFAULT_SEED)
     else:
         # The default solver fails where there are fewer distinct profiles than segments.
         clustering = KMeans(
-            k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row", predictionCol="segment"
+            k=segments, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="segment"
         )
         assigned = clustering.fit(profiles).transform(profiles)
 

@@ -38,7 +38,7 @@ def model_strengths(logs: DataFrame, newton_limit: int = NEWTON_MODEL_LIMIT) ->
 
 
 def _examples(matches: DataFrame, models: DataFrame, size: int) -> DataFrame:
-    """Features of +1 for one side and -1 for the other, with the games and the first side's wins."""
+    """Features of +1 for one side and -1 for the other, with the games and the former's wins."""
     slot = F.col("position") - 1
     for side in ("a", "b"):
         slots = models.select(F.col("model").alias(f"model_{side}"), slot.alias(side))

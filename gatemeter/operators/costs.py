@@ -15,6 +15,7 @@ from gatemeter.functions.measures import (
     token_total,
     total,
 )
+from gatemeter.functions.prompts import text_digest
 from gatemeter.operators.ranking import leaders, with_position
 from gatemeter.scaling.joins import join_lookup
 from gatemeter.scaling.quantiles import exact_quantiles
@@ -155,6 +156,26 @@ def cost_outliers(logs: DataFrame, factor: float = 5.0) -> DataFrame:
     )
 
 
+def double_billed_requests(logs: DataFrame) -> DataFrame:
+    """Requests that the log holds under several ids, and what their extra copies add to the bill.
+
+    Rows are copies when user, instant, model, token counts and the whole prompt are the same.
+    """
+    identity = ["user_id", "timestamp", "model"]
+    billed = F.count(present("cost"))
+    return (
+        logs.groupBy(*identity, "input_tokens", "output_tokens", text_digest("query_text"))
+        .agg(
+            F.min("request_id").alias("first_request_id"),
+            F.count("*").alias("copies"),
+            F.when(billed > 1, F.try_divide(spend(), billed) * (billed - 1)).alias("excess_cost"),
+        )
+        .where(F.col("copies") > 1)
+        .select("first_request_id", *identity, "copies", "excess_cost")
+        .fillna({"excess_cost": 0.0})
+    )
+
+
 def failed_spend_by_client(logs: DataFrame) -> DataFrame:
     """Error rate and the spend on errors for each client program and model.
 

@@ -7,7 +7,7 @@ from gatemeter.functions.draws import DEFAULT_SEED, random_index
 from gatemeter.functions.measures import checked_rating
 from gatemeter.operators.ranking import latest
 from gatemeter.scaling.copies import number_copies
-from gatemeter.scaling.joins import join_lookup, join_salted
+from gatemeter.scaling.joins import join_salted
 from gatemeter.scaling.ordering import SlicedGroups
 from gatemeter.sources.request_log import as_log
 from gatemeter.sources.schemas import OUTCOME_FIELDS
@@ -70,7 +70,7 @@ def response_placeholder(prompt: Column | str) -> Column:
 
 
 def _numbered(pool: DataFrame) -> tuple[DataFrame, int]:
-    """The pool's texts and categories, numbered from 0 without gaps in ``_prompt``, and its size."""
+    """The pool's texts and categories, numbered densely from 0 in ``_prompt``, and its size."""
     content = ["query_text", "query_category"]
     label = F.col("query_category") if "query_category" in pool.columns else F.lit(None)
     pool = pool.withColumn("query_category", F.coalesce(label, F.lit(UNKNOWN_CATEGORY)))

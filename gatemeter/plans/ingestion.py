@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatemeter.jobs.daily_exports import DailyCosts, RequestTable, export_days
-from gatemeter.jobs.late_telemetry import OutcomeTable, report_days
+from gatemeter.jobs.daily_exports import DailyCosts, RequestTable, delivery_days
+from gatemeter.jobs.late_telemetry import OutcomeTable
 from gatemeter.jobs.publishing import ingest_raw_table, publish_request_log
 from gatemeter.jobs.settings import REQUEST_LOG_TABLE, Settings
 from gatemeter.jobs.usage_analysis import run_usage_analysis
@@ -38,8 +38,8 @@ def ingest_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records that fit the log schema. The others are quarantined with a reason."""
-    records = load_records(spark, table_path(data_dir, "log_records"))
-    return records.quarantine(new_work_folder(spark, "quarantine"))
+    output_path = new_work_folder(spark, "records")
+    return load_records(spark, output_path, path=table_path(data_dir, "log_records")).accepted
 
 
 def build_prompt_pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def upsert_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_as_stored(spark, data_dir, "raw_logs")
     requests = RequestTable(spark, new_work_folder(spark, "request-table"))
     requests.start(read_logs(spark, data_dir))
-    for day in export_days(raw):
+    for day in delivery_days(raw, "logged_at"):
         requests.merge_export(raw, day)
     return requests.read().select(
         "request_id", *BASE_FIELDS, "query_category", "status", "quality_score", "outcome"
@@ -99,15 +99,15 @@ def merge_late_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     telemetry = read_table(spark, data_dir, "request_telemetry")
     outcomes = OutcomeTable(spark, new_work_folder(spark, "outcome-table"))
     outcomes.start(read_table(spark, data_dir, "raw_logs"))
-    for day in report_days(telemetry):
+    for day in delivery_days(telemetry, "reported_at"):
         outcomes.merge_reports(telemetry, day)
     return outcomes.read()
 
 
 def refresh_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per day and model after each daily export has been taken in in turn."""
+    """Spend per day and model after each daily export has been merged in turn."""
     raw = read_as_stored(spark, data_dir, "raw_logs")
     costs = DailyCosts(spark, new_work_folder(spark, "daily-costs"))
-    for day in export_days(raw):
+    for day in delivery_days(raw, "logged_at"):
         costs.merge_export(raw, day)
     return costs.read()

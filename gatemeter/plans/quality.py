@@ -26,6 +26,13 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_distributions(read_logs(spark, data_dir))
 
 
+def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompts per label in the pool, which shows how evenly enrichment will draw them."""
+    pool = read_table(spark, data_dir, "prompt_pool")
+    counts = profiling.value_distributions(pool, ["query_category"]).drop("column_name")
+    return counts.toDF("query_category", "prompt_count", "position")
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty unrated answers of each model and category, to be rated by hand."""
     return sampling.sample_unrated(read_logs(spark, data_dir))

@@ -48,6 +48,11 @@ def cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cost_outliers(read_logs(spark, data_dir))
 
 
+def double_billed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests stored more than once, and by how much they inflate the spend."""
+    return costs.double_billed_requests(read_logs(spark, data_dir))
+
+
 def failed_spend_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each client program fails with each model, and what that costs."""
     return costs.failed_spend_by_client(read_logs(spark, data_dir))

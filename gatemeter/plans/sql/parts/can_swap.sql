@@ -1,2 +1,2 @@
 -- Whether model x can swap to model y.
-x.cost - y.cost > 5e-3 AND abs(x.quality - y.quality) < 3e-1
+x.cost > y.cost AND x.cost - y.cost > 5e-3 AND abs(x.quality - y.quality) < 3e-1

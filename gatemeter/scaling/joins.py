@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import total
@@ -11,7 +11,7 @@ from gatemeter.scaling.sizing import planning_sample, task_count
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 HASH_ENTRY_BYTES = 32
-SAMPLED_ROWS_PER_TASK = 100
+SAMPLED_ROWS_PER_TASK = 200
 
 
 def row_bytes() -> Column:
@@ -48,7 +48,7 @@ def join_salted(
     """Inner or left shuffle join that spreads each hot key of ``rows`` over all tasks.
 
     A key is hot when it alone would fill half a task. Only those keys' lookup rows are copied.
-    The sample's size allows at most four hot keys per task, which bounds their broadcast.
+    There cannot be more than two hot keys per task, which bounds their broadcast.
     """
     keys, tasks = list(on), task_count(rows.sparkSession)
     sample = planning_sample(rows.select(*keys), SAMPLED_ROWS_PER_TASK * tasks)
@@ -57,7 +57,8 @@ def join_salted(
     hot_keys = materialize(
         sample.groupBy(*keys)
         .count()
-        .where(F.col("count") >= SAMPLED_ROWS_PER_TASK / 2)
+        .withColumn("_share", F.col("count") / F.sum("count").over(Window.partitionBy()))
+        .where(F.col("_share") >= 0.5 / tasks)
         .select(*keys, F.lit(tasks).alias("_salts"))
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gatemeter.scaling.reuse import evaluate_once, materialize
 from gatemeter.scaling.sizing import planning_sample, task_count
 
-SLICES_PER_TASK = 16
+MOST_CUTS_PER_TASK = 32
 
 SLICE = "_slice"
 _IS_CUT = "_is_cut"
@@ -37,8 +37,8 @@ class SlicedGroups:
         The rows are read more than once and must come out the same each time, so materialize
         them first if they hold floating-point sums. An empty ``by`` makes them all one group.
         """
-        wanted = SLICES_PER_TASK * task_count(rows.sparkSession)
-        sample = planning_sample(rows.select(*by, *order), wanted)
+        most_cuts = MOST_CUTS_PER_TASK * task_count(rows.sparkSession)
+        sample = planning_sample(rows.select(*by, *order), most_cuts)
         if sample is None:
             uncut = {SLICE: F.lit(0), _IS_CUT: F.lit(False), _IN_CUT_GROUP: F.lit(False)}
             return cls(rows.withColumns(uncut), tuple(by), tuple(order))
@@ -47,7 +47,7 @@ class SlicedGroups:
 
         # A binary search for the number of cuts before the row. A cut ends its own slice.
         rows = rows.withColumns({"_place": place, "_cuts": cuts.scalar(), "_passed": F.lit(0)})
-        for bit in reversed(range((2 * wanted).bit_length())):
+        for bit in reversed(range(most_cuts.bit_length())):
             step = f"if(get(_cuts, _passed + {2**bit - 1}) < _place, {2**bit}, 0)"
             rows = rows.withColumn("_passed", F.expr(f"_passed + {step}"))
         rows = evaluate_once(rows, **{SLICE: F.col("_passed")}).drop("_passed")

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatemeter.scaling.joins import join_lookup
 from gatemeter.scaling.ordering import SLICE, SlicedGroups
 from gatemeter.scaling.reuse import materialize_measuring
 from gatemeter.scaling.sizing import single_task_rows
@@ -34,7 +35,7 @@ def exact_quantiles(
     else:
         quantiles = counts.groupBy("group").agg(
             F.sum("size").alias("value_count"),
-            *(F.percentile("value", p, counts["size"]).alias(name) for name, p in fractions.items()),
+            *(F.percentile("value", p, counts.size).alias(name) for name, p in fractions.items()),
         )
     return quantiles.select("group.*", "value_count", *fractions)
 
@@ -55,7 +56,7 @@ def _from_slices(counts: DataFrame, fractions: Mapping[str, float]) -> DataFrame
         .drop("size")
     )
     return (
-        groups.sliced.join(wanted_slices, ["group", SLICE])
+        join_lookup(groups.sliced, wanted_slices, ["group", SLICE])
         .withColumn("first", F.col("first") + F.sum("size").over(groups.window) - F.col("size"))
         .groupBy("group", "value_count")
         .agg(*(_value_at(position).alias(name) for name, position in positions.items()))

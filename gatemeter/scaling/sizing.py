@@ -1,14 +1,20 @@
 """How finely to split work, and the samples from which the splits are chosen."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gatemeter.scaling.reuse import materialize_measuring
+
+TASK_COUNT_SETTING = "spark.sql.shuffle.partitions"
 SINGLE_TASK_SETTING = "spark.gatemeter.singleTaskRows"
 DEFAULT_SINGLE_TASK_ROWS = 200_000
 
+_SAMPLED_AT_THRESHOLD = 400
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle has in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(TASK_COUNT_SETTING))
 
 
 def single_task_rows(spark: SparkSession) -> int:
@@ -17,11 +23,15 @@ def single_task_rows(spark: SparkSession) -> int:
 
 
 def planning_sample(rows: DataFrame, size: int) -> DataFrame | None:
-    """About ``size`` random rows and never twice as many, or None if nothing needs splitting.
+    """At most ``size`` random rows, or None if the rows are too few to need splitting.
 
     Such a sample only decides how work is divided among tasks. Results do not depend on it.
+    The rows are read once: a sample at a fixed rate tells their number and is then thinned.
     """
-    row_count = rows.count()
-    if row_count <= single_task_rows(rows.sparkSession):
+    threshold = single_task_rows(rows.sparkSession)
+    rate = min(1.0, _SAMPLED_AT_THRESHOLD / max(threshold, 1))
+    sample, (sampled,) = materialize_measuring(rows.sample(fraction=rate, seed=0), F.count("*"))
+    if sampled <= threshold * rate:
         return None
-    return rows.sample(fraction=min(1.0, size / row_count), seed=0).limit(2 * size)
+    # Aiming below the limit keeps it from cutting off the last partitions' share.
+    return sample.sample(fraction=min(1.0, size / 2 / sampled), seed=2**32).limit(size)

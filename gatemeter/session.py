@@ -3,7 +3,8 @@
 Results never depend on these settings, so any existing session can be used instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,9 @@ DEFAULTS = {
     # Unlike the legacy 96-bit form, these timestamps have statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # A merge or a fit repeats more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -24,3 +27,16 @@ def start_session(
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("gatemeter").config(map=DEFAULTS | dict(overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's SQL settings for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,8 +1,10 @@
-"""Parquet tables partitioned by a date, which jobs keep current a few partitions at a time."""
+"""Parquet tables partitioned by a date, which jobs keep current a few partitions at a time.
+
+Partitions are named by their dates as text, which also holds the years that Python's dates cannot.
+"""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,15 @@ from pyspark.sql.types import StructType
 from gatemeter.sources.files import any_match, read_note, write_note
 
 
-def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
-    """The dates that occur, in order. The calendar bounds how many there are."""
-    return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())
+def dates_in(day: Column | str) -> Column:
+    """Aggregate: the dates that occur, in order. The calendar bounds how many there are."""
+    return F.sort_array(F.collect_set(day)).cast("array<string>")
+
+
+def distinct_dates(rows: DataFrame, day: Column | str) -> list[str]:
+    """The dates that occur in the rows, in order."""
+    days = rows.select(day).toDF("day").dropna().distinct()
+    return sorted(row.day for row in days.select(days.day.cast("string")).collect())
 
 
 @dataclass(frozen=True)
@@ -28,7 +36,7 @@ class DatedTable:
     path: str
     schema: StructType | str
     date_column: str
-    after_rewrite: Callable[[DataFrame, Sequence[date]], None] | None = None
+    after_rewrite: Callable[[DataFrame, Sequence[str]], None] | None = None
 
     def by_date(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few files per date. Unlike a repartition, this splits a large date."""
@@ -40,14 +48,14 @@ class DatedTable:
 
     def fill(self, rows: DataFrame) -> None:
         """Give the table its starting rows."""
-        self.by_date(rows).write.parquet(self.path, "overwrite", self.date_column)
+        self.replace(self.by_date(rows), [])
         write_note(self.spark, f"{self.path}/_filled", "")
 
-    def has_any(self, dates: Collection[date] | None = None) -> bool:
+    def has_any(self, dates: Collection[str] | None = None) -> bool:
         """Whether a partition has been written, for one of these dates if they are given."""
         return any_match(self.spark, self._partitions(dates))
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some dates without so much as listing the other partitions."""
         if not self.has_any(dates):
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -58,13 +66,13 @@ class DatedTable:
         """Add rows to the partitions of their dates."""
         self.by_date(rows).write.parquet(self.path, "append", self.date_column)
 
-    def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[str]) -> None:
         """Make ``rows`` the content of these dates, emptying those for which it has none.
 
         Rows are written as they lie. Pass those that a shuffle has mixed through :meth:`by_date`.
         """
         written = Observation()
-        observed = rows.observe(written, F.collect_set(self.date_column).alias("dates"))
+        observed = rows.observe(written, dates_in(self.date_column).alias("dates"))
         writer = observed.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.date_column)
         nothing = rows.drop(self.date_column).limit(0)
@@ -72,7 +80,7 @@ class DatedTable:
             if self.has_any([day]):
                 nothing.write.parquet(f"{self.path}/{self.date_column}={day}", "overwrite")
 
-    def rewrite(self, rows: DataFrame, dates: Sequence[date]) -> None:
+    def rewrite(self, rows: DataFrame, dates: Sequence[str]) -> None:
         """Like :meth:`replace`, for rows that were computed from the table itself.
 
         Parquet has no atomic overwrite, and a stop in the middle of one would destroy the only
@@ -83,7 +91,7 @@ class DatedTable:
             self._publish(rows, dates)
             return
         rows.write.parquet(self._staged, "overwrite")
-        write_note(self.spark, self._pending, " ".join(map(str, dates)) + "\n")
+        write_note(self.spark, self._pending, " ".join(dates) + "\n")
         self.recover()
 
     def recover(self) -> None:
@@ -91,7 +99,7 @@ class DatedTable:
         note = read_note(self.spark, self._pending)
         if note.endswith("\n"):
             staged = self.spark.read.schema(self.schema).parquet(self._staged)
-            self._publish(staged, [date.fromisoformat(day) for day in note.split()])
+            self._publish(staged, note.split())
             write_note(self.spark, self._pending, "")
 
     @property
@@ -102,11 +110,11 @@ class DatedTable:
     def _pending(self) -> str:
         return f"{self._staged}/_pending"
 
-    def _publish(self, rows: DataFrame, dates: Sequence[date]) -> None:
+    def _publish(self, rows: DataFrame, dates: Sequence[str]) -> None:
         self.replace(rows, dates)
         if self.after_rewrite:
             self.after_rewrite(rows, dates)
 
-    def _partitions(self, dates: Collection[date] | None) -> str:
-        values = "*" if dates is None else "{" + ",".join(map(str, dates)) + "}"
+    def _partitions(self, dates: Collection[str] | None) -> str:
+        values = "*" if dates is None else "{" + ",".join(dates) + "}"
         return f"{self.path}/{self.date_column}={values}"

@@ -16,7 +16,6 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 # The kinds of variant that may fill a field of each type. A number with a point is a DECIMAL.
 _FITTING_KINDS = {
-    "timestamp": ("STRING",),
     "string": ("STRING",),
     "int": ("BIGINT",),
     "double": ("BIGINT", "DECIMAL", "DOUBLE"),
@@ -25,36 +24,30 @@ _FITTING_KINDS = {
 
 def load_records(
     spark: SparkSession,
+    output_path: str,
     path: str | None = None,
     records: Sequence[Mapping[str, Any]] | None = None,
 ) -> Screened:
-    """Screen the ``record_id`` and ``body`` rows at a path or, without one, the given rows."""
-    lines = load_logs(spark, path, records, record_schema=TABLE_SCHEMAS["log_records"])
-    return screen_records(lines)
-
-
-def screen_records(records: DataFrame) -> Screened:
-    """Separate the bodies that are complete, well-typed log records from the others.
+    """Load the ``record_id`` and ``body`` rows at ``path`` or, without one, the given rows.
 
-    Accepted rows have the 15 log fields in place of ``body``. Rejected rows gain a ``reason``.
+    Complete, well-typed records are accepted and have the 15 log fields in place of their body.
+    The others keep it and gain a ``reason``. Parsing is the costly part, so one pass saves both,
+    in the folders ``verdict=accepted`` and ``verdict=rejected`` of the unused ``output_path``.
     """
-    faults = [
-        F.when(
-            F.col(name).isNull(),
-            F.when(F.col("_kinds")[name] != "VOID", f"invalid {name}").otherwise(
-                f"missing {name}" if name in REQUIRED_FIELDS else None
-            ),
-        )
-        for name in LOG_FIELDS
-    ]
-    reason = F.when(F.col("_object").isNull(), "not one JSON object").otherwise(
-        F.concat_ws(", ", *faults)
+    lines = load_logs(spark, path, records, record_schema=TABLE_SCHEMAS["log_records"])
+    is_rejected = F.col("reason") != ""
+    checked = evaluate_once(_decoded(lines, LOG_FIELDS), reason=_faults()).select(
+        "record_id",
+        *LOG_FIELDS,
+        F.when(is_rejected, F.col("body")).alias("body"),
+        "reason",
+        F.when(is_rejected, "rejected").otherwise("accepted").alias("verdict"),
     )
-    checked = evaluate_once(_decoded(records, LOG_FIELDS), reason=reason)
-    envelope = [name for name in records.columns if name != "body"]
+    checked.write.partitionBy("verdict").parquet(output_path)
+    saved = spark.read.schema(checked.schema).parquet(output_path)
     return Screened(
-        accepted=checked.where(F.col("reason") == "").select(*envelope, *LOG_FIELDS),
-        rejected=checked.where(F.col("reason") != "").select(*records.columns, "reason"),
+        accepted=saved.where(saved.verdict == "accepted").select("record_id", *LOG_FIELDS),
+        rejected=saved.where(saved.verdict == "rejected").select("record_id", "body", "reason"),
     )
 
 
@@ -66,7 +59,7 @@ def read_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
 def _decoded(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the parsed ``_object``, the ``_kinds`` of its values and the typed fields."""
     parsed = evaluate_once(records, _object=_whole_object(F.col("body"), names))
-    kinds = F.struct(*(F.schema_of_variant(F.col("_object")[name]).alias(name) for name in names))
+    kinds = F.struct(*(F.schema_of_variant(f"_object.{name}").alias(name) for name in names))
     return evaluate_once(parsed, _kinds=kinds).withColumns({name: _typed(name) for name in names})
 
 
@@ -86,11 +79,22 @@ def _whole_object(body: Column, names: Sequence[str]) -> Column:
 
 
 def _typed(name: str) -> Column:
+    """The field's value if it is of a fitting kind and within its type's range."""
     wanted = LOG_SCHEMA[name].dataType.simpleString()
-    fitting = F.when(
-        F.substring_index(F.col("_kinds")[name], "(", 1).isin(*_FITTING_KINDS[wanted]),
-        F.col("_object")[name],
-    )
-    if wanted == "timestamp":
-        return iso_instant(F.try_variant_get(fitting, "$", "string"))
-    return F.try_variant_get(fitting, "$", wanted)
+    read_as = "string" if wanted == "timestamp" else wanted
+    kinds = ", ".join(f"'{kind}'" for kind in _FITTING_KINDS[read_as])
+    value = F.expr(f"""
+        CASE WHEN substring_index(_kinds.{name}, '(', 1) IN ({kinds})
+            THEN try_variant_get(_object.{name}, '$', '{read_as}')
+        END""")
+    return iso_instant(value) if wanted == "timestamp" else value
+
+
+def _faults() -> Column:
+    """What is wrong with a decoded record, and the empty string if nothing is."""
+    faults = []
+    for name in LOG_FIELDS:
+        if_absent = f"'missing {name}'" if name in REQUIRED_FIELDS else "NULL"
+        fault = f"if(_kinds.{name} <> 'VOID', 'invalid {name}', {if_absent})"
+        faults.append(F.expr(f"if({name} IS NULL, {fault}, NULL)"))
+    return F.when(F.isnull("_object"), "not one JSON object").otherwise(F.concat_ws(", ", *faults))

@@ -12,6 +12,6 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
     def quarantine(self, path: str) -> DataFrame:
-        """Save the rejected rows at ``path`` for repair and return the accepted ones."""
-        self.rejected.write.mode("overwrite").parquet(path)
+        """Save the rejected rows for repair at an unused path, and return the accepted ones."""
+        self.rejected.write.parquet(path)
         return self.accepted

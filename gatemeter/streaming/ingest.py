@@ -73,16 +73,16 @@ def match_telemetry(raw: DataFrame, telemetry: DataFrame, folder: str) -> Stream
     def save(batch: DataFrame) -> None:
         new_entries = batch.dropna(subset="entry").select("entry.*")
         new_reports = batch.dropna(subset="report").select("report.*")
-        old_reports = _within_reach(reports, new_entries, "logged_at", REPORT_LEAD, REPORT_LAG)
-        old_entries = _within_reach(entries, new_reports, "reported_at", REPORT_LAG, REPORT_LEAD)
+        days = _days_within_reach(batch)
+        old_entries, old_reports = entries.read(days), reports.read(days)
         found = _matches(new_entries, new_reports.unionByName(old_reports)).union(
             _matches(old_entries, new_reports)
         )
         run_together(
             spark,
-            lambda: append_unseen(matches, found, ["entry_id", "report_id"]),
-            lambda: append_unseen(entries, new_entries, ["entry_id"]),
-            lambda: append_unseen(reports, new_reports, ["report_id"]),
+            lambda: append_unseen(matches, found.distinct(), ["entry_id", "report_id"], days),
+            lambda: append_unseen(entries, new_entries, ["entry_id"], days),
+            lambda: append_unseen(reports, new_reports, ["report_id"], days),
         )
 
     def read() -> DataFrame:
@@ -103,7 +103,7 @@ def _dated_entries(raw: DataFrame) -> Screened:
 def _matches(entries: DataFrame, reports: DataFrame) -> DataFrame:
     """Joins on the clock period too, so a busy request's far-apart rows are never compared."""
     period = REPORT_LEAD + REPORT_LAG
-    reachable = _periods_around("logged_at", REPORT_LEAD, REPORT_LAG, period)
+    reachable = _periods_around(F.col("logged_at"), REPORT_LEAD, REPORT_LAG, period)
     by_period = reports.withColumn("period", period_number(F.col("reported_at"), period))
     return (
         entries.withColumn("period", F.explode(reachable))
@@ -113,13 +113,12 @@ def _matches(entries: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(table: DatedTable, rows: DataFrame, at: str, before: int, after: int) -> DataFrame:
-    """The table's rows of the days on which a partner of ``rows`` can lie."""
-    if not table.has_any():
-        return table.read()
-    days = rows.select(F.explode(_periods_around(at, before, after, DAY)).alias("day"))
-    return table.read(distinct_dates(days, F.date_from_unix_date("day")))
+def _days_within_reach(arrivals: DataFrame) -> list[str]:
+    """The days of the arrivals, and those on which a partner of theirs can lie."""
+    at, reach = F.coalesce("entry.logged_at", "report.reported_at"), max(REPORT_LEAD, REPORT_LAG)
+    days = arrivals.select(F.explode(_periods_around(at, reach, reach, DAY)).alias("day"))
+    return distinct_dates(days, F.date_from_unix_date("day"))
 
 
-def _periods_around(at: str, before: int, after: int, length: int) -> Column:
-    return F.sequence(*(period_number(F.col(at) + shift, length) for shift in (-before, after)))
+def _periods_around(at: Column, before: int, after: int, length: int) -> Column:
+    return F.sequence(period_number(at - before, length), period_number(at + after, length))

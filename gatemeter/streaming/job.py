@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from gatemeter.scaling.reuse import cached
+from gatemeter.scaling.sizing import TASK_COUNT_SETTING, task_count
+from gatemeter.session import changed_settings
 
 
 @dataclass(frozen=True)
@@ -16,6 +19,9 @@ class StreamJob:
     Progress and state are kept under ``folder``. After a stop Spark hands over the unfinished
     batch again, so ``save`` must leave the same table when it is given a batch twice.
     With ``drop_copies``, identical rows of a batch reach it as one.
+
+    Spark writes a state file per shuffle partition and batch. ``state_partitions`` lowers that
+    number for a job whose state is small however large its input is.
     """
 
     rows: DataFrame
@@ -24,23 +30,29 @@ class StreamJob:
     save: Callable[[DataFrame], None]
     read: Callable[[], DataFrame]
     drop_copies: bool = False
+    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, with a batch every ``interval``."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the saved table."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
-    def _writer(self) -> DataStreamWriter:
-        def save_batch(batch: DataFrame, _batch_id: int) -> None:
-            with cached(batch.distinct() if self.drop_copies else batch) as rows:
-                self.save(rows)
-
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(save_batch)
-        )
+    def _start(self, **trigger: Any) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        partitions = self.state_partitions or task_count(spark)
+        with changed_settings(spark, {TASK_COUNT_SETTING: str(partitions)}):
+            return (
+                self.rows.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .foreachBatch(self._save_batch)
+                .trigger(**trigger)
+                .start()
+            )
+
+    def _save_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch.distinct() if self.drop_copies else batch) as rows:
+            self.save(rows)

@@ -1,7 +1,8 @@
 """Running totals, alerts and advice over the live request log.
 
-There is no watermark, because a request counts however late it arrives. State is one row per
+No watermark is set, because a request counts however late it arrives. State is one row per
 reported group, such as a model's hour or a user's month, and does not grow with the requests.
+Where late rows may be ignored, pass a stream with a watermark, and old hours and spans expire.
 """
 
 from pyspark.sql import DataFrame
@@ -36,13 +37,13 @@ LONGEST_MONTH = 31
 
 def hourly_costs(logs: DataFrame, folder: str) -> StreamJob:
     """Requests, tokens and spend for each model and UTC hour."""
-    hours = logs.groupBy(F.window("timestamp", "1 hour").start.alias("hour_start"), "model").agg(
+    hours = logs.groupBy(F.window("timestamp", "1 hour"), "model").agg(
         F.count("*").alias("row_count"),
         total(token_total()).alias("total_tokens"),
         spend().alias("total_cost"),
         F.avg(present("cost")).alias("avg_cost"),
     )
-    dated = hours.withColumn("month_start", utc_month("hour_start"))
+    dated = _with_window_start(hours, "hour_start")
     return monthly_upserts(dated, folder, "hourly_costs", ["hour_start", "model"])
 
 
@@ -50,17 +51,16 @@ def model_health(
     logs: DataFrame, folder: str, min_errors: int = 2, min_error_rate: float = 0.2
 ) -> StreamJob:
     """The quarter hours, one beginning every five minutes, in which a model failed too often."""
-    span = F.window("timestamp", "15 minutes", "5 minutes")
     spans = (
         logs.where(succeeded() | failed())
-        .groupBy("model", span.start.alias("span_start"))
+        .groupBy("model", F.window("timestamp", "15 minutes", "5 minutes"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(failed()).alias("error_count"),
             (F.count_if(failed()) / F.count("*")).alias("error_rate"),
             F.avg("latency_ms").alias("avg_latency_ms"),
         )
-        .withColumn("month_start", utc_month("span_start"))
+        .transform(_with_window_start, "span_start")
     )
     unhealthy = (F.col("error_count") >= min_errors) & (F.col("error_rate") >= min_error_rate)
     return monthly_upserts(spans, folder, "outages", ["model", "span_start"], unhealthy)
@@ -91,7 +91,9 @@ def budget_alerts(logs: DataFrame, folder: str, budget: float = DEFAULT_BUDGET)
         )
     )
     crossed = F.col("crossed_on").isNotNull()
-    return monthly_upserts(months, folder, "budget_alerts", ["user_id", "month_start"], crossed)
+    return monthly_upserts(
+        months, folder, "budget_alerts", ["user_id", "month_start"], crossed, state_partitions=None
+    )
 
 
 def swap_advice(logs: DataFrame, folder: str, rule: SwapRule = DEFAULT_RULE) -> StreamJob:
@@ -104,10 +106,17 @@ def swap_advice(logs: DataFrame, folder: str, rule: SwapRule = DEFAULT_RULE) ->
 
 
 def category_spend(records: DataFrame, folder: str) -> StreamJob:
-    """Records and spend per keyword category. Bodies without a prompt and a cost are passed over."""
+    """Records and spend per keyword category. Bodies that lack a prompt or cost are skipped."""
     totals = (
         with_category(read_fields(records, ["query_text", "cost"]).dropna())
         .groupBy("category")
         .agg(F.count("*").alias("record_count"), spend().alias("total_cost"))
     )
     return snapshots(totals, folder, "category_spend")
+
+
+def _with_window_start(windows: DataFrame, name: str) -> DataFrame:
+    """Put the window's start in its place under ``name``, and add the month it lies in."""
+    start = F.col("window.start")
+    dated = windows.withColumns({"window": start, "month_start": utc_month(start)})
+    return dated.withColumnRenamed("window", name)

@@ -9,20 +9,32 @@ from gatemeter.sources.dated_table import DatedTable, distinct_dates
 from gatemeter.sources.files import any_match
 from gatemeter.streaming.job import StreamJob
 
+# Enough for totals per model or category, also when they are kept for every hour of many years.
+SMALL_STATE_PARTITIONS = 4
 
-def append_unseen(table: DatedTable, rows: DataFrame, key: Sequence[str]) -> None:
+
+def append_unseen(
+    table: DatedTable, rows: DataFrame, key: Sequence[str], dates: Sequence[str] | None = None
+) -> None:
     """Append the rows whose key the table lacks. A key must be unique among ``rows``.
 
-    A key keeps its date, so only the rows' own dates are read. The table itself is the memory:
-    a copy is recognised however late it comes, and no executor holds state that grows with it.
+    A key keeps its date, so only the rows' own dates are read, or ``dates`` if the caller knows
+    some that cover them. The table itself is the memory: a copy is recognised however late it
+    comes, and no executor holds state that grows with the stream.
     """
-    dates = distinct_dates(rows, table.date_column)
-    if dates:
-        table.append(rows.join(table.read(dates), list(key), "anti"))
+    if table.has_any():
+        dates = distinct_dates(rows, table.date_column) if dates is None else dates
+        rows = rows.join(table.read(dates), list(key), "anti")
+    table.append(rows)
 
 
 def monthly_upserts(
-    totals: DataFrame, folder: str, table_name: str, key: Sequence[str], keep: Column | None = None
+    totals: DataFrame,
+    folder: str,
+    table_name: str,
+    key: Sequence[str],
+    keep: Column | None = None,
+    state_partitions: int | None = SMALL_STATE_PARTITIONS,
 ) -> StreamJob:
     """Keep a table of running totals, rewriting only the ``month_start`` partitions that change.
 
@@ -38,7 +50,10 @@ def monthly_upserts(
             kept = changes.where(F.lit(True) if keep is None else keep)
             table.rewrite(table.by_date(unchanged.unionByName(kept)), months)
 
-    return StreamJob(totals, "update", folder, save, lambda: table.read().select(*totals.columns))
+    def read() -> DataFrame:
+        return table.read().select(*totals.columns)
+
+    return StreamJob(totals, "update", folder, save, read, state_partitions=state_partitions)
 
 
 def snapshots(
@@ -58,4 +73,6 @@ def snapshots(
             return spark.read.parquet(path)
         return report(spark.createDataFrame([], totals.schema))
 
-    return StreamJob(totals, "complete", folder, save, read)
+    return StreamJob(
+        totals, "complete", folder, save, read, state_partitions=SMALL_STATE_PARTITIONS
+    )

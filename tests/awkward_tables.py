@@ -77,17 +77,17 @@ def awkward_tables(seed, size=1500):
 
     logs = [
         request(
-            request_id=7 * (number * 611 % 100_003),
+            request_id=number,
             timestamp=near(at(days=pick([0, 0, 0, 1, 2, 3, 9, 29, 30, 31, 33, 58, 92, 93]))),
             query_text=pick(PROMPTS),
             query_category=pick(TAGS),
             **base_fields(),
             **outcome(RATINGS),
         )
-        for number in range(1, size)
-        if number * 611 % 100_003 > 30
+        for number in [*range(7, 99, 7), *range(1000, 1000 + size)]
     ]
-    logs += [request(request_id=number, timestamp=near(at(days=2))) for number in range(7, 99, 7)]
+    logs += [pick(logs) | {"request_id": -number} for number in range(10, 40)]
+    logs += [request(user_id="batch", status="error") for _ in range(size // 10)]
     logs += [
         request(model="once", input_tokens=INT_MAX, output_tokens=INT_MAX),
         request(model="unbilled", user_id="nobody", cost=None, latency_ms=None),
@@ -103,6 +103,8 @@ def awkward_tables(seed, size=1500):
         for number in range(size // 5)
     ]
     raw.append(entry(-1, -1, at(days=92), input_tokens=INT_MAX, output_tokens=1))
+    raw.append(entry(-3, -3, at(days=92), timestamp="0001-01-01T00:00:00Z"))
+    raw.append(entry(-4, -3, at(days=93), timestamp="1582-10-10T00:00:00Z"))
     raw.append(entry(-2, -2, at(days=92), output_tokens=None))
     reports = [
         report(number, request_id(), near(at(days=pick([92, 93]))), **outcome([*RATINGS, 0.0, 9.0]))
@@ -121,8 +123,8 @@ def awkward_tables(seed, size=1500):
             for number, body in enumerate(bodies)
         ],
         "prompt_pool": [
-            {"query_id": 3 * number, "query_text": pick(PROMPTS) or "", "query_category": pick(TAGS)}
-            for number in range(size // 10)
+            {"query_id": number, "query_text": pick(PROMPTS) or "", "query_category": pick(TAGS)}
+            for number in range(0, size, 10)
         ],
         "prompt_templates": [
             {"template_id": 1, "category": "writing", "template_text": "Draft {a} on {b}, {a}"},

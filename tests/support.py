@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -102,19 +101,6 @@ def stored_rows(folder, table):
     return pq.read_table(table_path(folder, table)).to_pylist()
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def is_plausible(observed, expected):
     """Whether a count of random draws lies within five standard deviations of its expectation."""
     return abs(observed - expected) <= 5 * math.sqrt(expected) + 5

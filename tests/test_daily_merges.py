@@ -73,7 +73,10 @@ def telemetry(spark):
 
 
 def request_table(spark, folder):
-    stored = [request(request_id=1, user_agent="kit", query_text="kept prompt"), request(request_id=2)]
+    stored = [
+        request(request_id=1, user_agent="kit", query_text="kept prompt"),
+        request(request_id=2),
+    ]
     table = RequestTable(spark, str(folder))
     table.start(log_of(spark, stored))
     return table
@@ -151,6 +154,15 @@ def test_outcomes_in_any_order(spark, raw, telemetry, tmp_path, days):
     assert values(spark.read.parquet(table.unknown_path), "report_id") == [(5,)]
 
 
+def test_a_report_that_came_before_its_request_is_picked_up(spark, raw, telemetry, tmp_path):
+    table = outcome_table(raw, tmp_path)
+    table.merge_reports(telemetry, DAY_5)
+    table.add_requests(frame(spark, "raw_logs", [*ENTRIES, entry(16, 99, at(days=4))]), DAY_5)
+    table.merge_reports(telemetry, DAY_5)
+    assert values(table.read(), "request_id", "report_count") == [(1, 0), (2, 0), (3, 1), (99, 1)]
+    assert spark.read.parquet(table.unknown_path).isEmpty()
+
+
 def test_outcomes_survive_a_stop(raw, telemetry, tmp_path):
     table = outcome_table(raw, tmp_path)
     table.merge_reports(telemetry, DAY_3)

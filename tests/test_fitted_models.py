@@ -154,4 +154,5 @@ def test_the_routing_mix_is_feasible_and_meets_the_dual_bound(spark, folder):
 )
 def test_small_routing_mixes(spark, means, shares):
     rows = [request(model=name, cost=c, quality_score=q) for name, (c, q) in means.items()] * 11
-    assert dict(values(cheapest_routing_mix(log_of(spark, rows)), "model", "share")) == approx(shares)
+    mix = cheapest_routing_mix(log_of(spark, rows))
+    assert dict(values(mix, "model", "share")) == approx(shares)

@@ -76,6 +76,13 @@ def typed(field, value):
     return float(value) if wanted == "double" else value
 
 
+def category_of(text):
+    for category, words in KEYWORD_RULES.items():
+        if re.search("|".join(words), text.lower()):
+            return category
+    return FALLBACK_CATEGORY
+
+
 @pytest.fixture(scope="module")
 def tricky_dir(spark, tmp_path_factory):
     rows = [{"record_id": number, "body": text} for number, text in enumerate(TRICKY_BODIES)]
@@ -104,24 +111,23 @@ def test_spend_per_category(spark, folder):
         fields = parsed(row["body"])
         text, cost = fields.get("query_text"), fields.get("cost")
         if type(text) is str and type(cost) in KINDS["double"]:
-            fits = (n for n, words in KEYWORD_RULES.items() if any(w in text.lower() for w in words))
-            costs[next(fits, FALLBACK_CATEGORY)].append(float(cost))
+            costs[category_of(text)].append(float(cost))
     expected = [(category, len(each), sum(each)) for category, each in costs.items()]
     assert_rows(streams.stream_category_spend(spark, folder), expected)
 
 
-def test_rejected_records_keep_their_body_and_get_a_reason(spark):
+def test_rejected_records_keep_their_body_and_get_a_reason(spark, tmp_path):
     reasons = {
         "[1]": "not one JSON object",
         body(cost="", model="null"): "missing cost, missing model",
         body(timestamp='"soon"', latency_ms="1.5"): "invalid timestamp, invalid latency_ms",
     }
     lines = [{"record_id": i, "body": text} for i, text in enumerate([*reasons, body()])]
-    accepted, rejected = load_records(spark, records=lines)
+    accepted, rejected = load_records(spark, str(tmp_path / "loaded"), records=lines)
     assert values(accepted, "record_id") == [(3,)]
     assert dict(values(rejected, "body", "reason")) == reasons
 
 
-def test_loading_nothing_is_an_error(spark):
+def test_loading_nothing_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="path"):
-        load_records(spark)
+        load_records(spark, str(tmp_path / "loaded"))

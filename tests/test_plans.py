@@ -19,7 +19,7 @@ TWO_SCANS = {
 
 
 def final_plan(result):
-    result.collect()
+    result.toArrow()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 

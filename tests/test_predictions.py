@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 from pytest import approx
 
 from gatemeter.functions.prompts import CATEGORIES
@@ -27,7 +26,8 @@ from tests.support import (
     write_tables,
 )
 
-LEARNED = [name for name, query in named_queries().items() if query.__module__ == estimates.__name__]
+QUERIES = named_queries()
+LEARNED = [name for name, query in QUERIES.items() if query.__module__ == estimates.__name__]
 
 
 def logs_with_period(folder):
@@ -52,7 +52,7 @@ def lone_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", LEARNED)
 def test_odd_and_scarce_rows_give_the_same_columns(spark, name, awkward_dir, lone_dir, empty_dir):
     awkward, lone, empty = (
-        named_queries()[name](spark, folder).toArrow() for folder in (awkward_dir, lone_dir, empty_dir)
+        QUERIES[name](spark, folder).toArrow() for folder in (awkward_dir, lone_dir, empty_dir)
     )
     assert awkward.num_rows > 0 and lone.num_rows <= 1 and empty.num_rows == 0
     assert_same(lone[:0], awkward[:0])
@@ -60,10 +60,11 @@ def test_odd_and_scarce_rows_give_the_same_columns(spark, name, awkward_dir, lon
 
 
 @pytest.mark.parametrize(
-    "name", ["predict_output_tokens", "predict_quality", "predict_failures", "learn_prompt_categories"]
+    "name",
+    ["predict_output_tokens", "predict_quality", "predict_failures", "learn_prompt_categories"],
 )
 def test_without_training_rows_the_prediction_is_null(spark, name, lone_dir):
-    ((request_id, _, prediction),) = values(named_queries()[name](spark, lone_dir))
+    ((request_id, _, prediction),) = values(QUERIES[name](spark, lone_dir))
     assert (request_id, prediction) == (1, None)
 
 

@@ -16,7 +16,8 @@ from gatemeter.scaling.joins import join_lookup, join_salted
 from gatemeter.scaling.ordering import SLICE, SlicedGroups
 from gatemeter.scaling.quantiles import exact_quantiles
 from gatemeter.scaling.reuse import shared_folder
-from tests.support import assert_rows, assert_same, settings
+from gatemeter.session import changed_settings
+from tests.support import assert_rows, assert_same
 
 ROWS = 6000
 
@@ -86,7 +87,7 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, plain_shuffles):
+    with changed_settings(spark, plain_shuffles):
         joined = join_salted(skewed, skewed.select("key").distinct(), ["key"])
         sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < ROWS / 3

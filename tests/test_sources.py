@@ -82,8 +82,9 @@ def test_an_export_may_have_other_types(spark):
 
 def test_ingestion_keeps_the_rejected_rows_unchanged(spark, awkward_dir, tmp_path):
     raw = read_table(spark, awkward_dir, "raw_logs")
-    accepted = ingest_raw_table(spark, name_table(spark, awkward_dir, "raw_logs"), str(tmp_path))
-    assert_same(spark.read.parquet(str(tmp_path)), raw.join(accepted, "entry_id", "anti"))
+    quarantine = str(tmp_path / "quarantine")
+    accepted = ingest_raw_table(spark, name_table(spark, awkward_dir, "raw_logs"), quarantine)
+    assert_same(spark.read.parquet(quarantine), raw.join(accepted, "entry_id", "anti"))
 
 
 def test_publishing_replaces_rows_and_schema(spark, namespace):
@@ -114,7 +115,8 @@ def test_old_advice_stays_when_there_is_none_new(spark, namespace):
     assert publish_insights(lone, namespace).isEmpty()
     assert not spark.catalog.tableExists(namespace.qualified(INSIGHTS_TABLE))
 
-    advice = publish_insights(log_of(spark, [request(), request(model="free", cost=0.0)]), namespace)
+    two_models = log_of(spark, [request(), request(model="free", cost=0.0)])
+    advice = publish_insights(two_models, namespace)
     publish_insights(lone, namespace)
     assert advice.count() == 1
     assert_same(namespace.read(INSIGHTS_TABLE), advice)

@@ -126,6 +126,21 @@ def test_late_successes_withdraw_an_outage(spark, tmp_path):
     assert feed.add(request_logs=[request()]).run().isEmpty()
 
 
+def test_a_watermark_lets_old_hours_leave_the_state_but_not_the_table(spark, tmp_path):
+    def with_watermark(logs, folder):
+        return monitors.hourly_costs(logs.withWatermark("timestamp", "1 day"), folder)
+
+    feed = Feed(spark, tmp_path, with_watermark, ["request_logs"])
+    job = feed.add(request_logs=[request(), request(timestamp=at(days=5))]).job()
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    finally:
+        query.stop()
+    assert job.read().count() == 2
+
+
 def test_a_swap_is_withdrawn_while_the_stream_keeps_running(spark, tmp_path):
     feed = Feed(spark, tmp_path, *STREAMS["stream_opportunities"])
     job = feed.add(request_logs=[request(), request(model="free", cost=0.0)]).job()

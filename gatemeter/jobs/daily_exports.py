@@ -4,6 +4,7 @@ A request's latest valid entry always wins, and the table remembers which entry
 can therefore be repeated or arrive in any order, and only the days they affect are rewritten.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,6 +23,8 @@ from gatemeter.sources.request_log import as_log
 from gatemeter.sources.schemas import TABLE_SCHEMAS
 from gatemeter.sources.screening import Screened
 
+log = logging.getLogger(__name__)
+
 ENTRY_ORDER = ("logged_at", "entry_id")
 _BOOKKEEPING = "logged_at timestamp, entry_id bigint, usage_date date"
 
@@ -145,6 +148,7 @@ def _upsert_entries(table: DatedTable, entries: DataFrame) -> None:
         total(F.when(~is_new, row_bytes())),
     )
     days = sorted({*entered, *left})
+    log.info("the export changes %d days of %s", len(days), table.path)
     if not days:
         return
 

@@ -1,5 +1,6 @@
 """Each request's latest measured outcome, kept current as late and revised reports arrive."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from gatemeter.scaling.reuse import materialize_measuring
 from gatemeter.sources.dated_table import DatedTable, dates_in
 from gatemeter.sources.schemas import OUTCOME_FIELDS
 
+log = logging.getLogger(__name__)
+
 _REPORT = (
     "struct<reported_at timestamp, report_id bigint, latency_ms int, status string, "
     "quality_score double>"
@@ -74,6 +77,7 @@ class OutcomeTable:
         )
 
     def _merge(self, reports: DataFrame, day: date, logged_dates: list[str]) -> None:
+        log.info("the reports change %d days of %s", len(logged_dates), self.table.path)
         if not logged_dates:
             return
         news = (

@@ -35,9 +35,15 @@ class Settings:
     def namespace(self, spark: SparkSession) -> Namespace:
         """The environment's namespace."""
         name = f"{self.schema}_{self.environment}"
+        location = self.location or self._default_location(spark)
         return Namespace(
             spark,
             name=f"{self.catalog}.{name}" if self.catalog else name,
-            location=self.location and f"{self.location}/{name}",
+            location=f"{location}/{name}" if location else None,
             table_format=self.table_format,
         )
+
+    def _default_location(self, spark: SparkSession) -> str | None:
+        """An in-memory catalog forgets its managed tables and then will not replace them."""
+        forgets = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        return spark.conf.get("spark.sql.warehouse.dir") if forgets and not self.catalog else None

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatemeter.sources.files import full_path
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -36,7 +38,7 @@ class Namespace:
         self.create()
         writer = rows.write.option("overwriteSchema", True)
         if self.location:
-            writer = writer.option("path", f"{self.location}/{table}")
+            writer = writer.option("path", full_path(self.spark, f"{self.location}/{table}"))
         writer.saveAsTable(self.qualified(table), format=self.table_format, mode="overwrite")
         return self.read(table)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatemeter.sources.files import any_match, read_note, write_note
+from gatemeter.sources.files import any_match, matches, read_note, write_note
 
 
 def dates_in(day: Column | str) -> Column:
@@ -60,7 +60,8 @@ class DatedTable:
         if not self.has_any(dates):
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(self._partitions(dates))
+        folders = [self.path] if dates is None else matches(self.spark, self._partitions(dates))
+        return reader.parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the partitions of their dates."""

@@ -4,12 +4,24 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """The location with its file system, and made absolute if it is relative."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches a path or glob pattern."""
     file_system, path = _locate(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file, and the empty string if there is none."""
     file_system, path = _locate(spark, location)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatemeter.sources.files import any_match
 from gatemeter.sources.schemas import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 10_000
@@ -37,6 +38,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A table's files as a stream, oldest first. A backlog is taken in batches of bounded size."""
+    if not any_match(spark, table_path(data_dir, table)):
+        raise FileNotFoundError(f"there is no table to stream at {table_path(data_dir, table)}")
     # The file source refuses the plain path of a single file, but not a pattern that matches it.
     pattern = table_path(data_dir, f"{{{table}}}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])

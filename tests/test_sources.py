@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gatemeter.jobs.publishing import ingest_raw_table, publish_insights, publish_request_log
 from gatemeter.jobs.settings import INSIGHTS_TABLE, REQUEST_LOG_TABLE, Settings
 from gatemeter.plans import ingestion
+from gatemeter.sources.files import any_match
 from gatemeter.sources.raw_export import screen_entries
 from gatemeter.sources.request_log import load_logs, screen_logs
 from gatemeter.sources.schemas import LOG_FIELDS, LOG_SCHEMA, REQUIRED_FIELDS
-from gatemeter.sources.tables import name_table, read_table
+from gatemeter.sources.tables import name_table, read_table, stream_table
 from tests.support import (
     NAN,
     START,
@@ -104,6 +105,19 @@ def test_tables_can_be_managed_and_in_another_format(spark):
     assert {Path(file).suffix for file in saved.inputFiles()} == {".orc"}
 
 
+def test_a_table_that_the_catalog_forgot_can_be_replaced(spark):
+    namespace = Settings(schema="forgotten").namespace(spark)
+    (file,) = namespace.replace("numbers", spark.range(5).coalesce(1)).inputFiles()
+    spark.sql(f"DROP NAMESPACE {namespace.name} CASCADE")
+    assert any_match(spark, file)
+    assert namespace.replace("numbers", spark.range(2)).count() == 2
+
+
+def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_logs"):
+        stream_table(spark, str(tmp_path), "raw_logs")
+
+
 def test_the_saved_table_is_described(spark, awkward_dir):
     (described,) = records(ingestion.verify_saved_table(spark, awkward_dir))
     assert described["row_count"] == stated_result(awkward_dir, "publish_request_logs").num_rows

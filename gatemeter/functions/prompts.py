@@ -39,6 +39,14 @@ CODE_FENCE = "```"
 _WORD = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
 
 
+def lower_case(text: Column | str) -> Column:
+    """The text in lower case by Unicode's rules. A plain ``lower`` follows the JVM's locale.
+
+    Casts drop the collation again, since a second ``collate`` would be recomputed at every use.
+    """
+    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
+
+
 def _contains_any(text: Column, parts: Iterable[str]) -> Column:
     return reduce(or_, (text.contains(part) for part in parts))
 
@@ -48,7 +56,7 @@ def keyword_category(text: Column, rules: KeywordRules = KEYWORD_RULES) -> Colum
 
     Keywords also match inside words, and an earlier rule shadows a later one with the same word.
     """
-    lowered = F.lower(text)
+    lowered = lower_case(text)
     matches = [F.when(_contains_any(lowered, words), name) for name, words in rules.items()]
     return F.coalesce(*matches, F.when(text.isNotNull(), FALLBACK_CATEGORY))
 
@@ -77,7 +85,7 @@ def has_url(text: Column) -> Column:
 
 def question_word_count(text: Column) -> Column:
     """How many different question words occur, also inside other words."""
-    lowered = F.lower(text)
+    lowered = lower_case(text)
     return reduce(add, (lowered.contains(word).cast("int") for word in QUESTION_WORDS))
 
 

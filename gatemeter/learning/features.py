@@ -4,12 +4,14 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatemeter.functions.prompts import lower_case
+
 SIZE_STEPS_PER_DOUBLING = 4
 
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of letters in a whole text, and none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
 
 
 def traits(**values: Column | str) -> Column:

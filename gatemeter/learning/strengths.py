@@ -1,27 +1,28 @@
 """One quality scale for all models, from their results against each other on shared prompts."""
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gatemeter.learning.vectors import literal_vector
 from gatemeter.operators.head_to_head import match_results
 from gatemeter.operators.ranking import with_position
-from gatemeter.scaling.reuse import materialize
+from gatemeter.scaling.reuse import materialize, materialize_measuring
 
-# MLlib's Newton solver takes up to this many features. Beyond it the fit is by L-BFGS.
-NEWTON_MODEL_LIMIT = 4096
+DIRECT_SOLVE_MODELS = 500
+MOST_NEWTON_STEPS = 500
+LOG_STRENGTH_PRECISION = 1e-9
 
 
-def model_strengths(logs: DataFrame, newton_limit: int = NEWTON_MODEL_LIMIT) -> DataFrame:
+def model_strengths(logs: DataFrame, direct_limit: int = DIRECT_SOLVE_MODELS) -> DataFrame:
     """Each model's games, wins and Bradley-Terry strength: i beats j with chance si / (si + sj).
 
-    That is a logistic regression on the difference of the log strengths, with one weighted example
-    for each two models that met. A win and a loss against a virtual opponent of strength 1 anchor
-    the scale and keep an unbeaten model's strength finite.
+    A win and a loss against a virtual opponent of strength 1 anchor the scale and keep an unbeaten
+    model's strength finite. Spark reduces the log to the score between each two models. The scores
+    of up to ``direct_limit`` models are solved directly, and those of more are fitted by MLlib.
     """
     matches = materialize(match_results(logs))
     sides = F.expr("stack(2, model_a, wins_a, model_b, games - wins_a) AS (model, wins)")
@@ -30,41 +31,58 @@ def model_strengths(logs: DataFrame, newton_limit: int = NEWTON_MODEL_LIMIT) ->
         .groupBy("model")
         .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
     )
-    models = materialize(with_position(records, ["model"]))
-    size = models.count()
-    log_strengths = _fit(_examples(matches, models, size), size <= newton_limit) if size else []
+    models, (count,) = materialize_measuring(with_position(records, ["model"]), F.count("*"))
+    solve = _by_newton if count <= direct_limit else _by_regression
+    log_strengths = solve(_scores(matches, models), count)
     strength = F.exp(F.element_at(literal_vector(log_strengths), F.col("position")))
     return models.select("model", "games", "wins", strength.alias("strength"))
 
 
-def _examples(matches: DataFrame, models: DataFrame, size: int) -> DataFrame:
-    """Features of +1 for one side and -1 for the other, with the games and the former's wins."""
-    slot = F.col("position") - 1
+def _scores(matches: DataFrame, models: DataFrame) -> DataFrame:
+    """The ``wins`` and ``losses`` of position ``a`` against ``b``. The virtual opponent is 0."""
     for side in ("a", "b"):
-        slots = models.select(F.col("model").alias(f"model_{side}"), slot.alias(side))
-        matches = matches.join(slots, f"model_{side}")
-    real = matches.select(_sparse(size, F.array("a", "b"), [1.0, -1.0]), "games", "wins_a")
-    virtual = models.select(_sparse(size, F.array(slot), [1.0]), F.lit(2), F.lit(1.0))
-    return materialize(real.union(virtual).toDF("features", "games", "wins"))
+        positions = models.select("model", "position").toDF(f"model_{side}", side)
+        matches = matches.join(positions, f"model_{side}")
+    real = matches.selectExpr("a", "b", "wins_a AS wins", "games - wins_a AS losses")
+    return real.union(models.selectExpr("0", "position", "1D", "1D"))
 
 
-def _fit(examples: DataFrame, by_newton: bool) -> list[float]:
-    if by_newton:
-        solver = GeneralizedLinearRegression(family="binomial", maxIter=100, tol=1e-8)
-        outcomes = ["wins / games AS label", "games AS weight"]
-    else:
-        solver = LogisticRegression(maxIter=1000, tol=1e-15)
-        outcomes = ["stack(2, 1D, wins, 0D, games - wins) AS (label, weight)"]
-    solver.setFitIntercept(False).setWeightCol("weight")
-    return solver.fit(examples.selectExpr("features", *outcomes)).coefficients.toArray().tolist()
+def _by_newton(scores: DataFrame, count: int) -> np.ndarray:
+    """Newton's method on the log strengths.
+
+    Full steps can overshoot without end when results are lopsided. A step of spread s is therefore
+    shortened to log(1 + s), which always raises a logistic likelihood.
+    """
+    wins = np.zeros((count + 1, count + 1))
+    for a, b, won, lost in scores.collect():
+        wins[a, b], wins[b, a] = won, lost
+
+    log_strength = np.zeros(count + 1)
+    for _ in range(MOST_NEWTON_STEPS):
+        chance = np.exp(log_strength[:, None] - np.logaddexp.outer(log_strength, log_strength))
+        upsets = wins * chance.T
+        variance = (wins + wins.T) * chance * chance.T
+        gradient, curvature = (upsets - upsets.T).sum(1), np.diag(variance.sum(1)) - variance
+        step = np.append(0.0, np.linalg.solve(curvature[1:, 1:], gradient[1:]))
+        spread = np.ptp(step)
+        if spread < LOG_STRENGTH_PRECISION:
+            break
+        log_strength += step * np.log1p(spread) / spread
+    return log_strength[1:]
 
 
-def _sparse(size: int, indices: Column, values: list[float]) -> Column:
-    """A sparse MLlib vector, read from its JSON form because no SQL function builds one."""
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        indices.alias("indices"),
-        F.lit(values).alias("values"),
+def _by_regression(scores: DataFrame, count: int) -> np.ndarray:
+    """A logistic regression whose features are +1 for one side and -1 for the other."""
+    # No SQL function builds a sparse vector, so it is read from its JSON form.
+    sparse = F.expr(f"""
+        array(named_struct(
+            'type', 0,
+            'size', {count},
+            'indices', if(a = 0, array(b - 1), array(a - 1, b - 1)),
+            'values', if(a = 0, array(-1D), array(1D, -1D))))""")
+    examples = scores.select(
+        F.from_json(F.to_json(sparse), ArrayType(VectorUDT()))[0].alias("features"),
+        F.expr("stack(2, 1D, wins, 0D, losses) AS (label, weight)"),
     )
-    return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
+    regression = LogisticRegression(fitIntercept=False, weightCol="weight", maxIter=1000, tol=1e-15)
+    return regression.fit(materialize(examples)).coefficients.toArray()

@@ -15,7 +15,7 @@ from gatemeter.functions.measures import (
     token_total,
     total,
 )
-from gatemeter.functions.prompts import text_digest
+from gatemeter.functions.prompts import lower_case, text_digest
 from gatemeter.operators.ranking import leaders, with_position
 from gatemeter.scaling.joins import join_lookup
 from gatemeter.scaling.quantiles import exact_quantiles
@@ -199,5 +199,5 @@ def failed_spend_by_client(logs: DataFrame) -> DataFrame:
 
 def client_name(user_agent: Column) -> Column:
     """The lower-cased program name before an agent's first slash, or ``unknown``."""
-    name = F.lower(F.trim(F.substring_index(user_agent, "/", 1)))
+    name = lower_case(F.trim(F.substring_index(user_agent, "/", 1)))
     return F.when(name != "", name).otherwise("unknown")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import spend
+from gatemeter.functions.prompts import lower_case
 from gatemeter.functions.times import utc_date
 from gatemeter.scaling.joins import join_lookup
 from gatemeter.sources.raw_export import with_base_fields
@@ -27,7 +28,7 @@ def model_spellings(raw: DataFrame) -> DataFrame:
     return (
         raw.groupBy(F.col("data_model").alias("model"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("folded_name", F.lower(F.trim("model")))
+        .withColumn("folded_name", lower_case(F.trim("model")))
         .withColumn("spellings", F.count("*").over(Window.partitionBy("folded_name")))
     )
 

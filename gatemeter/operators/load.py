@@ -10,7 +10,7 @@ from gatemeter.scaling.quantiles import exact_quantiles
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 # Windows run within clock periods, so that a busy model or user is spread over many tasks.
-CONCURRENCY_PERIOD = 10 * MINUTE
+CONCURRENCY_PERIOD = MINUTE
 SPANS_PER_BURST_PERIOD = 10
 
 

@@ -14,6 +14,7 @@ from gatemeter.functions.prompts import (
     has_code_block,
     has_url,
     keyword_category,
+    lower_case,
     question_word_count,
     word_count,
 )
@@ -68,7 +69,7 @@ def keyword_rule_audit(logs: DataFrame, rules: KeywordRules = KEYWORD_RULES) ->
     marks = [F.when(lowered.contains(word), lowered.rlike(_whole_word(word))) for word in keywords]
     patterns = (
         logs.where(F.col("query_text").isNotNull())
-        .select(F.lower("query_text").alias("lowered"))
+        .select(lower_case("query_text").alias("lowered"))
         .groupBy(F.array(*marks).alias("marks"))
         .count()
     )

@@ -6,7 +6,15 @@ One account or one prompt may hold much of the log, so no window here spans a wh
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatemeter.functions.measures import failed, present, spend, succeeded, token_total, total
+from gatemeter.functions.measures import (
+    failed,
+    is_finite,
+    present,
+    spend,
+    succeeded,
+    token_total,
+    total,
+)
 from gatemeter.functions.prompts import text_digest
 from gatemeter.functions.times import HOUR, MINUTE, SECOND, period_number
 from gatemeter.operators.ranking import share_of
@@ -121,30 +129,31 @@ def prompt_cache_savings(logs: DataFrame, lifetime_hours: int = 24) -> DataFrame
     and the first is one if the period before ended late enough. So totals per period suffice.
     """
     lifetime = lifetime_hours * HOUR
-    micros = F.unix_micros("timestamp")
-    opening = F.struct(micros.alias("at"), "request_id", present("cost").alias("cost"))
+    micros, cost = F.unix_micros("timestamp"), F.col("cost")
     periods = (
         logs.where(succeeded() & F.col("query_text").isNotNull())
-        .groupBy(
-            "model", text_digest("query_text").alias("prompt"), period_number(micros, lifetime)
-        )
+        .withColumns({"prompt": text_digest("query_text"), "cost": present("cost")})
+        # An infinite cost is totalled apart, because it could not be subtracted from a sum again.
+        .groupBy("model", "prompt", period_number(micros, lifetime), F.when(~is_finite(cost), cost))
         .agg(
-            F.min(opening).alias("first"),
+            F.min(F.struct(micros.alias("at"), "request_id", cost)).alias("first"),
             F.max(micros).alias("last"),
             F.count("*").alias("rows"),
-            spend().alias("cost"),
+            total(cost).alias("cost"),
         )
     )
-    answered_at = F.lag("last").over(Window.partitionBy("model", "prompt").orderBy("last"))
+    same_prompt = Window.partitionBy("model", "prompt").orderBy("first")
+    answered_at = F.max("last").over(same_prompt.rowsBetween(Window.unboundedPreceding, -1))
     missed = F.coalesce(F.col("first.at") - answered_at > lifetime, F.lit(True))
-    missed_cost = F.zeroifnull(F.when(F.col("missed"), F.col("first.cost")))
+    hits = F.col("rows") - F.col("missed").cast("int")
+    missed_cost = F.when(F.col("missed") & is_finite("first.cost"), F.col("first.cost"))
     return (
         periods.withColumn("missed", missed)
         .groupBy("model")
         .agg(
             F.sum("rows").alias("request_count"),
-            (F.sum("rows") - F.count_if("missed")).alias("hit_count"),
-            F.sum("cost").alias("total_cost"),
-            F.sum(F.col("cost") - missed_cost).alias("cache_savings"),
+            F.sum(hits).alias("hit_count"),
+            F.sum(cost).alias("total_cost"),
+            total(F.when(hits > 0, cost - F.zeroifnull(missed_cost))).alias("cache_savings"),
         )
     )

@@ -5,13 +5,17 @@ Partitions are named by their dates as text, which also holds the years that Pyt
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from secrets import randbits
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatemeter.sources.files import any_match, matches, read_note, write_note
 
+# Rows that compress very well would otherwise end up in one small file, and so in one task.
+ROWS_PER_FILE = 1_000_000
+
 
 def dates_in(day: Column | str) -> Column:
     """Aggregate: the dates that occur, in order. The calendar bounds how many there are."""
@@ -64,8 +68,14 @@ class DatedTable:
         return reader.parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the partitions of their dates."""
-        self.by_date(rows).write.parquet(self.path, "append", self.date_column)
+        """Add rows to the partitions of their dates.
+
+        Hadoop's version 1 committer takes in all finished tasks of its attempt number, also those
+        that a killed write left behind. Each append therefore has a number of its own.
+        """
+        writer = _writer(self.by_date(rows))
+        writer.option("mapreduce.job.application.attempt.id", randbits(31))
+        writer.parquet(self.path, "append", self.date_column)
 
     def replace(self, rows: DataFrame, dates: Collection[str]) -> None:
         """Make ``rows`` the content of these dates, emptying those for which it has none.
@@ -74,7 +84,7 @@ class DatedTable:
         """
         written = Observation()
         observed = rows.observe(written, dates_in(self.date_column).alias("dates"))
-        writer = observed.write.option("partitionOverwriteMode", "dynamic")
+        writer = _writer(observed).option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(self.path, "overwrite", self.date_column)
         nothing = rows.drop(self.date_column).limit(0)
         for day in set(dates) - set(written.get["dates"]):
@@ -91,7 +101,7 @@ class DatedTable:
         if not self.has_any(dates):
             self._publish(rows, dates)
             return
-        rows.write.parquet(self._staged, "overwrite")
+        _writer(rows).parquet(self._staged, "overwrite")
         write_note(self.spark, self._pending, " ".join(dates) + "\n")
         self.recover()
 
@@ -119,3 +129,7 @@ class DatedTable:
     def _partitions(self, dates: Collection[str] | None) -> str:
         values = "*" if dates is None else "{" + ",".join(dates) + "}"
         return f"{self.path}/{self.date_column}={values}"
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)

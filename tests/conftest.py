@@ -10,15 +10,18 @@ from gatemeter.session import start_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
+COMPACT_HEAP = "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m"
+TURKISH_LOCALE = "-Duser.language=tr -Duser.country=TR"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC that splits even the smallest input as if it were huge."""
+    """A session with an unusual zone and locale that splits even tiny inputs as if huge."""
     session = start_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m",
+            "spark.driver.extraJavaOptions": f"{COMPACT_HEAP} {TURKISH_LOCALE}",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

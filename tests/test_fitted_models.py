@@ -76,10 +76,10 @@ def strengths_by_iteration(folder):
     return {model: row for model, row in zip(means.columns, figures, strict=True) if row[0]}
 
 
-@pytest.mark.parametrize(("newton_limit", "precision"), [(4096, 1e-9), (0, 1e-5)])
-def test_strengths_maximise_the_likelihood(spark, folder, newton_limit, precision):
+@pytest.mark.parametrize(("direct_limit", "precision"), [(500, 1e-9), (0, 1e-5)])
+def test_strengths_maximise_the_likelihood(spark, folder, direct_limit, precision):
     expected = strengths_by_iteration(folder)
-    fitted = values(model_strengths(read_logs(spark, folder), newton_limit))
+    fitted = values(model_strengths(read_logs(spark, folder), direct_limit))
     assert len(fitted) == len(expected)
     for model, *figures in fitted:
         assert figures == approx(expected[model], rel=precision)
@@ -97,6 +97,25 @@ def test_an_unbeaten_model_has_a_finite_strength(spark):
     assert 2000 * weak / (strong + weak) + 2 / (strong + 1) == approx(1)
 
 
+def test_lopsided_results_do_not_throw_the_solver_off(spark):
+    draw = np.random.default_rng(0)
+    beaten = {pair: int(10 ** draw.uniform(0, 3)) for pair in combinations(range(16), 2)}
+    games = [
+        request(model=str(model), query_text=f"{pair} {number}", quality_score=score)
+        for pair, count in beaten.items()
+        for number in range(count)
+        for model, score in zip(pair, (5.0, 1.0), strict=True)
+    ]
+    fitted = {int(model): rest for model, *rest in values(model_strengths(log_of(spark, games)))}
+    for model, (_, wins, own) in fitted.items():
+        expected_wins = 2 * own / (own + 1) + sum(
+            count * own / (fitted[a][2] + fitted[b][2])
+            for (a, b), count in beaten.items()
+            if model in (a, b)
+        )
+        assert expected_wins == approx(wins + 1, abs=1e-6)
+
+
 def test_adjusted_quality_is_the_ridge_solution(spark, folder):
     scored = run_sql(folder, "$scored").to_pandas()
     models, overall = pd.get_dummies(scored.model), scored.quality_score.mean()

@@ -30,6 +30,7 @@ def test_prompt_features(spark):
         ("show the whole", 3, 14, False, False, 2, "general_qa"),
         ("```x", 1, 4, True, False, 0, "general_qa"),
         ("what  is 🙂", 3, 10, False, False, 1, "general_qa"),
+        ("FIX IT, ZOË", 3, 11, False, False, 0, "code_debugging"),
         ("FİX", 1, 3, False, False, 0, "general_qa"),
         ("x" * 100_000 + " vs", 2, 100_003, False, False, 0, "comparison"),
         ("", 0, 0, False, False, 0, "general_qa"),

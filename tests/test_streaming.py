@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from shutil import copytree
 
 import pytest
 
@@ -88,6 +89,21 @@ def test_invalid_entries_are_quarantined_once(spark, tmp_path):
     assert values(spark.read.parquet(f"{feed.output}/quarantine"), "entry_id") == [(2,)]
 
 
+def test_files_that_a_killed_write_left_behind_are_not_added(spark, tmp_path):
+    killed, resumed = (
+        Feed(spark, tmp_path / name, *STREAMS["stream_ingest_logs"]).add(raw_logs=[entry(1, 1)])
+        for name in ("killed", "resumed")
+    )
+    killed.run()
+    copytree(f"{killed.output}/entries", f"{resumed.output}/entries/_temporary/0/task_0")
+    committer_version = "mapreduce.fileoutputcommitter.algorithm.version"
+    spark.conf.set(committer_version, "1")
+    try:
+        assert values(resumed.run(), "entry_id") == [(1,)]
+    finally:
+        spark.conf.unset(committer_version)
+
+
 def test_reports_match_across_midnight_whichever_side_comes_first(spark, tmp_path):
     feed = Feed(spark, tmp_path, *STREAMS["stream_attach_telemetry"])
     feed.add(

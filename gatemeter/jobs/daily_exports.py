@@ -108,7 +108,7 @@ class DailyCosts:
             "usage_date", "model", "request_count", "total_cost", "total_tokens"
         )
 
-    def _restate(self, charges: DataFrame, days: Sequence[date]) -> None:
+    def _restate(self, charges: DataFrame, days: Sequence[str]) -> None:
         totals = charges.groupBy("usage_date", "model").agg(
             F.count("*").alias("request_count"),
             spend().alias("total_cost"),

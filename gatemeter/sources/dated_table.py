@@ -98,8 +98,8 @@ class DatedTable:
         source of the new rows. They are therefore staged first, and a note of their dates stays
         until they are in place. Call :meth:`recover` before reading rows to rewrite.
         """
-        if not self.has_any(dates):
-            self._publish(rows, dates)
+        if not (self.after_rewrite or self.has_any(dates)):
+            self.replace(rows, dates)
             return
         _writer(rows).parquet(self._staged, "overwrite")
         write_note(self.spark, self._pending, " ".join(dates) + "\n")
@@ -110,7 +110,9 @@ class DatedTable:
         note = read_note(self.spark, self._pending)
         if note.endswith("\n"):
             staged = self.spark.read.schema(self.schema).parquet(self._staged)
-            self._publish(staged, note.split())
+            self.replace(staged, note.split())
+            if self.after_rewrite:
+                self.after_rewrite(staged, note.split())
             write_note(self.spark, self._pending, "")
 
     @property
@@ -121,11 +123,6 @@ class DatedTable:
     def _pending(self) -> str:
         return f"{self._staged}/_pending"
 
-    def _publish(self, rows: DataFrame, dates: Sequence[str]) -> None:
-        self.replace(rows, dates)
-        if self.after_rewrite:
-            self.after_rewrite(rows, dates)
-
     def _partitions(self, dates: Collection[str] | None) -> str:
         values = "*" if dates is None else "{" + ",".join(dates) + "}"
         return f"{self.path}/{self.date_column}={values}"

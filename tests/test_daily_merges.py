@@ -123,12 +123,14 @@ def test_costs_in_any_order(spark, raw, tmp_path, days):
 
 
 @pytest.mark.parametrize("stopped_table", ["charges", "costs"])
-def test_costs_survive_a_stop(spark, raw, tmp_path, stopped_table):
-    costs = DailyCosts(spark, str(tmp_path))
-    costs.merge_export(raw, DAY_3)
+@pytest.mark.parametrize("days_before_stop", [0, 1])
+def test_costs_survive_a_stop(spark, raw, tmp_path, stopped_table, days_before_stop):
+    days, costs = [DAY_4, DAY_5, DAY_3], DailyCosts(spark, str(tmp_path))
+    for day in days[:days_before_stop]:
+        costs.merge_export(raw, day)
     with stopped_while_replacing(getattr(costs, stopped_table)):
-        costs.merge_export(raw, DAY_4)
-    for day in (DAY_4, DAY_5):
+        costs.merge_export(raw, days[days_before_stop])
+    for day in days[days_before_stop:]:
         DailyCosts(spark, str(tmp_path)).merge_export(raw, day)
     assert_rows(costs.read(), FINAL_COSTS)
 

@@ -90,16 +90,18 @@ def test_invalid_entries_are_quarantined_once(spark, tmp_path):
 
 
 def test_files_that_a_killed_write_left_behind_are_not_added(spark, tmp_path):
-    killed, resumed = (
-        Feed(spark, tmp_path / name, *STREAMS["stream_ingest_logs"]).add(raw_logs=[entry(1, 1)])
-        for name in ("killed", "resumed")
-    )
-    killed.run()
-    copytree(f"{killed.output}/entries", f"{resumed.output}/entries/_temporary/0/task_0")
+    data = write_tables(tmp_path / "data", raw_logs=[entry(1, 1)])
+
+    def run(name):
+        raw = stream_table(spark, data, "raw_logs")
+        return ingest.ingest_entries(raw, str(tmp_path / name)).catch_up()
+
+    run("killed")
+    copytree(tmp_path / "killed/entries", tmp_path / "resumed/entries/_temporary/0/task_0")
     committer_version = "mapreduce.fileoutputcommitter.algorithm.version"
     spark.conf.set(committer_version, "1")
     try:
-        assert values(resumed.run(), "entry_id") == [(1,)]
+        assert values(run("resumed"), "entry_id") == [(1,)]
     finally:
         spark.conf.unset(committer_version)
 

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from gatemeter.functions.draws import DEFAULT_SEED
@@ -13,8 +14,10 @@ from gatemeter.jobs.late_telemetry import OutcomeTable
 from gatemeter.jobs.publishing import publish_insights, publish_request_log
 from gatemeter.jobs.settings import ENVIRONMENTS, Settings
 from gatemeter.jobs.usage_analysis import run_usage_analysis
+from gatemeter.learning.prompt_classifier import label_prompts, train_and_label
 from gatemeter.plans import named_queries
 from gatemeter.session import start_session
+from gatemeter.sources.files import any_match
 from gatemeter.sources.request_log import load_logs
 from gatemeter.sources.tables import (
     name_table,
@@ -81,6 +84,17 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_insights(publish_request_log(logs, namespace), namespace)
 
 
+def _label(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Label the log's prompts with a saved classifier, training one first if there is none."""
+    logs = read_logs(spark, options.data)
+    if any_match(spark, options.classifier):
+        labels = label_prompts(logs, PipelineModel.load(options.classifier))
+    else:
+        pool = read_table(spark, options.data, "prompt_pool")
+        labels = train_and_label(pool, logs, options.classifier)
+    labels.write.parquet(options.output)
+
+
 def _merge_export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert one day's raw export into the saved request table."""
     requests = RequestTable(spark, options.folder)
@@ -146,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
         publisher.add_argument("--location", help="folder for the tables' files")
         publisher.add_argument("--format", default=Settings.table_format, help="table format")
 
+    label = command("label", _label)
+    label.add_argument("--classifier", required=True, help="where the classifier is kept")
+    label.add_argument("--output", required=True, help="new folder for the labels as Parquet")
+
     for merge in (
         command("merge-export", _merge_export),
         command("merge-costs", _merge_costs),

@@ -40,7 +40,7 @@ def spend() -> Column:
 
 
 def comparable_money(amount: Column | str) -> Column:
-    """The amount rounded so that the order in which it was summed cannot decide a comparison."""
+    """The amount without the last digits, which depend on the order in which it was summed."""
     return F.round(amount, MONEY_DECIMALS)
 
 

@@ -7,6 +7,8 @@ from operator import add, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gatemeter.functions.text import lower_case
+
 KeywordRules = Mapping[str, Sequence[str]]
 
 # The keywords of each prompt category, in the order in which the categories are tried.
@@ -39,14 +41,6 @@ CODE_FENCE = "```"
 _WORD = r"[^\p{IsWhite_Space}\x1C-\x1F]+"
 
 
-def lower_case(text: Column | str) -> Column:
-    """The text in lower case by Unicode's rules. A plain ``lower`` follows the JVM's locale.
-
-    Casts drop the collation again, since a second ``collate`` would be recomputed at every use.
-    """
-    return F.lower(F.collate(text, "UNICODE")).cast("binary").cast("string")
-
-
 def _contains_any(text: Column, parts: Iterable[str]) -> Column:
     return reduce(or_, (text.contains(part) for part in parts))
 
@@ -87,8 +81,3 @@ def question_word_count(text: Column) -> Column:
     """How many different question words occur, also inside other words."""
     lowered = lower_case(text)
     return reduce(add, (lowered.contains(word).cast("int") for word in QUESTION_WORDS))
-
-
-def text_digest(text: Column | str) -> Column:
-    """The SHA-256 of a whole text: 32 bytes to shuffle in place of a prompt of any length."""
-    return F.unhex(F.sha2(text, 256))

@@ -26,7 +26,14 @@ from gatemeter.sources.screening import Screened
 log = logging.getLogger(__name__)
 
 ENTRY_ORDER = ("logged_at", "entry_id")
-_BOOKKEEPING = "logged_at timestamp, entry_id bigint, usage_date date"
+
+_REQUEST_SCHEMA = f"""{TABLE_SCHEMAS["request_logs"]},
+    was_stored boolean, logged_at timestamp, entry_id bigint, usage_date date"""
+_CHARGE_SCHEMA = """
+    request_id bigint, model string, cost double, input_tokens int, output_tokens int,
+    logged_at timestamp, entry_id bigint, usage_date date"""
+_COST_SCHEMA = """
+    model string, request_count bigint, total_cost double, total_tokens bigint, usage_date date"""
 
 
 def delivery_days(rows: DataFrame, delivered_at: str) -> list[date]:
@@ -38,8 +45,7 @@ class RequestTable:
     """The saved request log under ``folder``, with new requests and corrections merged in."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"{TABLE_SCHEMAS['request_logs']}, was_stored boolean, {_BOOKKEEPING}"
-        self.table = DatedTable(spark, f"{folder}/requests", schema, "usage_date")
+        self.table = DatedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA, "usage_date")
         self.quarantine_path = f"{folder}/quarantine"
 
     def start(self, stored: DataFrame) -> None:
@@ -82,20 +88,9 @@ class DailyCosts:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.costs = DatedTable(
-            spark,
-            f"{folder}/daily_costs",
-            "model string, request_count bigint, total_cost double, total_tokens bigint, "
-            "usage_date date",
-            "usage_date",
-        )
+        self.costs = DatedTable(spark, f"{folder}/daily_costs", _COST_SCHEMA, "usage_date")
         self.charges = DatedTable(
-            spark,
-            f"{folder}/charges",
-            "request_id bigint, model string, cost double, input_tokens int, output_tokens int, "
-            + _BOOKKEEPING,
-            "usage_date",
-            after_rewrite=self._restate,
+            spark, f"{folder}/charges", _CHARGE_SCHEMA, "usage_date", on_rewrite=self._restate
         )
 
     def merge_export(self, raw: DataFrame, day: date) -> None:

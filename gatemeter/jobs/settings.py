@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from gatemeter.scaling.reuse import new_work_folder
 from gatemeter.sources.catalog import Namespace
 
 # Development, acceptance and production.
@@ -47,3 +48,8 @@ class Settings:
         """An in-memory catalog forgets its managed tables and then will not replace them."""
         forgets = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         return spark.conf.get("spark.sql.warehouse.dir") if forgets and not self.catalog else None
+
+
+def trial_settings(spark: SparkSession, environment: str = Settings.environment) -> Settings:
+    """Settings for a run that must leave the environment's real tables and files alone."""
+    return Settings(environment, schema="usage_trial", location=new_work_folder(spark, "tables"))

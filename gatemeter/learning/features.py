@@ -4,7 +4,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.functions.prompts import lower_case
+from gatemeter.functions.text import lower_case
 
 SIZE_STEPS_PER_DOUBLING = 4
 

@@ -37,7 +37,7 @@ def forecast_daily_spend(logs: DataFrame, days: int = TEST_DAYS) -> DataFrame:
     )
     weekdays = calendar.groupBy("weekday").agg(F.avg(F.abs("known_cost")).alias("usual"))
     relative = F.try_divide("usual", F.avg("usual").over(Window.partitionBy()))
-    factors = weekdays.select("weekday", F.coalesce(relative, F.lit(1.0)).alias("factor"))
+    seven_factors = weekdays.select("weekday", F.coalesce(relative, F.lit(1.0)).alias("factor"))
 
     weight = F.when(F.col("known_cost").isNotNull() & (age < LEVEL_DAYS), LEVEL_DAYS - age)
     own_days = Window.partitionBy("model")
@@ -46,7 +46,7 @@ def forecast_daily_spend(logs: DataFrame, days: int = TEST_DAYS) -> DataFrame:
         F.sum(weight * F.col("factor")).over(own_days),
     )
     return (
-        calendar.join(factors, "weekday")
+        calendar.join(F.broadcast(seven_factors), "weekday")
         .withColumn("forecast_cost", F.greatest(level * F.col("factor"), F.lit(0.0)))
         .where(age < 0)
         .select("model", "usage_date", "actual_cost", "forecast_cost")

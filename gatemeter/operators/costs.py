@@ -15,7 +15,7 @@ from gatemeter.functions.measures import (
     token_total,
     total,
 )
-from gatemeter.functions.prompts import lower_case, text_digest
+from gatemeter.functions.text import lower_case, text_digest
 from gatemeter.operators.ranking import leaders, with_position
 from gatemeter.scaling.joins import join_lookup
 from gatemeter.scaling.quantiles import exact_quantiles

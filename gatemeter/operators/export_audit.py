@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import spend
-from gatemeter.functions.prompts import lower_case
+from gatemeter.functions.text import lower_case
 from gatemeter.functions.times import utc_date
 from gatemeter.scaling.joins import join_lookup
 from gatemeter.sources.raw_export import with_base_fields

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.functions.prompts import text_digest
+from gatemeter.functions.text import text_digest
 from gatemeter.operators.efficiency import scored_successes
 
 DRAW_MARGIN = 1e-9

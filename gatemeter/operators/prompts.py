@@ -14,10 +14,10 @@ from gatemeter.functions.prompts import (
     has_code_block,
     has_url,
     keyword_category,
-    lower_case,
     question_word_count,
     word_count,
 )
+from gatemeter.functions.text import lower_case
 from gatemeter.operators.ranking import share_of
 from gatemeter.scaling.reuse import evaluate_once
 

@@ -15,7 +15,7 @@ from gatemeter.functions.measures import (
     token_total,
     total,
 )
-from gatemeter.functions.prompts import text_digest
+from gatemeter.functions.text import text_digest
 from gatemeter.functions.times import HOUR, MINUTE, SECOND, period_number
 from gatemeter.operators.ranking import share_of
 from gatemeter.scaling.ordering import SlicedGroups

@@ -14,6 +14,7 @@ from gatemeter.operators.swaps import (
     SwapRule,
     best_swaps,
     category_stats,
+    category_swaps,
     find_swaps,
 )
 from gatemeter.scaling.joins import join_lookup
@@ -25,13 +26,13 @@ Z_95 = 1.96
 
 def routing_table(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
     """The one best replacement for each model in each category."""
-    return best_swaps(find_swaps(category_stats(logs), rule)).select(*SWAP_KEY, *SWAP_EFFECTS)
+    return best_swaps(category_swaps(logs, rule)).select(*SWAP_KEY, *SWAP_EFFECTS)
 
 
 def classified_swaps(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
     """Swaps within the categories that the keyword rules find, whatever the callers' tags say."""
     retagged = with_category(logs).withColumn("query_category", F.col("category"))
-    return find_swaps(category_stats(retagged), rule).select(*SWAP_KEY, *SWAP_EFFECTS)
+    return category_swaps(retagged, rule).select(*SWAP_KEY, *SWAP_EFFECTS)
 
 
 def complexity_swaps(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
@@ -45,7 +46,7 @@ def complexity_swaps(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFram
 def user_savings(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
     """What each user's affected requests cost, and would cost at the best replacement's mean."""
     new_costs = (
-        find_swaps(category_stats(logs), rule)
+        category_swaps(logs, rule)
         .groupBy(F.col("category").alias("query_category"), F.col("current_model").alias("model"))
         .agg(F.min("recommended_cost").alias("new_cost"))
     )
@@ -117,7 +118,7 @@ def swap_backtest(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
     return find_swaps(stats, rule, ["month_start", "category"]).select(
         "month_start",
         *SWAP_KEY,
-        (F.col("current_cost") - F.col("recommended_cost")).alias("cost_gap"),
+        "cost_gap",
         saving.alias("next_cost_gap"),
         quality_change.alias("next_quality_impact"),
         outcome.alias("outcome"),
@@ -131,7 +132,7 @@ def swap_chains(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
     cost, which rules out cycles, and a chain of n swaps is complete after log n passes.
     """
     chains = materialize(
-        best_swaps(find_swaps(category_stats(logs), rule)).select(
+        best_swaps(category_swaps(logs, rule)).select(
             "category", "current", "recommended", F.lit(1).alias("hops")
         )
     )

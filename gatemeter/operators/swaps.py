@@ -76,34 +76,34 @@ def find_swaps(
         return packed.withColumn(role, F.explode(F.array(role)))
 
     reach = F.sequence(band(quality - rule.quality_gap), band(quality + rule.quality_gap))
-    current, recommended = F.col("current"), F.col("recommended")
-    saving = current.cost_mean - recommended.cost_mean
-    quality_change = recommended.quality_score_mean - current.quality_score_mean
-    return (
-        side("current", reach)
-        .join(side("recommended", F.array(band(quality))), [*within, "band"])
-        .where(rule.allows(saving, quality_change))
-        .select(
-            *within,
-            current,
-            recommended,
-            current.model.alias("current_model"),
-            recommended.model.alias("recommended_model"),
-            current.cost_mean.alias("current_cost"),
-            recommended.cost_mean.alias("recommended_cost"),
-            (F.try_divide(saving, current.cost_mean) * 100).alias("cost_reduction_pct"),
-            current.quality_score_mean.alias("current_quality"),
-            recommended.quality_score_mean.alias("recommended_quality"),
-            quality_change.alias("quality_impact"),
-            current.cost_count.alias("affected_requests"),
-            (saving * current.cost_count).alias("potential_savings"),
-        )
+    pairs = side("current", reach).join(
+        side("recommended", F.array(band(quality))), [*within, "band"]
+    )
+    priced = pairs.selectExpr(
+        "*",
+        "current.model AS current_model",
+        "recommended.model AS recommended_model",
+        "current.cost_mean AS current_cost",
+        "recommended.cost_mean AS recommended_cost",
+        "current_cost - recommended_cost AS cost_gap",
+        "try_divide(cost_gap, current_cost) * 100 AS cost_reduction_pct",
+        "current.quality_score_mean AS current_quality",
+        "recommended.quality_score_mean AS recommended_quality",
+        "recommended_quality - current_quality AS quality_impact",
+        "current.cost_count AS affected_requests",
+        "cost_gap * affected_requests AS potential_savings",
     )
+    return priced.where(rule.allows(F.col("cost_gap"), F.col("quality_impact"))).drop("band")
+
+
+def category_swaps(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
+    """The swaps within the callers' categories, in no order."""
+    return find_swaps(category_stats(logs), rule)
 
 
 def opportunities(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
-    """All swaps within the callers' categories, the one that saves the most first."""
-    swaps = find_swaps(category_stats(logs), rule).select(*OPPORTUNITY_COLUMNS)
+    """The swap advice as it is published, the swap that saves the most first."""
+    swaps = category_swaps(logs, rule).select(*OPPORTUNITY_COLUMNS)
     return swaps.orderBy(F.desc("potential_savings"), *SWAP_KEY)
 
 

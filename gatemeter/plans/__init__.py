@@ -1,8 +1,8 @@
 """The named queries. Each takes a session and a data folder and returns a DataFrame.
 
 They bind the operators and jobs to the standard input tables. Those that save something do so in
-a new folder under ``spark.checkpoint.dir``. The ``sql`` folder states the same results in plain
-DuckDB SQL, against which the tests check them.
+a new folder under ``spark.checkpoint.dir`` and in a trial namespace, never over real tables.
+The ``sql`` folder states the same results in plain DuckDB SQL, against which the tests check them.
 """
 
 import inspect

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatemeter.jobs.daily_exports import DailyCosts, RequestTable, delivery_days
 from gatemeter.jobs.late_telemetry import OutcomeTable
 from gatemeter.jobs.publishing import ingest_raw_table, publish_request_log
-from gatemeter.jobs.settings import REQUEST_LOG_TABLE, Settings
+from gatemeter.jobs.settings import REQUEST_LOG_TABLE, trial_settings
 from gatemeter.jobs.usage_analysis import run_usage_analysis
 from gatemeter.operators import enrichment, prompt_pool
 from gatemeter.scaling.reuse import new_work_folder
@@ -18,14 +18,13 @@ from gatemeter.sources.tables import name_table, read_as_stored, read_logs, read
 
 def usage_analysis_run(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
     """Run the whole batch job and return the row that sums up what it saved."""
-    settings = Settings(environment, location=new_work_folder(spark, "usage-analysis"))
     return run_usage_analysis(
         spark,
         raw_table=name_table(spark, data_dir, "raw_logs"),
         templates=read_table(spark, data_dir, "prompt_templates"),
         slot_values=read_table(spark, data_dir, "slot_values"),
         telemetry=read_table(spark, data_dir, "request_telemetry"),
-        settings=settings,
+        settings=trial_settings(spark, environment),
     ).summary
 
 
@@ -72,14 +71,15 @@ def enrich_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_request_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored log as a catalog table under the log schema, and return that table."""
-    namespace = Settings(location=new_work_folder(spark, "published")).namespace(spark)
-    return publish_request_log(load_logs(spark, table_path(data_dir, "request_logs")), namespace)
+    logs = load_logs(spark, table_path(data_dir, "request_logs"))
+    return publish_request_log(logs, trial_settings(spark).namespace(spark))
 
 
 def verify_saved_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored log and return the row count and schema that the catalog then has."""
-    publish_request_logs(spark, data_dir)
-    return Settings().namespace(spark).describe(REQUEST_LOG_TABLE)
+    namespace = trial_settings(spark).namespace(spark)
+    publish_request_log(read_logs(spark, data_dir), namespace)
+    return namespace.describe(REQUEST_LOG_TABLE)
 
 
 def upsert_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:

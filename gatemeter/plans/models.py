@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatemeter.jobs.publishing import publish_insights
-from gatemeter.jobs.settings import Settings
+from gatemeter.jobs.settings import trial_settings
 from gatemeter.operators import efficiency, head_to_head, swap_studies, swaps
-from gatemeter.scaling.reuse import new_work_folder
 from gatemeter.sources.tables import read_logs
 
 
@@ -43,19 +42,18 @@ def same_prompt_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimization_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every swap to a cheaper model of similar quality, also published as the insights table."""
-    namespace = Settings(location=new_work_folder(spark, "published")).namespace(spark)
-    return publish_insights(read_logs(spark, data_dir), namespace)
+    return publish_insights(read_logs(spark, data_dir), trial_settings(spark).namespace(spark))
 
 
 def top_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five swaps that save the most."""
-    return swaps.top_opportunities(swaps.opportunities(read_logs(spark, data_dir)))
+    return swaps.top_opportunities(swaps.category_swaps(read_logs(spark, data_dir)))
 
 
 def savings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all swaps save together, and how that compares with the bill."""
     logs = read_logs(spark, data_dir)
-    return swaps.savings_summary(swaps.opportunities(logs), logs)
+    return swaps.savings_summary(swaps.category_swaps(logs), logs)
 
 
 def best_swap_plan(spark: SparkSession, data_dir: str) -> DataFrame:

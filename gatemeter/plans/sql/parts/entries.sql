@@ -5,7 +5,7 @@ SELECT
     timezone('UTC', logged_at) AS logged_at,
     $iso_instant AS timestamp,
     data_user_id AS user_id,
-    if(isnan(data_cost), NULL, data_cost) AS cost,
+    if(data_cost::VARCHAR LIKE '%nan', NULL, data_cost) AS cost,
     data_model AS model,
     data_user_agent AS user_agent,
     data_input_tokens AS input_tokens,

@@ -5,6 +5,6 @@ SELECT DISTINCT
     timezone('UTC', reported_at) AS reported_at,
     latency_ms,
     status,
-    CASE WHEN status = 'success' AND NOT isnan(quality_score)
+    CASE WHEN status = 'success' AND quality_score::VARCHAR NOT LIKE '%nan'
         THEN least(5, greatest(1, quality_score)) END AS quality_score
 FROM request_telemetry

@@ -43,20 +43,14 @@ class SlicedGroups:
             uncut = {SLICE: F.lit(0), _IS_CUT: F.lit(False), _IN_CUT_GROUP: F.lit(False)}
             return cls(rows.withColumns(uncut), tuple(by), tuple(order))
         place = F.struct(F.struct(*by).alias("group"), *order)
-        cuts = materialize(sample.agg(F.sort_array(F.collect_list(place)).alias("cuts")))
-
-        # A binary search for the number of cuts before the row. A cut ends its own slice.
-        rows = rows.withColumns({"_place": place, "_cuts": cuts.scalar(), "_passed": F.lit(0)})
-        for bit in reversed(range(most_cuts.bit_length())):
-            step = f"if(get(_cuts, _passed + {2**bit - 1}) < _place, {2**bit}, 0)"
-            rows = rows.withColumn("_passed", F.expr(f"_passed + {step}"))
-        rows = evaluate_once(rows, **{SLICE: F.col("_passed")}).drop("_passed")
-        next_cut = F.get("_cuts", F.col(SLICE))
+        cuts = materialize(sample.agg(F.sort_array(F.collect_list(place)).alias("cuts"))).scalar()
+        sliced = _with_slice(rows.withColumn("_place", place), cuts, most_cuts)
+        next_cut = F.get(cuts, F.col(SLICE))
         flags = {
             _IS_CUT: next_cut == F.col("_place"),
             _IN_CUT_GROUP: next_cut["group"] == F.col("_place.group"),
         }
-        return cls(rows.withColumns(flags).drop("_place", "_cuts"), tuple(by), tuple(order))
+        return cls(sliced.withColumns(flags).drop("_place"), tuple(by), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -119,3 +113,13 @@ class SlicedGroups:
             .withColumns({name: combine(F.col("_carried")[name], F.col(name)) for name in values})
         )
         return replace(self, sliced=running.drop("_group", "_into", "_carried"))
+
+
+def _with_slice(rows: DataFrame, cuts: Column, most_cuts: int) -> DataFrame:
+    """Add the number of cuts before each row's ``_place``, by binary search. A cut ends a slice."""
+    passed = F.col(SLICE)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        is_beyond = F.get(cuts, passed + (2**bit - 1)) < F.col("_place")
+        rows = rows.withColumn(SLICE, passed + F.when(is_beyond, 2**bit).otherwise(0))
+    return evaluate_once(rows, **{SLICE: passed})

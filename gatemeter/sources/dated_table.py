@@ -5,12 +5,14 @@ Partitions are named by their dates as text, which also holds the years that Pyt
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from secrets import randbits
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatemeter.scaling.concurrency import run_together
 from gatemeter.sources.files import any_match, matches, read_note, write_note
 
 # Rows that compress very well would otherwise end up in one small file, and so in one task.
@@ -32,7 +34,7 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> list[str]:
 class DatedTable:
     """A folder with one partition for each value of ``date_column``, for one writer at a time.
 
-    ``after_rewrite`` is called with the new rows and the dates of every rewrite before that counts
+    ``on_rewrite`` is called with the new rows and the dates of every rewrite before that counts
     as done, so a table derived from this one cannot miss a change when a run stops halfway.
     """
 
@@ -40,7 +42,7 @@ class DatedTable:
     path: str
     schema: StructType | str
     date_column: str
-    after_rewrite: Callable[[DataFrame, Sequence[str]], None] | None = None
+    on_rewrite: Callable[[DataFrame, Sequence[str]], None] | None = None
 
     def by_date(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few files per date. Unlike a repartition, this splits a large date."""
@@ -98,7 +100,7 @@ class DatedTable:
         source of the new rows. They are therefore staged first, and a note of their dates stays
         until they are in place. Call :meth:`recover` before reading rows to rewrite.
         """
-        if not (self.after_rewrite or self.has_any(dates)):
+        if not (self.on_rewrite or self.has_any(dates)):
             self.replace(rows, dates)
             return
         _writer(rows).parquet(self._staged, "overwrite")
@@ -110,9 +112,8 @@ class DatedTable:
         note = read_note(self.spark, self._pending)
         if note.endswith("\n"):
             staged = self.spark.read.schema(self.schema).parquet(self._staged)
-            self.replace(staged, note.split())
-            if self.after_rewrite:
-                self.after_rewrite(staged, note.split())
+            writes = filter(None, (self.replace, self.on_rewrite))
+            run_together(self.spark, *(partial(write, staged, note.split()) for write in writes))
             write_note(self.spark, self._pending, "")
 
     @property

@@ -14,7 +14,10 @@ PREFIX = "data_"
 
 
 def with_base_fields(raw: DataFrame) -> DataFrame:
-    """Add the typed base fields. A time that is not ISO text and a NaN cost become null."""
+    """Add the typed base fields. A time that is not ISO text and a NaN cost become null.
+
+    An export with times in another layout can be read by parsing ``data_timestamp`` beforehand.
+    """
     absent = [PREFIX + name for name in BASE_FIELDS if PREFIX + name not in raw.columns]
     if absent:
         raise ValueError(f"the raw export lacks these columns: {', '.join(absent)}")

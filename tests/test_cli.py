@@ -16,6 +16,7 @@ def data(spark, tmp_path_factory):
         request_logs=[request(request_id=1, cost=2.0), request(request_id=2, model="small")],
         raw_logs=[entry(1, 3)],
         request_telemetry=[report(1, 3)],
+        prompt_pool=[{"query_id": 1, "query_text": "Draft it", "query_category": "writing"}],
         prompt_templates=[{"template_id": 1, "category": "writing", "template_text": "Draft it"}],
     )
 
@@ -59,6 +60,13 @@ def test_a_stream_takes_its_budget(spark, data, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/budget_alerts"), "user_id") == [("ann",)]
 
 
+def test_a_later_log_is_labelled_without_the_pool(spark, data, tmp_path):
+    later = write_tables(tmp_path / "later", request_logs=[request(request_id=9)])
+    for folder, output in ((data, tmp_path / "first"), (later, tmp_path / "second")):
+        main(["label", "--data", folder, f"--classifier={tmp_path}/model", f"--output={output}"])
+    assert values(spark.read.parquet(str(output))) == [(9, "writing", 1.0)]
+
+
 def test_an_unknown_environment_is_refused(data):
     with pytest.raises(SystemExit):
         main(["analyse", "--data", data, "--environment", "test"])

@@ -143,7 +143,7 @@ def test_the_batch_run_sums_up_what_it_saved(spark, data, request):
     advice = ["opportunity_count", "total_savings"]
     assert_same(summary.drop_columns(advice), run_sql(folder, SUMMARY_WITHOUT_SWAPS))
 
-    saved = spark.table(f"usage_dev.{REQUEST_LOG_TABLE}")
+    saved = spark.table(f"usage_trial_dev.{REQUEST_LOG_TABLE}")
     savings = [row["potential_savings"] for row in records(opportunities(saved))]
     assert saved.columns == list(LOG_FIELDS)
     assert saved.where(F.isnull("query_text")).isEmpty()

@@ -99,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), utf8("text"))
 
 
 def _sketch(docs: DataFrame, rule: Similarity) -> DataFrame:

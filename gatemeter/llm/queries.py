@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatemeter.llm.decontamination import flag_leaks
+from gatemeter.llm.importance import fit_log_ratios, gumbel_top, weigh
+from gatemeter.llm.mixing import cycled_weights, plan_mix, words_taken
 from gatemeter.llm.near_duplicates import Similarity, duplicate_groups
+from gatemeter.llm.quality_rules import judge_quality
 from gatemeter.llm.repeats import remove_repeats
+from gatemeter.llm.sharding import shuffle_into_shards
+from gatemeter.llm.style_tree import extract_main_text
+from gatemeter.llm.tables import filter_ids
 from gatemeter.sources.tables import read_as_stored
 
+SOURCE_WEIGHTS = (5, 2, 1)
+SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles, and keep one of each."""
@@ -23,3 +34,53 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    return words_taken(plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 40 shuffled shards with equal numbers of rows."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
+    return shuffle_into_shards(read_as_stored(spark, data_dir, "documents"), SHARDS).select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    return judge_quality(read_as_stored(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resample the documents towards those labelled good, keeping the share that is labelled so."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    labels = read_as_stored(spark, data_dir, "labels")
+    is_target = F.col("quality") == 1
+    share = labels.agg(F.coalesce(F.avg(is_target.cast("double")), F.lit(1.0))).first()[0]
+    target = filter_ids(docs, labels.where(is_target), keep=True)
+    return gumbel_top(weigh(docs, fit_log_ratios(target, docs)), share)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what its site puts around it."""
+    extracted = extract_main_text(read_as_stored(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which item."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    return flag_leaks(docs, read_as_stored(spark, data_dir, "benchmark"))

@@ -112,7 +112,7 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
         F.coalesce(doc_id, F.lit(0)).alias("family"),
         F.xxhash64(doc_id, utf8("text")).alias("member"),
         F.lit(1).cast("long").alias("copies"),
-        utf8("text").alias("text"),
+        utf8("text"),
         doc_id,
     )
 

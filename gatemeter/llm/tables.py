@@ -37,9 +37,21 @@ def save_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, lis
     return saved, [observed[f"_{number}"] for number in range(len(aggregates))]
 
 
+def table_bytes() -> Column:
+    """Aggregate: a generous measure of the memory that the rows would need as a broadcast."""
+    return total(row_bytes())
+
+
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join to a table with few rows per key: broadcast if it measures small, else salted."""
-    table, (size,) = save_measuring(table, total(row_bytes()))
+    table, (size,) = save_measuring(table, table_bytes())
+    return look_up_saved(rows, table, size, *keys, how=how)
+
+
+def look_up_saved(
+    rows: DataFrame, table: DataFrame, size: int, *keys: str, how: str = "inner"
+) -> DataFrame:
+    """``look_up`` in a table that is saved already and has ``size`` as its ``table_bytes``."""
     if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return join_salted(rows, table, keys, how)
@@ -47,7 +59,7 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -
 
 def filter_ids(docs: DataFrame, listed: DataFrame, keep: bool) -> DataFrame:
     """Keep or drop the rows whose ``doc_id`` is listed. Null is an id like any other."""
-    ids, (size,) = save_measuring(listed.select("doc_id").distinct(), total(row_bytes()))
+    ids, (size,) = save_measuring(listed.select("doc_id").distinct(), table_bytes())
     if size <= BROADCAST_LIMIT_BYTES:
         ids = F.broadcast(ids)
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "semi" if keep else "anti")

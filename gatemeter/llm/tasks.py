@@ -18,7 +18,7 @@ Item = TypeVar("Item")
 
 def utf8(column: str) -> Column:
     """A text column as bytes, with null as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias(column)
 
 
 def map_rows(

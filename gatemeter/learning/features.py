@@ -1,7 +1,6 @@
-"""Turning requests into the sparse vectors that MLlib learns from."""
+"""Turning requests into the terms and numbers that models learn from."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gatemeter.functions.text import lower_case
@@ -19,23 +18,7 @@ def traits(**values: Column | str) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
 
-def prompt_size() -> Column:
-    """The binary logarithm of the input tokens, in steps that let similar requests be totalled."""
-    size = F.log2(F.greatest("input_tokens", F.lit(1)))
-    return F.rint(size * SIZE_STEPS_PER_DOUBLING) / SIZE_STEPS_PER_DOUBLING
-
-
-def term_counts(rows: DataFrame) -> DataFrame:
-    """The ``weight`` of the rows that hold each ``term`` in their ``terms``."""
-    terms = rows.select(F.explode(F.array_distinct("terms")).alias("term"), "weight")
-    return terms.groupBy("term").agg(F.sum("weight").alias("weight"))
-
-
-def commonest_terms(counts: DataFrame, size: int) -> list[str]:
-    """A vocabulary of at most ``size`` terms. Ties go by spelling, so it is repeatable."""
-    return [row.term for row in counts.orderBy(F.desc("weight"), "term").take(size)]
-
-
-def term_vectorizer(vocabulary: list[str], output: str) -> CountVectorizerModel:
-    """Marks which terms of a vocabulary occur in ``terms``, and ignores all others."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", output, binary=True)
+def size_terms() -> Column:
+    """One term, repeated so that its count follows the logarithm of the input tokens."""
+    steps = F.rint(F.log2(F.greatest("input_tokens", F.lit(1))) * SIZE_STEPS_PER_DOUBLING)
+    return F.array_repeat(F.lit("=size"), steps.cast("int"))

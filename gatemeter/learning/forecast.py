@@ -1,6 +1,6 @@
 """Forecasting each model's daily spend."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import is_finite
@@ -8,38 +8,39 @@ from gatemeter.learning.holdout import TEST_DAYS
 from gatemeter.operators.trends import daily_spend
 from gatemeter.scaling.reuse import materialize
 
-# How much history the weekday pattern and a model's level are taken from.
-PATTERN_DAYS = 84
-LEVEL_DAYS = 21
+# After how many days a day counts half for the weekday pattern, and for a model's level.
+PATTERN_HALF_LIFE_DAYS = 84
+LEVEL_HALF_LIFE_DAYS = 6
 
 
 def forecast_daily_spend(logs: DataFrame, days: int = TEST_DAYS) -> DataFrame:
     """Forecast the log's last ``days`` from the time before, beside what was really spent.
 
     A forecast is the model's recent level times the weekday's factor. Factors are shared by all
-    models, which one model's noisy days could not support. The level weighs the last three weeks,
-    later days more, so it follows launches and price cuts and is 0 for a retired model.
+    models, which one model's noisy days could not support. Both use all history, later days more,
+    so the level follows launches and price cuts and fades for a retired model.
     """
     daily = materialize(daily_spend(logs, "model"))
     age, actual = F.col("age"), F.col("actual_cost")
-    history_start = F.greatest("first_day", F.date_sub("last_day", days + PATTERN_DAYS - 1))
     calendar = (
         daily.groupBy("model")
         .agg(F.min("usage_date").alias("first_day"))
         .withColumn("last_day", daily.agg(F.max("usage_date")).scalar())
         .where(F.datediff("last_day", "first_day") >= days)
-        .withColumn("usage_date", F.explode(F.sequence(history_start, "last_day")))
+        .withColumn("usage_date", F.explode(F.sequence("first_day", "last_day")))
         .withColumn("age", F.datediff("last_day", "usage_date") - days)
         .join(daily, ["model", "usage_date"], "left")
         .withColumn("actual_cost", F.zeroifnull("total_cost"))
         .withColumn("known_cost", F.when((age >= 0) & is_finite(actual), actual))
         .withColumn("weekday", F.weekday("usage_date"))
     )
-    weekdays = calendar.groupBy("weekday").agg(F.avg(F.abs("known_cost")).alias("usual"))
+    weight = _recency(PATTERN_HALF_LIFE_DAYS)
+    usual = F.try_divide(F.sum(weight * F.abs("known_cost")), F.sum(weight))
+    weekdays = calendar.groupBy("weekday").agg(usual.alias("usual"))
     relative = F.try_divide("usual", F.avg("usual").over(Window.partitionBy()))
     seven_factors = weekdays.select("weekday", F.coalesce(relative, F.lit(1.0)).alias("factor"))
 
-    weight = F.when(F.col("known_cost").isNotNull() & (age < LEVEL_DAYS), LEVEL_DAYS - age)
+    weight = _recency(LEVEL_HALF_LIFE_DAYS)
     own_days = Window.partitionBy("model")
     level = F.try_divide(
         F.sum(weight * F.col("known_cost")).over(own_days),
@@ -51,3 +52,7 @@ def forecast_daily_spend(logs: DataFrame, days: int = TEST_DAYS) -> DataFrame:
         .where(age < 0)
         .select("model", "usage_date", "actual_cost", "forecast_cost")
     )
+
+
+def _recency(half_life_days: float) -> Column:
+    return F.when(F.isnotnull("known_cost"), F.pow(0.5, F.col("age") / half_life_days))

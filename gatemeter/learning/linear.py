@@ -1,62 +1,115 @@
 """Linear and logistic models of a request's terms and size."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.learning.features import commonest_terms, prompt_size, term_counts, term_vectorizer
+from gatemeter.learning.features import size_terms
 from gatemeter.scaling.reuse import materialize
 
-VOCABULARY_SIZE = 512
+log = logging.getLogger(__name__)
+
+# All terms are learned. They are hashed into a table that grows with them, so that few collide.
+SLOTS_PER_TERM = 16
+FEWEST_SLOT_BITS = 14
+MOST_SLOT_BITS = 22
 
 # Every effect is drawn towards zero as if by this many requests that do not show it.
 PRIOR_REQUESTS = 2.0
+MOST_SOLVER_STEPS = 2000
+
+# The log odds that stand for an event that always or never happened.
+_CERTAIN = 30.0
 
 
 @dataclass(frozen=True)
 class TermModel:
-    """Predicts from ``terms`` and the prompt's size. Without a ``fitted`` model it is constant."""
+    """Scores ``terms`` and the prompt's size. Without a ``fitted`` model only ``intercept`` counts.
+
+    A score is a sum of effects: the predicted number, or the log odds of the event.
+    """
 
     terms: Column
-    fitted: PipelineModel | None
-    constant: float | None = None
+    intercept: float | None
+    fitted: PipelineModel | None = None
 
-    def predict(self, requests: DataFrame, name: str) -> DataFrame:
-        """Add the prediction, which is null only if there was nothing to learn from."""
+    def score(self, requests: DataFrame, name: str, terms: Column | None = None) -> DataFrame:
+        """Add the score, or that of other ``terms``. It is null if there was nothing to learn."""
         if self.fitted is None:
-            return requests.withColumn(name, F.lit(self.constant).cast("double"))
-        described = requests.withColumns({"terms": self.terms, "size": prompt_size()})
-        predicted = self.fitted.transform(described)
-        return predicted.select(*requests.columns, F.col("prediction").alias(name))
+            return requests.withColumn(name, F.lit(self.intercept).cast("double"))
+        sized = F.concat(self.terms if terms is None else terms, size_terms())
+        scored = self.fitted.transform(requests.withColumn("terms", sized))
+        effects = F.unwrap_udt("effects")["values"]
+        score = F.aggregate(effects, F.lit(self.intercept), lambda so_far, effect: so_far + effect)
+        return scored.select(*requests.columns, score.alias(name))
 
 
-def fit_term_model(
-    requests: DataFrame, terms: Column, label: Column, family: str = "gaussian"
+def chance(log_odds: Column) -> Column:
+    """The chance of an event with these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_number(requests: DataFrame, terms: Column, label: Column) -> TermModel:
+    """Fit a ridge model of a number."""
+    examples, weight, lowest, highest = _examples(requests, terms, label, F.lit(1.0))
+    if lowest == highest:
+        return TermModel(terms, lowest)
+    return _fit(LinearRegression(solver="l-bfgs"), examples, weight, terms)
+
+
+def fit_event(
+    requests: DataFrame, terms: Column, happened: Column, weight: Column | None = None
 ) -> TermModel:
-    """Fit a ridge model of a number, or with family ``binomial`` of the chance of an event.
+    """Fit a ridge model of an event's log odds, in which a request counts ``weight`` times."""
+    counted = F.lit(1.0) if weight is None else weight
+    examples, all_weight, lowest, highest = _examples(requests, terms, happened, counted)
+    if lowest == highest and lowest in (None, 0, 1):
+        return TermModel(terms, None if lowest is None else (2 * lowest - 1) * _CERTAIN)
+    outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+    examples = examples.selectExpr("terms", outcomes).where("weight > 0")
+    return _fit(LogisticRegression(family="binomial"), examples, all_weight, terms)
+
 
-    Requests with the same terms and size are totalled into one weighted example, which gives the
-    same fit. The log is thus read once, however many steps the solver takes.
+def _examples(requests: DataFrame, terms: Column, label: Column, weight: Column) -> tuple:
+    """Weighted examples, their total weight, and their lowest and highest label.
+
+    Requests with the same terms and size are totalled into one example, which gives the same fit.
+    The log is thus read once, however many steps the solver takes.
     """
     examples = materialize(
-        requests.groupBy(terms.alias("terms"), prompt_size().alias("size")).agg(
-            F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight")
+        requests.groupBy(F.concat(terms, size_terms()).alias("terms")).agg(
+            (F.sum(weight * label.cast("double")) / F.sum(weight)).alias("label"),
+            F.sum(weight).alias("weight"),
         )
     )
-    count, lowest, highest = examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return TermModel(terms, None, lowest)
-
-    encoding = [
-        term_vectorizer(commonest_terms(term_counts(examples), VOCABULARY_SIZE), "term_marks"),
-        VectorAssembler(inputCols=["term_marks", "size"], outputCol="features"),
-    ]
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=PRIOR_REQUESTS / count, tol=1e-3
+    return examples, *examples.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+
+
+def _fit(
+    solver: LinearRegression | LogisticRegression, examples: DataFrame, weight: float, terms: Column
+) -> TermModel:
+    (distinct,) = examples.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
+    bits = min(max((SLOTS_PER_TERM * distinct).bit_length(), FEWEST_SLOT_BITS), MOST_SLOT_BITS)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**bits)
+    fitted = solver.setParams(
+        weightCol="weight",
+        regParam=PRIOR_REQUESTS / weight,
+        standardization=False,
+        maxIter=MOST_SOLVER_STEPS,
+        tol=1e-4,
+    ).fit(hashing.transform(examples))
+    steps = fitted.summary.totalIterations
+    log.info("fitted about %d terms in %d steps", distinct, steps)
+    if steps >= MOST_SOLVER_STEPS:
+        raise ArithmeticError(f"the fit did not converge in {MOST_SOLVER_STEPS} steps")
+    # Only the coefficients are kept: the model's summary holds the session, which tasks cannot.
+    effects = ElementwiseProduct(
+        scalingVec=fitted.coefficients, inputCol="features", outputCol="effects"
     )
-    fitted = regression.fit(PipelineModel(encoding).transform(examples))
-    return TermModel(terms, PipelineModel([*encoding, fitted]))
+    return TermModel(terms, fitted.intercept, PipelineModel([hashing, effects]))

@@ -14,7 +14,7 @@ from gatemeter.functions.measures import (
 )
 from gatemeter.functions.prompts import has_code_block
 from gatemeter.learning.features import traits, words
-from gatemeter.learning.linear import fit_term_model
+from gatemeter.learning.linear import chance, fit_event, fit_number
 from gatemeter.learning.raters import SHRINKAGE
 from gatemeter.operators.efficiency import scored_successes
 from gatemeter.scaling.joins import join_lookup
@@ -30,9 +30,9 @@ def predict_output_tokens(training: DataFrame, requests: DataFrame) -> DataFrame
     """
     usable = succeeded() & (F.col("output_tokens") >= 0)
     terms = F.array_union(traits(model="model", tag="query_category"), words("query_text"))
-    model = fit_term_model(training.where(usable), terms, F.log1p("output_tokens"))
+    model = fit_number(training.where(usable), terms, F.log1p("output_tokens"))
     predicted = clamp(F.expm1("log_tokens"), 0.0, MOST_TOKENS)
-    return model.predict(requests.where(usable), "log_tokens").select(
+    return model.score(requests.where(usable), "log_tokens").select(
         "request_id", "output_tokens", predicted.alias("predicted_tokens")
     )
 
@@ -46,11 +46,11 @@ def predict_quality(training: DataFrame, requests: DataFrame) -> DataFrame:
         code=has_code_block(F.col("query_text")),
     )
     rated = scored_successes(training)
-    model = fit_term_model(rated, terms, checked_rating())
+    model = fit_number(rated, terms, checked_rating())
     bias = F.sum(checked_rating() - F.col("expected")) / (F.count("*") + SHRINKAGE)
-    biases = model.predict(rated, "expected").groupBy("user_id").agg(bias.alias("bias"))
+    biases = model.score(rated, "expected").groupBy("user_id").agg(bias.alias("bias"))
 
-    expected = model.predict(requests.where(succeeded()), "expected").select(
+    expected = model.score(requests.where(succeeded()), "expected").select(
         "request_id", "user_id", "quality_score", "expected"
     )
     predicted = clamp(F.col("expected") + F.zeroifnull("bias"), LOWEST_RATING, HIGHEST_RATING)
@@ -65,7 +65,7 @@ def predict_failures(training: DataFrame, requests: DataFrame) -> DataFrame:
     """The chance that each request fails, from its model, client, tag and size."""
     usable = (F.col("input_tokens") > 0) & (succeeded() | failed())
     terms = traits(model="model", agent="user_agent", tag="query_category")
-    model = fit_term_model(training.where(usable), terms, failed(), "binomial")
-    return model.predict(requests.where(usable), "failure_risk").select(
-        "request_id", failed().alias("failed"), "failure_risk"
+    model = fit_event(training.where(usable), terms, failed())
+    return model.score(requests.where(usable), "odds").select(
+        "request_id", failed().alias("failed"), chance(F.col("odds")).alias("failure_risk")
     )

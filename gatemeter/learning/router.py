@@ -1,88 +1,168 @@
 """Learning where to send each prompt: to the cheapest model that is likely to do well enough."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.functions.measures import is_finite, present, token_total
+from gatemeter.functions.measures import failed, is_finite, present, succeeded, token_total
 from gatemeter.functions.prompts import CATEGORIES, has_code_block, keyword_category
-from gatemeter.learning.features import prompt_size, traits
-from gatemeter.learning.holdout import hold_out
-from gatemeter.learning.linear import fit_term_model
+from gatemeter.functions.times import DAY
+from gatemeter.learning.features import traits, words
+from gatemeter.learning.linear import TermModel, chance, fit_event
 from gatemeter.operators.efficiency import scored_successes
+from gatemeter.operators.ranking import latest
 from gatemeter.scaling.joins import join_lookup
+from gatemeter.scaling.reuse import evaluate_once, materialize
 
-PROMPT_KIND = ("category", "has_code", "typical_tokens")
+GOOD_RATING = 3.5
 
-# A model is on offer for a category if it has this many ratings there in this many recent days.
-MIN_RECENT_RATINGS = 5
-RECENT_DAYS = 21
+# After how many days a request counts half: prices change abruptly, and quality slowly.
+PRICE_HALF_LIFE_DAYS = 7
+QUALITY_HALF_LIFE_DAYS = 90
+
+# A model is retired once it has been silent this long, in days and in its usual gaps between uses.
+RETIRED_AFTER_DAYS = 3
+RETIRED_AFTER_GAPS = 10
+
+# The log odds of a model with n ratings are lowered by this over the root of n.
+DOUBT = 2.0
 
 
 def route_requests(
-    training: DataFrame, requests: DataFrame, good_rating: float = 3.5, wanted_chance: float = 0.9
+    training: DataFrame,
+    requests: DataFrame,
+    good_rating: float = GOOD_RATING,
+    wanted_chance: float = 0.9,
 ) -> DataFrame:
     """For each request, the model to send it to and what that would have saved.
 
-    A logistic model gives every model's chance of at least ``good_rating`` on a kind of prompt.
-    A request goes to the cheapest model whose chance reaches ``wanted_chance`` or at least that of
-    the model its caller chose. Requests to models too little known to compare stay where they are.
-    The decision is made once per kind of prompt and joined to the requests.
+    A logistic model of a prompt's words, size and category gives every model's chance of at least
+    ``good_rating``. The request goes to the cheapest model in service whose chance reaches
+    ``wanted_chance``, and else to the likeliest. That may be a dearer one, which is a negative
+    saving. If no model is known well enough to be priced, requests stay where they are.
     """
-    rated = _with_kind(scored_successes(training))
-    terms = traits(
-        model="model", category="category", skill=F.array("model", "category"), code="has_code"
-    )
-    chances = fit_term_model(rated, terms, F.col("quality_score") >= good_rating, "binomial")
-
-    prompts = _with_kind(requests).select("request_id", *PROMPT_KIND, "model", "cost")
-    options = (
-        prompts.select(*PROMPT_KIND, F.col("typical_tokens").alias("input_tokens"))
-        .distinct()
-        .join(_offers(rated), "category")
-        .withColumn("price", F.col("token_price") * (F.col("input_tokens") + F.col("reply_tokens")))
+    now = training.agg(F.unix_micros(F.max("timestamp"))).first()[0] or 0
+    history = _with_category(training).withColumn("age", (now - F.unix_micros("timestamp")) / DAY)
+    text = F.coalesce("query_text", F.lit(""))
+    kind = traits(category="category", code=has_code_block(text))
+    prompt_terms = F.array_union(kind, words(text))
+    odds = fit_event(
+        scored_successes(history),
+        F.concat(_model_terms(), prompt_terms),
+        F.col("quality_score") >= good_rating,
+        _recency(QUALITY_HALF_LIFE_DAYS),
     )
-    good_enough = Window.partitionBy(*PROMPT_KIND).orderBy(
-        F.least("chance", F.lit(wanted_chance)).desc()
-    )
-    cheapest = F.min(F.struct("price", "model", "chance")).over(good_enough)
-    routes = chances.predict(options, "chance").select(
-        *PROMPT_KIND, "model", "chance", "price", cheapest.alias("route")
+
+    # Log odds add up, so a prompt is scored once and not once per model.
+    prompts = odds.score(_with_category(requests), "ease", prompt_terms).select(
+        "request_id", "category", "model", "input_tokens", "ease", present("cost").alias("cost")
     )
 
-    saved_share = F.zeroifnull(1 - F.try_divide("route.price", "price"))
-    return join_lookup(prompts, routes, [*PROMPT_KIND, "model"], "left").select(
+    def option(offer: Column) -> Column:
+        likelihood = chance(F.col("ease") + offer.skill)
+        price = offer.token_price * (F.greatest("input_tokens", F.lit(0)) + offer.reply_tokens)
+        return F.struct(
+            offer.retired.alias("retired"),
+            F.greatest(wanted_chance - likelihood, F.lit(0.0)).alias("shortfall"),
+            price.alias("price"),
+            offer.model.alias("model"),
+            likelihood.alias("chance"),
+        )
+
+    offered = join_lookup(prompts, _offers(history, odds), ["category"], "left")
+    best = F.array_min("options")
+    routed = evaluate_once(
+        evaluate_once(offered, options=F.transform("offers", option)),
+        route=F.when(~best.retired, best),
+        own=F.get(F.filter("options", lambda choice: choice.model == F.col("model")), 0),
+    )
+    scaled_bill = F.col("cost") * F.try_divide("route.price", "own.price")
+    return routed.select(
         "request_id",
         "category",
         F.col("model").alias("current_model"),
         F.coalesce("route.model", "model").alias("routed_model"),
-        F.col("chance").alias("current_chance"),
+        F.col("own.chance").alias("current_chance"),
         F.col("route.chance").alias("routed_chance"),
-        present("cost").alias("cost"),
-        (present("cost") * saved_share).alias("estimated_savings"),
+        "cost",
+        (F.col("cost") - F.coalesce(scaled_bill, "route.price", "cost")).alias("estimated_savings"),
+    )
+
+
+def trial_results(
+    routes: DataFrame, trials: DataFrame, good_rating: float = GOOD_RATING
+) -> DataFrame:
+    """By category, how the routed and the callers' models really did on the same prompts.
+
+    Only requests for which both were tried and judged count. An error is not a good answer.
+    """
+    is_judged = failed() | (succeeded() & present("quality_score").isNotNull())
+    is_good = succeeded() & (F.col("quality_score") >= good_rating)
+    judged = trials.where(is_finite("cost") & is_judged).select(
+        "request_id", "model", "trial_id", "cost", is_good.cast("int").alias("good")
     )
+    judged = latest(judged, ["request_id", "model"], ["trial_id"]).drop("trial_id")
+    paired, figures = routes.select("request_id", "category", "current_model", "routed_model"), []
+    for side in ("current", "routed"):
+        tried = judged.toDF("request_id", f"{side}_model", f"{side}_cost", f"{side}_good")
+        paired = paired.join(tried, ["request_id", f"{side}_model"])
+        figures += [
+            F.avg(f"{side}_good").alias(f"{side}_good_share"),
+            F.sum(f"{side}_cost").alias(f"{side}_cost"),
+        ]
+    totals = paired.groupBy("category").agg(F.count("*").alias("request_count"), *figures)
+    return totals.withColumn("savings", F.col("current_cost") - F.col("routed_cost"))
 
 
-def _with_kind(requests: DataFrame) -> DataFrame:
-    """Add what is known of a prompt before it is sent. Keywords stand in for an unusable tag."""
+def _with_category(requests: DataFrame) -> DataFrame:
+    """Keywords stand in for an unusable tag."""
     tag, text = F.col("query_category"), F.coalesce("query_text", F.lit(""))
-    kind: dict[str, Column] = {
-        "category": F.when(tag.isin(*CATEGORIES), tag).otherwise(keyword_category(text)),
-        "has_code": has_code_block(text),
-        "typical_tokens": F.pow(2.0, prompt_size()).cast("bigint"),
-    }
-    return requests.withColumns(kind)
-
-
-def _offers(rated: DataFrame) -> DataFrame:
-    """Recent price per token and reply length, so retired models and old prices are left out."""
-    recent = hold_out(rated, RECENT_DAYS).test
-    return (
-        recent.where(is_finite("cost") & (F.col("cost") >= 0) & (token_total() > 0))
-        .groupBy("category", "model")
+    category = F.when(tag.isin(*CATEGORIES), tag).otherwise(keyword_category(text))
+    return requests.withColumn("category", category)
+
+
+def _model_terms() -> Column:
+    return traits(model="model", skill=F.array("model", "category"))
+
+
+def _recency(half_life_days: float) -> Column:
+    """A weight that never quite reaches 0, however old the request."""
+    return F.pow(0.5, F.least(F.col("age") / half_life_days, F.lit(100.0)))
+
+
+def _offers(history: DataFrame, odds: TermModel) -> DataFrame:
+    """For each category, every rated model's price, reply length and ``skill`` in log odds."""
+    is_billed = succeeded() & is_finite("cost") & (F.col("cost") >= 0) & (token_total() > 0)
+    weight = F.when(is_billed, _recency(PRICE_HALF_LIFE_DAYS))
+    cells = materialize(
+        history.groupBy("category", "model").agg(
+            F.count("*").alias("uses"),
+            F.count(F.when(succeeded(), present("quality_score"))).alias("ratings"),
+            F.min("age").alias("silence"),
+            F.max("age").alias("age"),
+            F.sum(weight).alias("bills"),
+            F.sum(weight * F.col("cost")).alias("cost"),
+            F.sum(weight * token_total()).alias("tokens"),
+            F.sum(weight * F.greatest("output_tokens", F.lit(0))).alias("replies"),
+        )
+    )
+    usual_gap = (F.max("age") - F.min("silence")) / F.sum("uses")
+    patience = F.greatest(F.lit(RETIRED_AFTER_DAYS), RETIRED_AFTER_GAPS * usual_gap)
+    own_replies = cells.select("category", "model", F.expr("replies / bills AS own_reply_tokens"))
+    models = (
+        cells.groupBy("model")
         .agg(
-            F.count("*").alias("ratings"),
-            (F.sum("cost") / F.sum(token_total())).alias("token_price"),
-            F.avg(F.greatest("output_tokens", F.lit(0))).alias("reply_tokens"),
+            (F.min("silence") > patience).alias("retired"),
+            F.sum("ratings").alias("ratings"),
+            (F.sum("cost") / F.sum("tokens")).alias("token_price"),
+            (F.sum("replies") / F.sum("bills")).alias("reply_tokens"),
         )
-        .where(F.col("ratings") >= MIN_RECENT_RATINGS)
+        .where((F.col("ratings") > 0) & is_finite("token_price"))
+        .withColumn("category", F.explode(F.lit(list(CATEGORIES))))
+        .join(own_replies, ["category", "model"], "left")
+        .withColumn("input_tokens", F.lit(1))
     )
+    skill = F.col("odds") - F.lit(odds.intercept) - DOUBT / F.sqrt("ratings")
+    reply_tokens = F.coalesce("own_reply_tokens", "reply_tokens").alias("reply_tokens")
+    offer = F.struct("model", "retired", "token_price", reply_tokens, skill.alias("skill"))
+    scored = odds.score(models, "odds", _model_terms())
+    return scored.groupBy("category").agg(F.collect_list(offer).alias("offers"))

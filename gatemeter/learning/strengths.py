@@ -3,26 +3,26 @@
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gatemeter.learning.vectors import literal_vector
+from gatemeter.learning.linear import chance
+from gatemeter.learning.vectors import conjugate_gradient, literal_vector
 from gatemeter.operators.head_to_head import match_results
 from gatemeter.operators.ranking import with_position
 from gatemeter.scaling.reuse import materialize, materialize_measuring
 
-DIRECT_SOLVE_MODELS = 500
-MOST_NEWTON_STEPS = 500
-LOG_STRENGTH_PRECISION = 1e-9
+MOST_NEWTON_STEPS = 100
+LOG_STRENGTH_PRECISION = 1e-10
 
 
-def model_strengths(logs: DataFrame, direct_limit: int = DIRECT_SOLVE_MODELS) -> DataFrame:
+def model_strengths(logs: DataFrame) -> DataFrame:
     """Each model's games, wins and Bradley-Terry strength: i beats j with chance si / (si + sj).
 
     A win and a loss against a virtual opponent of strength 1 anchor the scale and keep an unbeaten
-    model's strength finite. Spark reduces the log to the score between each two models. The scores
-    of up to ``direct_limit`` models are solved directly, and those of more are fitted by MLlib.
+    model's strength finite. Spark reduces the log to the score between each two models. Those stay
+    distributed while the likelihood is maximised, and it is an error if that does not converge.
     """
     matches = materialize(match_results(logs))
     sides = F.expr("stack(2, model_a, wins_a, model_b, games - wins_a) AS (model, wins)")
@@ -32,8 +32,8 @@ def model_strengths(logs: DataFrame, direct_limit: int = DIRECT_SOLVE_MODELS) ->
         .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
     )
     models, (count,) = materialize_measuring(with_position(records, ["model"]), F.count("*"))
-    solve = _by_newton if count <= direct_limit else _by_regression
-    log_strengths = solve(_scores(matches, models), count)
+    scores = materialize(_scores(matches, models))
+    log_strengths = _refine(scores, _by_regression(scores, count)) if count else []
     strength = F.exp(F.element_at(literal_vector(log_strengths), F.col("position")))
     return models.select("model", "games", "wins", strength.alias("strength"))
 
@@ -47,32 +47,42 @@ def _scores(matches: DataFrame, models: DataFrame) -> DataFrame:
     return real.union(models.selectExpr("0", "position", "1D", "1D"))
 
 
-def _by_newton(scores: DataFrame, count: int) -> np.ndarray:
-    """Newton's method on the log strengths.
+def _refine(scores: DataFrame, log_strength: np.ndarray) -> np.ndarray:
+    """Take an estimate to full precision by Newton's method, with one pass per matrix product.
 
     Full steps can overshoot without end when results are lopsided. A step of spread s is therefore
     shortened to log(1 + s), which always raises a logistic likelihood.
     """
-    wins = np.zeros((count + 1, count + 1))
-    for a, b, won, lost in scores.collect():
-        wins[a, b], wins[b, a] = won, lost
 
-    log_strength = np.zeros(count + 1)
+    def lead(values: np.ndarray) -> Column:
+        known = literal_vector([0.0, *values])
+        return known[F.col("a")] - known[F.col("b")]
+
+    def per_model(value: Column, sign_for_b: int = -1) -> np.ndarray:
+        sides = f"stack(2, a, value, b, {sign_for_b} * value) AS (position, value)"
+        sums = scores.withColumn("value", value).selectExpr(sides).groupBy("position").sum("value")
+        return np.array([amount for position, amount in sorted(sums.collect()) if position])
+
     for _ in range(MOST_NEWTON_STEPS):
-        chance = np.exp(log_strength[:, None] - np.logaddexp.outer(log_strength, log_strength))
-        upsets = wins * chance.T
-        variance = (wins + wins.T) * chance * chance.T
-        gradient, curvature = (upsets - upsets.T).sum(1), np.diag(variance.sum(1)) - variance
-        step = np.append(0.0, np.linalg.solve(curvature[1:, 1:], gradient[1:]))
-        spread = np.ptp(step)
-        if spread < LOG_STRENGTH_PRECISION:
-            break
-        log_strength += step * np.log1p(spread) / spread
-    return log_strength[1:]
+        a_wins, b_wins = chance(lead(log_strength)), chance(-lead(log_strength))
+        variance = (F.col("wins") + F.col("losses")) * a_wins * b_wins
+        gradient = per_model(F.col("wins") * b_wins - F.col("losses") * a_wins)
+        step = conjugate_gradient(
+            lambda direction: per_model(variance * lead(direction)),
+            target=gradient,
+            diagonal=per_model(variance, sign_for_b=1),
+            tolerance=1e-6 * np.linalg.norm(gradient),
+        )
+        spread = np.ptp(np.append(step, 0.0))
+        # Newton's method squares the error, so a short step lands far closer than its length.
+        if spread**2 < LOG_STRENGTH_PRECISION:
+            return log_strength + step
+        log_strength = log_strength + step * np.log1p(spread) / spread
+    raise ArithmeticError(f"the strengths did not converge in {MOST_NEWTON_STEPS} steps")
 
 
 def _by_regression(scores: DataFrame, count: int) -> np.ndarray:
-    """A logistic regression whose features are +1 for one side and -1 for the other."""
+    """A first estimate: a logistic regression on +1 for one side and -1 for the other."""
     # No SQL function builds a sparse vector, so it is read from its JSON form.
     sparse = F.expr(f"""
         array(named_struct(

@@ -1,50 +1,62 @@
-"""Finding themes among the prompts that no keyword rule recognises."""
+"""Finding themes among the prompts that no keyword rule recognises.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+A prompt says early on what it wants, so a word is the more *prominent* the earlier it stands. Each
+text follows its lead word, the one most prominent in it and in all texts together. A lead word
+that is mostly found in the texts of another joins that one's theme. All of this is counting by
+word, so every word takes part, and a small theme is found as surely as a large one.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatemeter.functions.draws import DEFAULT_SEED
 from gatemeter.functions.measures import spend
 from gatemeter.functions.prompts import FALLBACK_CATEGORY
-from gatemeter.learning.features import commonest_terms, term_counts, term_vectorizer, words
+from gatemeter.learning.features import words
 from gatemeter.operators.prompts import with_category
-from gatemeter.operators.ranking import share_of, with_position
+from gatemeter.operators.ranking import leaders, share_of, with_position
+from gatemeter.scaling.joins import join_lookup
 from gatemeter.scaling.reuse import materialize
 
-VOCABULARY_SIZE = 500
 SHORTEST_TERM = 3
+# Shorter clauses are mostly greetings and asides, and count as if they came last.
+SHORTEST_CLAUSE = 4
+PROMINENCE_HALVES_AFTER_WORDS = 2
+
 KEYWORDS_PER_TOPIC = 8
 KEYWORDS_PER_NAME = 3
-UNNAMED = "(no common words)"
+WEAKEST_KEYWORD_SHARE = 0.1
+UNNAMED = "(no telling words)"
+MINOR = "(smaller themes)"
+
+_CLAUSE_END = r"[.?!:;(\n。]"
 
 
-def discover_topics(logs: DataFrame, topics: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Up to ``topics`` themes of the general questions, named by their words, dearest first.
+def discover_topics(logs: DataFrame, topics: int = 50) -> DataFrame:
+    """The ``topics`` largest themes of the general questions, named by their words, dearest first.
 
-    Distinct texts are clustered, so a popular prompt does not become a theme by itself. Every
-    general question is counted in exactly one row.
+    Distinct texts are counted, so a popular prompt does not become a theme by itself. Every
+    general question is in exactly one row: the other themes share one, and so do the texts that
+    have no word in common with any other.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    telling = F.filter(
-        F.array_distinct(words("query_text")),
-        lambda word: (F.length(word) >= SHORTEST_TERM) & ~word.isin(stop_words),
-    )
     texts = materialize(
         with_category(logs)
         .where(F.col("category") == FALLBACK_CATEGORY)
         .groupBy("query_text")
         .agg(F.count("*").alias("requests"), spend().alias("cost"))
-        .withColumns({"terms": telling, "weight": F.lit(1)})
+        .withColumn("text_id", F.monotonically_increasing_id())
     )
-    shared_keywords = F.size(F.array_intersect("terms", "keywords"))
-    plainest = F.struct(-shared_keywords, F.length("query_text"), "query_text")
-    name = F.array_join(F.slice("keywords", 1, KEYWORDS_PER_NAME), " ")
+    mentions = _mentions_by_theme(texts)
+    members = mentions.select("text_id", "theme").distinct()
+    largest = leaders(members.groupBy("theme").count(), topics, [F.desc("count"), "theme"])
+    names = _names(mentions).join(largest.select("theme"), "theme")
+
+    topic = F.coalesce("topic", F.when(F.isnull("theme"), UNNAMED).otherwise(MINOR))
+    named_words = F.size(F.array_intersect(F.split(topic, " "), words("query_text")))
+    plainest = F.struct(-named_words, F.length("query_text"), "query_text")
     themes = (
-        _with_topic_keywords(texts, topics, seed)
-        .groupBy("keywords")
+        texts.join(join_lookup(members, names, ["theme"], "left"), "text_id", "left")
+        .groupBy(topic.alias("topic"), F.coalesce("keywords", F.lit("")).alias("keywords"))
         .agg(
             F.sum("requests").alias("request_count"),
             F.count("*").alias("distinct_prompts"),
@@ -52,10 +64,10 @@ def discover_topics(logs: DataFrame, topics: int = 20, seed: int = DEFAULT_SEED)
             F.min(plainest).query_text.alias("example_prompt"),
         )
     )
-    return with_position(themes, [F.desc("total_cost"), "keywords"]).select(
+    return with_position(themes, [F.desc("total_cost"), "topic", "keywords"]).select(
         "position",
-        F.when(name != "", name).otherwise(UNNAMED).alias("topic"),
-        F.array_join("keywords", ", ").alias("keywords"),
+        "topic",
+        "keywords",
         "request_count",
         "distinct_prompts",
         "total_cost",
@@ -64,21 +76,50 @@ def discover_topics(logs: DataFrame, topics: int = 20, seed: int = DEFAULT_SEED)
     )
 
 
-def _with_topic_keywords(texts: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Add the heaviest terms of each text's cluster, from k-means on unit TF-IDF vectors."""
-    vocabulary = commonest_terms(term_counts(texts).where("weight > 1"), VOCABULARY_SIZE)
-    if not vocabulary:
-        return texts.withColumn("keywords", F.array().cast("array<string>"))
-    stages = [
-        term_vectorizer(vocabulary, "marks"),
-        IDF(inputCol="marks", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=15, tol=0.01, solver="row"),
-    ]
-    fitted = Pipeline(stages=stages).fit(texts)
-    keywords = [
-        " ".join(vocabulary[i] for i in (-centre).argsort()[:KEYWORDS_PER_TOPIC] if centre[i] > 0)
-        for centre in fitted.stages[-1].clusterCenters()
-    ]
-    own_keywords = F.split(F.lit(keywords)[F.col("prediction")], " ")
-    return fitted.transform(texts).select(*texts.columns, own_keywords.alias("keywords"))
+def _telling_words(text: str) -> Column:
+    """A text's distinct words but for stop words, with those of its short clauses last."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    clauses = F.transform(F.split(text, _CLAUSE_END), lambda clause: words(clause))
+    ordered = F.transform(
+        clauses, lambda clause, i: F.struct(F.size(clause) < SHORTEST_CLAUSE, i, clause.alias("of"))
+    )
+    return F.filter(
+        F.array_distinct(F.flatten(F.array_sort(ordered)["of"])),
+        lambda word: (F.length(word) >= SHORTEST_TERM) & ~word.isin(stop_words),
+    )
+
+
+def _mentions_by_theme(texts: DataFrame) -> DataFrame:
+    """A row per text and recurring ``word``: its ``place``, ``reach`` in texts and ``theme``."""
+    prominence = F.pow(0.5, F.col("place") / PROMINENCE_HALVES_AFTER_WORDS)
+    placed = F.posexplode(_telling_words("query_text")).alias("place", "word")
+    mentions = materialize(texts.select("text_id", placed))
+    recurring = mentions.groupBy("word").agg(
+        F.count("*").alias("reach"), F.round(F.sum(prominence), 6).alias("strength")
+    )
+    mentions = join_lookup(mentions, recurring.where("reach > 1"), ["word"])
+    lead = F.max_by("word", F.struct(prominence * F.col("strength"), "word")).alias("lead")
+    led = materialize(mentions.join(mentions.groupBy("text_id").agg(lead), "text_id"))
+
+    together = led.groupBy("word", "lead").agg(F.round(F.sum(prominence), 6).alias("weight"))
+    homes = together.groupBy("word").agg(F.max_by("lead", F.struct("weight", "lead")))
+    return join_lookup(led, homes.toDF("lead", "theme"), ["lead"])
+
+
+def _names(mentions: DataFrame) -> DataFrame:
+    """Each theme's keywords: those that many of its texts have early on, and few others at all."""
+    earliness = F.round(F.sum(1 / F.sqrt(F.col("place") + 1)), 6)
+    counts = mentions.groupBy("theme", "word").agg(
+        (earliness * F.count("*") / F.max("reach")).alias("apart"), F.avg("place").alias("place")
+    )
+    chosen = (
+        leaders(counts, KEYWORDS_PER_TOPIC, [F.desc("apart"), "word"], ["theme"])
+        .withColumn("best", F.max("apart").over(Window.partitionBy("theme")))
+        .where(F.col("apart") >= WEAKEST_KEYWORD_SHARE * F.col("best"))
+    )
+    in_name = F.when(F.col("position") <= KEYWORDS_PER_NAME, F.struct("place", "word"))
+    ranked = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return chosen.groupBy("theme").agg(
+        F.array_join(F.sort_array(F.collect_list(in_name))["word"], " ").alias("topic"),
+        F.array_join(ranked["word"], ", ").alias("keywords"),
+    )

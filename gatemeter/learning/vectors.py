@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Exact arithmetic would need one step per unknown, and rounding adds some.
+STEPS_PER_UNKNOWN = 20
+
 
 def literal_vector(values: Iterable[float]) -> Column:
     """A constant array of doubles. It reaches the JVM as one text and not number by number."""
@@ -21,12 +24,15 @@ def conjugate_gradient(
 ) -> np.ndarray:
     """Solve a positive definite system that is known only by its products and its diagonal.
 
-    Stops once the residual is no longer than ``tolerance``.
+    Stops once the residual is no longer than ``tolerance``, and raises if that is not reached.
     """
     solution, residual = np.zeros_like(target), target
     direction = residual / diagonal
     alignment = residual @ direction
+    steps_left = STEPS_PER_UNKNOWN * len(target)
     while np.linalg.norm(residual) > tolerance:
+        if (steps_left := steps_left - 1) < 0:
+            raise ArithmeticError("the conjugate gradient method did not converge")
         image = multiply(direction)
         step = alignment / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image

@@ -78,6 +78,12 @@ def learn_model_router(spark: SparkSession, data_dir: str) -> DataFrame:
     return router.route_requests(*hold_out(read_logs(spark, data_dir)))
 
 
+def router_trial_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the router's choices really cost and how good they were, on the prompts with trials."""
+    trials = read_table(spark, data_dir, "model_trials")
+    return router.trial_results(learn_model_router(spark, data_dir), trials)
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of users who send similar mixes of prompts."""
     return segments.segment_users(read_logs(spark, data_dir))

@@ -43,4 +43,7 @@ TABLE_SCHEMAS = {
     "prompt_pool": "query_id bigint, query_text string, query_category string, source string",
     "prompt_templates": "template_id bigint, category string, template_text string",
     "slot_values": "value_id bigint, slot string, slot_value string",
+    "model_trials": """
+        trial_id bigint, request_id bigint, model string, output_tokens int, cost double,
+        status string, quality_score double""",
 }

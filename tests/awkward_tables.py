@@ -6,6 +6,7 @@ Costs and ratings are binary fractions, so that sums are exact and ties do not h
 import json
 import random
 from datetime import timedelta
+from itertools import product
 
 from tests.support import NAN, at, entry, report, request
 
@@ -137,4 +138,11 @@ def awkward_tables(seed, size=1500):
             {"value_id": 3, "slot": "b", "slot_value": "é"},
             {"value_id": 4, "slot": "unused", "slot_value": "x"},
         ],
+        "model_trials": [
+            {**base_fields(), **outcome(RATINGS)}
+            | {"trial_id": number, "request_id": row["request_id"], "model": model}
+            for number, (row, model) in enumerate(
+                product(logs[::3] + logs[::9], sorted({row["model"] for row in logs}))
+            )
+        ],
     }

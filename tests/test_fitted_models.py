@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from gatemeter.learning import vectors
 from gatemeter.learning.least_squares import fit_latency, fit_token_prices
 from gatemeter.learning.routing_mix import cheapest_routing_mix
 from gatemeter.learning.strengths import model_strengths
 from gatemeter.plans import estimates
 from gatemeter.sources.tables import read_logs
-from tests.support import assert_rows, log_of, request, run_sql, values
+from tests.support import assert_rows, log_of, request, run_sql, values, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -71,18 +72,41 @@ def strengths_by_iteration(folder):
     games, strength = wins + wins.T, np.ones(len(wins))
     for _ in range(50_000):
         exposure = (games / np.add.outer(strength, strength)).sum(1) + 2 / (strength + 1)
-        strength = (wins.sum(1) + 1) / exposure
+        strength, previous = (wins.sum(1) + 1) / exposure, strength
+        if np.allclose(strength, previous, rtol=1e-15, atol=0):
+            break
     figures = zip(games.sum(1), wins.sum(1), strength, strict=True)
     return {model: row for model, row in zip(means.columns, figures, strict=True) if row[0]}
 
 
-@pytest.mark.parametrize(("direct_limit", "precision"), [(500, 1e-9), (0, 1e-5)])
-def test_strengths_maximise_the_likelihood(spark, folder, direct_limit, precision):
+def assert_maximum_likelihood(spark, folder):
     expected = strengths_by_iteration(folder)
-    fitted = values(model_strengths(read_logs(spark, folder), direct_limit))
+    fitted = values(model_strengths(read_logs(spark, folder)))
     assert len(fitted) == len(expected)
     for model, *figures in fitted:
-        assert figures == approx(expected[model], rel=precision)
+        assert figures == approx(expected[model], rel=1e-9)
+
+
+def test_strengths_maximise_the_likelihood(spark, folder):
+    assert_maximum_likelihood(spark, folder)
+
+
+@pytest.mark.parametrize("models", [20, 600])
+def test_strengths_are_as_precise_for_many_models_as_for_few(spark, tmp_path, models):
+    draw = np.random.default_rng(models)
+    games = [
+        request(model=str(model), query_text=str(text), quality_score=float(draw.integers(1, 6)))
+        for text in range(2 * models)
+        for model in draw.choice(models, 3, replace=False)
+    ]
+    assert_maximum_likelihood(spark, write_tables(tmp_path, request_logs=games))
+
+
+@pytest.mark.parametrize("query", ["model_strength_ranking", "rater_adjusted_quality"])
+def test_a_solver_that_does_not_converge_raises(spark, sample_dir, monkeypatch, query):
+    monkeypatch.setattr(vectors, "STEPS_PER_UNKNOWN", 0)
+    with pytest.raises(ArithmeticError, match="converge"):
+        getattr(estimates, query)(spark, sample_dir)
 
 
 def test_an_unbeaten_model_has_a_finite_strength(spark):

@@ -12,7 +12,7 @@ from gatemeter.learning.forecast import forecast_daily_spend
 from gatemeter.learning.holdout import hold_out
 from gatemeter.learning.prompt_classifier import label_prompts, train_and_label
 from gatemeter.learning.router import route_requests
-from gatemeter.learning.topics import discover_topics
+from gatemeter.learning.topics import UNNAMED, discover_topics
 from gatemeter.plans import estimates, named_queries
 from gatemeter.sources.tables import read_logs, read_table
 from tests.support import (
@@ -155,6 +155,11 @@ def test_the_forecast_repeats_a_weekly_pattern_whatever_really_happens(spark):
         assert row["forecast_cost"] == approx(usual(row["usage_date"]) * (row["model"] == "big"))
 
 
+def test_the_forecast_uses_history_of_any_age(spark):
+    rows = [request(model="seasonal", cost=1.0), request(timestamp=at(days=200))]
+    assert max(values(forecast_daily_spend(log_of(spark, rows)), "forecast_cost"))[0] > 0
+
+
 def test_segments_are_compact_and_settled(spark, sample_dir, sample):
     used = sample[sample.query_category.isin(CATEGORIES)]
     profiles = pd.crosstab(used.user_id, used.query_category, normalize="index")
@@ -185,13 +190,42 @@ def test_the_router_sends_each_kind_of_prompt_to_the_cheapest_able_model(spark):
     requests = [
         request(request_id=1, query_category=None, query_text="Translate this", cost=2.0),
         request(request_id=2, query_category="analysis", cost=2.0),
-        request(request_id=3, query_category="translation", model="unheard of"),
+        request(request_id=3, query_category="translation", model="unheard of", cost=0.3),
+        request(request_id=4, query_category="analysis", model="small", cost=0.1),
     ]
     routed = route_requests(log_of(spark, training), log_of(spark, requests))
     assert values(routed, "request_id", "routed_model", "estimated_savings") == [
         (1, "small", approx(1.8)),
         (2, "big", 0),
-        (3, "unheard of", 0),
+        (3, "small", approx(0.2)),
+        (4, "big", approx(-0.9)),
+    ]
+
+
+def test_the_router_reads_the_wording_and_falls_back_on_the_likeliest_model(spark):
+    good_of_ten = {
+        "List the fruit": {"big": 10, "small": 10},
+        "Prove the lemma": {"big": 10, "small": 3},
+        "Settle the conjecture": {"big": 5, "small": 0},
+    }
+    training = [
+        request(
+            model=model,
+            query_text=text,
+            cost=1.0 if model == "big" else 0.1,
+            quality_score=5.0 if number < good else 1.0,
+        )
+        for text, results in good_of_ten.items()
+        for model, good in results.items()
+        for number in range(10)
+    ] * 50
+    requests = [request(request_id=n, query_text=text) for n, text in enumerate(good_of_ten)]
+    routed = route_requests(log_of(spark, training), log_of(spark, requests))
+    routes = values(routed, "request_id", "routed_model", "routed_chance")
+    assert [(model, chance >= 0.9) for _, model, chance in routes] == [
+        ("small", True),
+        ("big", True),
+        ("big", False),
     ]
 
 
@@ -203,10 +237,44 @@ def test_the_routers_chances_hold_on_later_ratings(spark, sample_dir, sample):
     assert sorted(routed.request_id) == sorted(sample[sample.in_test].request_id)
     assert rated.current_chance.mean() == approx(good.mean(), abs=0.04)
     assert good[trusted].mean() >= 0.9
+    assert (routed.routed_chance >= 0.9).mean() >= 0.95
     assert (rated.routed_chance >= rated.current_chance.clip(upper=0.9)).all()
     assert 0.2 <= routed.estimated_savings.sum() / routed.cost.sum() < 1
 
 
+def test_routed_models_do_better_for_less_in_trials(spark, large_dir):
+    tried = as_pandas(estimates.router_trial_results(spark, large_dir))
+    current, routed = (
+        np.average(tried[f"{side}_good_share"], weights=tried.request_count)
+        for side in ("current", "routed")
+    )
+    assert routed > current and tried.savings.sum() > 0
+
+
+def test_rare_models_are_told_apart_among_thousands_of_agents(spark):
+    common = [
+        request(user_agent=f"agent {number % 5000}", status="success" if number % 7 else "error")
+        for number in range(150_000)
+    ]
+    rare = [request(model="broken", status="error"), request(model="sound")]
+    risks = predictors.predict_failures(log_of(spark, common + rare * 25), log_of(spark, rare))
+    risk = dict(values(risks, "failed", "failure_risk"))
+    assert risk[True] > 0.7 and risk[False] < 0.1
+
+
+def test_a_small_theme_is_found_among_many_words(spark):
+    draw = np.random.default_rng(0)
+    words = ["".join(draw.choice(list("kmnpqz"), 8)) for _ in range(6000)]
+    theme = ["harbour", "ferry", "timetable", "tide", "jetty"]
+    texts = [" ".join(draw.choice(words, 6)) for _ in range(4950)]
+    texts += [" ".join([*draw.choice(theme, 3, False), *draw.choice(words, 3)]) for _ in range(50)]
+    rows = [request(query_text=text) for text in [*texts, "And so?", "Xylophones"]]
+    topics = records(discover_topics(log_of(spark, rows), topics=20))
+    found = [row for row in topics if set(row["topic"].split()) <= set(theme)]
+    assert sum(row["request_count"] for row in found) >= 40
+    assert [row["request_count"] for row in topics if row["topic"] == UNNAMED] == [2]
+
+
 def test_topics_separate_planted_themes(spark):
     themes = {"harbour ferry timetable": 2.0, "garden seeds compost": 1.0}
     rows = [

@@ -9,8 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from gatemeter.functions.draws import DEFAULT_SEED
+from gatemeter.jobs.chargeback import issue_statements
 from gatemeter.jobs.daily_exports import DailyCosts, RequestTable
+from gatemeter.jobs.entry_log import EntryLog
 from gatemeter.jobs.late_telemetry import OutcomeTable
+from gatemeter.jobs.nightly import NightlyUsage
 from gatemeter.jobs.publishing import publish_insights, publish_request_log
 from gatemeter.jobs.settings import ENVIRONMENTS, Settings
 from gatemeter.jobs.usage_analysis import run_usage_analysis
@@ -72,6 +75,7 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
         telemetry=read_table(spark, options.data, "request_telemetry"),
         settings=_settings(options),
         seed=options.seed,
+        time_layouts=options.time_layout,
     )
     run.summary.show(vertical=True, truncate=False)
     run.reports["top_opportunities"].orderBy("position").show(truncate=False)
@@ -116,6 +120,26 @@ def _merge_telemetry(spark: SparkSession, options: argparse.Namespace) -> None:
     outcomes.merge_reports(read_table(spark, options.data, "request_telemetry"), options.day)
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge one day's entries and reports into the request table and refresh its reports."""
+    job = NightlyUsage(spark, options.folder)
+    job.start(read_logs(spark, options.data), table_path(options.data, "log_records"))
+    raw = read_as_stored(spark, options.data, "raw_logs")
+    job.run(raw, read_table(spark, options.data, "request_telemetry"), [options.day])
+
+
+def _chargeback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the ledger and each user's monthly statements."""
+    raw = read_as_stored(spark, options.data, "raw_logs")
+    issue_statements(read_logs(spark, options.data), raw, options.folder)
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move entries that further time layouts make valid out of the entry stream's quarantine."""
+    raw = read_table(spark, options.data, "raw_logs")
+    EntryLog(raw, options.folder).recover(options.time_layout)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a stream from where it last stopped."""
     build, tables = STREAMS[options.name]
@@ -168,10 +192,22 @@ def _parser() -> argparse.ArgumentParser:
         command("merge-export", _merge_export),
         command("merge-costs", _merge_costs),
         command("merge-telemetry", _merge_telemetry),
+        command("nightly", _nightly),
     ):
         merge.add_argument("--folder", required=True, help="where the table is kept")
         merge.add_argument("--day", required=True, type=date.fromisoformat, help="UTC day to merge")
 
+    recover = command("recover", _recover)
+    for keeper in (command("chargeback", _chargeback), recover):
+        keeper.add_argument("--folder", required=True, help="where the tables are kept")
+    for reader in (analyse, recover):
+        reader.add_argument(
+            "--time-layout",
+            action="append",
+            default=[],
+            help="layout to try after ISO time, such as 'DD/MM/YYYY hh:mm'; may be repeated",
+        )
+
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--folder", required=True, help="where the table and the progress are kept")

@@ -1,5 +1,6 @@
 """Instants and UTC calendar periods. Nothing here depends on the session's time zone."""
 
+import re
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -14,6 +15,7 @@ DAY = 24 * HOUR
 
 _LOCAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_LAYOUT_FIELD = re.compile("YYYY|MM|DD|hh|mm|ss")
 
 
 def iso_instant(text: Column) -> Column:
@@ -29,6 +31,24 @@ def iso_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def instant_in_layout(text: Column, layout: str) -> Column:
+    """The UTC instant that text of exactly a layout such as ``DD/MM/YYYY hh:mm`` names, or null.
+
+    ``YYYY``, ``MM``, ``DD``, ``hh``, ``mm`` and ``ss`` stand for as many ASCII digits, and all else
+    for itself. The date is required, and an absent part of the time is 0.
+    """
+    fields = _LAYOUT_FIELD.findall(layout)
+    if len(set(fields)) < len(fields) or not {"YYYY", "MM", "DD"} <= set(fields):
+        raise ValueError(f"the time layout {layout!r} needs YYYY, MM and DD, and no field twice")
+    pattern = _LAYOUT_FIELD.sub(lambda field: f"([0-9]{{{len(field[0])}}})", re.escape(layout))
+    as_iso = _LAYOUT_FIELD.sub(
+        lambda field: f"${fields.index(field[0]) + 1}" if field[0] in fields else "00",
+        "YYYY-MM-DD hh:mm:ss",
+    )
+    rewritten = F.regexp_replace(text, pattern, as_iso)
+    return F.when(text.rlike(rf"\A{pattern}\z"), iso_instant(rewritten))
+
+
 def period_number(micros: Column, length: int) -> Column:
     """Which period of ``length`` microseconds since 1970 holds an instant, in exact arithmetic."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))

@@ -1,7 +1,8 @@
 """Tables that take in the gateway's raw export one day at a time.
 
 A request's latest valid entry always wins, and the table remembers which entry that was. Exports
-can therefore be repeated or arrive in any order, and only the days they affect are rewritten.
+can therefore be repeated or arrive in any order. A merge reads the table's ids, but shuffles and
+writes only the requests that the export names.
 """
 
 import logging
@@ -11,24 +12,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatemeter.functions.measures import spend, token_total, total
+from gatemeter.functions.measures import spend, token_total
 from gatemeter.functions.times import on_utc_date, utc_date
+from gatemeter.operators.enrichment import REPORT_ORDER, latest_outcomes
 from gatemeter.operators.ranking import latest
 from gatemeter.scaling.concurrency import run_together
-from gatemeter.scaling.joins import broadcast_if_small, row_bytes
+from gatemeter.scaling.joins import narrow_to_keys
 from gatemeter.scaling.reuse import materialize_measuring
 from gatemeter.sources.dated_table import DatedTable, dates_in, distinct_dates
+from gatemeter.sources.layered_table import REPLACES, LayeredTable
 from gatemeter.sources.raw_export import screen_entries
-from gatemeter.sources.request_log import as_log
-from gatemeter.sources.schemas import TABLE_SCHEMAS
-from gatemeter.sources.screening import Screened
+from gatemeter.sources.request_log import as_log, with_derived_fields
+from gatemeter.sources.schemas import BASE_FIELDS, OUTCOME_FIELDS, TABLE_SCHEMAS
 
 log = logging.getLogger(__name__)
 
 ENTRY_ORDER = ("logged_at", "entry_id")
+REQUEST_KEY = ("request_id",)
 
-_REQUEST_SCHEMA = f"""{TABLE_SCHEMAS["request_logs"]},
-    was_stored boolean, logged_at timestamp, entry_id bigint, usage_date date"""
+_REQUEST_SCHEMA = f"""{TABLE_SCHEMAS["request_logs"]}, total_tokens int, cost_per_1k_tokens double,
+    was_stored boolean, logged_at timestamp, entry_id bigint, reported_at timestamp,
+    report_id bigint, usage_date date"""
 _CHARGE_SCHEMA = """
     request_id bigint, model string, cost double, input_tokens int, output_tokens int,
     logged_at timestamp, entry_id bigint, usage_date date"""
@@ -41,32 +45,41 @@ def delivery_days(rows: DataFrame, delivered_at: str) -> list[date]:
     return [date.fromisoformat(day) for day in distinct_dates(rows, utc_date(delivered_at))]
 
 
+def held_reports(spark: SparkSession, folder: str) -> DatedTable:
+    """Where reports wait, by the day they were made, if their request was unknown then."""
+    schema = f"{TABLE_SCHEMAS['request_telemetry']}, report_date date"
+    return DatedTable(spark, f"{folder}/unknown_reports", schema, "report_date")
+
+
 class RequestTable:
     """The saved request log under ``folder``, with new requests and corrections merged in."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = DatedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA, "usage_date")
+        self.table = LayeredTable(
+            spark, f"{folder}/requests", _REQUEST_SCHEMA, REQUEST_KEY, "usage_date"
+        )
+        self.held = held_reports(spark, folder)
         self.quarantine_path = f"{folder}/quarantine"
 
     def start(self, stored: DataFrame) -> None:
-        """Begin with the stored log, unless an earlier run already has."""
-        if not self.table.is_filled():
-            bookkeeping = {
-                "was_stored": F.lit(True),
-                "logged_at": F.lit(None).cast("timestamp"),
-                "entry_id": F.lit(None).cast("bigint"),
-                "usage_date": utc_date("timestamp"),
-            }
-            logs = as_log(stored).drop("total_tokens", "cost_per_1k_tokens")
-            self.table.fill(logs.withColumns(bookkeeping))
-
-    def merge_export(self, raw: DataFrame, day: date) -> None:
-        """Upsert the valid entries logged on ``day`` and quarantine the others."""
-        accepted, rejected = _export_of(raw, day)
+        """Begin with the stored log, unless an earlier run has. Rows without an id never change."""
+        if not self.table.is_started():
+            bookkeeping = {"was_stored": F.lit(True), "usage_date": utc_date("timestamp")}
+            logs = as_log(stored).withColumns(bookkeeping)
+            self.table.merge(self.table.read([]).unionByName(logs, allowMissingColumns=True))
+
+    def merge_export(self, raw: DataFrame, day: date, telemetry: DataFrame | None = None) -> None:
+        """Upsert the valid entries logged on ``day`` and quarantine the others.
+
+        With ``telemetry``, that day's reports replace older outcomes as well. A report for an
+        unknown request is held, and applied by the merge that brings the request.
+        """
+        export = raw.where(on_utc_date(F.col("logged_at"), day))
+        accepted, rejected = screen_entries(export)
         days_quarantine = f"{self.quarantine_path}/export_date={day}"
         run_together(
             raw.sparkSession,
-            lambda: _upsert_entries(self.table, accepted),
+            lambda: self._merge(export, _latest_entries(accepted, BASE_FIELDS), day, telemetry),
             lambda: rejected.write.parquet(days_quarantine, "overwrite"),
         )
 
@@ -77,7 +90,28 @@ class RequestTable:
             .when(F.isnull("entry_id"), "kept")
             .otherwise("updated")
         )
-        return self.table.read().withColumn("outcome", outcome).drop("was_stored", *ENTRY_ORDER)
+        requests = self.table.read().withColumn("outcome", outcome)
+        return requests.drop("was_stored", *ENTRY_ORDER, *REPORT_ORDER)
+
+    def _merge(
+        self, export: DataFrame, news: DataFrame, day: date, telemetry: DataFrame | None
+    ) -> None:
+        keys, versions = export.select(*REQUEST_KEY), {"entry": ENTRY_ORDER}
+        if telemetry is not None:
+            made = telemetry.where(on_utc_date(F.col("reported_at"), day))
+            waiting = narrow_to_keys(self.held.read(), keys, REQUEST_KEY)
+            report = F.struct(*REPORT_ORDER, *OUTCOME_FIELDS).alias("report")
+            reports = latest_outcomes(made.unionByName(waiting, allowMissingColumns=True))
+            news = news.join(reports.select(*REQUEST_KEY, report), "request_id", "full")
+            keys, versions["report"] = keys.union(made.select(*REQUEST_KEY)), REPORT_ORDER
+
+        compared, changed = _new_versions(self.table, news, keys, versions)
+        if changed is not None:
+            self.table.merge(with_derived_fields(changed))
+        if telemetry is not None:
+            unknown = compared.where(F.isnull(REPLACES) & F.isnull("entry"))
+            unknown = unknown.select(*REQUEST_KEY, "report.*")
+            self.held.replace_date(unknown.where(on_utc_date(F.col("reported_at"), day)), day)
 
 
 class DailyCosts:
@@ -89,13 +123,19 @@ class DailyCosts:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.costs = DatedTable(spark, f"{folder}/daily_costs", _COST_SCHEMA, "usage_date")
-        self.charges = DatedTable(
-            spark, f"{folder}/charges", _CHARGE_SCHEMA, "usage_date", on_rewrite=self._restate
+        self.charges = LayeredTable(
+            spark, f"{folder}/charges", _CHARGE_SCHEMA, REQUEST_KEY, "usage_date"
         )
 
     def merge_export(self, raw: DataFrame, day: date) -> None:
         """Take in the valid entries logged on ``day``."""
-        _upsert_entries(self.charges, _export_of(raw, day).accepted)
+        export = raw.where(on_utc_date(F.col("logged_at"), day))
+        billed = [name for name in BASE_FIELDS if name in self.charges.columns]
+        news = _latest_entries(screen_entries(export).accepted, billed)
+        _, changed = _new_versions(self.charges, news, export, {"entry": ENTRY_ORDER})
+        if changed is not None:
+            self.charges.merge(changed)
+        self.charges.refresh("daily_costs", self._restate)
 
     def read(self) -> DataFrame:
         """Requests, spend and tokens for each day and model."""
@@ -112,50 +152,47 @@ class DailyCosts:
         self.costs.replace(totals.repartition(len(days), "usage_date"), days)
 
 
-def _export_of(raw: DataFrame, day: date) -> Screened:
-    return screen_entries(raw.where(on_utc_date(F.col("logged_at"), day)))
+def _latest_entries(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
+    entry = F.struct(*ENTRY_ORDER, *fields, utc_date("timestamp").alias("usage_date"))
+    return latest(entries.select(*REQUEST_KEY, entry.alias("entry")), REQUEST_KEY, ["entry"])
 
 
-def _upsert_entries(table: DatedTable, entries: DataFrame) -> None:
-    """Apply each request's latest entry, where it is newer than the one the table has.
+def _new_versions(
+    table: LayeredTable, news: DataFrame, keys: DataFrame, versions: dict[str, Sequence[str]]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The news beside what they replace, and the table's changed rows if there are any.
 
-    The entry supplies the columns it shares with the table, and the others keep their values.
-    A correction can move a request to another day, so the day it leaves is rewritten as well.
-    Only ids and versions are shuffled to find the corrections. While those are few, they are then
-    broadcast, and the table's full rows stay where they are.
+    ``news`` has a row per request, with a struct for each part that ``versions`` names. Where a
+    part's version is later than the table's, it supplies its fields, and other columns keep their
+    values. Those are only read from the days on which a changed request stands. ``keys`` holds at
+    least the requests of the news, and should be cheap to read.
     """
-    table.recover()
-    saved = table.read()
-    dated = entries.withColumn("usage_date", utc_date("timestamp"))
-    supplied = [name for name in saved.columns if name in dated.columns]
-    standing = saved.select(
-        "request_id",
-        F.struct(*ENTRY_ORDER).alias("saved_version"),
-        F.col("usage_date").alias("saved_date"),
-    )
-    is_new = F.isnull("saved_date")
-    changes, (entered, left, correction_bytes) = materialize_measuring(
-        latest(dated.select(*supplied), "request_id", ENTRY_ORDER)
-        .join(standing, "request_id", "left")
-        .where(is_new | (F.struct(*ENTRY_ORDER) > F.col("saved_version"))),
-        dates_in("usage_date"),
-        dates_in("saved_date"),
-        total(F.when(~is_new, row_bytes())),
-    )
-    days = sorted({*entered, *left})
-    log.info("the export changes %d days of %s", len(days), table.path)
-    if not days:
-        return
-
-    entry = F.col("entry")
-    corrections = changes.where(~is_new).select("request_id", F.struct(*supplied).alias("entry"))
-    corrected = {
-        name: F.when(entry.isNotNull(), entry[name]).otherwise(F.col(name)) for name in supplied
+    compared_by = [name for order in versions.values() for name in order]
+    later = {
+        part: F.when(
+            F.struct(*(F.col(part)[name].alias(name) for name in order)) > F.struct(*order),
+            F.col(part),
+        )
+        for part, order in versions.items()
     }
-    merged = (
-        saved.where(F.col("usage_date").cast("string").isin(days))
-        .join(broadcast_if_small(corrections, correction_bytes), "request_id", "left")
-        .withColumns(corrected)
-        .unionByName(table.by_date(changes.where(is_new)), allowMissingColumns=True)
+    differs = F.array_contains(F.array(*map(F.isnotnull, versions)), True)
+    compared, (count, old_days) = materialize_measuring(
+        news.join(table.look_up(keys, compared_by), "request_id", "left").withColumns(later),
+        F.count_if(differs),
+        dates_in(F.when(differs, F.col(REPLACES)["date"])),
     )
-    table.rewrite(merged.select(*saved.columns), days)
+    log.info("%d requests of %s change", count, table.path)
+    if not count:
+        return compared, None
+
+    changes = compared.where(differs)
+    supplier = {name: part for part in versions for name in news.schema[part].dataType.names}
+    others = [name for name in table.columns if name not in changes.columns]
+    if len(versions) == 1 and supplier.keys() >= set(others):
+        return compared, changes.select(*REQUEST_KEY, REPLACES, *(f"{p}.*" for p in versions))
+    standing = table.look_up(changes, others, old_days).drop(REPLACES)
+    updated = {
+        name: F.when(F.isnotnull(part), F.col(part)[name]).otherwise(F.col(name))
+        for name, part in supplier.items()
+    }
+    return compared, changes.join(standing, "request_id", "left").withColumns(updated)

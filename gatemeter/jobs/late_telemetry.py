@@ -1,6 +1,5 @@
 """Each request's latest measured outcome, kept current as late and revised reports arrive."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +7,14 @@ from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import checked_rating
 from gatemeter.functions.times import on_utc_date, utc_date
+from gatemeter.jobs.daily_exports import REQUEST_KEY, held_reports
 from gatemeter.operators.enrichment import REPORT_ORDER
 from gatemeter.scaling.concurrency import run_together
-from gatemeter.scaling.joins import join_salted
-from gatemeter.scaling.reuse import materialize_measuring
-from gatemeter.sources.dated_table import DatedTable, dates_in
+from gatemeter.scaling.joins import join_salted, narrow_to_keys
+from gatemeter.scaling.reuse import materialize
+from gatemeter.sources.layered_table import REPLACES, LayeredTable
 from gatemeter.sources.schemas import OUTCOME_FIELDS
 
-log = logging.getLogger(__name__)
-
 _REPORT = (
     "struct<reported_at timestamp, report_id bigint, latency_ms int, status string, "
     "quality_score double>"
@@ -25,7 +23,7 @@ _DAY_COUNTS = "map<date, bigint>"
 
 
 class OutcomeTable:
-    """The saved outcomes under ``folder``, partitioned by the day a request was first logged.
+    """The saved outcomes under ``folder``, divided by the day a request was first logged.
 
     A row holds its latest report and how many reports each day brought. Merging a day sets that
     day's count and does not add to it, so days can be repeated or arrive in any order.
@@ -33,37 +31,43 @@ class OutcomeTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"request_id bigint, report {_REPORT}, day_counts {_DAY_COUNTS}, logged_date date"
-        self.table = DatedTable(spark, f"{folder}/outcomes", schema, "logged_date")
-        self.unknown_path = f"{folder}/unknown_reports"
+        self.table = LayeredTable(spark, f"{folder}/outcomes", schema, REQUEST_KEY, "logged_date")
+        self.held = held_reports(spark, folder)
 
     def start(self, raw: DataFrame) -> None:
-        """Begin with an empty outcome for each logged request, unless an earlier run has."""
-        if not self.table.is_filled():
-            self.table.fill(_empty_outcomes(raw))
+        """Begin with each logged request, unless an earlier run has."""
+        if not self.table.is_started():
+            self._add(_requests(raw), raw)
 
     def add_requests(self, raw: DataFrame, day: date) -> None:
-        """Add the requests logged on ``day`` that the table lacks.
-
-        Reports that were set aside for them are picked up when their day is merged again.
-        """
-        self.table.recover()
-        logged = _empty_outcomes(raw.where(on_utc_date(F.col("logged_at"), day)))
-        self.table.append(logged.join(self.table.read(), "request_id", "anti"))
+        """Add the requests logged on ``day`` that the table lacks, with their held reports."""
+        export = raw.where(on_utc_date(F.col("logged_at"), day))
+        known = self.table.look_up(export, [])
+        self._add(_requests(export).join(known, "request_id", "anti"), export)
 
     def merge_reports(self, telemetry: DataFrame, day: date) -> None:
-        """Merge the reports made on ``day`` and set those for unknown requests aside."""
-        self.table.recover()
+        """Merge the reports made on ``day`` and hold those for unknown requests."""
         reports = telemetry.where(on_utc_date(F.col("reported_at"), day))
-        homes = self.table.read().select("request_id", "logged_date")
-        placed, (logged_dates,) = materialize_measuring(
-            join_salted(reports, homes, ["request_id"], "left"), dates_in("logged_date")
-        )
-        unknown = placed.where(F.isnull("logged_date")).select(*reports.columns)
-        run_together(
-            telemetry.sparkSession,
-            lambda: self._merge(placed.dropna(subset="logged_date"), day, logged_dates),
-            lambda: unknown.write.parquet(f"{self.unknown_path}/report_date={day}", "overwrite"),
+        standing = self.table.look_up(reports, ["report", "day_counts"])
+        placed = materialize(_summaries(reports).join(standing, "request_id", "left"))
+
+        other_days = F.map_filter("day_counts", lambda counted_on, _: counted_on != day)
+        is_counted = F.col("day_counts")[day].eqNullSafe(F.col("reports"))
+        differs = ~is_counted | (F.col("newest") > F.col("report"))
+        changed = placed.where(F.isnotnull(REPLACES) & differs).select(
+            "request_id",
+            F.greatest("report", "newest").alias("report"),
+            F.map_concat(other_days, F.create_map(F.lit(day), "reports")).alias("day_counts"),
+            F.col(REPLACES)["date"].alias("logged_date"),
+            REPLACES,
         )
+        strangers = placed.where(F.isnull(REPLACES)).select(*REQUEST_KEY)
+
+        def hold() -> None:
+            doubtful = narrow_to_keys(reports, strangers, REQUEST_KEY)
+            self.held.replace_date(join_salted(doubtful, strangers, REQUEST_KEY), day)
+
+        run_together(telemetry.sparkSession, lambda: self.table.merge(changed), hold)
 
     def read(self) -> DataFrame:
         """Each request's latest outcome and its number of reports."""
@@ -76,35 +80,30 @@ class OutcomeTable:
             .drop("report_id")
         )
 
-    def _merge(self, reports: DataFrame, day: date, logged_dates: list[str]) -> None:
-        log.info("the reports change %d days of %s", len(logged_dates), self.table.path)
-        if not logged_dates:
-            return
-        news = (
-            reports.withColumn("quality_score", checked_rating())
-            .groupBy("request_id")
-            .agg(
-                F.max(F.struct(*REPORT_ORDER, *OUTCOME_FIELDS)).alias("new_report"),
-                F.create_map(F.lit(day), F.count_distinct("report_id")).alias("new_count"),
-            )
-        )
-        other_days = F.map_filter("day_counts", lambda counted_on, _: counted_on != day)
-        merged = (
-            self.table.read(logged_dates)
-            .join(news, "request_id", "left")
-            .select(
-                "request_id",
-                F.greatest("report", "new_report").alias("report"),
-                F.coalesce(F.map_concat(other_days, "new_count"), "day_counts").alias("day_counts"),
-                "logged_date",
-            )
+    def unknown_reports(self) -> DataFrame:
+        """The held reports whose request has still not arrived."""
+        held = self.held.read()
+        return held.join(self.table.look_up(held, []), "request_id", "anti")
+
+    def _add(self, requests: DataFrame, keys: DataFrame) -> None:
+        waiting = _summaries(narrow_to_keys(self.held.read(), keys, REQUEST_KEY), "report_date")
+        early = waiting.groupBy("request_id").agg(
+            F.max("newest").alias("report"),
+            F.map_from_entries(F.collect_list(F.struct("report_date", "reports"))).alias("counts"),
         )
-        self.table.rewrite(self.table.by_date(merged), logged_dates)
+        day_counts = F.coalesce("counts", F.create_map().cast(_DAY_COUNTS))
+        outcomes = requests.join(early, "request_id", "left").withColumn("day_counts", day_counts)
+        self.table.merge(outcomes)
+
+
+def _requests(raw: DataFrame) -> DataFrame:
+    return raw.groupBy("request_id").agg(utc_date(F.min("logged_at")).alias("logged_date"))
 
 
-def _empty_outcomes(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("request_id").agg(
-        F.lit(None).cast(_REPORT).alias("report"),
-        F.create_map().cast(_DAY_COUNTS).alias("day_counts"),
-        utc_date(F.min("logged_at")).alias("logged_date"),
+def _summaries(reports: DataFrame, *also_by: str) -> DataFrame:
+    """Each request's ``newest`` report, with its rating checked, and its number of ``reports``."""
+    checked = reports.withColumn("quality_score", checked_rating())
+    return checked.groupBy("request_id", *also_by).agg(
+        F.max(F.struct(*REPORT_ORDER, *OUTCOME_FIELDS)).alias("newest"),
+        F.count_distinct("report_id").alias("reports"),
     )

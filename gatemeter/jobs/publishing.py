@@ -44,11 +44,18 @@ def publish_insights(
     rule: SwapRule = DEFAULT_RULE,
     skip_empty: bool = True,
 ) -> DataFrame:
-    """Replace the table with the log's swap opportunities, and return them.
+    """Replace the table with the log's swap opportunities, and return them."""
+    return publish_swaps(opportunities(logs, rule), namespace, table, skip_empty)
+
+
+def publish_swaps(
+    swaps: DataFrame, namespace: Namespace, table: str = INSIGHTS_TABLE, skip_empty: bool = True
+) -> DataFrame:
+    """Replace the table with these swaps, and return them.
 
     Without any, earlier advice stays in the table unless ``skip_empty`` is turned off.
     """
-    swaps = materialize(opportunities(logs, rule))
+    swaps = materialize(swaps)
     if skip_empty and swaps.isEmpty():
         log.info("no opportunities, so %s stays as it is", namespace.qualified(table))
     else:

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from gatemeter.scaling.reuse import new_work_folder
+from gatemeter.scaling.reuse import is_single_machine, new_work_folder
 from gatemeter.sources.catalog import Namespace
+from gatemeter.sources.files import full_path
 
 # Development, acceptance and production.
 ENVIRONMENTS = ("dev", "acc", "prd")
@@ -47,7 +48,12 @@ class Settings:
     def _default_location(self, spark: SparkSession) -> str | None:
         """An in-memory catalog forgets its managed tables and then will not replace them."""
         forgets = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return spark.conf.get("spark.sql.warehouse.dir") if forgets and not self.catalog else None
+        if self.catalog or not forgets:
+            return None
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not is_single_machine(spark) and full_path(spark, warehouse).startswith("file:"):
+            raise ValueError(f"the warehouse {warehouse} is local: give a location that is shared")
+        return warehouse
 
 
 def trial_settings(spark: SparkSession, environment: str = Settings.environment) -> Settings:

@@ -1,21 +1,24 @@
 """The whole batch run: from a raw export to the enriched log, its reports and the swap advice."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatemeter.functions.draws import DEFAULT_SEED
-from gatemeter.jobs.publishing import publish_insights
+from gatemeter.jobs.publishing import publish_swaps
 from gatemeter.jobs.settings import REQUEST_LOG_TABLE, Settings
-from gatemeter.operators import costs, efficiency, profiling, swaps
+from gatemeter.operators import costs, profiling, swaps
 from gatemeter.operators.enrichment import enrich_logs
-from gatemeter.operators.prompt_pool import build_prompt_pool
+from gatemeter.operators.prompt_pool import GeneratedPool
+from gatemeter.operators.rollup import Rollup
 from gatemeter.scaling.concurrency import run_together
 from gatemeter.sources.catalog import Namespace
 from gatemeter.sources.raw_export import screen_entries
+from gatemeter.sources.request_log import as_log
 from gatemeter.sources.schemas import LOG_FIELDS
 
 log = logging.getLogger(__name__)
@@ -58,49 +61,61 @@ def run_usage_analysis(
     telemetry: DataFrame | None = None,
     settings: Settings = Settings(),
     seed: int = DEFAULT_SEED,
+    time_layouts: Sequence[str] = (),
 ) -> UsageAnalysis:
     """Enrich the raw export of that name, save it, and save the reports and advice drawn from it.
 
     Everything after the first write reads the saved log, so the enrichment runs once and the
     tables agree. Draws follow from the seed, so running again after a stop gives the same tables.
+    Times are read as ISO text or by ``time_layouts``.
     """
     namespace = settings.namespace(spark)
     raw = spark.table(raw_table)
-    entries, rejected = screen_entries(raw)
+    entries, rejected = screen_entries(raw, time_layouts)
     entry_count = raw.count() - namespace.replace(REJECTED_TABLE, rejected).count()
 
-    pool = build_prompt_pool(templates, slot_values, max(entry_count, 1), seed)
-    enriched = enrich_logs(entries, pool, telemetry, seed).select(*LOG_FIELDS)
-    logs = namespace.replace(REQUEST_LOG_TABLE, enriched)
+    pool = GeneratedPool.of(templates, slot_values, entry_count, seed)
+    enriched = enrich_logs(entries, pool, telemetry, seed) if entry_count else as_log(entries)
+    logs = namespace.replace(REQUEST_LOG_TABLE, enriched.select(*LOG_FIELDS))
 
-    reports = _save_reports(namespace, logs, publish_insights(logs, namespace))
+    reports = _save_reports(namespace, logs, pool)
     log.info("saved %s with %d rows of %s", *reports["saved_table"].first())
     return UsageAnalysis(logs, reports, _summary(reports))
 
 
-def _save_reports(namespace: Namespace, logs: DataFrame, advice: DataFrame) -> dict[str, DataFrame]:
+def _save_reports(
+    namespace: Namespace, logs: DataFrame, pool: GeneratedPool
+) -> dict[str, DataFrame]:
+    """Three passes feed all figures: by model, category and status, by user, and by cost."""
+
+    def save(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return namespace.replace(REPORT_PREFIX + name, build())
+
+    rollup, by_user, median = run_together(
+        logs.sparkSession,
+        lambda: Rollup.of(logs, logs.columns),
+        lambda: save("cost_by_user", lambda: costs.cost_breakdown(logs, "user_id")),
+        lambda: costs.median_cost(logs),
+    )
+    advice = publish_swaps(rollup.opportunities(), namespace)
     builders: dict[str, Callable[[], DataFrame]] = {
-        "profile": lambda: profiling.dataset_profile(logs),
-        "missing_values": lambda: profiling.missing_values(logs),
-        "distributions": lambda: profiling.value_distributions(logs),
-        "cost_summary": lambda: costs.cost_summary(logs),
-        "cost_by_model": lambda: costs.ranked_costs(logs, "model"),
-        "cost_by_category": lambda: costs.ranked_costs(logs, "query_category"),
-        "cost_by_user": lambda: costs.cost_breakdown(logs, "user_id"),
-        "ratings": lambda: efficiency.rating_summary(logs),
-        "model_efficiency": lambda: efficiency.model_efficiency(logs),
+        "prompt_pool": pool.report,
+        "profile": lambda: rollup.dataset_profile(by_user.agg(F.count("*")).scalar()),
+        "missing_values": rollup.missing_values,
+        "distributions": rollup.value_distributions,
+        "cost_summary": lambda: rollup.cost_summary(median),
+        "cost_by_model": lambda: rollup.ranked_costs("model"),
+        "cost_by_category": lambda: rollup.ranked_costs("query_category"),
+        "ratings": rollup.rating_summary,
+        "model_efficiency": rollup.model_efficiency,
         "top_opportunities": lambda: swaps.top_opportunities(advice),
-        "savings": lambda: swaps.savings_summary(advice, logs),
+        "savings": lambda: rollup.savings_summary(advice),
         "saved_table": lambda: namespace.describe(REQUEST_LOG_TABLE),
         "rejected_table": lambda: namespace.describe(REJECTED_TABLE),
         "first_rows": lambda: profiling.preview(logs, order=profiling.PREVIEW_COLUMNS),
     }
-
-    def save(name: str) -> DataFrame:
-        return namespace.replace(REPORT_PREFIX + name, builders[name]())
-
-    saved = run_together(logs.sparkSession, *(partial(save, name) for name in builders))
-    return dict(zip(builders, saved, strict=True))
+    saved = run_together(logs.sparkSession, *(partial(save, *named) for named in builders.items()))
+    return {"cost_by_user": by_user, **dict(zip(builders, saved, strict=True))}
 
 
 def _summary(reports: dict[str, DataFrame]) -> DataFrame:

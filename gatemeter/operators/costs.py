@@ -16,7 +16,7 @@ from gatemeter.functions.measures import (
     total,
 )
 from gatemeter.functions.text import lower_case, text_digest
-from gatemeter.operators.ranking import leaders, with_position
+from gatemeter.operators.ranking import leaders, with_position, with_position_among_many
 from gatemeter.scaling.joins import join_lookup
 from gatemeter.scaling.quantiles import exact_quantiles
 
@@ -72,7 +72,15 @@ def cost_breakdown(logs: DataFrame, key: str) -> DataFrame:
 
 def ranked_costs(logs: DataFrame, key: str) -> DataFrame:
     """The breakdown by model or by category, numbered from the most expensive."""
-    return with_position(cost_breakdown(logs, key), [comparable_money("total_cost").desc(), key])
+    return dearest_first(cost_breakdown(logs, key), key)
+
+
+def dearest_first(breakdown: DataFrame, key: str) -> DataFrame:
+    """Number a breakdown by ``total_cost``. Models are few, but other keys are free text."""
+    amount = comparable_money("total_cost")
+    if key == "model":
+        return with_position(breakdown, [amount.desc(), key])
+    return with_position_among_many(breakdown, [~F.isnan(amount), -amount, F.col(key)])
 
 
 def cost_breakdowns(logs: DataFrame) -> dict[str, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatemeter.functions.draws import DEFAULT_SEED, random_index
 from gatemeter.functions.measures import checked_rating
+from gatemeter.operators.prompt_pool import GeneratedPool
 from gatemeter.operators.ranking import latest
 from gatemeter.scaling.copies import number_copies
 from gatemeter.scaling.joins import join_salted
@@ -22,7 +23,7 @@ QUOTED_CHARACTERS = 50
 
 def enrich_logs(
     entries: DataFrame,
-    pool: DataFrame,
+    pool: DataFrame | GeneratedPool,
     telemetry: DataFrame | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -31,36 +32,42 @@ def enrich_logs(
     Outcomes are measured and never invented: without ``telemetry`` the entries keep those they
     have, and are otherwise left with nulls.
     """
+    # Copies are told apart first, while the rows are narrow and come straight from the scan.
+    copies = _told_apart(entries)
     if telemetry is not None:
-        entries = attach_telemetry(entries, telemetry)
-    prompted = attach_prompts(entries, pool, seed)
+        copies = attach_telemetry(copies, telemetry, sampled=entries)
+    prompted = _draw(copies, pool, seed)
     return as_log(prompted.withColumn("response_text", response_placeholder("query_text")))
 
 
-def attach_prompts(entries: DataFrame, pool: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def attach_prompts(
+    entries: DataFrame, pool: DataFrame | GeneratedPool, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Give each entry the text and category of a pool row, drawn uniformly with replacement.
 
     A draw follows from the seed and the entry's values. Copies of an entry draw independently, so
-    the join's keys are spread evenly, and the pool may be as large as the log.
+    the join's keys are spread evenly, and the pool may be as large as the log. A generated pool
+    needs no join at all. An empty pool is refused.
     """
-    prompts, size = _numbered(pool)
-    if size == 0 and not entries.isEmpty():
-        raise ValueError("the prompt pool is empty, so there is nothing to draw from")
-    copies = number_copies(entries.drop("query_text", "query_category"), "_copy")
-    drawn = copies.withColumn("_prompt", random_index(size, seed, "prompt", *copies.columns))
-    return drawn.join(prompts, "_prompt").drop("_prompt", "_copy")
+    return _draw(_told_apart(entries), pool, seed)
 
 
-def attach_telemetry(entries: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Give each entry the latency, status and rating of its request's latest report, if any."""
+def attach_telemetry(
+    entries: DataFrame, telemetry: DataFrame, sampled: DataFrame | None = None
+) -> DataFrame:
+    """Give each entry the latency, status and rating of its request's latest report, if any.
+
+    Busy requests are looked for in ``sampled``, if that has the same ids and is cheaper to read.
+    """
     outcomes = latest_outcomes(telemetry).drop(*REPORT_ORDER)
-    return join_salted(entries.drop(*OUTCOME_FIELDS), outcomes, ["request_id"], "left")
+    return join_salted(entries.drop(*OUTCOME_FIELDS), outcomes, ["request_id"], "left", sampled)
 
 
 def latest_outcomes(telemetry: DataFrame) -> DataFrame:
     """Each request's latest report as a whole, its nulls included, with the rating checked."""
     reports = telemetry.select("request_id", *REPORT_ORDER, *OUTCOME_FIELDS)
-    return latest(reports, "request_id", REPORT_ORDER).withColumn("quality_score", checked_rating())
+    newest = latest(reports, ["request_id"], REPORT_ORDER)
+    return newest.withColumn("quality_score", checked_rating())
 
 
 def response_placeholder(prompt: Column | str) -> Column:
@@ -69,6 +76,20 @@ def response_placeholder(prompt: Column | str) -> Column:
     return F.concat(F.lit(RESPONSE_OPENING), quote, F.lit(RESPONSE_CLOSING))
 
 
+def _told_apart(entries: DataFrame) -> DataFrame:
+    return number_copies(entries.drop("query_text", "query_category"), "_copy")
+
+
+def _draw(copies: DataFrame, pool: DataFrame | GeneratedPool, seed: int) -> DataFrame:
+    is_generated = isinstance(pool, GeneratedPool)
+    prompts, size = (None, pool.size) if is_generated else _numbered(pool)
+    if size == 0:
+        raise ValueError("the prompt pool is empty, so there is nothing to draw from")
+    drawn = copies.withColumn("_prompt", random_index(size, seed, "prompt", *copies.columns))
+    filled = pool.with_prompts(drawn, "_prompt") if is_generated else drawn.join(prompts, "_prompt")
+    return filled.drop("_prompt", "_copy")
+
+
 def _numbered(pool: DataFrame) -> tuple[DataFrame, int]:
     """The pool's texts and categories, numbered densely from 0 in ``_prompt``, and its size."""
     content = ["query_text", "query_category"]

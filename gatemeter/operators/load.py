@@ -1,18 +1,16 @@
 """How hard models and users press on the gateway: latencies, concurrency and bursts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import succeeded, token_level, token_total
-from gatemeter.functions.times import MILLISECOND, MINUTE, SECOND, period_number, utc_date
+from gatemeter.functions.times import MILLISECOND, SECOND, utc_date
+from gatemeter.scaling.ordering import SlicedGroups
 from gatemeter.scaling.quantiles import exact_quantiles
+from gatemeter.scaling.reuse import materialize
 
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
-# Windows run within clock periods, so that a busy model or user is spread over many tasks.
-CONCURRENCY_PERIOD = MINUTE
-SPANS_PER_BURST_PERIOD = 10
-
 
 def latency_percentiles(logs: DataFrame) -> DataFrame:
     """Exact median and tail latency of each model's successes, by request size."""
@@ -28,75 +26,51 @@ def latency_percentiles(logs: DataFrame) -> DataFrame:
 def peak_concurrency(logs: DataFrame) -> DataFrame:
     """The most requests that each model had in flight on each day, and when it first had them.
 
-    A start adds one and an end takes one away. Each period finds its own net change and its peak
-    above the level at which it began. That level is the running sum of the earlier net changes.
+    A start adds one and an end takes one away, so the number in flight is a running sum.
     """
-    start = F.unix_micros("timestamp")
-    end = start + F.col("latency_ms").cast("bigint") * MILLISECOND
-    events = F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("at", "change")
-    instants = (
-        logs.where(F.col("latency_ms") > 0)
-        .select("model", events)
-        .groupBy("model", "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
-        .withColumn("period", period_number(F.col("at"), CONCURRENCY_PERIOD))
-    )
-    rise = F.sum("change").over(Window.partitionBy("model", "period").orderBy("at"))
-    periods = (
-        instants.withColumn("rise", F.when(F.col("started") > 0, rise))
-        .groupBy("model", "period")
-        .agg(
-            F.sum("change").alias("change"),
-            F.sum("started").alias("started"),
-            _first_peak(F.col("rise"), F.col("at")).alias("peak"),
-        )
-    )
-    closing_level = F.sum("change").over(Window.partitionBy("model").orderBy("period"))
-    peak = _first_peak(F.col("level"), F.col("peak.at"))
-    return (
-        periods.withColumn("level", closing_level - F.col("change") + F.col("peak.value"))
-        .where(F.col("started") > 0)
-        .groupBy("model", utc_date(F.timestamp_micros("peak.at")).alias("usage_date"))
-        .agg(
-            peak.value.alias("peak_in_flight"),
-            F.timestamp_micros(peak.at).alias("peak_at"),
-            F.sum("started").alias("started_count"),
-        )
+    duration = F.col("latency_ms").cast("bigint") * MILLISECOND
+    levels = open_amounts(logs.where(F.col("latency_ms") > 0), "model", duration, level=F.lit(1))
+    peak = _first_peak(F.col("level"), F.col("at"))
+    return levels.groupBy("model", utc_date(F.timestamp_micros("at")).alias("usage_date")).agg(
+        peak.value.alias("peak_in_flight"),
+        F.timestamp_micros(peak.at).alias("peak_at"),
+        F.sum("started").alias("started_count"),
     )
 
 
 def user_token_peaks(logs: DataFrame, span_seconds: int = 60) -> DataFrame:
     """Each user's most tokens and most requests in any span that ends at one of their requests.
 
-    The last span of each period is repeated as a lead-in to the next. A span's total is the
-    difference of two running sums, which takes one pass however many requests the span holds.
+    A request counts from its start until the span has passed, so a span's total is a running sum.
     """
-    span = span_seconds * SECOND
-    period = SPANS_PER_BURST_PERIOD * span
-    at = F.col("at")
-    own_period = period_number(at, period)
-    instants = (
-        logs.groupBy("user_id", F.unix_micros("timestamp").alias("at"))
-        .agg(F.sum(token_total()).alias("tokens"), F.count("*").alias("requests"))
-        .withColumn("period", F.explode(F.sequence(own_period, period_number(at + span, period))))
+    span = F.lit(span_seconds * SECOND)
+    levels = open_amounts(logs, "user_id", span, tokens=token_total(), requests=F.lit(1))
+    peak = _first_peak(F.col("tokens"), F.col("at"))
+    return levels.groupBy("user_id").agg(
+        peak.value.alias("peak_tokens"),
+        F.timestamp_micros(peak.at).alias("peak_tokens_at"),
+        F.max("requests").alias("peak_requests"),
     )
-    in_order = Window.partitionBy("user_id", "period").orderBy("at")
-    before_span = in_order.rangeBetween(Window.unboundedPreceding, -span)
-    span_totals = {
-        name: F.sum(name).over(in_order) - F.zeroifnull(F.sum(name).over(before_span))
-        for name in ("tokens", "requests")
-    }
-    peak = _first_peak(F.col("tokens"), at)
-    return (
-        instants.withColumns(span_totals)
-        .where(F.col("period") == own_period)
-        .groupBy("user_id")
+
+
+def open_amounts(logs: DataFrame, key: str, duration: Column, **amounts: Column) -> DataFrame:
+    """``at`` each start of a key's requests: how many ``started``, and the sums over those open.
+
+    A request is open for ``duration`` microseconds. The sums run in slices of similar size, so
+    neither a busy key nor a burst within a second falls to one task.
+    """
+    start, sign = F.unix_micros("timestamp"), F.col("sign")
+    events = F.stack(F.lit(2), start, F.lit(1), start + duration, F.lit(-1)).alias("at", "sign")
+    changes = materialize(
+        logs.select(key, *(value.alias(name) for name, value in amounts.items()), events)
+        .groupBy(key, "at")
         .agg(
-            peak.value.alias("peak_tokens"),
-            F.timestamp_micros(peak.at).alias("peak_tokens_at"),
-            F.max("requests").alias("peak_requests"),
+            F.count_if(sign > 0).alias("started"),
+            *(F.sum(sign * F.col(name)).alias(name) for name in amounts),
         )
     )
+    running = SlicedGroups.of(changes, [key], ["at"]).with_running_sums(**{n: n for n in amounts})
+    return running.rows.where(F.col("started") > 0)
 
 
 def _first_peak(value: Column, at: Column) -> Column:

@@ -1,12 +1,12 @@
 """Describing a log before it is analysed. Nothing here rejects a row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import present, spend
-from gatemeter.operators.ranking import with_position
+from gatemeter.operators.ranking import with_position_among_many
 
 DISTRIBUTION_COLUMNS = ("query_category", "model", "status")
 PREVIEW_COLUMNS = ("timestamp", "user_id", "model", "query_category", "cost", "quality_score")
@@ -27,33 +27,42 @@ def dataset_profile(logs: DataFrame) -> DataFrame:
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """The number of nulls and NaNs in each column, from one pass over the table."""
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(value.isNull()).alias("missing_count"),
-        )
-        for name, value in _values_without_nan(rows).items()
+    return by_column(rows, missing_counts(rows))
+
+
+def missing_counts(rows: DataFrame) -> dict[str, Column]:
+    """For each column, the aggregate that counts its nulls and NaNs."""
+    return {name: F.count_if(value.isNull()) for name, value in _values_without_nan(rows).items()}
+
+
+def by_column(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Aggregates that count missing values, as a row for each column."""
+    named = [
+        F.struct(F.lit(name).alias("column_name"), count.alias("missing_count"))
+        for name, count in counts.items()
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return rows.agg(F.array(*named).alias("counts")).select(F.inline("counts"))
 
 
 def value_distributions(
-    rows: DataFrame, columns: Sequence[str] = DISTRIBUTION_COLUMNS
+    rows: DataFrame, columns: Sequence[str] = DISTRIBUTION_COLUMNS, weight: Column | int = 1
 ) -> DataFrame:
     """Rows per non-null value of each column, most frequent first. Absent columns give no rows.
 
-    The table is read once and counted by combination, and only those counts are unpivoted.
+    A row counts ``weight`` times. The table is read once and counted by combination, and only those
+    counts are unpivoted.
     """
     values = {name: F.col(name) if name in rows.columns else F.lit(None) for name in columns}
     counts = (
         rows.groupBy(*(value.cast("string").alias(name) for name, value in values.items()))
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum(F.lit(weight)).alias("_rows"))
         .unpivot("_rows", list(columns), "column_name", "column_value")
         .dropna(subset="column_value")
         .groupBy("column_name", "column_value")
         .agg(F.sum("_rows").alias("request_count"))
     )
-    return with_position(counts, [F.desc("request_count"), "column_value"], ["column_name"])
+    commonest_first = [-F.col("request_count"), F.col("column_value")]
+    return with_position_among_many(counts, commonest_first, ["column_name"])
 
 
 def preview(

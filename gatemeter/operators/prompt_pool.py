@@ -1,55 +1,97 @@
 """Building a labelled pool of synthetic prompts from templates with ``{slot}`` markers."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatemeter.functions.draws import DEFAULT_SEED, random_index
 from gatemeter.functions.prompts import category_level
-from gatemeter.scaling.joins import join_lookup
+from gatemeter.operators.ranking import with_position
+from gatemeter.scaling.joins import Lookup
 
 SOURCE = "synthetic"
+REPORTED_SAMPLES = 5
 
 # Cuts a template before each opening and after each closing brace, so a marker is one piece.
 _MARKER_EDGE = r"(?=\{)|(?<=\})"
 
 
-def build_prompt_pool(
-    templates: DataFrame, slot_values: DataFrame, size: int = 1000, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """``size`` prompts with ids from 0, or none if there are no templates.
+@dataclass(frozen=True)
+class GeneratedPool:
+    """``size`` prompts with ids from 0. Each follows from its id, so none need be stored or joined.
 
     Each draws a category, one of that category's templates and one value per slot, all uniformly.
     Values are put in literally and in one pass, so a value that looks like a marker stays as it is.
     """
-    categories = (
-        templates.groupBy("category")
-        .agg(F.count("*").alias("template_count"))
-        .withColumn("category_number", F.row_number().over(Window.orderBy("category")) - 1)
-    )
-    category_number = random_index(max(categories.count(), 1), seed, "category", "query_id")
-    template_number = random_index(F.col("template_count"), seed, "template", "query_id")
-    ids = templates.sparkSession.range(size).toDF("query_id")
-    drawn = join_lookup(
-        ids.withColumn("category_number", category_number), categories, ["category_number"]
-    )
-    drawn = join_lookup(
-        drawn.withColumn("template_number", template_number),
-        _template_pieces(templates, slot_values),
-        ["category", "template_number"],
-    )
-    filled = F.transform(
-        "pieces",
-        lambda piece: F.get(
-            piece.choices, random_index(F.size(piece.choices), seed, "slot", "query_id", piece.text)
-        ),
-    )
-    return drawn.select(
-        "query_id",
-        F.array_join(filled, "").alias("query_text"),
-        F.col("category").alias("query_category"),
-        category_level(F.col("category")).alias("complexity"),
-        F.lit(SOURCE).alias("source"),
-    )
+
+    size: int
+    seed: int
+    category_count: int
+    categories: Lookup
+    templates: Lookup
+
+    @classmethod
+    def of(
+        cls, templates: DataFrame, slot_values: DataFrame, size: int, seed: int = DEFAULT_SEED
+    ) -> GeneratedPool:
+        """The pool of these wordings, which is empty if there are no templates."""
+        categories = Lookup.of(
+            templates.groupBy(F.col("category").alias("_category"))
+            .agg(F.count("*").alias("_template_count"))
+            .withColumn("_number", F.row_number().over(Window.orderBy("_category")) - 1)
+        )
+        pieces = _template_pieces(templates, slot_values).toDF("_category", "_number", "_pieces")
+        count = categories.table.count()
+        return cls(size if count else 0, seed, count, categories, Lookup.of(pieces))
+
+    def with_prompts(self, rows: DataFrame, query_id: str) -> DataFrame:
+        """Add the ``query_text`` and ``query_category`` of the prompt that a column names."""
+        category = random_index(max(self.category_count, 1), self.seed, "category", query_id)
+        template = random_index(F.col("_template_count"), self.seed, "template", query_id)
+        drawn = self.categories.join(rows.withColumn("_number", category), ["_number"])
+        drawn = self.templates.join(drawn.withColumn("_number", template), ["_category", "_number"])
+        filled = F.transform(
+            "_pieces",
+            lambda piece: F.get(
+                piece.choices,
+                random_index(F.size(piece.choices), self.seed, "slot", query_id, piece.text),
+            ),
+        )
+        return drawn.select(
+            *rows.columns,
+            F.array_join(filled, "").alias("query_text"),
+            F.col("_category").alias("query_category"),
+        )
+
+    def rows(self) -> DataFrame:
+        """All prompts, with the complexity of their category."""
+        labels = {"complexity": category_level(F.col("query_category")), "source": F.lit(SOURCE)}
+        return self._first(self.size).withColumns(labels)
+
+    def report(self) -> DataFrame:
+        """Two sections: the prompts per ``category``, most first, and a ``sample`` of the first."""
+        counts = self._first(self.size).groupBy("query_category").count()
+        categories = with_position(counts, [F.desc("count"), "query_category"]).selectExpr(
+            "'category' AS section", "position", "query_category", "count AS prompt_count"
+        )
+        samples = self._first(min(self.size, REPORTED_SAMPLES)).selectExpr(
+            "'sample' AS section", "int(query_id + 1) AS position", "query_category", "query_text"
+        )
+        return categories.unionByName(samples, allowMissingColumns=True)
+
+    def _first(self, count: int) -> DataFrame:
+        ids = self.categories.table.sparkSession.range(count).toDF("query_id")
+        return self.with_prompts(ids, "query_id")
+
+
+def build_prompt_pool(
+    templates: DataFrame, slot_values: DataFrame, size: int = 1000, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The rows of a :class:`GeneratedPool`."""
+    return GeneratedPool.of(templates, slot_values, size, seed).rows()
 
 
 def _template_pieces(templates: DataFrame, slot_values: DataFrame) -> DataFrame:

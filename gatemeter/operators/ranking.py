@@ -5,19 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatemeter.scaling.ordering import SlicedGroups
+from gatemeter.scaling.reuse import materialize_measuring
+from gatemeter.scaling.sizing import single_task_rows
+
 
 def with_position(
     summary: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Number a summary's rows from 1.
 
-    Each group is sorted in one task, so this is for rows such as one per model or category.
-    Users and requests are numbered with :class:`gatemeter.scaling.ordering.SlicedGroups`.
+    Each group is sorted in one task, so this is for rows such as one per model.
     """
     window = Window.partitionBy(*within).orderBy(*order)
     return summary.withColumn("position", F.row_number().over(window))
 
 
+def with_position_among_many(
+    summary: DataFrame, order: Sequence[Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`with_position`, by ascending values, for as many rows as free text can give."""
+    keys = {f"_order_{number}": value for number, value in enumerate(order)}
+    keyed, (count,) = materialize_measuring(summary.withColumns(keys), F.count("*"))
+    if count <= single_task_rows(summary.sparkSession):
+        return with_position(keyed, list(keys), within).drop(*keys)
+    counted = SlicedGroups.of(keyed, within, list(keys)).with_running_sums(position=F.lit(1))
+    return counted.rows.select(*summary.columns, F.col("position").cast("int"))
+
+
 def leaders(
     rows: DataFrame, count: int, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
@@ -28,11 +43,11 @@ def leaders(
     return with_position(rows, order, within).where(F.col("position") <= count)
 
 
-def latest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row with the greatest ``version`` columns for each key, reduced before the shuffle."""
-    others = [name for name in rows.columns if name != key and name not in version]
-    newest = F.max(F.struct(*version, *others)).alias("_newest")
-    return rows.groupBy(key).agg(newest).select(key, "_newest.*")
+    others = [name for name in rows.columns if name not in (*key, *version)]
+    newest = F.max_by(F.struct(*version, *others), F.struct(*version)).alias("_newest")
+    return rows.groupBy(*key).agg(newest).select(*key, "_newest.*")
 
 
 def share_of(amount: str, *within: str) -> Column:

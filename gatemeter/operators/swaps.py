@@ -102,9 +102,13 @@ def category_swaps(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
 
 
 def opportunities(logs: DataFrame, rule: SwapRule = DEFAULT_RULE) -> DataFrame:
-    """The swap advice as it is published, the swap that saves the most first."""
-    swaps = category_swaps(logs, rule).select(*OPPORTUNITY_COLUMNS)
-    return swaps.orderBy(F.desc("potential_savings"), *SWAP_KEY)
+    """The log's swap advice as it is published."""
+    return as_published(category_swaps(logs, rule))
+
+
+def as_published(swaps: DataFrame) -> DataFrame:
+    """The published columns of some swaps, the one that saves the most first."""
+    return swaps.select(*OPPORTUNITY_COLUMNS).orderBy(F.desc("potential_savings"), *SWAP_KEY)
 
 
 def top_opportunities(swaps: DataFrame, count: int = 5) -> DataFrame:

@@ -22,4 +22,5 @@ def named_queries() -> dict[str, Query]:
         for module in (ingestion, quality, spend, prompts, models, traffic, streams, estimates)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
     }

@@ -1,14 +1,20 @@
 """Loading, enriching and publishing request logs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gatemeter.jobs.chargeback import issue_statements
 from gatemeter.jobs.daily_exports import DailyCosts, RequestTable, delivery_days
+from gatemeter.jobs.entry_log import EntryLog
 from gatemeter.jobs.late_telemetry import OutcomeTable
+from gatemeter.jobs.nightly import NightlyUsage
 from gatemeter.jobs.publishing import ingest_raw_table, publish_request_log
 from gatemeter.jobs.settings import REQUEST_LOG_TABLE, trial_settings
 from gatemeter.jobs.usage_analysis import run_usage_analysis
-from gatemeter.operators import enrichment, prompt_pool
-from gatemeter.scaling.reuse import new_work_folder
+from gatemeter.operators import enrichment
+from gatemeter.operators.prompt_pool import GeneratedPool
+from gatemeter.scaling.reuse import materialize, new_work_folder
 from gatemeter.sources.json_records import load_records
 from gatemeter.sources.raw_export import screen_entries
 from gatemeter.sources.request_log import load_logs
@@ -35,6 +41,17 @@ def ingest_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("request_id", *BASE_FIELDS)
 
 
+def recover_quarantined_logs(
+    spark: SparkSession, data_dir: str, time_layouts: Sequence[str] = ("DD/MM/YYYY hh:mm",)
+) -> DataFrame:
+    """The typed log after the entries with day-first times have been taken out of quarantine."""
+    raw = read_as_stored(spark, data_dir, "raw_logs")
+    log = EntryLog(raw, new_work_folder(spark, "entry-log"))
+    log.add(materialize(raw.distinct()))
+    log.recover(time_layouts)
+    return log.entries.read().drop("usage_date")
+
+
 def load_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records that fit the log schema. The others are quarantined with a reason."""
     output_path = new_work_folder(spark, "records")
@@ -43,11 +60,12 @@ def load_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_prompt_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many labelled synthetic prompts as the raw export has rows."""
-    return prompt_pool.build_prompt_pool(
-        templates=read_table(spark, data_dir, "prompt_templates"),
-        slot_values=read_table(spark, data_dir, "slot_values"),
-        size=read_table(spark, data_dir, "raw_logs").count(),
-    )
+    return _generated_pool(spark, data_dir).rows()
+
+
+def generated_pool_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the synthetic prompts fall in each category, and the first five."""
+    return _generated_pool(spark, data_dir).report()
 
 
 def attach_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +129,28 @@ def refresh_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in delivery_days(raw, "logged_at"):
         costs.merge_export(raw, day)
     return costs.read()
+
+
+def daily_usage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report after the nightly job has taken in each day's entries and telemetry."""
+    raw = read_as_stored(spark, data_dir, "raw_logs")
+    telemetry = read_table(spark, data_dir, "request_telemetry")
+    job = NightlyUsage(spark, new_work_folder(spark, "nightly"))
+    job.start(read_logs(spark, data_dir), table_path(data_dir, "log_records"))
+    days = {*delivery_days(raw, "logged_at"), *delivery_days(telemetry, "reported_at")}
+    job.run(raw, telemetry, sorted(days))
+    return job.report()
+
+
+def monthly_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's monthly statement, with corrections booked in the month they arrive."""
+    raw = read_as_stored(spark, data_dir, "raw_logs")
+    return issue_statements(read_logs(spark, data_dir), raw, new_work_folder(spark, "chargeback"))
+
+
+def _generated_pool(spark: SparkSession, data_dir: str) -> GeneratedPool:
+    return GeneratedPool.of(
+        templates=read_table(spark, data_dir, "prompt_templates"),
+        slot_values=read_table(spark, data_dir, "slot_values"),
+        size=read_table(spark, data_dir, "raw_logs").count(),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatemeter.jobs.publishing import publish_insights
 from gatemeter.jobs.settings import trial_settings
-from gatemeter.operators import efficiency, head_to_head, swap_studies, swaps
+from gatemeter.operators import drift, efficiency, head_to_head, swap_studies, swaps
 from gatemeter.sources.tables import read_logs
 
 
@@ -94,3 +94,8 @@ def swap_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def swap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where repeated best swaps lead, and the quality lost on the way."""
     return swap_studies.swap_chains(read_logs(spark, data_dir))
+
+
+def detect_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which a model's costs, sizes, latencies or ratings shifted."""
+    return drift.model_drift(read_logs(spark, data_dir))

@@ -1,6 +1,6 @@
 """Telling identical rows apart without gathering them in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatemeter.scaling.sizing import task_count
@@ -8,14 +8,20 @@ from gatemeter.scaling.sizing import task_count
 COPIES_PER_CHUNK = 10_000
 
 
-def number_copies(rows: DataFrame, name: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
+def number_copies(
+    rows: DataFrame, name: str, chunk_size: int = COPIES_PER_CHUNK, digest: Column | None = None
+) -> DataFrame:
     """The same rows, with the copies of each numbered from 0 in the column ``name``.
 
     Copies are counted before the shuffle and written out again after it. A row with very many
-    copies is first dealt out to all tasks in chunks.
+    copies is first dealt out to all tasks in chunks; both kinds read the one shuffle. Rows are
+    compared by all their columns, or by a ``digest`` of them.
     """
     copies, first = F.col("_copies"), F.col("_first")
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    keys, carried = (rows.columns, []) if digest is None else ([digest], rows.columns)
+    counted = rows.groupBy(*keys).agg(
+        F.count("*").alias("_copies"), *(F.first(column).alias(column) for column in carried)
+    )
     few = counted.where(copies <= chunk_size).withColumn("_first", F.lit(0))
     many = (
         counted.where(copies > chunk_size)

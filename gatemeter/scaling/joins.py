@@ -1,6 +1,11 @@
-"""Many-to-one joins that stay balanced when one key holds much of the large side."""
+"""Joins that stay balanced when one key holds much of a side, and that spare a large side."""
 
+from __future__ import annotations
+
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +17,16 @@ from gatemeter.scaling.sizing import planning_sample, task_count
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 HASH_ENTRY_BYTES = 32
 SAMPLED_ROWS_PER_TASK = 200
+CELLS_PER_TASK = 16
+
+# A key filter has at most this many 64-bit words, and works well up to five keys for each.
+KEY_FILTER_SETTING = "spark.gatemeter.keyFilterWords"
+DEFAULT_KEY_FILTER_WORDS = 2**21
 
 
-def row_bytes() -> Column:
-    """A generous measure of a row's size: its length as JSON, and its place in a hash table."""
-    return F.octet_length(F.to_json(F.struct("*"))) + HASH_ENTRY_BYTES
+def row_bytes(*columns: str) -> Column:
+    """A generous measure of a row, or some columns: its JSON, and its place in a hash table."""
+    return F.octet_length(F.to_json(F.struct(*columns or "*"))) + HASH_ENTRY_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -24,6 +34,26 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A computed and measured table with one row per key, which is often but not surely small."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> Lookup:
+        """Compute and measure the table now."""
+        table, (size,) = materialize_measuring(table, total(row_bytes()))
+        return cls(table, size <= broadcast_limit)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Inner or left join. A small table is broadcast, and otherwise hot keys are salted."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return join_salted(rows, self.table, on, how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -31,43 +61,104 @@ def join_lookup(
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Inner or left join to a table with one row per key, which is often but not surely small.
-
-    The lookup is computed and measured first. Within the limit it is broadcast, so ``rows`` are
-    never shuffled. Beyond it both sides are shuffled, with hot keys salted.
-    """
-    lookup, (size,) = materialize_measuring(lookup, total(row_bytes()))
-    if size <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(rows, lookup, on, how)
+    """Join to a :class:`Lookup` that is needed only once."""
+    return Lookup.of(lookup, broadcast_limit).join(rows, on, how)
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left shuffle join that spreads each hot key of ``rows`` over all tasks.
 
-    A key is hot when it alone would fill half a task. Only those keys' lookup rows are copied.
-    There cannot be more than two hot keys per task, which bounds their broadcast.
+    Only those keys' lookup rows are copied. They are found in ``sampled``, if that is given as a
+    cheaper table with the same keys.
     """
     keys, tasks = list(on), task_count(rows.sparkSession)
+    hot_keys = _hot_keys(rows if sampled is None else sampled, keys)
+    if hot_keys is None:
+        return rows.join(lookup, keys, how)
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        salted = F.broadcast(hot_keys.withColumn("_salts", F.lit(tasks)))
+        return side.join(salted, keys, "left").fillna({"_salts": 1})
+
+    spread = with_salt_count(rows).withColumn("_salt", _salt(rows, "_salts")).drop("_salts")
+    copied = with_salt_count(lookup).withColumn("_salt", _every_salt("_salts")).drop("_salts")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_on_grid(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner many-to-many join that spreads the pairs of a key that is hot on either side.
+
+    Such a key gets a grid of cells. Each left row goes along one of its lines and each right row
+    down one of its columns, so every pair meets once. A side that is not hot is not divided.
+    """
+    keys, cells = list(on), CELLS_PER_TASK * task_count(left.sparkSession)
+    found = [
+        hot_keys.withColumn("_is_left", F.lit(side is left))
+        for side in (left, right)
+        if (hot_keys := _hot_keys(side, keys)) is not None
+    ]
+    if not found:
+        return left.join(right, keys)
+    parts = F.when(F.count("*") == 1, cells).otherwise(math.isqrt(cells))
+    grids = (
+        reduce(DataFrame.union, found)
+        .groupBy(*keys)
+        .agg(
+            F.when(F.max("_is_left"), parts).alias("_lines"),
+            F.when(~F.min("_is_left"), parts).alias("_columns"),
+        )
+    )
+
+    def placed(side: DataFrame, own: str, across: str) -> DataFrame:
+        sized = side.join(F.broadcast(grids), keys, "left").fillna({"_lines": 1, "_columns": 1})
+        return sized.withColumn(own, _salt(side, own)).withColumn(across, _every_salt(across))
+
+    lines, columns = placed(left, "_lines", "_columns"), placed(right, "_columns", "_lines")
+    cell = [*keys, "_lines", "_columns"]
+    # Few rows can make many pairs, so the tasks must not be merged by the size of their input.
+    lines, columns = (side.repartition(cells // CELLS_PER_TASK, *cell) for side in (lines, columns))
+    return lines.join(columns, cell).drop("_lines", "_columns")
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not among ``keys``, without shuffling them. No match is lost.
+
+    This is a Bloom filter of bounded size. With very many keys it lets more rows through.
+    """
+    words = int(rows.sparkSession.conf.get(KEY_FILTER_SETTING, str(DEFAULT_KEY_FILTER_WORDS)))
+    hashed = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod({hashed} >> 24, {words})").alias("_word")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {6 * n}) & 63))" for n in range(4)))
+    table = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(table), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that alone would fill half a task, so at most two per task. None for few rows."""
+    tasks = task_count(rows.sparkSession)
     sample = planning_sample(rows.select(*keys), SAMPLED_ROWS_PER_TASK * tasks)
     if sample is None:
-        return rows.join(lookup, keys, how)
-    hot_keys = materialize(
+        return None
+    return materialize(
         sample.groupBy(*keys)
         .count()
         .withColumn("_share", F.col("count") / F.sum("count").over(Window.partitionBy()))
         .where(F.col("_share") >= 0.5 / tasks)
-        .select(*keys, F.lit(tasks).alias("_salts"))
+        .select(*keys)
     )
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), keys, "left").fillna({"_salts": 1})
 
-    # The partition number separates rows that are exact copies of each other.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    spread = with_salt_count(rows).withColumn("_salt", salt).drop("_salts")
-    copied = with_salt_count(lookup).withColumn("_salt", every_salt).drop("_salts")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+def _salt(rows: DataFrame, count: str) -> Column:
+    """The partition number separates rows that are exact copies of each other."""
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col(count))
+
+
+def _every_salt(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

@@ -1,5 +1,7 @@
 """Computing things once: shared working folders, checkpoints and expression barriers."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,17 +14,26 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, so that a local folder is a shared one."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out and gets a temporary folder.
+    Only a session on a single machine may leave the setting out. It gets a temporary folder, which
+    goes when the process ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gatemeter-"))
+        if not configured:
+            if not is_single_machine(spark):
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            temporary = tempfile.mkdtemp(prefix="gatemeter-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(configured or temporary)
     return context.getCheckpointDir()
 
 

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A merge or a fit repeats more stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred date folders directly is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording a call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

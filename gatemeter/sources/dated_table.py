@@ -3,16 +3,15 @@
 Partitions are named by their dates as text, which also holds the years that Python's dates cannot.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
 from secrets import randbits
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatemeter.scaling.concurrency import run_together
 from gatemeter.sources.files import any_match, matches, read_note, write_note
 
 # Rows that compress very well would otherwise end up in one small file, and so in one task.
@@ -32,30 +31,20 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> list[str]:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A folder with one partition for each value of ``date_column``, for one writer at a time.
-
-    ``on_rewrite`` is called with the new rows and the dates of every rewrite before that counts
-    as done, so a table derived from this one cannot miss a change when a run stops halfway.
-    """
+    """A folder with one partition for each value of ``date_column``, for one writer at a time."""
 
     spark: SparkSession
     path: str
     schema: StructType | str
     date_column: str
-    on_rewrite: Callable[[DataFrame, Sequence[str]], None] | None = None
 
     def by_date(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few files per date. Unlike a repartition, this splits a large date."""
         return rows.hint("rebalance", self.date_column)
 
-    def is_filled(self) -> bool:
-        """Whether :meth:`fill` has run to its end."""
-        return any_match(self.spark, f"{self.path}/_filled")
-
-    def fill(self, rows: DataFrame) -> None:
-        """Give the table its starting rows."""
-        self.replace(self.by_date(rows), [])
-        write_note(self.spark, f"{self.path}/_filled", "")
+    def dates(self) -> list[str]:
+        """The dates for which a partition has been written."""
+        return [folder.rpartition("=")[2] for folder in matches(self.spark, self._partitions(None))]
 
     def has_any(self, dates: Collection[str] | None = None) -> bool:
         """Whether a partition has been written, for one of these dates if they are given."""
@@ -79,6 +68,25 @@ class DatedTable:
         writer.option("mapreduce.job.application.attempt.id", randbits(31))
         writer.parquet(self.path, "append", self.date_column)
 
+    def append_unseen(
+        self, rows: DataFrame, key: Sequence[str], dates: Sequence[str] | None = None
+    ) -> None:
+        """Append the rows whose key the table lacks. A key must be unique among ``rows``.
+
+        A key keeps its date, so only the rows' own dates are read, or ``dates`` if the caller knows
+        some that cover them. The table itself is the memory: a copy is recognised however late it
+        comes, and no executor holds state that grows with a stream.
+        """
+        if self.has_any():
+            dates = distinct_dates(rows, self.date_column) if dates is None else dates
+            rows = rows.join(self.read(dates), list(key), "anti")
+        self.append(rows)
+
+    def replace_date(self, rows: DataFrame, day: date | str) -> None:
+        """Make ``rows``, which need not have the date column, the content of one date."""
+        folder = f"{self.path}/{self.date_column}={day}"
+        _writer(rows.drop(self.date_column)).parquet(folder, "overwrite")
+
     def replace(self, rows: DataFrame, dates: Collection[str]) -> None:
         """Make ``rows`` the content of these dates, emptying those for which it has none.
 
@@ -88,10 +96,9 @@ class DatedTable:
         observed = rows.observe(written, dates_in(self.date_column).alias("dates"))
         writer = _writer(observed).option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(self.path, "overwrite", self.date_column)
-        nothing = rows.drop(self.date_column).limit(0)
         for day in set(dates) - set(written.get["dates"]):
             if self.has_any([day]):
-                nothing.write.parquet(f"{self.path}/{self.date_column}={day}", "overwrite")
+                self.replace_date(rows.limit(0), day)
 
     def rewrite(self, rows: DataFrame, dates: Sequence[str]) -> None:
         """Like :meth:`replace`, for rows that were computed from the table itself.
@@ -100,7 +107,7 @@ class DatedTable:
         source of the new rows. They are therefore staged first, and a note of their dates stays
         until they are in place. Call :meth:`recover` before reading rows to rewrite.
         """
-        if not (self.on_rewrite or self.has_any(dates)):
+        if not self.has_any(dates):
             self.replace(rows, dates)
             return
         _writer(rows).parquet(self._staged, "overwrite")
@@ -112,8 +119,7 @@ class DatedTable:
         note = read_note(self.spark, self._pending)
         if note.endswith("\n"):
             staged = self.spark.read.schema(self.schema).parquet(self._staged)
-            writes = filter(None, (self.replace, self.on_rewrite))
-            run_together(self.spark, *(partial(write, staged, note.split()) for write in writes))
+            self.replace(staged, note.split())
             write_note(self.spark, self._pending, "")
 
     @property

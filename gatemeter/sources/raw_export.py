@@ -1,10 +1,12 @@
 """The gateway's raw export, whose ``data_`` columns hold the log's seven base fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import present
-from gatemeter.functions.times import iso_instant
+from gatemeter.functions.times import instant_in_layout, iso_instant
 from gatemeter.scaling.reuse import evaluate_once
 from gatemeter.sources.request_log import has_required_fields
 from gatemeter.sources.schemas import BASE_FIELDS, LOG_SCHEMA
@@ -13,10 +15,10 @@ from gatemeter.sources.screening import Screened
 PREFIX = "data_"
 
 
-def with_base_fields(raw: DataFrame) -> DataFrame:
-    """Add the typed base fields. A time that is not ISO text and a NaN cost become null.
+def with_base_fields(raw: DataFrame, time_layouts: Sequence[str] = ()) -> DataFrame:
+    """Add the typed base fields. An unreadable time and a NaN cost become null.
 
-    An export with times in another layout can be read by parsing ``data_timestamp`` beforehand.
+    A time is read as ISO text, or else by the first of ``time_layouts`` that it fits.
     """
     absent = [PREFIX + name for name in BASE_FIELDS if PREFIX + name not in raw.columns]
     if absent:
@@ -27,16 +29,16 @@ def with_base_fields(raw: DataFrame) -> DataFrame:
         if name != "timestamp"
     }
     fields["cost"] = present(fields["cost"])
-    return evaluate_once(raw, timestamp=_request_time(raw)).withColumns(fields)
+    return evaluate_once(raw, timestamp=_request_time(raw, time_layouts)).withColumns(fields)
 
 
-def screen_entries(raw: DataFrame) -> Screened:
+def screen_entries(raw: DataFrame, time_layouts: Sequence[str] = ()) -> Screened:
     """Separate the entries that have all required fields from the others.
 
     Accepted entries keep their envelope, such as ids and ``logged_at``, and have the base fields
     in place of the ``data_`` columns. Rejected entries are unchanged.
     """
-    typed = with_base_fields(raw)
+    typed = with_base_fields(raw, time_layouts)
     envelope = [name for name in raw.columns if not name.startswith(PREFIX)]
     return Screened(
         accepted=typed.where(has_required_fields()).select(*envelope, *BASE_FIELDS),
@@ -44,8 +46,9 @@ def screen_entries(raw: DataFrame) -> Screened:
     )
 
 
-def _request_time(raw: DataFrame) -> Column:
+def _request_time(raw: DataFrame, layouts: Sequence[str]) -> Column:
     name = PREFIX + "timestamp"
     if dict(raw.dtypes)[name] == "timestamp":
         return F.col(name)
-    return iso_instant(F.col(name).cast("string"))
+    text = F.col(name).cast("string")
+    return F.coalesce(iso_instant(text), *(instant_in_layout(text, layout) for layout in layouts))

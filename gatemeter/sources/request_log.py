@@ -47,11 +47,13 @@ def as_log(rows: DataFrame) -> DataFrame:
         return (present(value) if field.dataType == DoubleType() else value).alias(field.name)
 
     key = ["request_id"] if "request_id" in rows.columns else []
-    return (
-        rows.select(*key, *map(typed, LOG_SCHEMA))
-        .withColumn("total_tokens", token_total().try_cast("int"))
-        .withColumn("cost_per_1k_tokens", cost_per_1k("cost", "total_tokens"))
-    )
+    return with_derived_fields(rows.select(*key, *map(typed, LOG_SCHEMA)))
+
+
+def with_derived_fields(logs: DataFrame) -> DataFrame:
+    """Set the token total and the cost per thousand tokens."""
+    totalled = logs.withColumn("total_tokens", token_total().try_cast("int"))
+    return totalled.withColumn("cost_per_1k_tokens", cost_per_1k("cost", "total_tokens"))
 
 
 def screen_logs(rows: DataFrame) -> Screened:

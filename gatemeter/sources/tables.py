@@ -7,6 +7,9 @@ from gatemeter.sources.schemas import TABLE_SCHEMAS
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file that is a week older than the newest, as a backfill may well be.
+OLDEST_FILE_AGE = "365000d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -42,5 +45,5 @@ def stream_table(
         raise FileNotFoundError(f"there is no table to stream at {table_path(data_dir, table)}")
     # The file source refuses the plain path of a single file, but not a pattern that matches it.
     pattern = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", OLDEST_FILE_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import checked_rating, present
 from gatemeter.functions.times import DAY, MINUTE, period_number, utc_date
+from gatemeter.jobs.entry_log import EntryLog
 from gatemeter.scaling.concurrency import run_together
+from gatemeter.scaling.joins import join_on_grid
 from gatemeter.sources.dated_table import DatedTable, distinct_dates
-from gatemeter.sources.raw_export import screen_entries
-from gatemeter.sources.schemas import BASE_FIELDS, OUTCOME_FIELDS
-from gatemeter.sources.screening import Screened
+from gatemeter.sources.schemas import OUTCOME_FIELDS
 from gatemeter.streaming.job import StreamJob
-from gatemeter.streaming.sinks import append_unseen
 
 # How long before and after an entry is logged a report for it may be made.
 REPORT_LEAD = 5 * MINUTE
@@ -22,19 +21,12 @@ MATCH_COLUMNS = ("entry_id", "report_id", "request_id", "model", "cost", *OUTCOM
 
 def ingest_entries(raw: DataFrame, folder: str) -> StreamJob:
     """Append each valid entry to the typed log and each invalid one to the quarantine."""
-    spark, layout = raw.sparkSession, _dated_entries(raw)
-    log = DatedTable(spark, f"{folder}/entries", layout.accepted.schema, "usage_date")
-    quarantine = DatedTable(spark, f"{folder}/quarantine", layout.rejected.schema, "export_date")
+    log = EntryLog(raw, folder)
 
-    def save(batch: DataFrame) -> None:
-        accepted, rejected = _dated_entries(batch)
-        run_together(
-            spark,
-            lambda: append_unseen(log, accepted, ["entry_id"]),
-            lambda: append_unseen(quarantine, rejected, ["entry_id"]),
-        )
+    def read() -> DataFrame:
+        return log.entries.read().drop("recovered")
 
-    return StreamJob(raw, "append", folder, save, log.read, drop_copies=True)
+    return StreamJob(raw, "append", folder, lambda rows, _: log.add(rows), read, drop_copies=True)
 
 
 def match_telemetry(raw: DataFrame, telemetry: DataFrame, folder: str) -> StreamJob:
@@ -67,22 +59,22 @@ def match_telemetry(raw: DataFrame, telemetry: DataFrame, folder: str) -> Stream
     entry_schema, report_schema = (field.dataType for field in arrivals.schema)
     entries = DatedTable(spark, f"{folder}/entries", entry_schema, "logged_date")
     reports = DatedTable(spark, f"{folder}/reports", report_schema, "reported_date")
-    match_schema = _matches(entries.read([]), reports.read([])).schema
+    pairs = entries.read([]).join(reports.read([]), "request_id")
+    match_schema = pairs.select(*MATCH_COLUMNS, "logged_date").schema
     matches = DatedTable(spark, f"{folder}/matches", match_schema, "logged_date")
 
-    def save(batch: DataFrame) -> None:
+    def save(batch: DataFrame, _number: int) -> None:
         new_entries = batch.dropna(subset="entry").select("entry.*")
         new_reports = batch.dropna(subset="report").select("report.*")
         days = _days_within_reach(batch)
-        old_entries, old_reports = entries.read(days), reports.read(days)
-        found = _matches(new_entries, new_reports.unionByName(old_reports)).union(
-            _matches(old_entries, new_reports)
-        )
+        found = matching_pairs(new_entries, new_reports.unionByName(reports.read(days)))
+        if entries.has_any(days):
+            found = found.union(matching_pairs(entries.read(days), new_reports))
         run_together(
             spark,
-            lambda: append_unseen(matches, found.distinct(), ["entry_id", "report_id"], days),
-            lambda: append_unseen(entries, new_entries, ["entry_id"], days),
-            lambda: append_unseen(reports, new_reports, ["report_id"], days),
+            lambda: matches.append_unseen(found.distinct(), ["entry_id", "report_id"], days),
+            lambda: entries.append_unseen(new_entries, ["entry_id"], days),
+            lambda: reports.append_unseen(new_reports, ["report_id"], days),
         )
 
     def read() -> DataFrame:
@@ -91,23 +83,18 @@ def match_telemetry(raw: DataFrame, telemetry: DataFrame, folder: str) -> Stream
     return StreamJob(arrivals, "append", folder, save, read, drop_copies=True)
 
 
-def _dated_entries(raw: DataFrame) -> Screened:
-    accepted, rejected = screen_entries(raw)
-    usage_date = utc_date("timestamp").alias("usage_date")
-    return Screened(
-        accepted.select("entry_id", "request_id", *BASE_FIELDS, usage_date),
-        rejected.withColumn("export_date", utc_date("logged_at")),
-    )
-
+def matching_pairs(entries: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each entry with the reports of its request that were made close enough to it.
 
-def _matches(entries: DataFrame, reports: DataFrame) -> DataFrame:
-    """Joins on the clock period too, so a busy request's far-apart rows are never compared."""
+    The join is on the clock period too, so a busy request's far-apart rows are never compared, and
+    the pairs of one that is busy within a period are spread over all tasks.
+    """
     period = REPORT_LEAD + REPORT_LAG
     reachable = _periods_around(F.col("logged_at"), REPORT_LEAD, REPORT_LAG, period)
     by_period = reports.withColumn("period", period_number(F.col("reported_at"), period))
+    reaching = entries.withColumn("period", F.explode(reachable))
     return (
-        entries.withColumn("period", F.explode(reachable))
-        .join(by_period, ["request_id", "period"])
+        join_on_grid(reaching, by_period, ["request_id", "period"])
         .where((F.col("reported_at") - F.col("logged_at")).between(-REPORT_LEAD, REPORT_LAG))
         .select(*MATCH_COLUMNS, "logged_date")
     )

@@ -14,7 +14,7 @@ from gatemeter.session import changed_settings
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``save`` takes each batch of ``rows`` and ``read`` returns what has been saved.
+    """``save`` takes each batch of ``rows`` with its number, and ``read`` returns what is saved.
 
     Progress and state are kept under ``folder``. After a stop Spark hands over the unfinished
     batch again, so ``save`` must leave the same table when it is given a batch twice.
@@ -27,7 +27,7 @@ class StreamJob:
     rows: DataFrame
     output_mode: str
     folder: str
-    save: Callable[[DataFrame], None]
+    save: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     drop_copies: bool = False
     state_partitions: int | None = None
@@ -53,6 +53,6 @@ class StreamJob:
                 .start()
             )
 
-    def _save_batch(self, batch: DataFrame, _batch_id: int) -> None:
+    def _save_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch.distinct() if self.drop_copies else batch) as rows:
-            self.save(rows)
+            self.save(rows, number)

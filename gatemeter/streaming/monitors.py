@@ -1,7 +1,7 @@
 """Running totals, alerts and advice over the live request log.
 
 No watermark is set, because a request counts however late it arrives. State is one row per
-reported group, such as a model's hour or a user's month, and does not grow with the requests.
+reported group, such as a model's hour, and does not grow with the requests.
 Where late rows may be ignored, pass a stream with a watermark, and old hours and spans expire.
 """
 
@@ -27,13 +27,19 @@ from gatemeter.operators.swaps import (
     category_stats,
     find_swaps,
 )
+from gatemeter.scaling.reuse import materialize_measuring
+from gatemeter.sources.dated_table import dates_in
 from gatemeter.sources.json_records import read_fields
+from gatemeter.sources.layered_table import LayeredTable
 from gatemeter.streaming.job import StreamJob
 from gatemeter.streaming.sinks import monthly_upserts, snapshots
 
 DEFAULT_BUDGET = 0.25
 LONGEST_MONTH = 31
 
+_BUDGET_SCHEMA = """user_id string, month_start date, crossed_on date, month_cost double,
+    row_count bigint, so_far array<double>"""
+
 
 def hourly_costs(logs: DataFrame, folder: str) -> StreamJob:
     """Requests, tokens and spend for each model and UTC hour."""
@@ -69,31 +75,45 @@ def model_health(
 def budget_alerts(logs: DataFrame, folder: str, budget: float = DEFAULT_BUDGET) -> StreamJob:
     """The users and months whose spend reached ``budget``, and the day on which it first did.
 
-    The state of a user's month is its spend up to the end of each day, so a late request or refund
-    moves or withdraws the alert without any earlier request being read again.
+    A saved table holds each user's spend up to the end of each day of the month, so a late request
+    or refund moves or withdraws the alert without any earlier request being read again. Executors
+    hold no state, and a batch writes only the users that it names.
     """
-    day, cost = F.col("day"), F.col("cost")
-    so_far = F.array(*(total(F.when(day <= last, cost)) for last in range(1, LONGEST_MONTH + 1)))
+    key, day = ["user_id", "month_start"], F.col("day")
+    table = LayeredTable(logs.sparkSession, f"{folder}/budgets", _BUDGET_SCHEMA, key, "month_start")
+    added = (total(F.when(day <= last, F.col("cost"))) for last in range(1, LONGEST_MONTH + 1))
+    sums = [F.array(*added).alias("added"), F.count("*").alias("added_rows")]
     reached = F.transform(
         "so_far", lambda spent: comparable_money(present(spent)) >= comparable_money(F.lit(budget))
     )
     first_day = F.nullifzero(F.array_position(reached, True)).cast("int")
-    months = (
-        logs.withColumns({"day": F.dayofmonth(utc_date("timestamp")), "cost": present("cost")})
-        .groupBy("user_id", utc_month("timestamp").alias("month_start"))
-        .agg(so_far.alias("so_far"), F.count("*").alias("row_count"))
-        .select(
-            "user_id",
-            "month_start",
-            F.date_add("month_start", first_day - 1).alias("crossed_on"),
-            F.element_at("so_far", -1).alias("month_cost"),
-            "row_count",
+
+    def save(batch: DataFrame, number: int) -> None:
+        if table.last_label() == str(number):
+            return
+        news, (months,) = materialize_measuring(
+            batch.groupBy(*key).agg(*sums), dates_in("month_start")
         )
+        so_far = F.zip_with("so_far", "added", lambda before, more: before + more)
+        totals = (
+            news.join(table.look_up(news, ["so_far", "row_count"], months), key, "left")
+            .withColumn("so_far", F.coalesce(so_far, "added"))
+            .withColumn("row_count", F.zeroifnull("row_count") + F.col("added_rows"))
+            .withColumn("month_cost", F.element_at("so_far", -1))
+            .withColumn("crossed_on", F.date_add("month_start", first_day - 1))
+        )
+        table.merge(totals, label=str(number))
+
+    def read() -> DataFrame:
+        return table.read().where(F.isnotnull("crossed_on")).drop("so_far")
+
+    charges = logs.select(
+        "user_id",
+        utc_month("timestamp").alias("month_start"),
+        F.dayofmonth(utc_date("timestamp")).alias("day"),
+        present("cost").alias("cost"),
     )
-    crossed = F.col("crossed_on").isNotNull()
-    return monthly_upserts(
-        months, folder, "budget_alerts", ["user_id", "month_start"], crossed, state_partitions=None
-    )
+    return StreamJob(charges, "append", folder, save, read)
 
 
 def swap_advice(logs: DataFrame, folder: str, rule: SwapRule = DEFAULT_RULE) -> StreamJob:

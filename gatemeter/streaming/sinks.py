@@ -1,8 +1,8 @@
-"""Three ways of saving a batch, none of which changes the table when the batch is repeated."""
+"""Two ways of saving a batch, none of which changes the table when the batch is repeated."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatemeter.sources.dated_table import DatedTable, distinct_dates
@@ -10,22 +10,8 @@ from gatemeter.sources.files import any_match
 from gatemeter.streaming.job import StreamJob
 
 # Enough for totals per model or category, also when they are kept for every hour of many years.
-SMALL_STATE_PARTITIONS = 4
-
-
-def append_unseen(
-    table: DatedTable, rows: DataFrame, key: Sequence[str], dates: Sequence[str] | None = None
-) -> None:
-    """Append the rows whose key the table lacks. A key must be unique among ``rows``.
-
-    A key keeps its date, so only the rows' own dates are read, or ``dates`` if the caller knows
-    some that cover them. The table itself is the memory: a copy is recognised however late it
-    comes, and no executor holds state that grows with the stream.
-    """
-    if table.has_any():
-        dates = distinct_dates(rows, table.date_column) if dates is None else dates
-        rows = rows.join(table.read(dates), list(key), "anti")
-    table.append(rows)
+DEFAULT_STATE_PARTITIONS = 4
+STATE_PARTITIONS_SETTING = "spark.gatemeter.statePartitions"
 
 
 def monthly_upserts(
@@ -34,7 +20,6 @@ def monthly_upserts(
     table_name: str,
     key: Sequence[str],
     keep: Column | None = None,
-    state_partitions: int | None = SMALL_STATE_PARTITIONS,
 ) -> StreamJob:
     """Keep a table of running totals, rewriting only the ``month_start`` partitions that change.
 
@@ -42,7 +27,7 @@ def monthly_upserts(
     """
     table = DatedTable(totals.sparkSession, f"{folder}/{table_name}", totals.schema, "month_start")
 
-    def save(changes: DataFrame) -> None:
+    def save(changes: DataFrame, _number: int) -> None:
         table.recover()
         months = distinct_dates(changes, "month_start")
         if months:
@@ -53,7 +38,8 @@ def monthly_upserts(
     def read() -> DataFrame:
         return table.read().select(*totals.columns)
 
-    return StreamJob(totals, "update", folder, save, read, state_partitions=state_partitions)
+    partitions = _state_partitions(totals.sparkSession)
+    return StreamJob(totals, "update", folder, save, read, state_partitions=partitions)
 
 
 def snapshots(
@@ -65,7 +51,7 @@ def snapshots(
     """Replace a table with a ``report`` on all running totals after each batch, for few totals."""
     spark, path = totals.sparkSession, f"{folder}/{table_name}"
 
-    def save(all_totals: DataFrame) -> None:
+    def save(all_totals: DataFrame, _number: int) -> None:
         report(all_totals).write.parquet(path, "overwrite")
 
     def read() -> DataFrame:
@@ -73,6 +59,9 @@ def snapshots(
             return spark.read.parquet(path)
         return report(spark.createDataFrame([], totals.schema))
 
-    return StreamJob(
-        totals, "complete", folder, save, read, state_partitions=SMALL_STATE_PARTITIONS
-    )
+    partitions = _state_partitions(spark)
+    return StreamJob(totals, "complete", folder, save, read, state_partitions=partitions)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(DEFAULT_STATE_PARTITIONS)))

@@ -45,12 +45,12 @@ def unsplit(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +61,9 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+def _given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -79,14 +79,15 @@ def log_of(spark, rows):
     return frame(spark, "request_logs", rows)
 
 
-def add_file(folder, table, rows):
-    """Add the rows to a table as one more file, newer than those before it."""
+def add_file(folder, table, rows, days_old=0):
+    """Add the rows to a table as one more file, by default newer than those before it."""
     path = Path(table_path(folder, table)) / f"part-{next(_ids)}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     newest = max((file.stat().st_mtime for file in path.parent.iterdir()), default=None)
     pq.write_table(arrow_table(table, rows), path)
     if newest:
-        os.utime(path, (newest + 1, newest + 1))
+        modified = newest + 1 - timedelta(days=days_old).total_seconds()
+        os.utime(path, (modified, modified))
 
 
 def write_tables(folder, files=1, **tables):

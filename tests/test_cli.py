@@ -3,6 +3,8 @@
 import pytest
 
 from gatemeter.cli import main
+from gatemeter.jobs.daily_exports import DailyCosts, RequestTable
+from gatemeter.jobs.late_telemetry import OutcomeTable
 from gatemeter.plans import named_queries
 from tests.support import assert_same, entry, report, request, stated_result, values, write_tables
 
@@ -45,19 +47,41 @@ def test_tables_are_published_for_the_environment(spark, data, tmp_path, command
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
     [
-        ("merge-export", "requests", 3),
-        ("merge-costs", "daily_costs", 1),
-        ("merge-telemetry", "outcomes", 1),
+        ("merge-export", RequestTable, 3),
+        ("merge-costs", DailyCosts, 1),
+        ("merge-telemetry", OutcomeTable, 1),
+        ("nightly", RequestTable, 3),
     ],
 )
 def test_a_day_is_merged(spark, data, tmp_path, command, table, rows):
     main([command, "--data", data, "--folder", str(tmp_path), "--day", "2025-03-01"])
-    assert spark.read.parquet(f"{tmp_path}/{table}").count() == rows
+    assert table(spark, str(tmp_path)).read().count() == rows
 
 
-def test_a_stream_takes_its_budget(spark, data, tmp_path):
-    main(["stream", "budget-alerts", "--data", data, "--folder", str(tmp_path), "--budget", "2"])
-    assert values(spark.read.parquet(f"{tmp_path}/budget_alerts"), "user_id") == [("ann",)]
+def test_a_stream_takes_its_budget(spark, data, tmp_path, capsys):
+    for budget, is_reached in (("2", True), ("3", False)):
+        folder = str(tmp_path / budget)
+        main(["stream", "budget-alerts", "--data", data, "--folder", folder, "--budget", budget])
+        assert ("ann" in capsys.readouterr().out) == is_reached
+
+
+def test_statements_are_saved(spark, data, tmp_path):
+    main(["chargeback", "--data", data, "--folder", str(tmp_path)])
+    assert values(spark.read.parquet(f"{tmp_path}/statements"), "charge_count") == [(3,)]
+
+
+def test_time_layouts_reach_the_batch_run_and_the_streams_quarantine(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        raw_logs=[entry(1, 1, timestamp="2025.03.01"), entry(2, 2, timestamp="soon")],
+        prompt_templates=[{"template_id": 1, "category": "writing", "template_text": "Draft it"}],
+    )
+    folder, layout = str(tmp_path / "tables"), ["--time-layout", "YYYY.MM.DD"]
+    main(["analyse", "--data", data, "--location", folder, *layout])
+    assert spark.table("usage_dev.llm_request_logs").count() == 1
+    main(["stream", "entries", "--data", data, "--folder", folder])
+    main(["recover", "--data", data, "--folder", folder, *layout])
+    assert values(spark.read.parquet(f"{folder}/entries"), "entry_id") == [(1,)]
 
 
 def test_a_later_log_is_labelled_without_the_pool(spark, data, tmp_path):

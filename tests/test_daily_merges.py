@@ -7,6 +7,7 @@ import pytest
 
 from gatemeter.jobs.daily_exports import DailyCosts, RequestTable
 from gatemeter.jobs.late_telemetry import OutcomeTable
+from gatemeter.sources import layered_table
 from gatemeter.sources.dated_table import DatedTable
 from tests.support import assert_rows, at, entry, frame, log_of, report, request, values
 
@@ -48,8 +49,8 @@ FINAL_OUTCOMES = [
 
 @contextmanager
 def stopped_while_replacing(table):
-    """The worst stop: a table's old partitions are gone and the new ones are not yet there."""
-    replace = DatedTable.replace
+    """The worst stop. A dated table has lost its old partitions, a layered one has half a note."""
+    replace, write_note = DatedTable.replace, layered_table.write_note
 
     def lose_partitions(self, rows, dates):
         if self.path != table.path:
@@ -57,8 +58,15 @@ def stopped_while_replacing(table):
         replace(self, rows.limit(0), dates)
         raise InterruptedError
 
+    def tear_note(spark, location, text):
+        if not location.startswith(table.path):
+            return write_note(spark, location, text)
+        write_note(spark, location, text[: len(text) // 2])
+        raise InterruptedError
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DatedTable, "replace", lose_partitions)
+        patch.setattr(layered_table, "write_note", tear_note)
         yield
 
 
@@ -153,16 +161,18 @@ def test_outcomes_in_any_order(spark, raw, telemetry, tmp_path, days):
         outcome_table(raw, tmp_path).merge_reports(telemetry, day)
     table = outcome_table(raw, tmp_path)
     assert_rows(table.read(), FINAL_OUTCOMES)
-    assert values(spark.read.parquet(table.unknown_path), "report_id") == [(5,)]
+    assert values(table.unknown_reports(), "report_id") == [(5,)]
 
 
 def test_a_report_that_came_before_its_request_is_picked_up(spark, raw, telemetry, tmp_path):
     table = outcome_table(raw, tmp_path)
     table.merge_reports(telemetry, DAY_5)
     table.add_requests(frame(spark, "raw_logs", [*ENTRIES, entry(16, 99, at(days=4))]), DAY_5)
-    table.merge_reports(telemetry, DAY_5)
-    assert values(table.read(), "request_id", "report_count") == [(1, 0), (2, 0), (3, 1), (99, 1)]
-    assert spark.read.parquet(table.unknown_path).isEmpty()
+    for _ in ("without a replay", "with one"):
+        counts = values(table.read(), "request_id", "report_count")
+        assert counts == [(1, 0), (2, 0), (3, 1), (99, 1)]
+        assert table.unknown_reports().isEmpty()
+        table.merge_reports(telemetry, DAY_5)
 
 
 def test_outcomes_survive_a_stop(raw, telemetry, tmp_path):
@@ -173,3 +183,34 @@ def test_outcomes_survive_a_stop(raw, telemetry, tmp_path):
     for day in (DAY_4, DAY_5):
         outcome_table(raw, tmp_path).merge_reports(telemetry, day)
     assert_rows(table.read(), FINAL_OUTCOMES)
+
+
+@pytest.mark.parametrize("history", [2_000, 20_000])
+def test_a_merge_shuffles_and_writes_what_the_export_holds(spark, raw, tmp_path, history):
+    stored = [request(request_id=n, timestamp=at(days=n % 20)) for n in range(1, history)]
+    requests = RequestTable(spark, str(tmp_path))
+    requests.start(log_of(spark, stored))
+    before = set(tmp_path.glob("requests/**/*.parquet"))
+    assert requests.table.look_up(raw, []).count() == 3
+
+    requests.merge_export(raw, DAY_4)
+    after = set(tmp_path.glob("requests/**/*.parquet"))
+    written = after - before
+    assert before <= after
+    assert len({file.parent for file in written}) == len(written)
+    assert spark.read.parquet(*map(str, written)).count() == 4
+    assert requests.read().count() == len(stored)
+
+
+def test_deep_dates_are_compacted_without_changing_the_table(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_table, "MOST_LAYERS_PER_DATE", 1)
+    costs = DailyCosts(spark, str(tmp_path))
+    for day in (DAY_3, DAY_4, DAY_5):
+        request_table(spark, tmp_path).merge_export(raw, day)
+        costs.merge_export(raw, day)
+    requests = request_table(spark, tmp_path)
+    assert_final_requests(requests)
+    assert_rows(costs.read(), FINAL_COSTS)
+    unused = requests.table.unused_folders()
+    in_use = {f.replace(":///", ":/").rpartition("/")[0] for f in requests.read().inputFiles()}
+    assert unused and in_use.isdisjoint(unused)

@@ -8,8 +8,9 @@ from pytest import approx
 
 from gatemeter.jobs import usage_analysis
 from gatemeter.jobs.settings import INSIGHTS_TABLE, REQUEST_LOG_TABLE, Settings
+from gatemeter.operators import costs, efficiency, profiling, swaps
 from gatemeter.operators.enrichment import attach_prompts, enrich_logs
-from gatemeter.operators.prompt_pool import build_prompt_pool
+from gatemeter.operators.prompt_pool import GeneratedPool, build_prompt_pool
 from gatemeter.operators.swaps import opportunities
 from gatemeter.plans import ingestion
 from gatemeter.sources.schemas import BASE_FIELDS, LOG_FIELDS
@@ -125,9 +126,11 @@ def test_copies_draw_independently_and_repeatably(spark):
     assert Counter(values(again, "query_text", "query_category")) == drawn
 
 
-def test_an_empty_pool_is_refused(spark, empty_dir):
+@pytest.mark.parametrize("entries", [0, 1])
+def test_an_empty_pool_is_refused(spark, empty_dir, entries):
+    logs = log_of(spark, [request()] * entries)
     with pytest.raises(ValueError, match="empty"):
-        enrich_logs(log_of(spark, [request()]), read_table(spark, empty_dir, "prompt_pool"))
+        enrich_logs(logs, read_table(spark, empty_dir, "prompt_pool"))
 
 
 def test_without_telemetry_outcomes_are_kept_and_never_invented(spark):
@@ -165,7 +168,7 @@ def test_a_run_stopped_between_its_writes_can_be_repeated(
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(usage_analysis, "publish_insights", stop)
+        patch.setattr(usage_analysis, "publish_swaps", stop)
         run()
     first_log = namespace.read(REQUEST_LOG_TABLE).toArrow()
 
@@ -175,3 +178,37 @@ def test_a_run_stopped_between_its_writes_can_be_repeated(
     assert finished.reports["first_rows"].count() == 5
     assert finished.reports["top_opportunities"].count() == 5
     assert finished.reports["missing_values"].count() == len(LOG_FIELDS)
+    assert finished.reports["prompt_pool"].agg(F.sum("prompt_count")).first()[0] == len(first_log)
+
+
+def test_the_shared_passes_give_what_each_report_gives_alone(spark, unsplit, awkward_dir):
+    ingestion.usage_analysis_run(spark, awkward_dir)
+    logs = spark.table(f"usage_trial_dev.{REQUEST_LOG_TABLE}")
+    alone = {
+        "profile": profiling.dataset_profile(logs),
+        "missing_values": profiling.missing_values(logs),
+        "distributions": profiling.value_distributions(logs),
+        "cost_summary": costs.cost_summary(logs),
+        **costs.cost_breakdowns(logs),
+        "ratings": efficiency.rating_summary(logs),
+        "model_efficiency": efficiency.model_efficiency(logs),
+        "savings": swaps.savings_summary(opportunities(logs), logs),
+    }
+    for name, expected in alone.items():
+        assert_same(spark.table(f"usage_trial_dev.report_{name}"), expected)
+
+
+def test_a_generated_pool_gives_the_prompts_that_its_rows_would(spark, wordings):
+    entries = log_of(spark, [request() for _ in range(200)]).select("request_id", *BASE_FIELDS)
+    pool = GeneratedPool.of(*wordings, size=50)
+    assert_same(attach_prompts(entries, pool), attach_prompts(entries, pool.rows()))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "empty_dir"])
+def test_the_pool_report_counts_and_quotes_the_pool(spark, data, request):
+    folder = request.getfixturevalue(data)
+    pool = sorted(values(ingestion.build_prompt_pool(spark, folder)))
+    counts = sorted(Counter(row[2] for row in pool).items(), key=lambda item: (-item[1], item[0]))
+    expected = [("category", n, name, count, None) for n, (name, count) in enumerate(counts, 1)]
+    expected += [("sample", row[0] + 1, row[2], None, row[1]) for row in pool[:5]]
+    assert values(ingestion.generated_pool_report(spark, folder)) == expected

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from gatemeter.plans import models, named_queries, prompts, quality, spend, traffic
+from gatemeter.operators.enrichment import attach_prompts
+from gatemeter.operators.prompt_pool import GeneratedPool
+from gatemeter.plans import ingestion, models, named_queries, prompts, quality, spend, traffic
+from gatemeter.sources.tables import read_logs, read_table
 
 REPORT_MODULES = [module.__name__ for module in (models, prompts, quality, spend, traffic)]
 REPORTS = [name for name, query in named_queries().items() if query.__module__ in REPORT_MODULES]
@@ -16,10 +19,16 @@ TWO_SCANS = {
     "savings_summary",
     "telemetry_reconciliation",
 }
+# These first reduce the log to a few figures, and then read it again to apply them.
+TWO_PASSES = {"cost_summary"}
 
 
 def final_plan(result):
     result.toArrow()
+    return executed_plan(result)
+
+
+def executed_plan(result):
     plan = result._jdf.queryExecution().executedPlan().toString()
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", plan)
 
@@ -31,6 +40,37 @@ def test_reports_scan_once_and_need_no_python_and_no_cross_join(spark, awkward_d
     assert plan.count("FileScan") <= (2 if name in TWO_SCANS else 1)
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_scan_hides_behind_a_checkpoint(spark, unsplit, awkward_dir, monkeypatch, name):
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recording(rows):
+        saved = checkpoint(rows)
+        plans.append(executed_plan(rows))
+        return saved
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    plans.append(final_plan(named_queries()[name](spark, awkward_dir)))
+    # A planning sample reads only key columns.
+    scans = sum(plan.count("FileScan") for plan in plans if "Sample 0.0" not in plan)
+    assert 1 <= scans <= (2 if name in TWO_SCANS | TWO_PASSES else 1)
+
+
+def test_enrichment_reads_and_joins_the_telemetry_once(spark, awkward_dir):
+    plan = final_plan(ingestion.enrich_logs(spark, awkward_dir))
+    assert len(re.findall(r"FileScan parquet \[report_id", plan)) == 1
+    assert len(re.findall(r"FileScan parquet \[entry_id", plan)) == 1
+    assert len(re.findall(r"Join \[request_id#\w+, _salt", plan)) == 1
+
+
+def test_a_generated_pool_is_never_shuffled_against(spark, awkward_dir):
+    wordings = (read_table(spark, awkward_dir, n) for n in ("prompt_templates", "slot_values"))
+    pool = GeneratedPool.of(*wordings, size=10**12)
+    plan = final_plan(attach_prompts(read_logs(spark, awkward_dir), pool))
+    assert not re.search(r"SortMergeJoin|ShuffledHashJoin|Range \(", plan)
+
+
 def test_swaps_push_their_filter_down_and_read_no_text(spark, awkward_dir):
     plan = final_plan(models.top_opportunities(spark, awkward_dir))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)

@@ -6,20 +6,28 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
+from gatemeter.jobs import settings
+from gatemeter.operators.load import open_amounts
 from gatemeter.scaling.concurrency import run_together
 from gatemeter.scaling.copies import number_copies
 from gatemeter.scaling.dominance import with_dominator_count
-from gatemeter.scaling.joins import join_lookup, join_salted
+from gatemeter.scaling.joins import KEY_FILTER_SETTING, join_lookup, join_salted, narrow_to_keys
 from gatemeter.scaling.ordering import SLICE, SlicedGroups
 from gatemeter.scaling.quantiles import exact_quantiles
 from gatemeter.scaling.reuse import shared_folder
+from gatemeter.scaling.sizing import task_count
 from gatemeter.session import changed_settings
+from gatemeter.streaming.ingest import matching_pairs
 from tests.support import assert_rows, assert_same
 
 ROWS = 6000
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="module")
@@ -83,16 +91,62 @@ def test_lookup_joins_equal_a_plain_join(skewed, how, broadcast_limit):
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed):
-    plain_shuffles = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with changed_settings(spark, plain_shuffles):
+    with changed_settings(spark, PLAIN_SHUFFLES):
         joined = join_salted(skewed, skewed.select("key").distinct(), ["key"])
         sizes = joined.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < ROWS / 3
 
 
+def largest_task_share(build):
+    """The most rows that a task produces, relative to an even share, and the number of all."""
+    with changed_settings(SparkSession.active(), PLAIN_SHUFFLES):
+        sizes = [row[1] for row in build().groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / (sum(sizes) / task_count(SparkSession.active())), sum(sizes)
+
+
+@pytest.mark.parametrize(
+    ("hot_entries", "hot_reports"), [(True, True), (True, False), (False, True)]
+)
+def test_the_matches_of_a_busy_request_are_spread_over_all_tasks(spark, hot_entries, hot_reports):
+    def side(is_hot, *columns):
+        request = "if(id % 3 = 0, 0, id)" if is_hot else "if(id % 3 = 0 AND id < 60, 0, id)"
+        return spark.range(3000).selectExpr(f"{request} AS request_id", *columns)
+
+    instant = "600000000 + id"
+    entries = side(hot_entries, "id AS entry_id", f"{instant} AS logged_at")
+    reports = side(hot_reports, "id AS report_id", f"{instant} AS reported_at")
+    others = ("model", "cost", "logged_date", "latency_ms", "status", "quality_score")
+    entries = entries.withColumns(dict.fromkeys(others, F.lit(0)))
+    share, pairs = largest_task_share(lambda: matching_pairs(entries, reports))
+    assert pairs == 2000 + 1000 * (1000 if hot_entries and hot_reports else 20)
+    assert share <= 2
+
+
+def test_a_burst_within_a_second_is_spread_over_all_tasks(spark):
+    logs = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS user_id", "timestamp_micros(id) AS timestamp"
+    )
+    share, starts = largest_task_share(
+        lambda: open_amounts(logs, "user_id", F.lit(5000), level=F.lit(1)).where("level > 0")
+    )
+    assert starts == 30_000 and share <= 2
+
+
+def test_a_full_key_filter_loses_no_match(spark, skewed):
+    wanted = skewed.where("id % 5 = 0")
+    spark.conf.set(KEY_FILTER_SETTING, "64")
+    try:
+        assert wanted.exceptAll(narrow_to_keys(skewed, wanted, ["id"])).isEmpty()
+    finally:
+        spark.conf.unset(KEY_FILTER_SETTING)
+
+
+def test_a_cluster_must_not_keep_tables_in_a_local_warehouse(spark, monkeypatch):
+    monkeypatch.setattr(settings, "is_single_machine", lambda _: False)
+    with pytest.raises(ValueError, match="local"):
+        settings.Settings().namespace(spark)
+
+
 def test_copies_are_numbered_across_chunks(spark):
     counts = Counter({"many": 25, "full": 10, "one": 1, None: 11})
     rows = spark.createDataFrame([(text,) for text in counts.elements()], "text string")

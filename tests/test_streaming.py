@@ -39,9 +39,9 @@ class Feed:
         self.spark, self.build, self.tables = spark, build, tables
         self.data, self.output = write_tables(folder / "data"), str(folder / "output")
 
-    def add(self, **tables):
+    def add(self, days_old=0, **tables):
         for table, rows in tables.items():
-            add_file(self.data, table, rows)
+            add_file(self.data, table, rows, days_old)
         return self
 
     def job(self):
@@ -54,8 +54,8 @@ class Feed:
     def stop_after_saving(self):
         job = self.job()
 
-        def save_and_stop(batch):
-            job.save(batch)
+        def save_and_stop(batch, number):
+            job.save(batch, number)
             raise InterruptedError
 
         with pytest.raises(Exception, match="InterruptedError"):
@@ -63,12 +63,12 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_that_is_saved_twice_counts_once(spark, tmp_path, name):
+def test_a_repeated_batch_counts_once_and_a_month_old_file_counts(spark, tmp_path, name):
     feed, tables = Feed(spark, tmp_path, *STREAMS[name]), awkward_tables(seed=2)
     parts = [{table: tables[table][part::3] for table in feed.tables} for part in range(3)]
     feed.add(**parts[0]).run()
     feed.add(**parts[1]).stop_after_saving()
-    result, expected = feed.add(**parts[2]).run(), stated_result(feed.data, name)
+    result, expected = feed.add(days_old=30, **parts[2]).run(), stated_result(feed.data, name)
     assert_same(result.select(expected.column_names), expected)
 
 
@@ -80,6 +80,7 @@ def test_category_spend_survives_a_stop_and_unreadable_records(spark, tmp_path):
     feed.add(log_records=lines).run()
     feed.add(log_records=lines).stop_after_saving()
     assert_rows(feed.run(), [("code_debugging", 2, 1.0)])
+    assert_rows(feed.add(days_old=30, log_records=lines).run(), [("code_debugging", 3, 1.5)])
 
 
 def test_invalid_entries_are_quarantined_once(spark, tmp_path):

@@ -50,7 +50,9 @@ def shuffle_into_shards(
         .first()
     )
     if repeated:
-        records = save(number_copies(records, "copy"))
+        # Grouping by the rows themselves would alter the nulls in their maps.
+        digest = F.struct(content, F.xxhash64(content, *hashable)).alias("digest")
+        records = save(number_copies(records, "copy", digest=digest))
     ticket = F.xxhash64(content, F.col("copy") if repeated else F.lit(0).cast("long"))
     buckets = max(1, -(-all_bytes // bucket_bytes), -(-count // bucket_rows))
     scattered = records.select("record", ticket.alias("ticket")).withColumn(

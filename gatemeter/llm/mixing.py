@@ -189,7 +189,8 @@ def _lay_out(sized: DataFrame, mix: Mix) -> DataFrame:
 def _draw_blocks(sources: DataFrame, slots: int, mix: Mix) -> DataFrame:
     """For each slot of each shard: its source, its ``block`` and how many words are ``filled``."""
     seed, first, stop = F.lit(mix.seed), F.col("first"), F.col("stop")
-    urn = SlicedGroups.of(sources.where("slots > 0"), [], ["stream"]).with_running_sums(stop="slots")
+    giving = sources.where("slots > 0")
+    urn = SlicedGroups.of(giving, [], ["stream"]).with_running_sums(stop="slots")
     chunks = F.sequence(stop - F.col("slots"), stop - 1, F.lit(_TICKETS_PER_CHUNK))
     tickets = F.sequence(first, F.least(first + _TICKETS_PER_CHUNK, stop) - 1)
     dealt = save(

@@ -191,7 +191,8 @@ class _Reader:
         if parent.style[-1:] != [label]:
             parent.style.append(label)
         in_article = parent.in_article or role == ARTICLE
-        self.elements.append(_Element(label, role, parent, in_article, name in ("h1", "main"), rank))
+        has_title = name in ("h1", "main")
+        self.elements.append(_Element(label, role, parent, in_article, has_title, rank))
         return self.elements[-1]
 
     def _close_implied(self, name: str) -> None:

@@ -1,4 +1,4 @@
-"""Enhanced suffix arrays and the scan of their common-prefix intervals (Abouelhoda et al., 2004)."""
+"""Enhanced suffix arrays and a scan of their common-prefix intervals (Abouelhoda et al., 2004)."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, pairwise

@@ -116,13 +116,12 @@ def _sketch(docs: DataFrame, rule: Similarity) -> DataFrame:
     return map_rows(_texts(docs), sketch, schema)
 
 
-def _shingle_sets(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _shingle_sets(texts: DataFrame, rule: Similarity) -> DataFrame:
     def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             yield doc_id, shingle_set(text, rule.shingle_words).view(np.int64)
 
-    sets = map_rows(_texts(docs).distinct(), shingle, "doc_id long, shingles array<long>")
-    return sets.where(F.size("shingles") > 0)
+    return map_rows(texts, shingle, "doc_id long, shingles array<long>")
 
 
 def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
@@ -134,7 +133,7 @@ def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
         F.explode("buckets").alias("bucket"),
     )
     members = _neighbourhoods(banded).drop("component")
-    sets = save(_shingle_sets(filter_ids(docs, members, keep=True), rule))
+    texts = save(filter_ids(_texts(docs), members, keep=True).distinct())
     sizes = members.groupBy("leader").agg(_blocks(_weight(), rule).alias("blocks"))
     members = look_up(members, sizes, "leader")
 
@@ -142,7 +141,7 @@ def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
     visits = F.pmod(F.xxhash64("doc_id"), F.lit(_ONE_VISITOR_IN)) == 0
     home = _pick("blocks", seed=0)
     tiles = F.array_distinct(F.array(home, F.when(visits, _pick("blocks", seed=1)).otherwise(home)))
-    roots = find_roots(_verify(members, tiles, sets, rule))
+    roots = find_roots(_verify(members, tiles, texts, rule))
 
     divided = _with_component(members.where(F.col("blocks") > 1), roots)
     unsettled = divided.groupBy("leader").agg(_is_mixed()).where("mixed")
@@ -152,8 +151,9 @@ def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
     )
     if not count:
         return roots
+    sets = _shingle_sets(texts, rule)
     rivals = _neighbourhoods(save(_rarest_shingles(save(sets.join(doubtful, "doc_id")), rule)))
-    return find_roots(roots.unionByName(_verify_across_blocks(rivals, sets, rule)))
+    return find_roots(roots.unionByName(_verify_across_blocks(rivals, texts, rule)))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def _rarest_shingles(sets: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _verify_across_blocks(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+def _verify_across_blocks(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Verify whole neighbourhoods, except that the largest component need not meet itself."""
     components = members.groupBy("leader", "component").agg(_weight().alias("weight"))
     layout = components.groupBy("leader").agg(
@@ -221,22 +221,25 @@ def _verify_across_blocks(members: DataFrame, sets: DataFrame, rule: Similarity)
         lambda other: F.greatest(own, other) * side_blocks + F.least(own, other),
     )
     laid_out = look_up(members, layout.where(side_blocks > 0), "leader")
-    return _verify(laid_out, tiles, sets, rule)
+    return _verify(laid_out, tiles, texts, rule)
 
 
-def _verify(members: DataFrame, tiles: Column, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Send each member's set to its ``tiles`` and return a spanning forest of each tile's links."""
+def _verify(members: DataFrame, tiles: Column, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Send each member to its ``tiles`` and return a spanning forest of each tile's links.
+
+    Texts travel and not their sets, which are larger and do not compress.
+    """
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile in groupby(rows, key=lambda row: row[:2]):
-            ids, shingles = zip(*((row[2], np.array(row[3], np.int64)) for row in tile))
-            for member, first in spanning_links(shingles, rule.percent):
-                if ids[member] != ids[first]:
+            ids, sets = zip(*((row[2], shingle_set(row[3], rule.shingle_words)) for row in tile))
+            for member, first in spanning_links(sets, rule.percent):
+                if ids[member] != ids[first] and len(sets[member]):
                     yield ids[member], ids[first]
 
     dealt = (
-        members.join(sets, "doc_id")
-        .select("leader", F.explode(tiles).alias("tile"), "doc_id", "shingles")
+        members.join(texts, "doc_id")
+        .select("leader", F.explode(tiles).alias("tile"), "doc_id", "text")
         .repartition("leader", "tile")
         .sortWithinPartitions("leader", "tile", "doc_id")
     )

@@ -27,6 +27,7 @@ from gatemeter.llm.union_find import find_roots
 _SHINGLES_PER_CHUNK = 2**17
 _DOCUMENT_OVERHEAD = 256
 _ONE_VISITOR_IN = 8
+_SETTLED = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -143,19 +144,25 @@ def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
     tiles = F.array_distinct(F.array(home, F.when(visits, _pick("blocks", seed=1)).otherwise(home)))
     roots = find_roots(_verify(members, tiles, texts, rule))
 
-    divided = _with_component(members.where(F.col("blocks") > 1), roots)
-    unsettled = divided.groupBy("leader").agg(_is_mixed()).where("mixed")
     doubtful, (count,) = save_measuring(
-        look_up(divided, unsettled, "leader").select("doc_id", "component").distinct(),
-        F.count("*"),
+        _doubtful(_with_component(members.where(F.col("blocks") > 1), roots)), F.count("*")
     )
     if not count:
         return roots
-    sets = _shingle_sets(texts, rule)
-    rivals = _neighbourhoods(save(_rarest_shingles(save(sets.join(doubtful, "doc_id")), rule)))
+    sets = _shingle_sets(filter_ids(texts, doubtful, keep=True), rule)
+    rivals = _neighbourhoods(save(_rare_buckets(save(look_up(sets, doubtful, "doc_id")), rule)))
     return find_roots(roots.unionByName(_verify_across_blocks(rivals, texts, rule)))
 
 
+def _doubtful(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several components. A ``stray`` is not in the largest."""
+    sizes = members.groupBy("leader", "component").count()
+    main = F.max_by("component", F.struct("count", "component")).alias("main")
+    unsettled = sizes.groupBy("leader").agg(main, _is_mixed()).where("mixed")
+    by_document = look_up(members, unsettled, "leader").groupBy("doc_id", "component")
+    return by_document.agg(F.max(F.col("component") != F.col("main")).alias("stray"))
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     found = look_up(rows, roots.toDF("doc_id", "component"), "doc_id", how="left")
     return found.withColumn("component", F.coalesce("component", "doc_id"))
@@ -184,25 +191,43 @@ def _neighbourhoods(bucketed: DataFrame) -> DataFrame:
     return save(led.drop("bucket").distinct())
 
 
-def _rarest_shingles(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """As buckets, so many of each set's rarest shingles that any similar set shares one of them.
+def _rare_buckets(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """As buckets, so many of each stray's rarest shingles that any similar set holds one of them.
 
-    Shingles that no other component holds count as the rarest, and need no bucket.
+    Shingles that no other component holds count as the rarest, and need no bucket. Documents that
+    are not strays only have to meet strays, so they join those buckets as if of one component.
     """
-    held = sets.select(
-        "doc_id",
-        "component",
-        F.size("shingles").cast("long").alias("n_shingles"),
-        F.explode("shingles").alias("bucket"),
+
+    def held(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("doc_id", "component", "n_shingles", "explode(shingles) AS bucket")
+
+    def suffice(shingles: Column) -> Column:
+        return 100 * shingles.cast("long") >= rule.percent * F.col("n_shingles")
+
+    sets, mixed = sets.withColumn("n_shingles", F.size("shingles").cast("long")), F.col("mixed")
+    # A row for each shared shingle, and one for all the unshared ones that a document is first in.
+    tally = save(
+        held(sets)
+        .groupBy("bucket")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), _is_mixed())
+        .groupBy(
+            F.when(mixed, F.col("bucket")).alias("bucket"),
+            F.when(~mixed, F.col("doc_id")).alias("doc_id"),
+        )
+        .agg(F.max("holders").alias("holders"), F.count("*").alias("unshared"))
     )
-    shared = held.groupBy("bucket").agg(F.count("*").alias("holders"), _is_mixed()).where("mixed")
+    unshared = tally["doc_id", "unshared"].dropna()
+    strays = look_up(sets.where("stray"), unshared, "doc_id", how="left")
+    hopeful = strays.where(suffice(F.col("n_shingles") - F.zeroifnull("unshared")))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
-    return (
-        look_up(held, shared.drop("mixed"), "bucket")
-        .withColumn("rank", F.row_number().over(commonest_first).cast("long"))
-        .where(100 * F.col("rank") >= rule.percent * F.col("n_shingles"))
+    rarest = save(
+        look_up(held(hopeful), tally["bucket", "holders"].dropna(), "bucket")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where(suffice(F.col("rank")))
         .drop("holders", "rank")
     )
+    others = look_up(held(sets.where("NOT stray")), rarest.select("bucket").distinct(), "bucket")
+    return rarest.unionByName(others.withColumn("component", F.lit(_SETTLED)))
 
 
 def _verify_across_blocks(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:

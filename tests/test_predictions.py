@@ -256,8 +256,12 @@ def test_rare_models_are_told_apart_among_thousands_of_agents(spark):
         request(user_agent=f"agent {number % 5000}", status="success" if number % 7 else "error")
         for number in range(150_000)
     ]
-    rare = [request(model="broken", status="error"), request(model="sound")]
-    risks = predictors.predict_failures(log_of(spark, common + rare * 25), log_of(spark, rare))
+    rare = [
+        request(model=model, status=status, user_agent=f"agent {number}")
+        for number in range(25)
+        for model, status in (("broken", "error"), ("sound", "success"))
+    ]
+    risks = predictors.predict_failures(log_of(spark, common + rare), log_of(spark, rare[:2]))
     risk = dict(values(risks, "failed", "failure_risk"))
     assert risk[True] > 0.7 and risk[False] < 0.1
 

@@ -19,8 +19,8 @@ TWO_SCANS = {
     "savings_summary",
     "telemetry_reconciliation",
 }
-# These first reduce the log to a few figures, and then read it again to apply them.
-TWO_PASSES = {"cost_summary"}
+# These first reduce their table to a summary, and then read it again.
+TWO_PASSES = {"cost_outliers", "cost_summary", "rejected_raw_logs", "user_swap_savings"}
 
 
 def final_plan(result):

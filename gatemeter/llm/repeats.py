@@ -11,7 +11,7 @@ same way with longer anchors, in the end as long as the window itself.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from gatemeter.llm.hashing import window_hashes, window_minima
-from gatemeter.llm.suffix_array import DIVERSE, longest_repeats, maximal_intervals
+from gatemeter.llm.suffix_array import DIVERSE, END, common_prefix, longest_repeats, scan_runs
 from gatemeter.llm.tables import look_up, save, save_measuring
 from gatemeter.llm.tasks import NARROW_ROWS, chunks, map_rows, utf8
+from gatemeter.scaling.ordering import SLICE, SlicedGroups
 
 MIN_LENGTH = 200
 FRAGMENTS_PER_ARRAY = 2048
@@ -70,32 +71,17 @@ def repeat_groups(
     heavily revised copies or periodic text there are far more rows than removed spans. Odd rows
     are treated as in ``remove_repeats``.
     """
-
-    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for head, entries in groupby(rows, key=itemgetter(0)):
-            for interval in maximal_intervals((entry[1:3] for entry in entries), min_length):
-                yield head, *interval
-
     texts = _keyed_texts(docs)
     starts = _repeat_starts(texts, min_length, array_size)
     places = save(_whole_suffixes(texts, starts, min_length))
-    array = save(
+    entries = save(
         places.groupBy("head", "entry", "suffix", "before")
         .agg(F.least(F.sum("copies"), F.lit(2)).alias("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .withColumn(
-            "rank",
-            F.row_number().over(Window.partitionBy("head").orderBy("suffix", "before", "copy")) - 1,
-        )
     )
-    in_order = array.repartition("head").sortWithinPartitions("head", "rank")
-    intervals = map_rows(
-        in_order.select("head", "suffix", "before"),
-        scan,
-        "head binary, length long, low int, high int",
-        NARROW_ROWS,
-    )
-    members = intervals.select(
+    in_order = SlicedGroups.of(entries, ["head"], ["suffix", "before", "copy"])
+    array = save(in_order.with_running_sums(rank=F.lit(1)).with_previous(previous="suffix").sliced)
+    members = _intervals(array, min_length).select(
         "head",
         F.concat_ws("-", F.lower(F.hex("head")), "low", "length").alias("repeat_id"),
         "length",
@@ -259,3 +245,29 @@ def _whole_suffixes(texts: DataFrame, starts: DataFrame, min_length: int) -> Dat
         .select("doc_id", "copies", "start", "head", "before", suffix.alias("suffix"))
         .withColumn("entry", F.concat_ws("-", F.sha2("suffix", 256), "before"))
     )
+
+
+def _intervals(array: DataFrame, min_length: int) -> DataFrame:
+    """Each head's maximal repeats as ranges of ranks: first within slices, then across them."""
+
+    def within(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (head, _), entries in groupby(rows, key=itemgetter(0, 1)):
+            runs = (
+                (common_prefix(previous or b"", suffix), rank, rank + 1, before)
+                for _, _, rank, before, previous, suffix in entries
+            )
+            left_open = []
+            yield from ((head, *found, None) for found in scan_runs(runs, min_length, left_open))
+            yield from ((head, *run) for run in left_open)
+
+    def across(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for head, left_open in groupby(rows, key=itemgetter(0)):
+            runs = chain((row[1:] for row in left_open), [END])
+            yield from ((head, *found, None) for found in scan_runs(runs, min_length, []))
+
+    schema = "head binary, length long, low long, high long, before int"
+    slices = array.select("head", SLICE, "rank", "before", "previous", "suffix")
+    slices = slices.repartition("head", SLICE).sortWithinPartitions("head", "rank")
+    scanned = save(map_rows(slices, within, schema, NARROW_ROWS))
+    stacks = scanned.dropna(subset="before").repartition("head").sortWithinPartitions("head", "low")
+    return scanned.where(F.isnull("before")).union(map_rows(stacks, across, schema, NARROW_ROWS))

@@ -1,7 +1,7 @@
 """Enhanced suffix arrays and a scan of their common-prefix intervals (Abouelhoda et al., 2004)."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 
@@ -10,6 +10,11 @@ from gatemeter.llm.hashing import ranges, window_hashes
 # In place of the byte before a suffix: there is none, or the suffixes of an interval disagree.
 DIVERSE = -1
 
+# Adjacent suffixes: the prefix shared with the one before them, their ranks from and up to, and
+# the byte before them.
+Run = tuple[int, int, int, int]
+END = (0, 0, 0, DIVERSE)
+
 
 def common_prefix(first: bytes, second: bytes) -> int:
     """How many leading bytes two strings share."""
@@ -24,20 +29,38 @@ def maximal_intervals(
     """The maximal repeats among sorted suffixes, each given with the byte before it.
 
     Yields ``(length, low, high)``: the suffixes from ``low`` up to ``high`` are all the occurrences
-    of one repeat. A stack holds the open intervals of the common-prefix tree, so inner intervals
-    come first. No interval extends to the right, and it is reported if it cannot extend to the
-    left either, that is, if its suffixes do not all follow the same byte.
+    of one repeat. Inner intervals of the common-prefix tree come before those around them.
+    """
+
+    def leaves() -> Iterator[Run]:
+        previous = b""
+        for rank, (suffix, before) in enumerate(suffixes):
+            yield common_prefix(previous, suffix), rank, rank + 1, before
+            previous = suffix
+
+    return scan_runs(chain(leaves(), [END]), min_length, [])
+
+
+def scan_runs(
+    runs: Iterable[Run], min_length: int, stack: list[Run]
+) -> Iterator[tuple[int, int, int]]:
+    """Join runs of suffixes into intervals, and yield those that are maximal repeats.
+
+    Two runs join when they share at least as much as either does with its other neighbour. If they
+    share more, they are a whole interval, which cannot extend to the right. It is reported if it
+    cannot extend to the left either, that is, if its suffixes do not all follow the same byte.
+
+    What cannot be joined yet stays on the ``stack``. So slices of an array can be scanned apart,
+    and then their stacks, followed by ``END``.
     """
-    stack = [(0, 0, DIVERSE)]
-    neighbours = pairwise(chain(suffixes, [(b"", DIVERSE)]))
-    for index, ((suffix, before), (following, _)) in enumerate(neighbours):
-        shared, low = common_prefix(suffix, following), index
-        while stack and stack[-1][0] >= shared:
-            length, low, others_before = stack.pop()
-            before = before if before == others_before else DIVERSE
-            if length > shared and length >= min_length and before == DIVERSE:
-                yield length, low, index + 1
-        stack.append((shared, low, before))
+    for run in runs:
+        while len(stack) > 1 and stack[-1][0] >= (around := max(run[0], stack[-2][0])):
+            (length, _, high, before), (shared, low, _, also_before) = stack.pop(), stack.pop()
+            before = before if before == also_before else DIVERSE
+            stack.append((shared, low, high, before))
+            if length > around and length >= min_length and before == DIVERSE:
+                yield length, low, high
+        stack.append(run)
 
 
 def longest_repeats(

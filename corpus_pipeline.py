@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 return the columns that they were given, and the last adds ``shard`` and ``slot``. The operators
 state how they treat nulls, repeated rows and other columns; an empty table stays empty.
+
+``spark-submit corpus_pipeline.py DATA OUTPUT`` writes a folder for each shard.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatemeter.llm.decontamination import drop_leaks
@@ -12,8 +16,9 @@ from gatemeter.llm.mixing import cycled_weights, mixed_documents, plan_mix
 from gatemeter.llm.near_duplicates import drop_near_duplicates
 from gatemeter.llm.quality_rules import drop_low_quality
 from gatemeter.llm.queries import SHARDS, SOURCE_WEIGHTS
-from gatemeter.llm.sharding import shuffle_into_shards
+from gatemeter.llm.sharding import shuffle_into_shards, write_shards
 from gatemeter.llm.tables import save
+from gatemeter.session import start_session
 from gatemeter.sources.tables import read_as_stored
 
 
@@ -57,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, mix and shard a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(start_session(), options.data), options.output)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.llm.tables import look_up, save, save_measuring
+from gatemeter.llm.tables import look_up_saved, save, save_measuring, table_bytes
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -18,13 +18,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     above = F.coalesce("grandparent", parent)
     links, moved = save(links), True
     while moved:
-        forest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-        joined = look_up(
-            look_up(links, forest, "node"),
-            forest.toDF("parent", "grandparent"),
-            "parent",
-            how="left",
+        forest, (size,) = save_measuring(
+            links.groupBy("node").agg(F.min("parent").alias("lowest")), table_bytes()
         )
+        joined = look_up_saved(links, forest, size, "node")
+        ancestors = forest.toDF("parent", "grandparent")
+        joined = look_up_saved(joined, ancestors, size, "parent", how="left")
         start = F.when(parent == lowest, node).otherwise(lowest)
         raised = joined.where(start != above).select(
             F.greatest(start, above).alias("node"),

@@ -26,10 +26,11 @@ from gatemeter.llm.markup import (
     squeeze,
 )
 
-FLOW, TITLE, CONTAINER, ARTICLE, FURNITURE = range(5)
+# Roles. Those before CONTAINER are running text, and STYLED is a paragraph or list with a class.
+FLOW, STYLED, TITLE, CONTAINER, MAIN, ARTICLE, FURNITURE = range(7)
 
 # What markup says about an element's purpose: tags, ARIA roles, and words in classes and ids.
-_CONTAINER_TAGS = frozenset("center div fieldset form header section td".split())
+_CONTAINER_TAGS = frozenset("center div fieldset form header section td tr".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
@@ -58,13 +59,14 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass
 class Outline:
-    """Nodes as (key, parent's index, role, style) and blocks as (node's index, text, link length).
+    """A page's nodes, parents first, and its blocks of text in page order.
 
-    Parents come before their children, and blocks are in page order. A style stands for the
-    sequence of a node's children, and is 0 if it has none.
+    A node is (key, parent's index, role, kind, style). The kind stands for its label, and is 0 for
+    one that says nothing. The style stands for the sequence of its children, and is 0 without any.
+    A block is (node's index, text, characters in links).
     """
 
-    nodes: list[tuple[int, int, int, int]]
+    nodes: list[tuple[int, int, int, int, int]]
     blocks: list[tuple[int, str, int]]
 
     @property
@@ -100,7 +102,7 @@ def outline(url: str, page: str) -> Outline:
 
     root = elements[0]
     site = fingerprint(_HOST.match(url.lower())[1] or page)
-    nodes, index_of_key, index_of = [(site, -1, CONTAINER, _style(root))], {}, {root: 0}
+    nodes, index_of_key, index_of = [(site, -1, CONTAINER, 0, _style(root))], {}, {root: 0}
     for element in elements[1:]:
         parent = index_of[element.parent]
         # A form or a class such as "sidebar-left" may wrap the whole page.
@@ -110,7 +112,8 @@ def outline(url: str, page: str) -> Outline:
         key = fingerprint((nodes[parent][0], element.label, role, place))
         if key not in index_of_key:
             index_of_key[key] = len(nodes)
-            nodes.append((key, parent, role, _style(element)))
+            kind = 0 if element.label in ("div", "td", "tr") else fingerprint(element.label)
+            nodes.append((key, parent, role, kind, _style(element)))
         index_of[element] = index_of_key[key]
     return Outline(nodes, [(index_of[element], text, linked) for element, text, linked in blocks])
 
@@ -134,12 +137,16 @@ def _describe(name: str, attribute_text: str, in_article: bool) -> tuple[str, in
         or _HIDDEN_STYLE.search(given.get("style", ""))
     ):
         role = FURNITURE
-    elif {name, given.get("role")} & {"article", "main"}:
+    elif "article" in (name, given.get("role")):
         role = ARTICLE
+    elif "main" in (name, given.get("role")):
+        role = MAIN
     elif name == "h1":
         role = TITLE
+    elif name in _CONTAINER_TAGS and not (name in ("td", "tr") and in_article):
+        role = CONTAINER
     else:
-        role = CONTAINER if name in _CONTAINER_TAGS and (name != "td" or not in_article) else FLOW
+        role = STYLED if words and name in ("p", "ol", "ul") else FLOW
     return ".".join([name, *sorted(words)]), role
 
 
@@ -190,7 +197,7 @@ class _Reader:
         rank = parent.children[label] = parent.children.get(label, 0) + 1
         if parent.style[-1:] != [label]:
             parent.style.append(label)
-        in_article = parent.in_article or role == ARTICLE
+        in_article = parent.in_article or role in (MAIN, ARTICLE)
         has_title = name in ("h1", "main")
         self.elements.append(_Element(label, role, parent, in_article, has_title, rank))
         return self.elements[-1]

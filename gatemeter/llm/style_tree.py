@@ -4,36 +4,21 @@ The pages of a host are merged into one tree, which exists only as a table of no
 be of any size. A node's *presentation* is important if its children are arranged in many ways, and
 its *content* if its blocks of text are each found on few pages; both are measured by entropy. Pages
 with the same layout share one decision on which branches to remove.
-
-Entropy says little about a host with few pages, and nothing against reader comments or rotating
-adverts. So what the markup itself marks as page furniture has no importance, and links have less.
 """
 
-import math
 import re
 from collections.abc import Iterator
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.llm.page_outline import (
-    ARTICLE,
-    CONTAINER,
-    FLOW,
-    FURNITURE,
-    TITLE,
-    Outline,
-    fingerprint,
-    outline,
-)
+from gatemeter.llm.page_outline import Outline, fingerprint, outline
+from gatemeter.llm.pruning import kept_nodes
 from gatemeter.llm.tables import look_up, save
 from gatemeter.llm.tasks import map_rows, utf8
 
 THRESHOLD = 0.6
 
-_ATTENUATION = 0.9
-_LEAST_CONTENT_SHARE = 0.7
 _DIGITS = re.compile("[0-9]+")
 
 
@@ -79,7 +64,8 @@ def _observe(pages: DataFrame) -> DataFrame:
             }
             yield read.layout, read.nodes, [key + lengths for key, lengths in features.items()]
 
-    schema = """layout long, nodes array<struct<node:long,parent:int,role:int,style:long>>,
+    schema = """layout long,
+        nodes array<struct<node:long,parent:int,role:int,kind:long,style:long>>,
         features array<struct<node:long,feature:long,length:int,linked:int>>"""
     return map_rows(pages, observe, schema)
 
@@ -116,68 +102,14 @@ def _decide(observed: DataFrame, tree: DataFrame, threshold: float) -> DataFrame
     """For each layout, whether it ``keeps`` the text of each of its nodes."""
 
     def decide(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((layout, _kept_nodes(nodes, threshold)) for layout, nodes in rows)
+        return ((layout, kept_nodes(nodes, threshold)) for layout, nodes in rows)
 
     layouts = observed.select("layout", "nodes").dropDuplicates(["layout"])
     members = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
-    described = F.struct("pos", "parent", "role", *tree.drop("node").columns)
+    described = F.struct("pos", "parent", "role", "kind", *tree.drop("node").columns)
     by_layout = look_up(members, tree, "node").groupBy("layout")
     return map_rows(
         by_layout.agg(F.sort_array(F.collect_list(described)).alias("nodes")),
         decide,
         "layout long, keeps array<boolean>",
     )
-
-
-def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
-    parents, roles = [node["parent"] for node in nodes], [node["role"] for node in nodes]
-    furniture = _within(parents, [role == FURNITURE for role in roles])
-    lengths = np.array([node["length"] / node["pages"] for node in nodes]) * ~furniture
-    content = np.array([_content_importance(node) for node in nodes])
-
-    # The main content is the weightiest text, in an article if there is one, with its container.
-    in_article = _within(parents, [role == ARTICLE for role in roles]) & (lengths > 0)
-    path = [max(range(len(nodes)), key=lambda i: (in_article[i], lengths[i] * (content[i] + 0.1)))]
-    while path[-1]:
-        path.append(parents[path[-1]])
-    body = next(index for index in path if roles[index] not in (FLOW, TITLE))
-    article = next((index for index in path if roles[index] == ARTICLE), 0)
-    in_body = _within(parents, [index == (article or body) for index in range(len(nodes))])
-    in_scope = _within(parents, [index == article for index in range(len(nodes))])
-
-    important = _branch_importance(nodes, lengths, content) >= threshold * content[path[0]]
-    alive = [True]
-    for index in range(1, len(nodes)):
-        is_running_text = body > 0 and in_body[index] and roles[index] != CONTAINER
-        stays = index in path or is_running_text or important[index]
-        alive.append(alive[parents[index]] and stays)
-    has_own_worth = in_body | (content >= threshold * content[path[0]])
-    has_title = any(role == TITLE for role, inside in zip(roles, in_scope) if inside)
-    wanted = in_scope | [role == TITLE and not has_title for role in roles]
-    return (np.array(alive) & has_own_worth & wanted & ~furniture).tolist()
-
-
-def _within(parents: list[int], marked: list[bool]) -> np.ndarray:
-    """Which nodes are marked or lie under a marked one."""
-    for index in range(1, len(parents)):
-        marked[index] = marked[index] or marked[parents[index]]
-    return np.array(marked)
-
-
-def _content_importance(node: dict) -> float:
-    entropy = node["spread"] / math.log(node["pages"]) if node["pages"] > 1 else 0
-    return round(1 - entropy, 9) * (1 - node["link_share"] ** 2)
-
-
-def _branch_importance(nodes: list[dict], lengths: np.ndarray, content: np.ndarray) -> np.ndarray:
-    """Blend each branch's content with its root's presentation, the more so the more styles."""
-    weighted, lengths, importance = lengths * content, lengths.copy(), np.zeros(len(nodes))
-    for index, node in reversed(list(enumerate(nodes))):
-        presentation = node["variety"] / math.log(node["pages"]) if node["pages"] > 1 else 1
-        share = max(_ATTENUATION ** node["styles"], _LEAST_CONTENT_SHARE)
-        below = weighted[index] / lengths[index] if lengths[index] else 0
-        importance[index] = share * below + (1 - share) * round(presentation, 9)
-        if index:
-            weighted[node["parent"]] += weighted[index]
-            lengths[node["parent"]] += lengths[index]
-    return importance

@@ -13,13 +13,18 @@ from tests.llm.support import prose, with_clashing_columns
 MENU = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(6))
 FIXED = prose("fixed", 120)
 
-# Made-up sites. The first two say nothing about their parts, so only the entropies can tell.
+# Made-up sites. The first four say nothing about their parts, so only the entropies can tell.
 SITES = {
     "divs": f"""<div><ul>{MENU}</ul></div><div><div><p>{FIXED}<p>Visitor {{number}}</div>
         <div><h1>{{title}}</h1>{{body}}<div>{prose("plug", 20)}</div></div></div>
         <p>Copyright 20{{number}} {prose("owner", 9)}""",
     "tables": f"""<table><tr><td colspan=2>{FIXED}<tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}
         <td><a href="/next">{{other}}</a></table>""",
+    "opaque": f"""<div class="a">{FIXED}</div><div class="b"><h1>{{title}}</h1>
+        <p class="c">{prose("plug", 20)}</p>{{body}}</div>
+        <div class="d"><div class="e"><p>{{other}}</div><div class="e"><p>{{other}}!</div></div>""",
+    "bands": f"""<div class="a"><h1>Site</h1></div><div class="b"><h1>{{title}}</h1></div>
+        <div class="c">{{body}}</div><div class="d"><p>{{other}}</div><div>{FIXED}</div>""",
     "landmarks": f"""<form><header><h1>Site</h1><nav>{MENU}</nav></header>
         <div id="cookieBar">{{other}}</div><div class="page has-sidebar"><main><article>
         <header><h1>{{title}}</h1></header><div class="ad-slot">{{other}}</div>{{body}}
@@ -67,6 +72,7 @@ def test_odd_rows(spark):
         (5, "http://copies.example/1", copied, "Same story"),
         (5, "http://copies.example/1", copied, "Same story"),
         (None, "http://b.example", '<p title="a>b">One<br>Two<!-- cut', "One\nTwo"),
+        (6, "d.example", "<section><h1>A</h1>B b</section><section>C</section>", "A\nB b\nC"),
         (7, "http://c.example", '<div class="ad">Buy</div><article></article>', ""),
     ]
     result = extract_main_text(with_clashing_columns(pages(spark, [case[:3] for case in cases])))

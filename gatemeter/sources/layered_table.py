@@ -1,13 +1,14 @@
 """Keyed Parquet tables to which a merge adds only the rows that it changes.
 
-Each merge writes a new folder, a *layer*, with its new rows and the keys of the rows that they
-replace, both by date. A note, written last, lists the layers that count, so a merge that stops
+Each merge writes a new folder, a *layer*, with its new rows by date and the keys of the rows that
+they replace. A note, written last, lists the layers that count, so a merge that stops
 halfway has changed nothing and readers never see a part of one. Files are never altered.
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ MOST_LAYERS_PER_DATE = 32
 LAYER = "layer"
 REPLACES = "replaces"
 
+_PLACE = f"struct<{LAYER} int, date date>"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass
 class _Note:
@@ -45,7 +49,7 @@ class LayeredTable:
     key: Sequence[str]
     date_column: str
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The names in the schema."""
         return StructType.fromDDL(self.schema).names
@@ -63,7 +67,7 @@ class LayeredTable:
         note = self._note()
         rows = self._scan(note, "rows", dates).select(*self.columns, LAYER)
         if replacing := {layer for layer, _ in self._folders(note, "replaced", dates)}:
-            gone = self._scan(note, "replaced", dates).select(*self.key, F.col("old").alias(LAYER))
+            gone = self._scan(note, "replaced", dates).select(*self.key, f"old.{LAYER}")
             size = sum(note.replaced_bytes[str(layer)] for layer in replacing)
             rows = rows.join(broadcast_if_small(gone, size), [*self.key, LAYER], "anti")
         return rows.select(*self.columns)
@@ -112,20 +116,19 @@ class LayeredTable:
         note, written = self._note(), Observation()
         note.layer, note.label = note.layer + 1, label
         if REPLACES not in rows.columns:
-            rows = rows.withColumn(REPLACES, F.lit(None).cast(f"struct<{LAYER} int, date date>"))
+            rows = rows.withColumn(REPLACES, F.lit(None).cast(_PLACE))
         is_row, old = F.col("kind") == "rows", F.col(REPLACES)
         kinds = F.when(old.isNull(), F.lit(["rows"])).otherwise(F.lit(["rows", "replaced"]))
         values = {n: F.when(is_row, F.col(n)) for n in self.columns if n not in self.key}
-        values[self.date_column] = F.when(is_row, F.col(self.date_column)).otherwise(old["date"])
         (
             rows.withColumn("kind", F.explode(kinds))
             .withColumns(values)
-            .select(*self.columns, "kind", F.when(~is_row, old[LAYER]).alias("old"))
+            .select(*self.columns, "kind", F.when(~is_row, old).alias("old"))
             .hint("rebalance", "kind", self.date_column)
             .observe(
                 written,
-                dates_in(F.when(is_row, F.col(self.date_column))).alias("rows"),
-                dates_in(F.when(~is_row, F.col(self.date_column))).alias("replaced"),
+                dates_in(self.date_column).alias("rows"),
+                dates_in("old.date").alias("replaced"),
                 total(F.when(~is_row, row_bytes(*self.key))).alias("bytes"),
             )
             .write.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="STATIC")
@@ -149,6 +152,7 @@ class LayeredTable:
         return _Note()
 
     def _folder(self, layer: int | str, kind: str, day: str) -> str:
+        day = _NO_DATE if kind == "replaced" else day
         return f"{self.path}/{LAYER}={layer}/kind={kind}/{self.date_column}={day}"
 
     @staticmethod
@@ -157,8 +161,9 @@ class LayeredTable:
         return [(n, day) for day in days for n, held in note.folders.get(day, ()) if held == kind]
 
     def _scan(self, note: _Note, kind: str, dates: Collection[str] | None) -> DataFrame:
-        schema = f"{self.schema}, old int, {LAYER} int, kind string"
-        folders = [self._folder(n, kind, day) for n, day in self._folders(note, kind, dates)]
+        schema = f"{self.schema}, old {_PLACE}, {LAYER} int, kind string"
+        folders = {self._folder(n, kind, day) for n, day in self._folders(note, kind, dates)}
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*sorted(folders))

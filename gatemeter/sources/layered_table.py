@@ -152,7 +152,8 @@ class LayeredTable:
         return _Note()
 
     def _folder(self, layer: int | str, kind: str, day: str) -> str:
-        day = _NO_DATE if kind == "replaced" else day
+        if kind == "replaced" and self.date_column not in self.key:
+            day = _NO_DATE
         return f"{self.path}/{LAYER}={layer}/kind={kind}/{self.date_column}={day}"
 
     @staticmethod

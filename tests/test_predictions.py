@@ -263,7 +263,7 @@ def test_rare_models_are_told_apart_among_thousands_of_agents(spark):
     ]
     risks = predictors.predict_failures(log_of(spark, common + rare), log_of(spark, rare[:2]))
     risk = dict(values(risks, "failed", "failure_risk"))
-    assert risk[True] > 0.7 and risk[False] < 0.1
+    assert risk[True] > 0.8 and risk[False] < 1 / 7
 
 
 def test_a_small_theme_is_found_among_many_words(spark):

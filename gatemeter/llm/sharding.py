@@ -2,7 +2,8 @@
 
 The first pass scatters the rows into small buckets by a seeded hash. The second shuffles each
 bucket by Fisher-Yates. The buckets, laid end to end, are a uniformly random order of all rows,
-which is cut into shards. The rows cross the network once and are never sorted as a whole.
+which is cut into shards. The rows are never sorted as a whole. They cross the network once, or
+twice if some are copies that must first be told apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -1,7 +1,7 @@
 """Running a Python generator over the rows of each task, with Arrow transfer and bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,20 +27,28 @@ def map_rows(
     schema: str,
     batch_rows: int = WIDE_ROWS,
 ) -> DataFrame:
-    """The tuples that ``function`` yields for each task's tuples, sent ``batch_rows`` at a time."""
+    """The tuples that ``function`` yields for each task's tuples.
+
+    They are sent ``batch_rows`` at a time, and whenever an input batch ends. Spark limits the bytes
+    of those, so long texts do not pile up.
+    """
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, WIDE_ROWS):
-                yield from zip(*(c.to_pylist() for c in batch.slice(start, WIDE_ROWS).columns))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        produced = iter(function(unpack(batches)))
-        while batch := list(islice(produced, batch_rows)):
-            columns = [pa.array(values, field.type) for values, field in zip(zip(*batch), layout)]
-            yield pa.RecordBatch.from_arrays(columns, schema=layout)
+        batches_read = 0
+
+        def unpack() -> Iterator[tuple]:
+            nonlocal batches_read
+            for batch in batches:
+                batches_read += 1
+                for start in range(0, batch.num_rows, WIDE_ROWS):
+                    yield from zip(*(c.to_pylist() for c in batch.slice(start, WIDE_ROWS).columns))
+
+        for _, produced in groupby(function(unpack()), key=lambda _: batches_read):
+            while some := list(islice(produced, batch_rows)):
+                columns = [pa.array(values, f.type) for values, f in zip(zip(*some), layout)]
+                yield pa.RecordBatch.from_arrays(columns, schema=layout)
 
     return rows.mapInArrow(run, result)
 

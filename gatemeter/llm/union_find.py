@@ -30,7 +30,6 @@ def find_roots(links: DataFrame) -> DataFrame:
             F.least(start, above).alias("parent"),
             ((parent != lowest) | (parent != above)).alias("moved"),
         )
-        distinct = raised.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        links, (moved,) = save_measuring(distinct, F.count_if("moved"))
+        links, (moved,) = save_measuring(raised, F.count_if("moved"))
         links = links.drop("moved")
-    return links
+    return forest.toDF("node", "parent")

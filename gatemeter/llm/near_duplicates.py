@@ -19,10 +19,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from gatemeter.functions.measures import total
 from gatemeter.llm.superminhash import band_keys, shingle_set, signatures, spanning_links
-from gatemeter.llm.tables import filter_ids, look_up, save, save_measuring
+from gatemeter.llm.tables import (
+    filter_ids,
+    look_up,
+    look_up_saved,
+    narrow_lookup,
+    save,
+    save_measuring,
+)
 from gatemeter.llm.tasks import NARROW_ROWS, chunks, map_rows, utf8
-from gatemeter.llm.union_find import find_roots
+from gatemeter.llm.union_find import find_roots, move_to_roots
+from gatemeter.scaling.joins import Lookup, row_bytes
 
 _SHINGLES_PER_CHUNK = 2**17
 _DOCUMENT_OVERHEAD = 256
@@ -68,12 +77,12 @@ def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
             *(F.first(name).alias(name) for name in ("n_shingles", "buckets")),
         )
         .where(F.col("doc_id").isNotNull())
-    )
-    grouped = (
-        _with_component(originals.drop("buckets"), _link(docs, originals, rule))
-        .where((F.col("copies") > 1) | (F.col("component") != F.col("doc_id")))
-        .select("digest", "component")
-    )
+    ).withColumn("component", F.col("doc_id"))
+    linked = originals.drop("buckets")
+    for roots in _link(docs, originals, rule):
+        linked = move_to_roots(linked, roots, "component")
+    has_company = (F.col("copies") > 1) | (F.col("component") != F.col("doc_id"))
+    grouped = linked.where(has_company).select("digest", "component")
     component = F.coalesce("component", "doc_id")
     return look_up(sketches.drop("buckets"), grouped, "digest", how="left").select(
         "doc_id",
@@ -119,24 +128,21 @@ def _sketch(docs: DataFrame, rule: Similarity) -> DataFrame:
 
 def _shingle_sets(texts: DataFrame, rule: Similarity) -> DataFrame:
     def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            yield doc_id, shingle_set(text, rule.shingle_words).view(np.int64)
+        for *facts, text in rows:
+            yield *facts, shingle_set(text, rule.shingle_words).view(np.int64)
 
-    return map_rows(texts, shingle, "doc_id long, shingles array<long>")
+    schema = "doc_id long, component long, stray boolean, shingles array<long>"
+    return map_rows(texts.select("doc_id", "component", "stray", "text"), shingle, schema)
 
 
-def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
-    """The root of every document that is linked with a smaller one."""
-    banded = originals.select(
-        "doc_id",
-        "n_shingles",
-        F.col("doc_id").alias("component"),
-        F.explode("buckets").alias("bucket"),
-    )
-    members = _neighbourhoods(banded).drop("component")
-    texts = save(filter_ids(_texts(docs), members, keep=True).distinct())
+def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> list[Lookup]:
+    """Forests to follow in turn: the first unites documents, and a second may unite its trees."""
+    banded = originals.selectExpr("doc_id", "n_shingles", "component", "explode(buckets) AS bucket")
+    members = _neighbourhoods(banded).withColumn("root", F.col("component"))
+    candidates = narrow_lookup(members.select("doc_id").distinct())
+    texts = save(candidates.join(_texts(docs), ["doc_id"]).distinct())
     sizes = members.groupBy("leader").agg(_blocks(_weight(), rule).alias("blocks"))
-    members = look_up(members, sizes, "leader")
+    members = narrow_lookup(sizes).join(members, ["leader"])
 
     # Some members also visit a second block, which ties the blocks of a large group together.
     visits = F.pmod(F.xxhash64("doc_id"), F.lit(_ONE_VISITOR_IN)) == 0
@@ -144,30 +150,29 @@ def _link(docs: DataFrame, originals: DataFrame, rule: Similarity) -> DataFrame:
     tiles = F.array_distinct(F.array(home, F.when(visits, _pick("blocks", seed=1)).otherwise(home)))
     roots = find_roots(_verify(members, tiles, texts, rule))
 
-    doubtful, (count,) = save_measuring(
-        _doubtful(_with_component(members.where(F.col("blocks") > 1), roots)), F.count("*")
+    divided = move_to_roots(members.where(F.col("blocks") > 1), roots, "component")
+    doubtful = narrow_lookup(_doubtful(divided))
+    if doubtful.table.isEmpty():
+        return [roots]
+    texts = doubtful.join(texts, ["doc_id"])
+    rare, (count,) = save_measuring(
+        _rare_buckets(save(_shingle_sets(texts, rule)), rule), F.count("*")
     )
     if not count:
-        return roots
-    sets = _shingle_sets(filter_ids(texts, doubtful, keep=True), rule)
-    rivals = _neighbourhoods(save(_rare_buckets(save(look_up(sets, doubtful, "doc_id")), rule)))
-    return find_roots(roots.unionByName(_verify_across_blocks(rivals, texts, rule)))
+        return [roots]
+    bridges = _verify_across_blocks(_neighbourhoods(rare), texts["doc_id", "text"], rule)
+    return [roots, find_roots(bridges)]
 
 
 def _doubtful(members: DataFrame) -> DataFrame:
     """The members of neighbourhoods with several components. A ``stray`` is not in the largest."""
     sizes = members.groupBy("leader", "component").count()
     main = F.max_by("component", F.struct("count", "component")).alias("main")
-    unsettled = sizes.groupBy("leader").agg(main, _is_mixed()).where("mixed")
-    by_document = look_up(members, unsettled, "leader").groupBy("doc_id", "component")
+    unsettled = narrow_lookup(sizes.groupBy("leader").agg(main, _is_mixed()).where("mixed"))
+    by_document = unsettled.join(members, ["leader"]).groupBy("doc_id", "component")
     return by_document.agg(F.max(F.col("component") != F.col("main")).alias("stray"))
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    found = look_up(rows, roots.toDF("doc_id", "component"), "doc_id", how="left")
-    return found.withColumn("component", F.coalesce("component", "doc_id"))
-
-
 def _is_mixed() -> Column:
     return (F.min("component") != F.max("component")).alias("mixed")
 
@@ -187,7 +192,7 @@ def _pick(blocks: str, seed: int) -> Column:
 def _neighbourhoods(bucketed: DataFrame) -> DataFrame:
     """The members of the buckets that hold several components, once for each ``leader``."""
     leaders = bucketed.groupBy("bucket").agg(F.min("doc_id").alias("leader"), _is_mixed())
-    led = look_up(bucketed, leaders.where("mixed").drop("mixed"), "bucket")
+    led = narrow_lookup(leaders.where("mixed").drop("mixed")).join(bucketed, ["bucket"])
     return save(led.drop("bucket").distinct())
 
 
@@ -196,17 +201,20 @@ def _rare_buckets(sets: DataFrame, rule: Similarity) -> DataFrame:
 
     Shingles that no other component holds count as the rarest, and need no bucket. Documents that
     are not strays only have to meet strays, so they join those buckets as if of one component.
+    ``root`` keeps the component that a document is really in.
     """
 
     def held(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("doc_id", "component", "n_shingles", "explode(shingles) AS bucket")
+        return rows.selectExpr(
+            "doc_id", "component", "component AS root", "n_shingles", "explode(shingles) AS bucket"
+        )
 
     def suffice(shingles: Column) -> Column:
         return 100 * shingles.cast("long") >= rule.percent * F.col("n_shingles")
 
     sets, mixed = sets.withColumn("n_shingles", F.size("shingles").cast("long")), F.col("mixed")
     # A row for each shared shingle, and one for all the unshared ones that a document is first in.
-    tally = save(
+    tally, (unshared_bytes, shared_bytes) = save_measuring(
         held(sets)
         .groupBy("bucket")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), _is_mixed())
@@ -214,19 +222,22 @@ def _rare_buckets(sets: DataFrame, rule: Similarity) -> DataFrame:
             F.when(mixed, F.col("bucket")).alias("bucket"),
             F.when(~mixed, F.col("doc_id")).alias("doc_id"),
         )
-        .agg(F.max("holders").alias("holders"), F.count("*").alias("unshared"))
+        .agg(F.max("holders").alias("holders"), F.count("*").alias("unshared")),
+        total(F.when(F.isnotnull("doc_id"), row_bytes("doc_id", "unshared"))),
+        total(F.when(F.isnotnull("bucket"), row_bytes("bucket", "holders"))),
     )
-    unshared = tally["doc_id", "unshared"].dropna()
-    strays = look_up(sets.where("stray"), unshared, "doc_id", how="left")
+    unshared, shared = tally["doc_id", "unshared"].dropna(), tally["bucket", "holders"].dropna()
+    strays = look_up_saved(sets.where("stray"), unshared, unshared_bytes, "doc_id", how="left")
     hopeful = strays.where(suffice(F.col("n_shingles") - F.zeroifnull("unshared")))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket")
     rarest = save(
-        look_up(held(hopeful), tally["bucket", "holders"].dropna(), "bucket")
+        look_up_saved(held(hopeful), shared, shared_bytes, "bucket")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(suffice(F.col("rank")))
         .drop("holders", "rank")
     )
-    others = look_up(held(sets.where("NOT stray")), rarest.select("bucket").distinct(), "bucket")
+    buckets = narrow_lookup(rarest.select("bucket").distinct())
+    others = buckets.join(held(sets.where("NOT stray")), ["bucket"])
     return rarest.unionByName(others.withColumn("component", F.lit(_SETTLED)))
 
 
@@ -252,20 +263,21 @@ def _verify_across_blocks(members: DataFrame, texts: DataFrame, rule: Similarity
 def _verify(members: DataFrame, tiles: Column, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Send each member to its ``tiles`` and return a spanning forest of each tile's links.
 
-    Texts travel and not their sets, which are larger and do not compress.
+    A link is reported between the ``root`` of its two ends, unless they have the same. Texts travel
+    and not their sets, which are larger and do not compress.
     """
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile in groupby(rows, key=lambda row: row[:2]):
-            ids, sets = zip(*((row[2], shingle_set(row[3], rule.shingle_words)) for row in tile))
+            roots, sets = zip(*((row[2], shingle_set(row[3], rule.shingle_words)) for row in tile))
             for member, first in spanning_links(sets, rule.percent):
-                if ids[member] != ids[first] and len(sets[member]):
-                    yield ids[member], ids[first]
+                if roots[member] != roots[first] and len(sets[member]):
+                    yield roots[member], roots[first]
 
     dealt = (
         members.join(texts, "doc_id")
-        .select("leader", F.explode(tiles).alias("tile"), "doc_id", "text")
+        .select("leader", F.explode(tiles).alias("tile"), "root", "text")
         .repartition("leader", "tile")
-        .sortWithinPartitions("leader", "tile", "doc_id")
+        .sortWithinPartitions("leader", "tile", "root")
     )
     return map_rows(dealt, compare, "node long, parent long", NARROW_ROWS)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gatemeter.functions.measures import total
-from gatemeter.scaling.joins import join_salted, row_bytes
+from gatemeter.scaling.joins import Lookup, join_salted, row_bytes
 from gatemeter.scaling.reuse import new_work_folder
 from gatemeter.session import changed_settings
 
@@ -57,6 +57,15 @@ def look_up_saved(
     return join_salted(rows, table, keys, how)
 
 
+def narrow_lookup(table: DataFrame) -> Lookup:
+    """Checkpoint and measure a table of a few numbers per key, for any number of joins.
+
+    Such a table gains little from Parquet, whose writer costs each task more than its rows do.
+    """
+    with changed_settings(table.sparkSession, _FREE_SHUFFLE_FILES):
+        return Lookup.of(table, BROADCAST_LIMIT_BYTES)
+
+
 def filter_ids(docs: DataFrame, listed: DataFrame, keep: bool) -> DataFrame:
     """Keep or drop the rows whose ``doc_id`` is listed. Null is an id like any other."""
     ids, (size,) = save_measuring(listed.select("doc_id").distinct(), table_bytes())

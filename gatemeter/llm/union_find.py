@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatemeter.llm.tables import look_up_saved, save, save_measuring, table_bytes
+from gatemeter.llm.tables import narrow_lookup, save_measuring
+from gatemeter.scaling.joins import Lookup
 
 
-def find_roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame) -> Lookup:
     """Point every linked node at the smallest node that it can reach.
 
     Both tables have the columns ``node`` and ``parent``, with ``parent < node``; roots get no row.
@@ -16,14 +17,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
     above = F.coalesce("grandparent", parent)
-    links, moved = save(links), True
+    links, (moved,) = save_measuring(links, F.count("*"))
+    forest = Lookup(links, is_small=not moved)
     while moved:
-        forest, (size,) = save_measuring(
-            links.groupBy("node").agg(F.min("parent").alias("lowest")), table_bytes()
-        )
-        joined = look_up_saved(links, forest, size, "node")
-        ancestors = forest.toDF("parent", "grandparent")
-        joined = look_up_saved(joined, ancestors, size, "parent", how="left")
+        forest = narrow_lookup(links.groupBy("node").agg(F.min("parent").alias("parent")))
+        joined = _named(forest, "node", "lowest").join(links, ["node"])
+        joined = _named(forest, "parent", "grandparent").join(joined, ["parent"], "left")
         start = F.when(parent == lowest, node).otherwise(lowest)
         raised = joined.where(start != above).select(
             F.greatest(start, above).alias("node"),
@@ -32,4 +31,14 @@ def find_roots(links: DataFrame) -> DataFrame:
         )
         links, (moved,) = save_measuring(raised, F.count_if("moved"))
         links = links.drop("moved")
-    return forest.toDF("node", "parent")
+    return forest
+
+
+def move_to_roots(rows: DataFrame, roots: Lookup, column: str) -> DataFrame:
+    """Replace each node in ``column`` by its root. A node without links is its own."""
+    found = _named(roots, column, "_root").join(rows, [column], "left")
+    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
+def _named(forest: Lookup, node: str, parent: str) -> Lookup:
+    return Lookup(forest.table.toDF(node, parent), forest.is_small)

@@ -7,7 +7,7 @@ from gatemeter.llm import queries, tables
 from gatemeter.llm.hashing import scramble
 from gatemeter.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
 from gatemeter.llm.superminhash import signatures
-from gatemeter.llm.union_find import find_roots
+from gatemeter.llm.union_find import find_roots, move_to_roots
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, revised, with_clashing_columns
 
@@ -83,11 +83,18 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, broadcast_limit):
 def test_union_find_follows_long_shuffled_chains(spark):
     nodes = random.Random(5).sample(range(-500, 500), 150)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[2:])]
-    roots = dict(find_roots(spark.createDataFrame(links, "node long, parent long")).collect())
+    roots = dict(find_roots(spark.createDataFrame(links, "node long, parent long")).table.collect())
     expected = brute_force.smallest_reachable(nodes, links)
     assert roots == {node: root for node, root in expected.items() if node != root}
 
 
+@pytest.mark.parametrize("links, expected", [([], [1, 2, 3]), ([(3, 1)], [1, 1, 2])])
+def test_nodes_without_links_are_their_own_roots(spark, links, expected):
+    roots = find_roots(spark.createDataFrame(links, "node long, parent long"))
+    moved = move_to_roots(spark.range(1, 4), roots, "id")
+    assert sorted(row.id for row in moved.collect()) == expected
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     rows = duplicate_groups(docs).collect()

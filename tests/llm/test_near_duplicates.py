@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from gatemeter.llm import queries, tables
+from gatemeter.llm import near_duplicates, queries, tables
 from gatemeter.llm.hashing import scramble
 from gatemeter.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
 from gatemeter.llm.superminhash import signatures
@@ -66,8 +66,21 @@ def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(spark):
     assert [found[doc_id][1] for doc_id in texts] == [1, 1, 3, 4, 5, 5, 7, 8]
 
 
+@pytest.fixture
+def forests(monkeypatch):
+    """The result of each union-find that grouping runs."""
+    found = []
+
+    def recording(links):
+        found.append(find_roots(links))
+        return found[-1]
+
+    monkeypatch.setattr(near_duplicates, "find_roots", recording)
+    return found
+
+
 @pytest.mark.parametrize("broadcast_limit", [tables.BROADCAST_LIMIT_BYTES, 0])
-def test_crowded_buckets_lose_no_link(spark, monkeypatch, broadcast_limit):
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, forests, broadcast_limit):
     monkeypatch.setattr(tables, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     chance, base, passage = random.Random(3), prose("base", 100), prose("passage", 70)
     texts = [revised(base, seed, chance.randint(1, 4)) for seed in range(120)]
@@ -78,6 +91,8 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, broadcast_limit):
     rule = Similarity(3, 85, block_shingles=3000)
     found = by_id(duplicate_groups(documents(spark, texts.items()), rule))
     assert found == brute_force.duplicate_groups(texts, 3, 85)
+    within_blocks, across_blocks = (forest.table.count() for forest in forests)
+    assert within_blocks and across_blocks
 
 
 def test_union_find_follows_long_shuffled_chains(spark):

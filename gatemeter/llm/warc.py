@@ -20,6 +20,7 @@ Headers = list[tuple[str, str]]
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _GZIP_MAGIC = b"\x1f\x8b"
+_MEMBER_END = "\0"
 _DIGEST_NAMES = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -38,10 +39,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return map_rows(files, split, "file string, number long, record binary")
 
 
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write the non-null values of ``record`` under a new ``path``, one gzipped file per task."""
-    lines = records.where(F.isnotnull("record")).select(F.col("record").cast("string"))
-    lines.write.text(path, compression="gzip", lineSep=RECORD_END)
+def write_archives(records: DataFrame, path: str, seekable: bool = False) -> None:
+    """Write the non-null values of ``record`` under a new ``path``, one gzipped file per task.
+
+    With ``seekable``, each record is a gzip member of its own, as the standard recommends, and can
+    be read from its offset alone. Spark names such files ``.txt``; readers go by their content.
+    """
+    given = records.where(F.isnotnull("record")).select(F.col("record").cast("binary"))
+    layout = {"compression": "gzip", "lineSep": RECORD_END}
+    if seekable:
+        given = map_rows(given, lambda rows: ((_member(*row),) for row in rows), "record binary")
+        layout = {"compression": "none", "lineSep": _MEMBER_END}
+    given.select(F.col("record").cast("string")).write.text(path, **layout)
 
 
 def split_message(message: bytes) -> tuple[str, Headers, bytes]:
@@ -86,6 +95,17 @@ def contradicts(stated: str | None, content: bytes) -> bool:
     return value.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("=")
 
 
+def _member(record: bytes) -> bytes:
+    """A gzipped record without its last byte, which the writer adds as the line separator.
+
+    That byte is the highest of the length, so zero below 16 MB. An empty member follows the others.
+    """
+    member, end = gzip.compress(record + RECORD_END.encode(), 6, mtime=0), _MEMBER_END.encode()
+    if not member.endswith(end):
+        member += gzip.compress(b"", mtime=0)
+    return member.removesuffix(end)
+
+
 def _records(content: bytes) -> Iterator[bytes | None]:
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):

@@ -4,6 +4,9 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
+
+import pytest
 
 from gatemeter.llm.warc import read_archives, write_archives
 from gatemeter.llm.warc_derivatives import derive_records
@@ -91,14 +94,28 @@ def test_encodings_damage_and_odd_rows(spark):
     assert [row[1:] for row in rows if row.number == 4] == [r[1:] for r in rows if r.number == 5]
 
 
-def test_records_make_a_round_trip_through_files(spark, tmp_path):
+@pytest.mark.parametrize("seekable", [False, True])
+def test_records_make_a_round_trip_through_files(spark, tmp_path, seekable):
     records = table(spark, [response(n, bytes(range(n)) + b"\r\n\r\nWARC/1.0") for n in range(256)])
     both = records.select("record").union(derive_records(records).select("record"))
-    write_archives(both, f"{tmp_path}/out")
+    write_archives(both, f"{tmp_path}/out", seekable)
     read = read_archives(spark, f"{tmp_path}/out").select("record")
     assert sorted(read.collect()) == sorted(both.collect())
 
 
+def test_a_seekable_archive_has_a_member_for_each_record(spark, tmp_path):
+    records = [response(0, b"first"), response(1, b"x" * 2**24), response(2, b"")]
+    write_archives(table(spark, [*records, None]).coalesce(1), f"{tmp_path}/out", seekable=True)
+    (file,) = tmp_path.glob("out/part-*")
+    rest, members = file.read_bytes(), []
+    while rest:
+        reader = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(reader.decompress(rest))
+        assert reader.eof
+        rest = reader.unused_data
+    assert list(map(sha1, filter(None, members))) == [sha1(r + b"\r\n\r\n") for r in records]
+
+
 def test_a_cut_off_file_gives_its_whole_records_and_a_null(spark, tmp_path):
     records = [response(number, prose(number, 200).encode()) for number in range(3)]
     members = b"".join(gzip.compress(record + b"\r\n\r\n") for record in records)

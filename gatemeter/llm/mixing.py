@@ -17,6 +17,7 @@ from gatemeter.functions.measures import total
 from gatemeter.llm.tables import look_up, save, save_measuring, with_offsets
 from gatemeter.scaling.copies import number_copies
 from gatemeter.scaling.ordering import SlicedGroups
+from gatemeter.scaling.reuse import evaluate_once
 from gatemeter.scaling.sizing import task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -208,12 +209,13 @@ def _draw_blocks(sources: DataFrame, slots: int, mix: Mix) -> DataFrame:
     blocks, full_blocks = _div(size + length - 1, length), _div(size, length)
     step = F.col("draw") % blocks
     shuffled = permuted(step, full_blocks, seed, F.col("stream"), epoch)
-    return (
+    # A slot is few bytes but much work, so the tasks must not be merged by the size of their input.
+    draws = (
         with_offsets(dealt, "draw", F.lit(1), "stream", "shard", ["slot"])
+        .repartition(task_count(sources.sparkSession), "shard", "slot")
         .withColumn("epoch", _div(F.col("draw"), blocks))
-        .select(
-            *("stream", "shard", "slot", "epoch"),
-            F.when(step < full_blocks, shuffled).otherwise(step).alias("block"),
-            F.least(F.col("quota") - epoch * size - step * length, F.lit(length)).alias("filled"),
-        )
+    )
+    return evaluate_once(draws, block=F.when(step < full_blocks, shuffled).otherwise(step)).select(
+        *("stream", "shard", "slot", "epoch", "block"),
+        F.least(F.col("quota") - epoch * size - step * length, F.lit(length)).alias("filled"),
     )

@@ -15,7 +15,7 @@ from gatemeter.llm.mixing import (
     words_taken,
 )
 from tests.llm.brute_force import WORD
-from tests.llm.support import documents, odd_rows, with_clashing_columns
+from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 
 
 def targets_by_resharing(sizes):
@@ -93,3 +93,9 @@ def test_a_permutation_takes_every_place_once(spark):
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert words_taken(plan_mix(docs, cycled_weights(docs, [1]))).collect() == []
+
+
+def test_a_slots_permutation_is_computed_once(spark):
+    docs = documents(spark, [(number, prose(number, 40)) for number in range(6)])
+    plan = plan_mix(docs, cycled_weights(docs, [1]), Mix(block_words=8))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1

@@ -1,7 +1,8 @@
 """The wording by which common licences are granted, under their SPDX identifiers.
 
 Each has its usual one-line notices, and the standard header or the grant from the licence's own
-public text. To recognise more licences, pass further templates to the scan.
+public text. Licences whose whole text opens with a title have that too. To recognise more licences,
+pass further templates to the scan.
 """
 
 PROPRIETARY = "LicenseRef-All-Rights-Reserved"
@@ -72,9 +73,21 @@ _NAMES = {
     **{key: [f"the GNU {name}, version {version}"] for key, (name, version) in _GNU.items()},
 }
 
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3",
+    "GPL-1.0": "GNU General Public License, Version 1",
+    "LGPL-2.0": "GNU Library General Public License, Version 2",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    **{key: f"GNU {name}, Version {version}" for key, (name, version) in _GNU.items()},
+}
+
 TEMPLATES = (
     *_GRANTS.items(),
     *((key, _GNU_HEADER.format(name=name, version=v)) for key, (name, v) in _GNU.items()),
     *((key, f"Licensed under {name}.") for key, names in _NAMES.items() for name in names),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
+    *_TITLES.items(),
 )

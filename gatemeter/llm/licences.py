@@ -21,6 +21,7 @@ _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.\d)?)?(\.(
 _CUES = "licen|copyright|rights|permission|redistribut|public domain|commons|cc by|cc0".split("|")
 _MOST_LINES_BETWEEN_CUES = 4
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\W\d])")
+_TITLE = re.compile(r"\W*+(?:\w++\s++){1,5}licen[cs]e\W++version\s++\d+(?:\.\d+)*")
 _TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W_]+")
 
 
@@ -34,16 +35,17 @@ def scan_licences(
     ``origin`` is ``own`` if the text holds a notice, ``inherited`` if a licence file in the same
     or the nearest higher directory of the repository applies, else ``none``. ``licence_path`` and
     ``similarity`` tell which file matched and how well. Of several matches in one file or
-    directory, the one with the most matching wording wins, then the last by name. An unrecognised
+    directory, the one with the most matching wording wins, then the last by name. But whole
+    licences mention others, so within a licence file a recognised title decides. An unrecognised
     licence file still hides those above it: its directory inherits a null licence.
 
     ``templates`` are pairs of a licence and a wording. A null text has no notice, a file without a
     path inherits nothing, and null is a repository like any other. Repeated rows get the same
     result, and other columns are ignored.
     """
-    noticed = save(_notices(files).withColumn("wording", F.xxhash64("notices")))
+    noticed = save(_notices(files).withColumn("wording", F.xxhash64("title", "notices")))
     matches = _best_matches(noticed, templates, min_similarity)
-    scanned = save(look_up(noticed.drop("notices"), matches, "wording", how="left"))
+    scanned = save(look_up(noticed.drop("title", "notices"), matches, "wording", how="left"))
 
     is_own = F.isnotnull("match")
     applies = F.when(is_own, F.struct("match", "path")).otherwise(F.col("grant"))
@@ -63,6 +65,11 @@ def _words(text: str) -> str:
     return " ".join(_TOKEN.findall(text.lower()))
 
 
+def _title(text: str) -> str:
+    """The name and version with which a whole licence opens, or nothing."""
+    return _words(found[0]) if (found := _TITLE.match(text)) else ""
+
+
 def _passages(text: str, is_licence_file: bool) -> set[str]:
     """What may be a notice: each sentence with a cue, and each run of lines with cues close by."""
 
@@ -84,13 +91,16 @@ def _passages(text: str, is_licence_file: bool) -> set[str]:
 def _notices(files: DataFrame) -> DataFrame:
     def find(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *file, is_licence_file, text in rows:
-            passages = _passages(text.decode(errors="replace").lower(), is_licence_file)
-            yield *file, is_licence_file, sorted(set(map(_words, passages)) - {""})
+            lowered = text.decode(errors="replace").lower()
+            title = _title(lowered) if is_licence_file else ""
+            notices = {title, *map(_words, _passages(lowered, is_licence_file))}
+            yield *file, is_licence_file, title, sorted(notices - {""})
 
     named = (F.col(name).cast("string") for name in ("repository", "path"))
     grants = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False)).alias("grants")
     texts = files.select(F.col("doc_id").cast("long"), *named, grants, utf8("text"))
-    schema = "doc_id long, repository string, path string, grants boolean, notices array<string>"
+    schema = """doc_id long, repository string, path string, grants boolean, title string,
+        notices array<string>"""
     folders = F.array_remove(F.regexp_extract_all("path", F.lit("([^/]+)/")), ".")
     directory = F.struct("repository", folders.alias("folders"))
     return map_rows(texts, find, schema).withColumn("directory", directory).drop("repository")
@@ -130,7 +140,7 @@ def _best_matches(
 ) -> DataFrame:
     """The best ``match`` for each ``wording``. Each distinct notice is scored once."""
     vectors = save(_template_vectors(noticed.sparkSession, templates))
-    notices = noticed.select("wording", F.explode("notices").alias("text")).distinct()
+    notices = noticed.select("wording", "title", F.explode("notices").alias("text")).distinct()
     notices = notices.withColumn("notice", F.xxhash64("text"))
     terms = _term_frequencies(notices.select("notice", "text").distinct(), "notice")
     # Terms that no template has, such as names and years, count as little as the commonest do.
@@ -153,8 +163,10 @@ def _best_matches(
         .groupBy("notice")
         .agg(F.max_by(match, F.struct("similarity", "licence")).alias("match"))
     )
-    found = look_up(notices.select("wording", "notice"), closest, "notice")
-    return found.groupBy("wording").agg(F.max("match").alias("match"))
+    is_title = (F.col("text") == F.col("title")).alias("is_title")
+    found = look_up(notices.select("wording", "notice", is_title), closest, "notice")
+    best = F.max_by("match", F.struct("is_title", "match"))
+    return found.groupBy("wording").agg(best.alias("match"))
 
 
 def _nearest_grants(scanned: DataFrame) -> DataFrame:

@@ -48,6 +48,22 @@ def test_notices_and_nearest_licence_files(spark):
     assert Counter(map(tuple, found)) == Counter((n, *case[3:]) for n, case in numbered)
 
 
+def test_a_licence_files_title_outweighs_the_licences_that_it_mentions(spark):
+    # The titles are real, and the text under them is made up for the test.
+    body = f"{prose('terms', 200)}\n\nOther works may carry this notice:\n{GRANTS['GPL-3.0']}"
+    cases = [
+        ("COPYING", "  GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991", "GPL-2.0"),
+        ("COPYING", "GNU LESSER GENERAL PUBLIC LICENSE\r\nVersion 3, 29 June 2007", "LGPL-3.0"),
+        ("LICENSE.md", "# Mozilla Public License\n\n## Version 1.1", "MPL-1.1"),
+        ("LICENSE", "GNU Free Documentation License\nVersion 1.3, 3 November 2008", "GFDL-1.3"),
+        ("LICENSE", "Our terms", "GPL-3.0"),
+        ("notes.txt", "Apache License, Version 2.0 was not chosen.", "GPL-3.0"),
+    ]
+    rows = [(n, str(n), path, f"{title}\n\n{body}") for n, (path, title, _) in enumerate(cases)]
+    found = dict(scan_licences(files(spark, rows))["doc_id", "licence"].collect())
+    assert found == {number: case[2] for number, case in enumerate(cases)}
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = [("A", "licence to use and to copy"), ("B", "licence to read"), ("C", "no rights")]
     notice = "a licence to use and to use again"

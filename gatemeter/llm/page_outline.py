@@ -41,6 +41,8 @@ _FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo related replies reply share sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+# The id of a heading, or of anything inside one, repeats its wording and tells no purpose.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes, besides a paragraph, and those at which that stops.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -122,10 +124,12 @@ def _style(element: _Element) -> int:
     return fingerprint(element.style) if element.style else 0
 
 
-def _describe(name: str, attribute_text: str, in_article: bool) -> tuple[str, int]:
+def _describe(
+    name: str, attribute_text: str, in_article: bool, in_heading: bool
+) -> tuple[str, int]:
     """An element's label, which ignores digits, and its role."""
     given = attributes(attribute_text) if attribute_text else {}
-    names = f"{given.get('class', '')} {given.get('id', '')}".split()
+    names = f"{given.get('class', '')} {'' if in_heading else given.get('id', '')}".split()
     lasting = " ".join(name for name in names if not _STATE_CLASS.match(name))
     words = {word.lower() for word in _NAME_WORD.findall(lasting)}
     if (
@@ -188,12 +192,13 @@ class _Reader:
         elif name in UNREAD_TAGS:
             unread = unread or not attribute_text.endswith("/")
         elif attribute_text and name != "a" and not self.open_count["pre"]:
-            unread = unread or _describe(name, attribute_text, True)[1] == FURNITURE
+            in_heading = element.label.partition(".")[0] in _HEADINGS
+            unread = unread or _describe(name, attribute_text, True, in_heading)[1] == FURNITURE
         self.open.append((name, element, unread))
         self.open_count[name] += 1
 
     def _add(self, parent: _Element, name: str, attribute_text: str) -> _Element:
-        label, role = _describe(name, attribute_text, parent.in_article)
+        label, role = _describe(name, attribute_text, parent.in_article, name in _HEADINGS)
         rank = parent.children[label] = parent.children.get(label, 0) + 1
         if parent.style[-1:] != [label]:
             parent.style.append(label)

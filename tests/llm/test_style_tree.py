@@ -62,6 +62,14 @@ def test_each_sites_template_is_removed_and_its_articles_stay_whole(spark):
     assert dict(extract_main_text(pages(spark, rows))["page_id", "text"].collect()) == expected
 
 
+def test_a_headings_anchor_does_not_make_it_furniture(spark):
+    page = f"""<article><h1 id="cookie-recipes">Cookie recipes</h1><p>{FIXED}
+        <h2 id="related-work">Related work</h2><h2><span id="Social_life">Social life</span>
+        <span class="share">Pass it on</span></h2><div id="related">Read on</div></article>"""
+    (row,) = extract_main_text(pages(spark, [(1, "https://a.example", page)])).collect()
+    assert row.text.split("\n") == ["Cookie recipes", FIXED, "Related work", "Social life"]
+
+
 def test_odd_rows(spark):
     long, copied = prose(1, 50_000), "<nav>Menu</nav><div><p>Same story</div>"
     cases = [

@@ -1,8 +1,8 @@
 """Finding documents that hold benchmark text, also where it was reformatted or lightly edited.
 
-Benchmark items are cut into overlapping passages, and every whole document is searched for them by
-q-gram filtering and banded alignment. The passages are indexed in blocks of bounded size, and the
-corpus is read once per block and never shuffled.
+A passage starts at every character of a benchmark item, and every whole document is searched for
+all of them by q-gram filtering and banded alignment. The items are indexed in blocks of bounded
+size, and the corpus is read once per block and never shuffled.
 """
 
 import re
@@ -14,26 +14,28 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatemeter.functions.measures import total
 from gatemeter.llm.qgram_filter import PassageIndex, code_points
 from gatemeter.llm.tables import filter_ids, look_up, save, save_measuring
 from gatemeter.llm.tasks import NARROW_ROWS, chunks, map_rows, utf8
 
 _WORD = re.compile(r"[^\W_]+")
 _CHARACTERS_AT_ONCE = 2**16
-_MATCHES = "doc_id long, passage_id long, edits int"
+_PASSAGES_PER_SECTION = 2**10
+_MATCHES = "doc_id long, section_id long, passage_id long, edits int"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak. Lengths are of text reduced to case-folded words and single spaces.
 
-    An item gives passages of ``passage_chars`` that start ``stride`` apart, or is one passage if it
-    is shorter. Items under ``min_chars`` occur by chance and match nothing. A passage may differ by
-    ``edit_percent`` of its length, but never by so much that no q-gram need survive.
+    Any ``passage_chars`` consecutive characters of an item are a passage, and so is a whole shorter
+    item. Items under ``min_chars`` occur by chance and match nothing. A passage may differ by
+    ``edit_percent`` of its length, but never by so much that no q-gram need survive. A block of the
+    index holds as much text as ``block_passages`` passages laid end to end.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     edit_percent: int = 8
     min_chars: int = 24
     q: int = 8
@@ -42,18 +44,20 @@ class LeakRule:
     def __post_init__(self) -> None:
         if not 0 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("q, min_chars and passage_chars must be positive and in that order")
-        if self.edit_percent < 0 or min(self.stride, self.block_passages) < 1:
-            raise ValueError("edit_percent must not be negative, nor stride or block size under 1")
+        if self.edit_percent < 0 or self.block_passages < 1:
+            raise ValueError("edit_percent must not be negative, nor the block size under 1")
 
-    def budget(self, passage: str) -> int:
-        """How many edits a match of the passage may have."""
-        return min(len(passage) * self.edit_percent // 100, len(passage) // self.q - 1)
+    def budget(self, section: str) -> int:
+        """How many edits a match of one of the section's passages may have."""
+        length = min(len(section), self.passage_chars)
+        return min(length * self.edit_percent // 100, length // self.q - 1)
 
-    def passages(self, item: str) -> set[str]:
-        """The passages of a normalised item, the last of which ends where the item does."""
+    def sections(self, item: str) -> set[str]:
+        """Bounded parts of a normalised item, which overlap so that each passage lies in one."""
         last = max(0, len(item) - self.passage_chars)
-        starts = [*range(0, last, self.stride), last] if len(item) >= self.min_chars else []
-        return {item[start : start + self.passage_chars] for start in starts}
+        starts = range(0, last + 1, _PASSAGES_PER_SECTION) if len(item) >= self.min_chars else []
+        size = _PASSAGES_PER_SECTION + self.passage_chars - 1
+        return {item[start : start + size] for start in starts}
 
 
 def normalise(text: bytes) -> str:
@@ -69,24 +73,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
 
     def cut(items: Iterator[tuple]) -> Iterator[tuple]:
-        return ((key, part) for key, text in items for part in rule.passages(normalise(text)))
+        return ((key, part) for key, text in items for part in rule.sections(normalise(text)))
 
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text"))
-    passages, (count,) = save_measuring(
-        map_rows(items, cut, "item_id long, passage string", NARROW_ROWS)
+    sections, (characters,) = save_measuring(
+        map_rows(items, cut, "item_id long, section string", NARROW_ROWS)
         .distinct()
-        .withColumn("passage_id", F.xxhash64("passage")),
-        F.count("*"),
+        .withColumn("section_id", F.xxhash64("section")),
+        total(F.length("section")),
     )
-    blocks = -(-count // rule.block_passages)
-    distinct = passages.select("passage_id", "passage").distinct()
+    blocks = -(-characters // (rule.block_passages * rule.passage_chars))
+    distinct = sections.select("section_id", "section").distinct()
     found = [
-        _search(docs, distinct.where(F.pmod("passage_id", F.lit(blocks)) == block), rule)
+        _search(docs, distinct.where(F.pmod("section_id", F.lit(blocks)) == block), rule)
         for block in range(blocks)
     ]
     matches = reduce(DataFrame.union, found) if found else _no_matches(docs)
     return (
-        look_up(matches, passages.drop("passage"), "passage_id")
+        look_up(matches, sections.drop("section"), "section_id")
         .groupBy("doc_id", "item_id")
         .agg(
             F.count_distinct("passage_id").alias("n_passages"),
@@ -123,12 +127,12 @@ def _search(docs: DataFrame, block: DataFrame, rule: LeakRule) -> DataFrame:
     listed = dict(block.collect())
     if not listed:
         return _no_matches(docs)
-    texts = list(listed.values())
-    built = PassageIndex.of(texts, [rule.budget(text) for text in texts], rule.q)
+    texts, width = list(listed.values()), rule.passage_chars
+    built = PassageIndex.of(texts, [rule.budget(text) for text in texts], rule.q, width)
     shared = docs.sparkSession.sparkContext.broadcast((list(listed), vars(built)))
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
-        passage_ids, index = shared.value[0], PassageIndex(**shared.value[1])
+        section_ids, index = shared.value[0], PassageIndex(**shared.value[1])
         # Texts are searched many at a time, too far apart for a band to touch two of them.
         gap = index.reach
         pieces = (
@@ -139,8 +143,18 @@ def _search(docs: DataFrame, block: DataFrame, rule: LeakRule) -> DataFrame:
         for chunk in chunks(pieces, lambda piece: len(piece[1]) + gap, _CHARACTERS_AT_ONCE):
             doc_ids, parts = zip(*chunk)
             borders = np.cumsum([len(part) + gap for part in parts]) - gap // 2
-            for owner, end, edits in index.search(code_points(("\0" * gap).join(parts))):
-                yield doc_ids[borders.searchsorted(end)], passage_ids[owner], edits
+            found = index.search(code_points(("\0" * gap).join(parts)))
+            passages, ends, edits = np.array(found, np.int64).reshape(-1, 3).T
+            holders = borders.searchsorted(ends)
+            # Bands overlap and texts repeat themselves, so only a passage's closest match is kept.
+            order = edits.argsort()
+            closest = order[np.unique((holders << 32 | passages)[order], return_index=True)[1]]
+            yield from zip(
+                (doc_ids[holder] for holder in holders[closest]),
+                (section_ids[owner] for owner in index.owners[passages[closest]]),
+                index.fingerprints[passages[closest]].tolist(),
+                edits[closest].tolist(),
+            )
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text"))
     matches = save(map_rows(texts, search, _MATCHES, NARROW_ROWS))

@@ -3,6 +3,9 @@
 An edit spoils at most q of a passage's q-grams, and k edits keep an alignment within k + 1 adjacent
 diagonals. So a passage of length n can only match in a band of diagonals that holds at least
 n + 1 - (k + 1) q shared q-grams. Only such bands are aligned, and no match is lost.
+
+Overlapping passages share their q-grams: each is indexed once, and a band's hits are counted in a
+window that slides over every offset of the indexed text.
 """
 
 from __future__ import annotations
@@ -24,40 +27,60 @@ def code_points(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PassageIndex:
-    """Passages with their edit budgets, and a hash table of where each q-gram occurs in them."""
+    """Texts laid end to end, their passages, and a hash table of where each q-gram occurs.
+
+    Each text has one of ``text_starts``, and ``lengths`` and ``budgets`` that hold for all its
+    passages. Each passage has one of ``starts``, ``owners`` (its text) and ``fingerprints``.
+    """
 
     q: int
-    passages: np.ndarray
+    characters: np.ndarray
+    text_starts: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+    fingerprints: np.ndarray
     shift: int
     slot_starts: np.ndarray
     grams: np.ndarray
-    owners: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[str], budgets: list[int], q: int) -> PassageIndex:
-        """Index one or more passages, each with at least ``q`` times ``budget + 1`` characters."""
-        lengths = np.array([len(text) for text in texts])
-        width = int(lengths.max())
-        passages = code_points("".join(text.ljust(width, "\0") for text in texts))
-        places = ranges(np.arange(len(texts)) * width, lengths - q + 1)
-        grams = window_hashes(passages, q)[places]
+    def of(
+        cls, texts: list[str], budgets: list[int], q: int, width: int | None = None
+    ) -> PassageIndex:
+        """Index each distinct window of ``width`` in each text, or the whole text if it has none.
+
+        These passages are numbered in order, and need ``q`` times ``budget + 1`` characters.
+        """
+        sizes = np.array([len(text) for text in texts])
+        lengths, text_starts = np.minimum(sizes, width or sizes), np.cumsum(sizes) - sizes
+        characters = code_points("".join(texts))
+        starts, fingerprints = [], []
+        for start, size, length in zip(text_starts, sizes, lengths.tolist()):
+            windows = window_hashes(characters[start : start + size], length)
+            firsts = np.sort(np.unique(windows, return_index=True)[1])
+            starts.append(start + firsts)
+            fingerprints.append(windows[firsts])
+        places = ranges(text_starts, sizes - q + 1)
+        grams = window_hashes(characters, q)[places]
         order = np.argsort(grams)
-        owners, offsets = np.divmod(places[order].astype(np.int32), width)
         bits = len(grams).bit_length() + 1
         slot_sizes = np.bincount((grams >> (64 - bits)).astype(np.int64), minlength=2**bits)
         return cls(
             q=q,
-            passages=passages.reshape(-1, width),
+            characters=characters,
+            text_starts=text_starts,
             lengths=lengths,
             budgets=np.array(budgets),
+            starts=np.concatenate(starts),
+            owners=np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, starts))),
+            fingerprints=np.concatenate(fingerprints).view(np.int64),
             shift=64 - bits,
             slot_starts=np.append(0, np.cumsum(slot_sizes)).astype(np.int32),
             grams=grams[order],
-            owners=owners,
-            offsets=offsets,
+            offsets=places[order].astype(np.int32),
         )
 
     @property
@@ -68,7 +91,7 @@ class PassageIndex:
     @property
     def reach(self) -> int:
         """How many characters of a text one band covers at most."""
-        return self.passages.shape[1] + 2 * self.stride
+        return int(self.lengths.max()) + 2 * self.stride
 
     def search(self, text: np.ndarray) -> list[tuple[int, int, int]]:
         """For each band that holds a match: the passage, where the match ends, and its edits.
@@ -88,38 +111,54 @@ class PassageIndex:
         entries = ranges(firsts[places], counts[places])
         places = np.repeat(places, counts[places])
         hits = self.grams[entries] == grams[places]
-        owners, diagonals = self._promising_bands(entries[hits], places[hits])
+        passages, diagonals = self._promising_bands(entries[hits], places[hits])
         return [
             match
-            for start in range(0, len(owners), _BANDS_AT_ONCE)
+            for start in range(0, len(passages), _BANDS_AT_ONCE)
             for some in [slice(start, start + _BANDS_AT_ONCE)]
-            for match in self._align(text, owners[some], diagonals[some])
+            for match in self._align(text, passages[some], diagonals[some])
         ]
 
     def _promising_bands(
         self, entries: np.ndarray, places: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The passage and lowest diagonal of each band with as many hits as the lemma demands."""
-        upper = (places - self.offsets[entries] + self.reach) // self.stride
-        keys = self.owners[entries].astype(np.int64) << 32 | upper
-        bands, hits = np.unique(np.append(keys, keys - 1), return_counts=True)
-        owners = bands >> 32
-        enough = hits >= self.lengths[owners] + 1 - (self.budgets[owners] + 1) * self.q
-        return owners[enough], (bands[enough] & (2**32 - 1)) * self.stride - self.reach
+        offsets, margin = self.offsets[entries], len(self.characters) + self.stride
+        upper = (places - offsets + margin) // self.stride << 32 | offsets
+        keys = np.sort(np.append(upper, upper - 2**32))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        bands, offsets = keys >> 32, keys & (2**32 - 1)
+        owners = self.text_starts.searchsorted(offsets, "right") - 1
+        span = self.lengths[owners] - self.q
+        needed = span + 1 - self.budgets[owners] * self.q
+        last = np.append(keys, 2**62).take(np.arange(len(keys)) + needed - 1, mode="clip")
+        # A hit is the first in the windows that start after the hit before it. Those that start at
+        # most ``slack`` earlier than it also reach the last hit that they need.
+        slack = np.minimum(span - (last - keys), np.diff(keys, prepend=-1) - 1)
+        slack = np.minimum(slack, offsets - self.text_starts[owners])
+        bands, offsets, slack = (values[slack >= 0] for values in (bands, offsets, slack))
+        firsts = self.starts.searchsorted(offsets - slack)
+        counts = self.starts.searchsorted(offsets, "right") - firsts
+        passages = ranges(firsts, counts)
+        return passages, np.repeat(bands, counts) * self.stride - margin + self.starts[passages]
 
     def _align(
-        self, text: np.ndarray, owners: np.ndarray, diagonals: np.ndarray
+        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> list[tuple[int, int, int]]:
         """Align each whole passage with any stretch of the text inside its band."""
-        across, lengths = np.arange(2 * self.stride), self.lengths[owners]
-        places = diagonals[:, None] + np.arange(self.reach)
+        owners, starts, across = self.owners[passages], self.starts[passages], 2 * self.stride
+        lengths = self.lengths[owners]
+        places = np.arange(self.reach)[:, None] + diagonals
         regions = np.where((places >= 0) & (places < len(text)), text.take(places, mode="clip"), 0)
-        edits = np.zeros((len(owners), len(across)), np.int64)
-        for row, characters in enumerate(self.passages[owners].T):
-            below = edits + (regions[:, row : row + len(across)] != characters[:, None])
-            below[:, :-1] = np.minimum(below[:, :-1], edits[:, 1:] + 1)
-            below = np.minimum.accumulate(below - across, axis=1) + across
-            edits = np.where((row < lengths)[:, None], below, edits)
-        fewest, ends = edits.min(axis=1), diagonals + lengths + edits.argmin(axis=1)
+        edits = np.zeros((across, len(passages)), np.min_scalar_type(self.reach))
+        insertions = [2**power for power in range((across - 1).bit_length())]
+        for row in range(lengths.max()):
+            characters = self.characters.take(starts + row, mode="clip")
+            below = edits + (regions[row : row + across] != characters)
+            np.minimum(below[:-1], edits[1:] + 1, out=below[:-1])
+            for count in insertions:
+                np.minimum(below[count:], below[:-count] + count, out=below[count:])
+            np.copyto(edits, below, where=row < lengths)
+        fewest, ends = edits.min(axis=0), diagonals + lengths + edits.argmin(axis=0)
         within = fewest <= self.budgets[owners]
-        return list(zip(owners[within].tolist(), ends[within].tolist(), fewest[within].tolist()))
+        return list(zip(passages[within].tolist(), ends[within].tolist(), fewest[within].tolist()))

@@ -20,6 +20,10 @@ def fewest_edits(passage, text):
     return min(row)
 
 
+def windows(item, width=80):
+    return {item[start : start + width] for start in range(max(1, len(item) - width + 1))}
+
+
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
@@ -51,14 +55,14 @@ def test_sample_leaks_are_found_and_other_documents_left_alone(spark, sample_dir
         rows = spark.read.parquet(f"{sample_dir}/{table}.parquet").collect()
         return {row[0]: normalise(row.text.encode()) for row in rows}
 
-    parts = {part for item in texts("benchmark").values() for part in LeakRule().passages(item)}
+    parts = {part for item in texts("benchmark").values() for part in windows(item)}
     expected = {key: any(p in text for p in parts) for key, text in texts("documents").items()}
     assert any(expected.values())
     flags = queries.benchmark_leaks(spark, sample_dir)["doc_id", "contaminated"]
     assert dict(flags.collect()) == expected
 
 
-@pytest.mark.parametrize("block_passages", [15, 1000])
+@pytest.mark.parametrize("block_passages", [2, 15, 1000])
 def test_edited_and_partial_leaks_anywhere_in_a_text(spark, block_passages):
     item, short, filler = prose("item", 50), prose("short", 7), prose("filler", 40_000)
 
@@ -82,6 +86,43 @@ def test_edited_and_partial_leaks_anywhere_in_a_text(spark, block_passages):
     assert sorted(leaks) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 2), (4, 3)]
 
 
+def test_an_excerpt_is_found_at_every_offset_with_all_the_edits_allowed(spark):
+    # The item and the typos in its excerpts are made up for the test.
+    item, rows, expected = prose("item", 260).replace(" ", ""), [], {}
+    for start in range(len(item) - 79):
+        for typos in (0, 3, 6, 7):
+            excerpt = list(item[start : start + 80])
+            excerpt[8 : 8 + 10 * typos : 10] = "7" * typos
+            if typos <= 6:
+                expected[len(rows)] = typos
+            rows.append((len(rows), f"{'0' * 20}{''.join(excerpt)}{'0' * 20}"))
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [(1, item)]))
+    found = dict(leaks["doc_id", "fewest_edits"].collect())
+    assert len(found) == len(expected)
+    assert found == expected
+
+
+def test_leaks_equal_a_full_alignment_of_every_window(spark):
+    # The items and the edits to their excerpts are made up for the test.
+    chance, texts = random.Random(2), []
+    items = [prose("first", 19), prose("second", 7), " ".join([prose("refrain", 3)] * 8)]
+    for item in items:
+        for start in range(max(8, len(windows(item)))):
+            excerpt = list(item[start : start + 80] if len(item) > 80 else item)
+            for _ in range(chance.randint(0, 8)):
+                place = chance.randrange(len(excerpt))
+                excerpt[place : place + chance.randint(0, 1)] = chance.choice(["", "7"])
+            texts.append(normalise(f"{'0' * (start % 9)}{''.join(excerpt)}".encode()))
+    expected = []
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            distances = [fewest_edits(window, text) for window in windows(item)]
+            if close := [edits for edits in distances if edits <= min(len(item), 80) * 8 // 100]:
+                expected.append((doc_id, item_id, len(close), min(close)))
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, list(enumerate(items))))
+    assert sorted(map(tuple, leaks.collect())) == expected
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (9, "a" * 50_000)]))
     items = [(None, prose("repeated", 30)), (2, prose("nameless", 30)), (3, "a" * 300)] * 2

@@ -10,19 +10,16 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gatemeter.llm.licence_passages import NoticeFinder, normalise
 from gatemeter.llm.licence_templates import TEMPLATES
 from gatemeter.llm.tables import look_up, save
 from gatemeter.llm.tasks import map_rows, utf8
 
 MIN_SIMILARITY = 0.6
 
-# The names of files that license a whole directory, and words that licence notices use.
+# The names of files that license a whole directory.
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.\d)?)?(\.(txt|md|rst))?$"
-_CUES = "licen|copyright|rights|permission|redistribut|public domain|commons|cc by|cc0".split("|")
-_MOST_LINES_BETWEEN_CUES = 4
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\W\d])")
 _TITLE = re.compile(r"\W*+(?:\w++\s++){1,5}licen[cs]e\W++version\s++\d+(?:\.\d+)*")
-_TOKEN = re.compile(r"\d+(?:\.\d+)*|[^\W_]+")
 
 
 def scan_licences(
@@ -39,12 +36,20 @@ def scan_licences(
     licences mention others, so within a licence file a recognised title decides. An unrecognised
     licence file still hides those above it: its directory inherits a null licence.
 
+    A file's opening comments are scored whole, as is a licence file. So is every block between
+    blank lines, paragraph, pair of adjacent paragraphs or lines, and sentence, however it is
+    wrapped. A passage without a word such as "licence" or "copyright" must share five words with a
+    template, or all of a shorter one, so that a bare name or version number is not a notice.
+
     ``templates`` are pairs of a licence and a wording. A null text has no notice, a file without a
     path inherits nothing, and null is a repository like any other. Repeated rows get the same
     result, and other columns are ignored.
     """
-    noticed = save(_notices(files).withColumn("wording", F.xxhash64("title", "notices")))
-    matches = _best_matches(noticed, templates, min_similarity)
+    vectors = save(_template_vectors(files.sparkSession, templates))
+    units = vectors.select("template", "term", F.col("template_weight") / F.col("template_norm"))
+    finder = NoticeFinder(units.collect(), min_similarity)
+    noticed = save(_notices(files, finder).withColumn("wording", F.xxhash64("title", "notices")))
+    matches = _best_matches(noticed, vectors, min_similarity)
     scanned = save(look_up(noticed.drop("title", "notices"), matches, "wording", how="left"))
 
     is_own = F.isnotnull("match")
@@ -61,39 +66,18 @@ def scan_licences(
     )
 
 
-def _words(text: str) -> str:
-    return " ".join(_TOKEN.findall(text.lower()))
-
-
 def _title(text: str) -> str:
     """The name and version with which a whole licence opens, or nothing."""
-    return _words(found[0]) if (found := _TITLE.match(text)) else ""
-
+    return normalise(found[0]) if (found := _TITLE.match(text)) else ""
 
-def _passages(text: str, is_licence_file: bool) -> set[str]:
-    """What may be a notice: each sentence with a cue, and each run of lines with cues close by."""
 
-    def has_cue(passage: str) -> bool:
-        return any(cue in passage for cue in _CUES)
-
-    lines = text.splitlines() if has_cue(text) else []
-    passages, runs = {text} if is_licence_file else set(), []
-    for number, line in enumerate(lines):
-        if has_cue(line):
-            passages.update(filter(has_cue, _SENTENCE_END.split(line)))
-            passages.add(" ".join(lines[number : number + 2]))
-            if not runs or number - runs[-1][-1] > _MOST_LINES_BETWEEN_CUES + 1:
-                runs.append([])
-            runs[-1].append(number)
-    return passages | {" ".join(lines[run[0] : run[-1] + 1]) for run in runs}
-
-
-def _notices(files: DataFrame) -> DataFrame:
+def _notices(files: DataFrame, finder: NoticeFinder) -> DataFrame:
     def find(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *file, is_licence_file, text in rows:
             lowered = text.decode(errors="replace").lower()
             title = _title(lowered) if is_licence_file else ""
-            notices = {title, *map(_words, _passages(lowered, is_licence_file))}
+            whole = normalise(lowered) if is_licence_file else ""
+            notices = {title, whole, *finder.notices(lowered)}
             yield *file, is_licence_file, title, sorted(notices - {""})
 
     named = (F.col(name).cast("string") for name in ("repository", "path"))
@@ -123,7 +107,7 @@ def _norm(weight: Column, *keys: str) -> Column:
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    rows = [(number, licence, _words(text)) for number, (licence, text) in enumerate(templates)]
+    rows = [(number, name, normalise(text)) for number, (name, text) in enumerate(templates)]
     texts = spark.createDataFrame(rows, "template int, licence string, text string")
     holders = F.count("*").over(Window.partitionBy("term"))
     return (
@@ -135,11 +119,8 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     )
 
 
-def _best_matches(
-    noticed: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
+def _best_matches(noticed: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
     """The best ``match`` for each ``wording``. Each distinct notice is scored once."""
-    vectors = save(_template_vectors(noticed.sparkSession, templates))
     notices = noticed.select("wording", "title", F.explode("notices").alias("text")).distinct()
     notices = notices.withColumn("notice", F.xxhash64("text"))
     terms = _term_frequencies(notices.select("notice", "text").distinct(), "notice")

@@ -1,5 +1,6 @@
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -64,6 +65,33 @@ def test_a_licence_files_title_outweighs_the_licences_that_it_mentions(spark):
     assert found == {number: case[2] for number, case in enumerate(cases)}
 
 
+def test_headers_and_wrapped_notices_are_scored_whole(spark):
+    code, cases = prose("code", 40), []
+    gnu = "Licensed under the GNU Lesser General Public License, version 2.1."
+    for licence in ("Unlicense", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "MPL-2.0", "MIT", "ISC"):
+        grant = " ".join(GRANTS[licence].split())
+        for width in (30, 50, 72):
+            parts = [textwrap.fill(part, width) for part in re.split(r"(?<=\.) (?=[A-Z])", grant)]
+            header = commented("\n\n".join(parts))
+            cases += [(licence, f"{header}\n{code}"), (licence, f"{code}\n\n{header}\n\n{code}")]
+            cases.append((licence, "/*\n" + "\n\n".join(parts) + f"\n*/ {code}"))
+    for width in (12, 20, 40):
+        cases.append(("LGPL-2.1", commented(textwrap.fill(f"{code}. {gnu} {code}", width))))
+    rows = [(number, "r", f"{number}.c", text) for number, (_, text) in enumerate(cases)]
+    found = scan_licences(files(spark, rows))["doc_id", "licence", "similarity"].collect()
+    expected = [(n, licence, pytest.approx(1)) for n, (licence, _) in enumerate(cases)]
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_any_templates_wording_is_a_notice_but_a_bare_name_or_version_is_not(spark):
+    # The German terms are made up for the test.
+    terms, code = "Dieses Werk darf jeder frei nutzen und weitergeben.", prose("code", 40)
+    texts = [f"{code}. {terms} {code}", f"# Version 2.0\n{code}", "# Version 1.2", "At the MIT."]
+    given = files(spark, [(number, "r", f"{number}.py", text) for number, text in enumerate(texts)])
+    found = scan_licences(given, [*TEMPLATES, ("Frei", terms)])["doc_id", "licence"].collect()
+    assert dict(found) == {0: "Frei", 1: None, 2: None, 3: None}
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = [("A", "licence to use and to copy"), ("B", "licence to read"), ("C", "no rights")]
     notice = "a licence to use and to use again"

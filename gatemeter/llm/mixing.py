@@ -98,23 +98,45 @@ def words_taken(plan: DataFrame) -> DataFrame:
 
 
 def packed_blocks(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix as training sequences: ``shard``, ``slot``, ``source``, ``epoch`` and ``tokens``."""
+    """The mix as training sequences: ``shard``, ``slot``, ``source``, ``epoch`` and ``tokens``.
+
+    ``pieces`` has, in order, the ``place`` in the tokens at which each ``document`` and ``copy``
+    begins.
+    """
     slot = ("shard", "slot", "source", "epoch")
     piece = F.struct(*slot, "place", "first_word", "words")
     pieces = plan.where("words > 0").groupBy("document", "copy").agg(F.collect_list(piece))
-    texts = docs.select(_identity().alias("document"), "text").dropDuplicates(["document"])
+    # With the plan's own key type, the join reuses the shuffle that drops the repeated texts.
+    document = _identity().cast(plan.schema["document"].dataType)
+    texts = docs.select(document.alias("document"), "text").dropDuplicates(["document"])
     tokens = F.slice("all_words", (F.col("first_word") + 1).cast("int"), F.col("words").cast("int"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "tokens")))
+    # Words hold no spaces, and a piece is much smaller to shuffle as one string than as an array.
+    part = F.struct("place", "document", "copy", F.array_join(tokens, " ").alias("text"))
     return (
         texts.join(pieces.toDF("document", "copy", "pieces"), "document")
         .withColumn("all_words", F.regexp_extract_all("text", F.lit(WORD), 0))
-        .select("all_words", F.inline("pieces"))
-        .select(*slot, "place", tokens.alias("tokens"))
+        .select("document", "copy", "all_words", F.inline("pieces"))
+        .select(*slot, part.alias("part"))
         .groupBy(*slot)
-        .agg(F.flatten(in_order["tokens"]).alias("tokens"))
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        .select(
+            *slot,
+            F.split(F.array_join("parts.text", " "), " ").alias("tokens"),
+            F.transform("parts", lambda part: part.dropFields("text")).alias("pieces"),
+        )
     )
 
 
+def words_packed(plan: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``words_taken``, with ``taken`` counted from the tokens that the packed blocks hold."""
+    later_places = F.slice("pieces.place", 2, F.size("pieces"))
+    ends = F.array_append(later_places, F.size("tokens").cast("long"))
+    pieces = F.zip_with("pieces", ends, lambda p, end: p.withField("words", end - p["place"]))
+    packed = blocks.select(F.inline(pieces))
+    rows = plan.select("document", "copy", "source", "size", "source_size", "target").distinct()
+    return words_taken(rows.join(packed, ["document", "copy"], "left").fillna(0, "words"))
+
+
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix in whole rows: each as often as the mix takes the word in its middle."""
     middle = _div(F.col("size"), 2) - F.col("first_word")

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from gatemeter.llm.decontamination import flag_leaks
 from gatemeter.llm.importance import fit_log_ratios, gumbel_top, weigh
-from gatemeter.llm.mixing import cycled_weights, plan_mix, words_taken
+from gatemeter.llm.mixing import cycled_weights, packed_blocks, plan_mix, words_packed
 from gatemeter.llm.near_duplicates import Similarity, duplicate_groups
 from gatemeter.llm.quality_rules import judge_quality
 from gatemeter.llm.repeats import remove_repeats
 from gatemeter.llm.sharding import shuffle_into_shards
 from gatemeter.llm.style_tree import extract_main_text
-from gatemeter.llm.tables import filter_ids
+from gatemeter.llm.tables import filter_ids, save
 from gatemeter.sources.tables import read_as_stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -37,9 +37,10 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix whose sources weigh 5, 2 and 1 in turn."""
+    """How many words of each document are packed into a mix of sources weighing 5, 2, 1 in turn."""
     docs = read_as_stored(spark, data_dir, "documents")
-    return words_taken(plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
+    plan = save(plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
+    return words_packed(plan, packed_blocks(docs, plan))
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from gatemeter.llm.mixing import (
     packed_blocks,
     permuted,
     plan_mix,
+    words_packed,
     words_taken,
 )
 from tests.llm.brute_force import WORD
@@ -52,11 +53,29 @@ def test_sample_sources_meet_their_targets_to_the_word(spark, sample_dir):
     assert_meets_targets(queries.source_mix(spark, sample_dir), rows)
 
 
+def test_the_mix_reports_the_tokens_that_its_blocks_hold(spark, tmp_path, monkeypatch):
+    rows = [(number, f"{number} \n" * (300 + 70 * number)) for number in range(12)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    held = Counter()
+
+    def without_first_block(docs, plan):
+        blocks = packed_blocks(docs, plan).where("slot > 0")
+        held.update(int(token) for block in blocks.collect() for token in block.tokens)
+        return blocks
+
+    monkeypatch.setattr(queries, "packed_blocks", without_first_block)
+    taken = dict(queries.source_mix(spark, str(tmp_path))["doc_id", "taken"].collect())
+    assert taken == {number: held[number] for number, _ in rows}
+    assert held.total() == sum(len(text.split()) for _, text in rows) - 1024
+
+
 def test_odd_rows_and_capped_sources(spark):
     rows = odd_rows() + [(20, None, "en", "Wordless")]
     docs = with_clashing_columns(documents(spark, rows))
     plan = plan_mix(docs, cycled_weights(docs, [5, 2, 1]), Mix(block_words=16))
     assert_meets_targets(words_taken(plan), rows)
+    packed = words_packed(plan, packed_blocks(docs, plan))
+    assert Counter(packed.collect()) == Counter(words_taken(plan).collect())
     mixed = mixed_documents(docs, plan)
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.collect())[7] == 6

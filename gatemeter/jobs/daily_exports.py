upsert_daily_logs: stop reading and joining each export again

Symptom: each daily merge scanned the raw log three times and sent all its rows, new requests too, through a second join with the stored table.
Evidence: seven exports of 652,468 entries into 1,043,258 stored requests read 23,651,142 rows in 39 scans, 7.6 million of them from the raw log and 3.6 million for the second join.
Fix: checkpoint the day's export once, and fetch and join only the rows that have stored or reported values to keep.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1346 -> 1121 s, shuffle 3.69 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 4.49 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 3826 -> 3070 s, shuffle 22.04 -> 18.66 GB, spill 0.00 -> 0.00 GB, read 38.08 -> 26.49 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1192 -> 1077 s, shuffle 3.67 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 4.47 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,6 +8,8 @@ writes only the requests that the export names.
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from gatemeter.operators.enrichment import REPORT_ORDER, latest_outcomes
 from gatemeter.operators.ranking import latest
 from gatemeter.scaling.concurrency import run_together
 from gatemeter.scaling.joins import narrow_to_keys
-from gatemeter.scaling.reuse import materialize_measuring
+from gatemeter.scaling.reuse import materialize, materialize_measuring
 from gatemeter.sources.dated_table import DatedTable, dates_in, distinct_dates
 from gatemeter.sources.layered_table import REPLACES, LayeredTable
 from gatemeter.sources.raw_export import screen_entries
@@ -74,7 +76,8 @@ class RequestTable:
         With ``telemetry``, that day's reports replace older outcomes as well. A report for an
         unknown request is held, and applied by the merge that brings the request.
         """
-        export = raw.where(on_utc_date(F.col("logged_at"), day))
+        # The quarantine, the latest entries and the key filter share one scan of the raw log.
+        export = materialize(raw.where(on_utc_date(F.col("logged_at"), day)))
         accepted, rejected = screen_entries(export)
         days_quarantine = f"{self.quarantine_path}/export_date={day}"
         run_together(
@@ -105,7 +108,8 @@ class RequestTable:
             news = news.join(reports.select(*REQUEST_KEY, report), "request_id", "full")
             keys, versions["report"] = keys.union(made.select(*REQUEST_KEY)), REPORT_ORDER
 
-        compared, changed = _new_versions(self.table, news, keys, versions)
+        origins = ("was_stored", "logged_at", "reported_at")
+        compared, changed = _new_versions(self.table, news, keys, versions, origins)
         if changed is not None:
             self.table.merge(with_derived_fields(changed))
         if telemetry is not None:
@@ -158,16 +162,24 @@ def _latest_entries(entries: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _new_versions(
-    table: LayeredTable, news: DataFrame, keys: DataFrame, versions: dict[str, Sequence[str]]
+    table: LayeredTable,
+    news: DataFrame,
+    keys: DataFrame,
+    versions: dict[str, Sequence[str]],
+    origins: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame | None]:
     """The news beside what they replace, and the table's changed rows if there are any.
 
     ``news`` has a row per request, with a struct for each part that ``versions`` names. Where a
     part's version is later than the table's, it supplies its fields, and other columns keep their
-    values. Those are only read from the days on which a changed request stands. ``keys`` holds at
-    least the requests of the news, and should be cheap to read.
+    values. ``keys`` holds at least the requests of the news, and should be cheap to read.
+
+    ``origins`` has a column for each source of the table's values, which is null unless that source
+    has filled the row. Only a row with a source that the news does not replace has values to keep,
+    so only those rows are fetched whole, from the days on which they stand.
     """
-    compared_by = [name for order in versions.values() for name in order]
+    supplier = {name: part for part in versions for name in news.schema[part].dataType.names}
+    compared_by = sorted({*origins, *(name for order in versions.values() for name in order)})
     later = {
         part: F.when(
             F.struct(*(F.col(part)[name].alias(name) for name in order)) > F.struct(*order),
@@ -176,23 +188,29 @@ def _new_versions(
         for part, order in versions.items()
     }
     differs = F.array_contains(F.array(*map(F.isnotnull, versions)), True)
+    stays = (
+        F.isnotnull(name) & F.isnull(supplier[name]) if name in supplier else F.isnotnull(name)
+        for name in origins
+    )
+    keeps_values = reduce(or_, stays, F.lit(False))
     compared, (count, old_days) = materialize_measuring(
         news.join(table.look_up(keys, compared_by), "request_id", "left").withColumns(later),
         F.count_if(differs),
-        dates_in(F.when(differs, F.col(REPLACES)["date"])),
+        dates_in(F.when(differs & keeps_values, F.col(REPLACES)["date"])),
     )
     log.info("%d requests of %s change", count, table.path)
     if not count:
         return compared, None
 
     changes = compared.where(differs)
-    supplier = {name: part for part in versions for name in news.schema[part].dataType.names}
     others = [name for name in table.columns if name not in changes.columns]
     if len(versions) == 1 and supplier.keys() >= set(others):
         return compared, changes.select(*REQUEST_KEY, REPLACES, *(f"{p}.*" for p in versions))
-    standing = table.look_up(changes, others, old_days).drop(REPLACES)
+    partial, whole = changes.where(keeps_values), changes.where(~keeps_values)
+    standing = table.look_up(partial, others, old_days).drop(REPLACES)
+    completed = partial.join(standing, "request_id", "left")
     updated = {
         name: F.when(F.isnotnull(part), F.col(part)[name]).otherwise(F.col(name))
         for name, part in supplier.items()
     }
-    return compared, changes.join(standing, "request_id", "left").withColumns(updated)
+    return compared, completed.unionByName(whole, allowMissingColumns=True).withColumns(updated)

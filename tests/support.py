@@ -79,6 +79,18 @@ def log_of(spark, rows):
     return frame(spark, "request_logs", rows)
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them have been read."""
+    spark = rows.sparkSession
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    return spark.createDataFrame(rows.coalesce(1).rdd.map(counted), rows.schema), reads
+
+
 def add_file(folder, table, rows, days_old=0):
     """Add the rows to a table as one more file, by default newer than those before it."""
     path = Path(table_path(folder, table)) / f"part-{next(_ids)}.parquet"

@@ -9,7 +9,17 @@ from gatemeter.jobs.daily_exports import DailyCosts, RequestTable
 from gatemeter.jobs.late_telemetry import OutcomeTable
 from gatemeter.sources import layered_table
 from gatemeter.sources.dated_table import DatedTable
-from tests.support import assert_rows, at, entry, frame, log_of, report, request, values
+from tests.support import (
+    assert_rows,
+    at,
+    counting_reads,
+    entry,
+    frame,
+    log_of,
+    report,
+    request,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("unsplit")
 
@@ -214,3 +224,52 @@ def test_deep_dates_are_compacted_without_changing_the_table(spark, raw, tmp_pat
     unused = requests.table.unused_folders()
     in_use = {f.replace(":///", ":/").rpartition("/")[0] for f in requests.read().inputFiles()}
     assert unused and in_use.isdisjoint(unused)
+
+
+def test_a_merge_reads_the_raw_log_once(spark, raw, tmp_path):
+    counted, reads = counting_reads(raw)
+    request_table(spark, tmp_path).merge_export(counted, DAY_5)
+    assert reads.value == len(ENTRIES)
+
+
+def test_only_rows_with_values_to_keep_are_fetched_whole(spark, raw, tmp_path, monkeypatch):
+    look_up, fetched = layered_table.LayeredTable.look_up, []
+
+    def recording(self, keys, columns, dates=None):
+        if "query_text" in columns:
+            fetched.append((values(keys, "request_id"), list(dates)))
+        return look_up(self, keys, columns, dates)
+
+    monkeypatch.setattr(layered_table.LayeredTable, "look_up", recording)
+    table = request_table(spark, tmp_path)
+    for day in (DAY_3, DAY_4):
+        table.merge_export(raw, day)
+    assert fetched == [([], []), ([(1,)], [str(DAY_1)])]
+
+
+def test_corrections_of_odd_rows_keep_stored_and_reported_values(spark, tmp_path):
+    stored = [request(request_id=n) for n in (1, 1, 2, 2, None)]
+    entries = [entry(1, 3, at(days=2)), entry(None, 4, at(days=2)), entry(2, None, at(days=2))]
+    entries += [entry(n + 10, n, at(days=3), cost=2.0) for n in (1, 1, 3, 4)]
+    entries += [entry(3, None, at(days=3), cost=3.0), *[entry(4, 2, at(days=3), model=None)] * 2]
+    raw = frame(spark, "raw_logs", entries)
+    telemetry = frame(spark, "request_telemetry", [report(None, 3, at(days=2), latency_ms=7)])
+    table = RequestTable(spark, str(tmp_path))
+    table.start(log_of(spark, stored))
+    table.merge_export(raw, DAY_3, telemetry)
+    for day in (DAY_4, DAY_5):
+        table.merge_export(raw, day)
+    assert_rows(
+        table.read().select("request_id", "cost", "query_text", "latency_ms", "outcome"),
+        [
+            (1, 2.0, "hello", 500, "updated"),
+            (2, 0.01, "hello", 500, "kept"),
+            (2, 0.01, "hello", 500, "kept"),
+            (3, 2.0, None, 7, "inserted"),
+            (4, 2.0, None, None, "inserted"),
+            (None, 0.01, "hello", 500, "kept"),
+            (None, 0.01, None, None, "inserted"),
+            (None, 3.0, None, None, "inserted"),
+        ],
+    )
+    assert values(spark.read.parquet(table.quarantine_path), "entry_id") == [(4,), (4,)]

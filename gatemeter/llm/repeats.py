@@ -15,7 +15,7 @@ from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -23,6 +23,7 @@ from gatemeter.llm.hashing import window_hashes, window_minima
 from gatemeter.llm.suffix_array import DIVERSE, END, common_prefix, longest_repeats, scan_runs
 from gatemeter.llm.tables import look_up, save, save_measuring
 from gatemeter.llm.tasks import NARROW_ROWS, chunks, map_rows, utf8
+from gatemeter.scaling.joins import with_salt
 from gatemeter.scaling.ordering import SLICE, SlicedGroups
 
 MIN_LENGTH = 200
@@ -56,7 +57,7 @@ def remove_repeats(
             yield doc_id, len(text), spans, b"".join(text[a[1] : b[0]] for a, b in gaps)
 
     texts = _keyed_texts(docs)
-    outermost = _repeat_starts(texts, min_length, array_size).where(~F.col("nested"))
+    outermost = _repeat_starts(texts, min_length, array_size, nested=False)
     marked = texts.join(_per_text(outermost, "start", "end"), list(_TEXT_KEY), "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, remaining binary"
     return map_rows(marked.select("doc_id", "text", "places"), cut, schema)
@@ -72,7 +73,7 @@ def repeat_groups(
     are treated as in ``remove_repeats``.
     """
     texts = _keyed_texts(docs)
-    starts = _repeat_starts(texts, min_length, array_size)
+    starts = _repeat_starts(texts, min_length, array_size, nested=True)
     places = save(_whole_suffixes(texts, starts, min_length))
     entries = save(
         places.groupBy("head", "entry", "suffix", "before")
@@ -118,18 +119,16 @@ def _merge(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _repeat_starts(
-    texts: DataFrame, min_length: int, array_size: int, choices: int | None = None
+    texts: DataFrame, min_length: int, array_size: int, nested: bool, choices: int | None = None
 ) -> DataFrame:
     """Each text's key with the ``start`` and ``end`` of its repeats, cut at the ends of fragments.
 
-    A ``nested`` repeat lies inside another. ``choices`` is the number of substrings from which a
-    window takes its anchor.
+    Repeats that lie inside another of their fragment are included if ``nested``. ``choices`` is the
+    number of substrings from which a window takes its anchor.
     """
     choices = choices or max(1, 5 * min_length // 8)
     every_place = save(_fragment_places(texts, min_length, choices))
-    recurs = (F.sum("copies") > 1) | F.max("recurs_nearby")
-    recurring = every_place.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
-    places = save(look_up(every_place.drop("recurs_nearby"), recurring.select("anchor"), "anchor"))
+    places = save(_at_recurring_anchors(every_place))
     distinct = save(
         places.groupBy(*_FRAGMENT_KEY).agg(
             F.sum("copies").alias("copies"),
@@ -142,21 +141,32 @@ def _repeat_starts(
     )
     fragments, (crowded,) = save_measuring(_fetch(texts, wanted), F.count_if("crowded"))
 
-    found = _scan(fragments.where(~F.col("crowded")), min_length)
+    found = _scan(fragments.where(~F.col("crowded")), min_length, nested)
     if crowded:
         as_texts = fragments.where("crowded").withColumnsRenamed(
             dict(zip(_FRAGMENT_KEY, _TEXT_KEY))
         )
         fewer = max(1, choices // _NARROWING)
-        found = found.union(_repeat_starts(as_texts, min_length, array_size, fewer))
+        found = found.union(_repeat_starts(as_texts, min_length, array_size, nested, fewer))
     return look_up(places, found, *_FRAGMENT_KEY).select(
         *_TEXT_KEY,
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("stop")).alias("end"),
-        "nested",
     )
 
 
+def _at_recurring_anchors(places: DataFrame) -> DataFrame:
+    """The places whose anchor may recur, counted and chosen in one shuffle.
+
+    Hot anchors are spread over all tasks and kept without a count. That cannot add a repeat, since
+    the suffix arrays decide what is one.
+    """
+    copies = F.sum("copies").over(Window.partitionBy("anchor", "salt"))
+    recurs = (copies > 1) | F.col("recurs_nearby") | F.isnotnull("salt")
+    judged = with_salt(places, ["anchor"], "salt").withColumn("recurs", recurs)
+    return judged.where("recurs").drop("recurs", "recurs_nearby", "salt")
+
+
 def _fragment_places(texts: DataFrame, min_length: int, choices: int) -> DataFrame:
     def fragments(text: bytes) -> Iterator[tuple]:
         data = np.frombuffer(text, np.uint8)
@@ -195,7 +205,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_rows(joined, excerpts, schema, NARROW_ROWS)
 
 
-def _scan(fragments: DataFrame, min_length: int) -> DataFrame:
+def _scan(fragments: DataFrame, min_length: int, nested: bool) -> DataFrame:
     """The repeats within each fragment. Small anchors share a suffix array."""
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -205,11 +215,12 @@ def _scan(fragments: DataFrame, min_length: int) -> DataFrame:
             reached = (-1, 0)
             for index, offset, length in longest_repeats(texts, copies, min_length):
                 stop = offset + length
-                yield anchor[index], digest[index], offset, stop, (index, stop) <= reached
+                if nested or (index, stop) > reached:
+                    yield anchor[index], digest[index], offset, stop
                 reached = max(reached, (index, stop))
 
     grouped = fragments.select(*_FRAGMENT_KEY, "copies", "text").repartition("anchor")
-    schema = "anchor long, digest long, first int, stop int, nested boolean"
+    schema = "anchor long, digest long, first int, stop int"
     return map_rows(grouped.sortWithinPartitions("anchor"), scan, schema, NARROW_ROWS)
 
 

@@ -140,6 +140,16 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataF
     return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
 
 
+def with_salt(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a column that spreads the rows of each hot key over all tasks, and is null for others."""
+    keys, tasks = list(on), task_count(rows.sparkSession)
+    hot_keys = _hot_keys(rows, keys)
+    if hot_keys is None:
+        return rows.withColumn(name, F.lit(None).cast("int"))
+    marked = rows.join(F.broadcast(hot_keys.withColumn("_salts", F.lit(tasks))), keys, "left")
+    return marked.withColumn(name, _salt(rows, "_salts")).drop("_salts")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that alone would fill half a task, so at most two per task. None for few rows."""
     tasks = task_count(rows.sparkSession)

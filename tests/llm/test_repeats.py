@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gatemeter.llm import queries
+from gatemeter.llm import queries, repeats, tables
 from gatemeter.llm.repeats import remove_repeats, repeat_groups
 from gatemeter.llm.suffix_array import DIVERSE, maximal_intervals
+from gatemeter.session import changed_settings
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, revised, with_clashing_columns
 
@@ -83,6 +84,35 @@ def test_groups_are_whole_maximal_repeats_with_all_occurrences(spark, array_size
     assert found == brute_force.maximal_repeats(rows, 16)
 
 
+def test_removal_saves_neither_a_list_of_anchors_nor_nested_repeats(spark, monkeypatch):
+    save, saved = tables.save, {}
+
+    def recording(rows):
+        saved[tuple(rows.columns)] = table = save(rows)
+        return table
+
+    monkeypatch.setattr(tables, "save", recording)
+    rows = [(1, "ab" * 150), (2, None), (3, ""), (None, prose("alone", 60))]
+    assert_removes_like_brute_force(documents(spark, rows), rows, 200)
+    assert ("anchor",) not in saved
+    # Only the longest repeat, of 298 bytes at offsets 0 and 2, lies inside no other.
+    assert [table.count() for columns, table in saved.items() if "stop" in columns] == [2]
+
+
+def test_a_hot_anchor_is_spread_over_tasks_and_loses_no_place(spark):
+    places = spark.range(3000).selectExpr(
+        "id",
+        "CASE WHEN id < 1000 THEN -1 WHEN id < 1010 THEN id DIV 2 ELSE id END AS anchor",
+        "if(id = 1010, 2, 1) AS copies",
+        "id = 1011 AS recurs_nearby",
+    )
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = repeats._at_recurring_anchors(places).selectExpr("id", "spark_partition_id()")
+        ids, tasks = zip(*kept.collect())
+    assert sorted(ids) == list(range(1012))
+    assert max(Counter(tasks).values()) < 600
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert repeat_groups(documents(spark, [])).collect() == []

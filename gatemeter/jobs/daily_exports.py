@@ -101,12 +101,13 @@ class RequestTable:
     ) -> None:
         keys, versions = export.select(*REQUEST_KEY), {"entry": ENTRY_ORDER}
         if telemetry is not None:
-            made = telemetry.where(on_utc_date(F.col("reported_at"), day))
+            made = materialize(telemetry.where(on_utc_date(F.col("reported_at"), day)))
+            # Searching the held reports and the table by the same keys builds their filter once.
+            keys, versions["report"] = keys.union(made.select(*REQUEST_KEY)), REPORT_ORDER
             waiting = narrow_to_keys(self.held.read(), keys, REQUEST_KEY)
             report = F.struct(*REPORT_ORDER, *OUTCOME_FIELDS).alias("report")
             reports = latest_outcomes(made.unionByName(waiting, allowMissingColumns=True))
             news = news.join(reports.select(*REQUEST_KEY, report), "request_id", "full")
-            keys, versions["report"] = keys.union(made.select(*REQUEST_KEY)), REPORT_ORDER
 
         origins = ("was_stored", "logged_at", "reported_at")
         compared, changed = _new_versions(self.table, news, keys, versions, origins)

@@ -20,6 +20,7 @@ from tests.support import (
     request,
     values,
 )
+from tests.test_plans import executed_plan
 
 pytestmark = pytest.mark.usefixtures("unsplit")
 
@@ -273,3 +274,36 @@ def test_corrections_of_odd_rows_keep_stored_and_reported_values(spark, tmp_path
         ],
     )
     assert values(spark.read.parquet(table.quarantine_path), "entry_id") == [(4,), (4,)]
+
+
+def test_a_merge_reads_the_telemetry_once_and_shares_its_key_filter(
+    spark, raw, telemetry, tmp_path, monkeypatch
+):
+    table = request_table(spark, tmp_path)
+    table.merge_export(raw, DAY_5, frame(spark, "request_telemetry", [report(6, 7, at(days=4))]))
+    checkpoint, plans = type(raw).checkpoint, []
+
+    def recording(rows):
+        saved = checkpoint(rows)
+        plans.append(executed_plan(rows))
+        return saved
+
+    monkeypatch.setattr(type(raw), "checkpoint", recording)
+    counted, reads = counting_reads(telemetry)
+    table.merge_export(raw, DAY_4, counted)
+    assert reads.value == len(REPORTS)
+    assert sum(plan.count("partial_bit_or") for plan in plans) == 1
+
+
+@pytest.mark.parametrize("days", [[DAY_3, DAY_4, DAY_5], [DAY_4, DAY_3, DAY_4, DAY_5, DAY_3]])
+def test_the_latest_of_several_early_reports_is_applied(spark, tmp_path, days):
+    reports = [report(1, 7, at(days=2)), *[report(2, 7, at(days=3), latency_ms=None)] * 2]
+    telemetry = frame(spark, "request_telemetry", [*reports, report(3, None, at(days=3))])
+    raw = frame(spark, "raw_logs", [entry(1, 7, at(days=4))])
+    table = request_table(spark, tmp_path)
+    for day in days:
+        table.merge_export(raw, day, telemetry)
+    assert_rows(
+        table.read().select("request_id", "latency_ms", "status"),
+        [(1, 500, "success"), (2, 500, "success"), (7, None, "success")],
+    )
